@@ -2,6 +2,8 @@
 
 Values and fees pass 64 bits, so they are computed as 38-digit decimals and never as doubles. Text that is
 not an amount gives null instead of failing the job.
+
+Do not negate an amount or take its `abs`: Spark rounds the result of both to 34 digits. Subtract it from 0.
 """
 
 from decimal import Decimal
@@ -67,13 +69,13 @@ def low_limb(amount: Column) -> Column:
     Sums of high and low limbs cannot overflow, whatever the order of the rows. `join_limbs` makes one
     number of them again.
     """
-    return F.when(F.abs(amount) >= F.lit(_LIMB), amount % F.lit(_LIMB)).otherwise(amount).cast(WEI)
+    return F.when(_has_high_limb(amount), amount % F.lit(_LIMB)).otherwise(amount).cast(WEI)
 
 
 def high_limb(amount: Column) -> Column:
     """The digits of an amount before the last 24, with its sign."""
     whole_limbs = (amount - amount % F.lit(_LIMB)) / F.lit(_LIMB)
-    return F.when(F.abs(amount) >= F.lit(_LIMB), whole_limbs.cast(WEI)).otherwise(0)
+    return F.when(_has_high_limb(amount), whole_limbs.cast(WEI)).otherwise(0)
 
 
 def join_limbs(high: Column, low: Column) -> Column:
@@ -117,6 +119,10 @@ def gwei_text(wei: Column, places: int = GWEI_PLACES, suffix: str = " Gwei") ->
     return _unit_text(wei, GWEI_DIGITS, places, suffix)
 
 
+def _has_high_limb(amount: Column) -> Column:
+    return ~amount.between(F.lit(1 - _LIMB), F.lit(_LIMB - 1))
+
+
 def _unit_text(wei: Column, unit_digits: int, places: int, suffix: str) -> Column:
     if not 0 <= places <= unit_digits:
         raise ValueError(f"places must be between 0 and {unit_digits}, got {places}")

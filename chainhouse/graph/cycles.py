@@ -41,9 +41,9 @@ def circular_flow_groups(chain: Chain) -> DataFrame:
 
 def _without_dead_ends(edges: DataFrame) -> tuple[DataFrame, int]:
     """Drop the edges from a node that nobody pays or to one that pays nobody, and count the rest."""
-    paid, paying = edges.select(F.col("dst").alias("src")), edges.select(F.col("src").alias("dst"))
-    ends = materialize(paid.intersect(paying))
-    return materialize_measured(edges.join(ends, "src", "left_semi").join(ends.toDF("dst"), "dst", "left_semi"))
+    roles = both_ways(edges).groupBy("src").agg((F.bool_or("reversed") & ~F.bool_and("reversed")).alias("both"))
+    inner = materialize(roles.where("both").select("src"))
+    return materialize_measured(edges.join(inner, "src", "left_semi").join(inner.toDF("dst"), "dst", "left_semi"))
 
 
 def _least_relatives(edges: DataFrame) -> DataFrame:

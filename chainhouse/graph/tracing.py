@@ -1,7 +1,6 @@
 """Follow payments forward from watched addresses, and backward to the origin of an address's funding."""
 
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,10 +8,10 @@ from pyspark.sql import functions as F
 from chainhouse.graph.payments import both_ways, ordered_payments, payments
 from chainhouse.operators.joins import join_groups
 from chainhouse.sources.chain import Chain
-from chainhouse.sources.scratch import materialize, materialize_measured
+from chainhouse.sources.scratch import materialize, materialize_measured, read_together
 
-# The findings of this many steps are merged into one table, so that plans stay small however deep a search goes.
-_STEPS_PER_TABLE = 12
+# The findings of this many steps are merged into one table, so that a deep search does not pile up small files.
+_STEPS_PER_TABLE = 8
 
 
 def watchlist_hops(chain: Chain, watchlist: DataFrame) -> DataFrame:
@@ -41,10 +40,11 @@ def trace_watched_funds(chain: Chain, watchlist: DataFrame) -> DataFrame:
         return edges.join(reached.toDF("src", "mark"), "src").where(F.col("place") > F.col("mark"))
 
     arrivals = _spread(watched.withColumn("mark", outset), lambda reached: paid_after(reached).select("dst", "place"))
+    payment = F.struct("place.*", F.col("src").alias("payer"))
     return (
         paid_after(materialize(arrivals))
         .groupBy(F.col("dst").alias("address"))
-        .agg(F.min(F.struct("place.*", F.col("src").alias("payer"))).alias("first"), F.count("*").alias("traced_payments"))
+        .agg(F.min(payment).alias("first"), F.count("*").alias("traced_payments"))
         .join(watched, "address", "left_anti")
         .select("address", "first.*", "traced_payments")
     )
@@ -86,12 +86,12 @@ def _spread(seeds: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFra
     findings = [frontier]
     while size:
         if len(findings) > _STEPS_PER_TABLE:
-            findings = [materialize(_least_marks(reduce(DataFrame.union, findings)))]
-        known = reduce(DataFrame.union, findings).toDF("known_address", "known_mark")
+            findings = [materialize(_least_marks(read_together(findings)))]
+        known = read_together(findings).toDF("known_address", "known_mark")
         beaten = (F.col("address") == F.col("known_address")) & (F.col("mark") >= F.col("known_mark"))
         frontier, size = materialize_measured(_least_marks(step(frontier)).join(known, beaten, "left_anti"))
         findings.append(frontier)
-    return _least_marks(reduce(DataFrame.union, findings))
+    return _least_marks(read_together(findings))
 
 
 def _least_marks(marks: DataFrame) -> DataFrame:

@@ -29,14 +29,11 @@ def unusual_transactions(chain: Chain) -> DataFrame:
     - `price_score`: the gas price against the others of its hour.
     - `recipient_score`: a recipient paid only once, by a sender who rarely has such recipients.
     """
+    pair = ["from_address", "to_address"]
+    shown = ["transaction_hash", "block_number", *pair]
     transactions = materialize(
-        chain.transactions(
-            "transaction_hash", "block_number", "from_address", "to_address", "value_string", "gas_price", "block_timestamp"
-        ).select(
-            "transaction_hash",
-            "block_number",
-            "from_address",
-            "to_address",
+        chain.transactions(*shown, "value_string", "gas_price", "block_timestamp").select(
+            *shown,
             floor_to(F.col("block_timestamp"), HOUR).alias("hour_ts"),
             F.log(parse_wei()).alias("value"),
             F.log1p("gas_price").alias("price"),
@@ -44,7 +41,6 @@ def unusual_transactions(chain: Chain) -> DataFrame:
     )
     value, price = _Habit.of_market(transactions, "value", "price")
 
-    pair = ["from_address", "to_address"]
     pairs = transactions.groupBy(*pair).agg(F.count("to_address").alias("pair_tx"))
     novelty = pairs.groupBy("from_address").agg(
         F.sum("pair_tx").alias("sender_tx"), F.count_if(F.col("pair_tx") == 1).alias("one_offs")
@@ -61,9 +57,7 @@ def unusual_transactions(chain: Chain) -> DataFrame:
         "recipient": F.when(F.col("pair_tx") == 1, F.log(1 / one_off_rate)),
     }
     scored = compared.select(
-        "transaction_hash",
-        "block_number",
-        *pair,
+        *shown,
         *(F.round(F.coalesce(part, F.lit(0.0)), 4).alias(f"{name}_score") for name, part in parts.items()),
     )
     largest = F.greatest(*(F.struct(F.col(f"{name}_score").alias("part"), F.lit(name).alias("name")) for name in parts))

@@ -10,9 +10,10 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chainhouse.functions.amounts import or_zero
 from chainhouse.models.gas_used import predict_gas, train_gas_model
 from chainhouse.models.linear import Linear
-from chainhouse.models.methods import described_transactions, per_group, with_estimate
+from chainhouse.models.methods import described_transactions, store_groups, with_estimate
 from chainhouse.sources.chain import Chain
 from chainhouse.sources.scratch import materialize
 
@@ -21,6 +22,7 @@ _PRIOR_RATE = 0.05
 _PRIOR_EXAMPLES = 20
 # Each of these features is how far the log of gas limit over expected gas falls short of a level.
 _HEADROOM_LEVELS = {"below_usual_gas": 0.0, "well_below_usual_gas": -0.3}
+_LEAST_HEADROOM = -1.0
 _FEATURES = ["method_log_odds", *_HEADROOM_LEVELS]
 _FEATURE_DECIMALS = 2
 _LOG_ODDS_LIMIT = 12.0
@@ -30,11 +32,12 @@ def train_failure_model(transactions: DataFrame, path: str) -> None:
     """Store the model of described transactions that have `gas_limit`, `gas_used` and a known `success`."""
     failed = (~F.col("success")).cast("int")
     train_gas_model(transactions, f"{path}/gas")
-    per_group(transactions, F.sum(failed).alias("failures")).write.parquet(f"{path}/rates")
+    store_groups(transactions, f"{path}/rates", {"failures": F.sum(failed)})
 
     # Rounded features take few distinct values, so the regression iterates over counts, not transactions.
     rounded = [F.round(name, _FEATURE_DECIMALS).alias(name) for name in _FEATURES]
-    cases = materialize(_with_features(transactions, path, own_failure=failed).groupBy(failed.alias("label"), *rounded).count())
+    featured = _with_features(transactions, path, own_failure=failed)
+    cases = materialize(featured.groupBy(failed.alias("label"), *rounded).count())
     outcomes = dict(cases.groupBy("label").sum("count").collect())
     if len(outcomes) == 2:
         log_odds = Linear.fit(LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-4), cases, _FEATURES)
@@ -64,18 +67,14 @@ def predict_transaction_failure(chain: Chain, cutoff_ts: int, path: str) -> Data
 
 def _with_features(transactions: DataFrame, path: str, own_failure: Column | None = None) -> DataFrame:
     """Add the features. A training row's `own_failure` is taken out of its rates, or they would give it away."""
-
-    def refine(wider: Column) -> Column:
-        failures, examples = F.col("failures"), F.col("examples")
-        if own_failure is not None:
-            failures, examples = failures - own_failure, examples - 1
-        return (failures + _PRIOR_EXAMPLES * wider) / (examples + _PRIOR_EXAMPLES)
-
-    rates = transactions.sparkSession.read.schema("group string, examples long, failures long").parquet(f"{path}/rates")
-    rated = with_estimate(predict_gas(transactions, f"{path}/gas"), rates, "rate", F.lit(_PRIOR_RATE), refine)
-    headroom = F.coalesce(F.log(F.col("gas_limit") / F.col("predicted_gas")), F.lit(0.0))
-    shortfalls = {
-        name: F.greatest(level - F.greatest(headroom, F.lit(-1.0)), F.lit(0.0)) for name, level in _HEADROOM_LEVELS.items()
-    }
-    floor = math.exp(-_LOG_ODDS_LIMIT)
-    return rated.withColumns({"method_log_odds": F.log((F.col("rate") + floor) / (1 - F.col("rate") + floor)), **shortfalls})
+    failures, examples, rate = F.col("failures"), F.col("examples"), F.col("rate")
+    if own_failure is not None:
+        failures, examples = failures - own_failure, examples - 1
+    refined = (failures + _PRIOR_EXAMPLES * rate) / (examples + _PRIOR_EXAMPLES)
+    expected = predict_gas(transactions, f"{path}/gas")
+    rated = with_estimate(expected, f"{path}/rates", ["failures"], "rate", _PRIOR_RATE, refined)
+
+    headroom = F.greatest(or_zero(F.log(F.col("gas_limit") / F.col("predicted_gas"))), F.lit(_LEAST_HEADROOM))
+    shortfalls = {name: F.greatest(level - headroom, F.lit(0.0)) for name, level in _HEADROOM_LEVELS.items()}
+    least_rate = math.exp(-_LOG_ODDS_LIMIT)
+    return rated.withColumns({"method_log_odds": F.log((rate + least_rate) / (1 - rate + least_rate)), **shortfalls})

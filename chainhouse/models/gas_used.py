@@ -1,20 +1,18 @@
 """Learn how much gas a transaction needs from its recipient and call data, to suggest gas limits."""
 
-import math
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainhouse.models.methods import described_transactions, per_group, with_estimate
+from chainhouse.models.methods import described_transactions, store_groups, with_estimate
 from chainhouse.sources.chain import Chain
 
-# What a plain transfer costs, and the estimate when nothing has been learned.
+# What a plain transfer costs. Gas is learned as a multiple of it, which is 1 when nothing has been learned.
 TRANSFER_GAS = 21_000
 
 # Gas varies far less within a method than between methods, so even one example outweighs the wider group.
 _PRIOR_EXAMPLES = 0.1
 _SLOPE_PENALTY = 0.1
-_STORED = "group string, examples long, mean_size double, mean_log_gas double, slope double"
+_FIGURES = ["mean_size", "mean_log_gas", "slope"]
 
 
 def with_known_gas(transactions: DataFrame) -> DataFrame:
@@ -24,26 +22,18 @@ def with_known_gas(transactions: DataFrame) -> DataFrame:
 
 def train_gas_model(transactions: DataFrame, path: str) -> None:
     """Store, per group of described transactions, a ridge regression of log gas on log input length."""
-    log_gas, examples = F.log("gas_used"), F.count("*")
+    log_gas, examples = F.log(F.col("gas_used") / TRANSFER_GAS), F.count("*")
     slope = examples * F.covar_pop("size", log_gas) / (examples * F.var_pop("size") + _SLOPE_PENALTY)
-    per_group(
-        with_known_gas(transactions),
-        F.avg("size").alias("mean_size"),
-        F.avg(log_gas).alias("mean_log_gas"),
-        slope.alias("slope"),
-    ).write.parquet(path)
+    figures = dict(zip(_FIGURES, (F.avg("size"), F.avg(log_gas), slope)))
+    store_groups(with_known_gas(transactions), path, figures)
 
 
 def predict_gas(transactions: DataFrame, path: str) -> DataFrame:
     """Add `predicted_gas` to described transactions, from the stored model."""
-
-    def refine(wider: Column) -> Column:
-        own = F.col("mean_log_gas") + F.col("slope") * (F.col("size") - F.col("mean_size"))
-        return (F.col("examples") * own + _PRIOR_EXAMPLES * wider) / (F.col("examples") + _PRIOR_EXAMPLES)
-
-    groups = transactions.sparkSession.read.schema(_STORED).parquet(path)
-    estimated = with_estimate(transactions, groups, "predicted_gas", F.lit(math.log(TRANSFER_GAS)), refine)
-    return estimated.withColumn("predicted_gas", F.exp("predicted_gas"))
+    own, examples = F.col("mean_log_gas") + F.col("slope") * (F.col("size") - F.col("mean_size")), F.col("examples")
+    refined = (examples * own + _PRIOR_EXAMPLES * F.col("log_gas")) / (examples + _PRIOR_EXAMPLES)
+    estimated = with_estimate(transactions, path, _FIGURES, "log_gas", 0.0, refined)
+    return estimated.withColumn("predicted_gas", TRANSFER_GAS * F.exp("log_gas")).drop("log_gas")
 
 
 def estimate_gas_used(chain: Chain, cutoff_ts: int, path: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from typing import Self
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
@@ -20,13 +21,13 @@ class Linear:
     weights: Mapping[str, float] = field(default_factory=dict)
 
     @classmethod
-    def fit(cls, estimator: LinearRegression | LogisticRegression, rows: DataFrame, features: Sequence[str]) -> "Linear":
+    def fit(cls, estimator: LinearRegression | LogisticRegression, rows: DataFrame, features: Sequence[str]) -> Self:
         """Fit the estimator to rows that have the feature columns and its label column."""
         fitted = estimator.fit(VectorAssembler(inputCols=list(features), outputCol="features").transform(rows))
         return cls(fitted.intercept, dict(zip(features, map(float, fitted.coefficients.toArray()))))
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "Linear":
+    def load(cls, spark: SparkSession, path: str) -> Self:
         """Read a stored function."""
         return cls(*spark.read.schema(_STORED).parquet(path).first())
 

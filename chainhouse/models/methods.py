@@ -5,14 +5,14 @@ A model keeps figures for each group, and each group corrects the estimate of th
 of its examples warrants.
 """
 
-from collections.abc import Callable
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainhouse.functions.call_data import is_call, selector
-from chainhouse.operators.joins import join_groups
 from chainhouse.sources.chain import Chain
+from chainhouse.sources.folders import Folder
 
 _LEVELS = ["by_kind", "by_selector", "by_method"]
 
@@ -27,27 +27,44 @@ def described_transactions(chain: Chain, *columns: str) -> DataFrame:
     )
     method = F.coalesce(F.when(is_call(), F.hex(selector())), kind)
     described = {
-        "by_kind": F.concat(F.lit("kind "), kind),
-        "by_selector": F.concat(F.lit("selector "), method),
-        "by_method": F.concat_ws(" ", F.lit("method"), method, F.when(kind != "transfer", F.hex("to_address"))),
+        "by_kind": kind,
+        "by_selector": method,
+        "by_method": F.concat_ws(" ", method, F.when(kind != "transfer", F.hex("to_address"))),
         "size": F.log1p(F.coalesce(F.length("input"), F.lit(0))),
     }
     return chain.deriving(**described).timed_transactions("transaction_hash", *columns, *described)
 
 
-def per_group(transactions: DataFrame, *figures: Column) -> DataFrame:
-    """Aggregate `examples` and the given figures for every `group` of every level, in one pass."""
-    groups = transactions.withColumn("group", F.explode(F.array(*_LEVELS))).groupBy("group")
-    return groups.agg(F.count("*").alias("examples"), *figures)
+def store_groups(transactions: DataFrame, path: str, figures: Mapping[str, Column]) -> None:
+    """Aggregate `examples` and the given figures for every group in one pass, and store them by level."""
+    levels = F.explode(F.create_map(*(part for level in _LEVELS for part in (F.lit(level), F.col(level)))))
+    groups = (
+        transactions.select("*", levels.alias("level", "group"))
+        .groupBy("level", "group")
+        .agg(F.count("*").alias("examples"), *(value.cast("double").alias(name) for name, value in figures.items()))
+    )
+    groups.write.partitionBy("level").parquet(path)
+    for level in _LEVELS:
+        _level_folder(transactions, path, level).create()
 
 
 def with_estimate(
-    transactions: DataFrame, groups: DataFrame, name: str, prior: Column, refine: Callable[[Column], Column]
+    transactions: DataFrame, path: str, figures: Sequence[str], name: str, prior: float, refined: Column
 ) -> DataFrame:
-    """Add the column `name`: `prior`, passed through `refine` with the figures of each known group in turn."""
-    columns = transactions.columns
-    estimated = transactions.withColumn(name, prior)
+    """Add the column `name`. It starts as `prior`, and each known group in turn replaces it with `refined`.
+
+    `refined` can use the estimate so far and the group's stored figures. Levels are read apart, so that the two
+    wide ones are small enough to be broadcast.
+    """
+    schema = ", ".join(["group string", "examples long", *(f"{figure} double" for figure in figures)])
+    reader = transactions.sparkSession.read.schema(schema)
+    estimated = transactions.withColumn(name, F.lit(prior))
     for level in _LEVELS:
-        joined = join_groups(estimated, groups.withColumnRenamed("group", level), [level], "examples")
-        estimated = joined.select(*columns, F.coalesce(refine(F.col(name)), name).alias(name))
+        groups = reader.parquet(_level_folder(transactions, path, level).path).withColumnRenamed("group", level)
+        joined = estimated.join(groups, level, "left")
+        estimated = joined.withColumn(name, F.coalesce(refined, name)).drop("examples", *figures)
     return estimated
+
+
+def _level_folder(transactions: DataFrame, path: str, level: str) -> Folder:
+    return Folder(transactions.sparkSession, path) / f"level={level}"

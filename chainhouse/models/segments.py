@@ -19,9 +19,9 @@ _SEED = 1
 
 def address_behaviour(chain: Chain) -> DataFrame:
     """Per address: transactions sent and received, distinct counterparties and transactions sent with input."""
-    transactions = chain.deriving(has_input=F.length("input") > 0).transactions("from_address", "to_address", "has_input")
+    flagged = chain.deriving(has_input=F.length("input") > 0)
     return (
-        both_sides(transactions)
+        both_sides(flagged.transactions("from_address", "to_address", "has_input"))
         .groupBy("address")
         .agg(
             *counts_by_direction(),

@@ -109,7 +109,7 @@ def address_net_flows(chain: Chain) -> DataFrame:
 
 def address_statements(chain: Chain) -> DataFrame:
     """Every address's numbered history, with what each entry changed and the exact total so far."""
-    delta = F.when(F.col("direction") == SENT, -F.col("moved") - F.col("fee")).otherwise(F.col("moved"))
+    delta = F.when(F.col("direction") == SENT, 0 - F.col("moved") - F.col("fee")).otherwise(F.col("moved"))
     order = [*CHAIN_ORDER, "direction"]
     entries = _priced_entries(chain, *CHAIN_ORDER).select("address", *order, delta.alias("delta_wei"))
     running = {

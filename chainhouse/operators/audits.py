@@ -95,14 +95,15 @@ def nonce_gaps(chain: Chain) -> DataFrame:
     followed = with_previous(transactions, ["from_address"], schemas.CHAIN_ORDER, "nonce")
     nonce, previous = F.col("nonce"), F.col("previous_nonce")
     issue = F.when(nonce > previous, "gap").when(nonce == previous, "repeat").otherwise("backwards")
-    return followed.where(nonce - previous != 1).select(
+    step = F.try_subtract(nonce, previous)
+    return followed.where(previous.isNotNull() & ~step.eqNullSafe(1)).select(
         "transaction_hash",
         "from_address",
         "block_number",
         "previous_nonce",
         "nonce",
         issue.alias("issue"),
-        F.greatest(nonce - previous - 1, F.lit(0)).alias("skipped"),
+        F.when(nonce > previous, step - 1).otherwise(0).alias("skipped"),
     )
 
 

@@ -9,8 +9,11 @@ from chainhouse.functions.amounts import WEI, WEI_PER_GWEI, gwei_per, or_zero
 from chainhouse.functions.times import DAY, HOUR, floor_to, local_date, local_hour
 from chainhouse.operators.ordering import along_calendar, exact_percentiles
 from chainhouse.sources.chain import Chain
+from chainhouse.sources.scratch import materialize, materialize_measured
 
 TIP_PERCENTILES = {"slow_wei": 25, "standard_wei": 50, "fast_wei": 90}
+# The most tips of one block that are gathered into a list.
+LISTED_TIPS = 10_000
 
 
 def hourly_percentiles(transactions: DataFrame, percents: Mapping[str, int]) -> DataFrame:
@@ -27,21 +30,34 @@ def gas_price_percentiles(chain: Chain) -> DataFrame:
     return hourly_percentiles(chain.timed_transactions("gas_price"), percents)
 
 
-def tip_suggestions(chain: Chain, window_blocks: int = 20) -> DataFrame:
+def tip_suggestions(chain: Chain, window_blocks: int = 20, listed_tips: int = LISTED_TIPS) -> DataFrame:
     """Slow, standard and fast tips at every block, from those paid in the block numbers up to it.
 
     A tip is what the gas price exceeds the block's base fee by. Missing blocks do not widen the window.
+
+    An ordinary block hands its tips to its windows as one list. Windows with a block of more than `listed_tips`
+    take a slower way that ranks them over many tasks. Both ways are exact.
     """
+    number = F.col("block_number")
     blocks = chain.blocks("block_number", "base_fee_per_gas")
     priced = chain.transactions("block_number", "gas_price").dropna()
     tip = F.greatest(F.col("gas_price") - or_zero("base_fee_per_gas"), F.lit(0))
-    paid = priced.join(blocks, "block_number").groupBy("block_number", tip.alias("tip")).count()
+    tips = materialize(priced.join(blocks, "block_number").select(number, tip.alias("tip")))
+    crowded, crowded_count = materialize_measured(tips.groupBy(number).count().where(F.col("count") > listed_tips))
 
-    number = F.col("block_number")
-    informed = F.explode(F.sequence(number, number + (window_blocks - 1)))
-    counts = paid.withColumn("block_number", informed).groupBy("block_number", "tip").agg(F.sum("count").alias("count"))
-    suggestions = exact_percentiles(counts, ["block_number"], "tip", TIP_PERCENTILES)
-    return blocks.select("block_number").join(suggestions, "block_number", "left").fillna({"sample_size": 0})
+    def in_each_window(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("block_number", F.explode(F.sequence(number, number + (window_blocks - 1))))
+
+    lists = tips.join(crowded, "block_number", "left_anti").groupBy(number).agg(F.collect_list("tip").alias("tips"))
+    suggestions = _percentiles_of_lists(in_each_window(lists))
+    if crowded_count:
+        windows = in_each_window(crowded)
+        nearby = in_each_window(windows.select((number - (window_blocks - 1)).alias("block_number")))
+        counts = in_each_window(tips.join(nearby, "block_number", "left_semi").groupBy(number, "tip").count())
+        counts = counts.join(windows, "block_number", "left_semi").groupBy(number, "tip")
+        ranked = exact_percentiles(counts.agg(F.sum("count").alias("count")), ["block_number"], "tip", TIP_PERCENTILES)
+        suggestions = suggestions.join(windows, "block_number", "left_anti").unionByName(ranked)
+    return blocks.select(number).join(suggestions, "block_number", "left").fillna({"sample_size": 0})
 
 
 def gas_heatmap(chain: Chain) -> DataFrame:
@@ -85,3 +101,13 @@ def gas_spikes(chain: Chain, percent_of_baseline: int = 150) -> DataFrame:
         )
         .drop("run")
     )
+
+
+def _percentiles_of_lists(lists: DataFrame) -> DataFrame:
+    windows = lists.groupBy("block_number").agg(F.sort_array(F.flatten(F.collect_list("tips"))).alias("tips"))
+    size = F.size("tips").cast("long")
+    picks = [
+        F.element_at("tips", F.ceil(size * percent / 100).cast("int")).alias(name)
+        for name, percent in TIP_PERCENTILES.items()
+    ]
+    return windows.select("block_number", size.alias("sample_size"), *picks)

@@ -21,12 +21,14 @@ def join_groups(members: DataFrame, groups: DataFrame, keys: Sequence[str], size
     values = [name for name in groups.columns if name not in keys]
     largest = groups.orderBy(F.desc(size), *keys).limit(LARGEST_GROUPS)
     hot = F.broadcast(largest.select(*keys, F.struct(*values).alias("_hot")))
-    others = groups.select(*keys, F.lit(0).alias("_salt"), F.struct(*values).alias("_other"))
+    # Not a constant, which the optimizer would take out of the join keys.
+    unsalted = F.hash(*keys)
+    others = groups.select(*keys, unsalted.alias("_salt"), F.struct(*values).alias("_other"))
 
     settled = F.isnotnull("_hot") | lacks_any(keys)
     joined = (
         members.join(hot, keys, "left")
-        .withColumn("_salt", F.when(settled, F.hash(*members.columns)).otherwise(0))
+        .withColumn("_salt", F.when(settled, F.hash(*members.columns)).otherwise(unsalted))
         .join(others, [*keys, "_salt"], "left")
     )
     return joined.select(*members.columns, *(F.coalesce("_hot", "_other")[name].alias(name) for name in values))

@@ -18,7 +18,7 @@ from chainhouse.operators.serving import enrich_transactions, filter_block_range
 from chainhouse.plans import merges
 from chainhouse.plans.sizing import pending_counts
 from chainhouse.sources.exports import conform, scan_blocks, scan_transactions
-from chainhouse.sources.scratch import cached
+from chainhouse.sources.scratch import materialized
 from chainhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -95,11 +95,11 @@ def store_batch(
 ) -> None:
     """Check the blocks of a span and their `tx_rows` transactions as a whole, then write the three tables."""
     blocks = filter_block_range(blocks, *span)
-    with cached(settle_blocks(blocks)) as headers:
+    with materialized(settle_blocks(blocks)) as headers:
         in_span = filter_block_range(conform(transactions, schemas.TRANSACTIONS), *span)
         delivered = enrich_transactions(in_span, headers)
         offered = delivered.withColumn("to_address", recipient())
-        with cached(merges.known_hashes(warehouse.tx.read(), offered, tx_rows)) as known:
+        with materialized(merges.known_hashes(warehouse.tx.read(), offered, tx_rows)) as known:
             stored = warehouse.read_range(warehouse.tx, *span)
             merges.enforce(
                 null_violations(blocks, _REQUIRED_OF_BLOCKS)

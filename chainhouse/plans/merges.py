@@ -15,7 +15,7 @@ from chainhouse import schemas
 from chainhouse.operators.constraints import null_violations, shared_positions, tally
 from chainhouse.operators.ordering import least_per_key
 from chainhouse.operators.serving import address_ledger, settle_blocks
-from chainhouse.sources.scratch import cached
+from chainhouse.sources.scratch import materialized
 from chainhouse.sources.warehouse import Warehouse
 
 # An inclusive range of block numbers. A bound of None is open.
@@ -52,7 +52,7 @@ def append_transactions(warehouse: Warehouse, offered: DataFrame) -> None:
     """Add the transactions with unseen hashes, or none at all if one of them would share its position."""
     warehouse.prepare()
     count, span = extent(offered)
-    with cached(known_hashes(warehouse.tx.read(), offered, count)) as known:
+    with materialized(known_hashes(warehouse.tx.read(), offered, count)) as known:
         placed = new_positions(offered, known)
         occupants = warehouse.read_range(warehouse.tx, *span).join(placed, schemas.POSITION, "left_semi")
         required = schemas.required_columns(schemas.TX)
@@ -74,6 +74,8 @@ def known_hashes(stored: DataFrame, offered: DataFrame, offered_count: int) -> D
     broadcast, which spares them the shuffle.
     """
     hashes = offered.select("transaction_hash")
+    if not stored.inputFiles():
+        return hashes.limit(0)
     if offered_count <= BROADCAST_HASHES:
         hashes = F.broadcast(hashes)
     return stored.select("transaction_hash").join(hashes, "transaction_hash", "left_semi")

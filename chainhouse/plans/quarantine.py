@@ -38,22 +38,22 @@ def quarantine_transactions(warehouse: Warehouse, transactions: DataFrame) -> Da
         warehouse.read_range(warehouse.tx, *span),
         known_hashes(warehouse.tx.read(), delivered, count),
     )
-    judged = materialize(_settle_conflicts(materialize(screened)))
+    decided = materialize(_settle_conflicts(materialize(screened)))
 
     quarantine = quarantine_table(warehouse)
     quarantine.prepare()
-    faulty = judged.where(~F.col("verdict").isin("accepted", "already_stored")).select(*QUARANTINE.names)
+    faulty = decided.where(~F.col("verdict").isin("accepted", "already_stored")).select(*QUARANTINE.names)
     quarantine.append(faulty.subtract(quarantine.read()))
 
     # `tx` comes last: once a row is in it, a second run takes that row for done.
-    accepted = judged.where(F.col("verdict") == "accepted").withColumn("to_address", recipient())
+    accepted = decided.where(F.col("verdict") == "accepted").withColumn("to_address", recipient())
     warehouse.address_tx.append(unseen_entries(warehouse, accepted, span))
     warehouse.tx.append(accepted)
-    return judged.select("transaction_hash", *schemas.POSITION, "verdict", "copies")
+    return decided.select("transaction_hash", *schemas.POSITION, "verdict", "copies")
 
 
 def _screen(delivered: DataFrame, blocks: DataFrame, stored: DataFrame, known: DataFrame) -> DataFrame:
-    """Judge each distinct row by itself and against the warehouse. Rows that pass have no verdict yet."""
+    """Test each distinct row by itself and against the warehouse. Rows that pass have no verdict yet."""
     present = F.lit(True)
     times = blocks.select("block_number", F.col("timestamp").alias("block_timestamp"), present.alias("has_block"))
     occupied = stored.join(delivered, schemas.POSITION, "left_semi").select(*schemas.POSITION).distinct()

@@ -107,13 +107,13 @@ def shared_senders(chain: Chain, recipients: int = 20) -> DataFrame:
         .groupBy("position", "to_address")
         .agg(F.theta_sketch_agg("from_address", _DISTINCT_SKETCH_BITS).alias("senders"))
     )
-    pairs = (
-        sketches.withColumn("other_position", F.explode(F.sequence(F.lit(0), F.col("position") - 1)))
-        .join(sketches.toDF("other_position", "other_address", "other_senders"), "other_position")
-    )
+    busier = F.explode(F.sequence(F.lit(0), F.col("position") - 1))
+    others = sketches.toDF("other_position", "other_address", "other_senders")
+    pairs = sketches.withColumn("other_position", busier).join(others, "other_position")
+    either = F.theta_union("senders", "other_senders", _DISTINCT_SKETCH_BITS)
     return pairs.select(
         F.least("to_address", "other_address").alias("first"),
         F.greatest("to_address", "other_address").alias("second"),
-        F.theta_sketch_estimate(F.theta_union("senders", "other_senders", _DISTINCT_SKETCH_BITS)).alias("either_senders"),
+        F.theta_sketch_estimate(either).alias("either_senders"),
         F.theta_sketch_estimate(F.theta_intersection("senders", "other_senders")).alias("shared_senders"),
     )

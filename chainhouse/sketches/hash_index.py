@@ -23,7 +23,8 @@ def write_hash_index(chain: Chain, path: str, range_blocks: int = RANGE_BLOCKS)
     range_start = floor_to(F.col("block_number"), range_blocks).alias("range_start")
     hashes = chain.transactions("transaction_hash", "block_number").select("transaction_hash", range_start)
     bits = (F.ceil(F.log2(F.count("*"))) + _SPARE_BITS).cast("int").alias("bits")
-    index = hashes.join(hashes.groupBy("range_start").agg(bits), "range_start").select("range_start", "bits", _fingerprint())
+    lengths = hashes.groupBy("range_start").agg(bits)
+    index = hashes.join(lengths, "range_start").select("range_start", "bits", _fingerprint())
     order = ["range_start", "fingerprint"]
     ordered = index.repartitionByRange(*order).sortWithinPartitions(*order)
     ordered.write.options(**_DELTA_ENCODING).partitionBy("range_start").parquet(path)

@@ -44,6 +44,10 @@ class Chain(ABC):
     def ledger(self, *columns: str, **keys: Keys) -> DataFrame:
         """Read ledger entries: one for the sender and one for any recipient of each transaction."""
 
+    @abstractmethod
+    def filled_blocks(self) -> DataFrame:
+        """Read the `block_number` of each block that has transactions."""
+
     @abstractmethod
     def between(self, first: int | None = None, last: int | None = None) -> "Chain":
         """Narrow the chain to an inclusive block range."""
@@ -92,6 +96,9 @@ class ExportedChain(Chain):
         copied = [name for name in columns if name in schemas.TX.names]
         return address_ledger(self.transactions("from_address", "to_address", *copied)).select(*columns)
 
+    def filled_blocks(self) -> DataFrame:
+        return self._served(self.transaction_rows, [], ["block_number"])
+
     def between(self, first: int | None = None, last: int | None = None) -> Chain:
         return ExportedChain(
             filter_block_range(self.block_rows, first, last),
@@ -136,6 +143,9 @@ class StoredChain(Chain):
     def ledger(self, *columns: str, **keys: Keys) -> DataFrame:
         return self._read(self.warehouse.address_tx, keys).select(*(columns or schemas.ADDRESS_TX.names))
 
+    def filled_blocks(self) -> DataFrame:
+        return self.transactions("block_number").distinct()
+
     def between(self, first: int | None = None, last: int | None = None) -> Chain:
         firsts = [bound for bound in (self.first, first) if bound is not None]
         lasts = [bound for bound in (self.last, last) if bound is not None]

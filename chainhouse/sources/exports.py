@@ -6,7 +6,6 @@ A *data folder* holds one `<name>.parquet` file or folder for each table in `TAB
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructType
 
 from chainhouse import schemas
@@ -74,7 +73,7 @@ def file_schema(spark: SparkSession, folder: str, wanted: StructType) -> StructT
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Keep the schema's columns, in its order and cast to its types."""
-    return rows.select(*(F.col(field.name).cast(field.dataType.simpleString()) for field in schema))
+    return rows.selectExpr(*(f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in schema))
 
 
 def _scan(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:

@@ -1,5 +1,7 @@
 """Folders on whichever file system Spark reads, be it local, HDFS or an object store."""
 
+from functools import cached_property
+from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -17,33 +19,34 @@ class Folder:
 
     def exists(self) -> bool:
         """Whether anything is at this path."""
-        file_system, path = self._resolve()
+        file_system, path = self._resolved
         return file_system.exists(path)
 
     def create(self) -> None:
         """Make the folder and its parents unless they exist."""
-        file_system, path = self._resolve()
+        file_system, path = self._resolved
         file_system.mkdirs(path)
 
     def names(self) -> list[str]:
         """List what the folder holds; nothing if it does not exist."""
-        file_system, path = self._resolve()
+        file_system, path = self._resolved
         if not file_system.exists(path):
             return []
         return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
     def is_empty(self) -> bool:
         """Whether the folder, which must exist, holds nothing."""
-        file_system, path = self._resolve()
+        file_system, path = self._resolved
         return not file_system.listStatusIterator(path).hasNext()
 
     def mark(self, name: str) -> None:
         """Leave an empty marker file in the folder."""
-        file_system, path = (self / name)._resolve()
+        file_system, path = (self / name)._resolved
         file_system.createNewFile(path)
 
-    def _resolve(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+    @cached_property
+    def _resolved(self) -> tuple[Any, Any]:
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
 
@@ -56,10 +59,10 @@ class TemporaryFolder(Folder):
 
     def remove(self) -> None:
         """Delete the folder and what was put in it."""
-        file_system, path = self._resolve()
+        file_system, path = self._resolved
         file_system.delete(path, True)
 
     def remove_at_exit(self) -> None:
         """Delete the folder when the Spark application ends."""
-        file_system, path = self._resolve()
+        file_system, path = self._resolved
         file_system.deleteOnExit(path)

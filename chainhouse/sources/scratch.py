@@ -1,8 +1,9 @@
 """Intermediate tables in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -41,11 +42,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts lineage as `checkpoint()` does. It also lets later steps prune columns and gives the planner
     the table's real size, so that it broadcasts the table only if it is small.
     """
-    spark = rows.sparkSession
-    folder = TemporaryFolder(shared_folder(spark))
+    folder = TemporaryFolder(shared_folder(rows.sparkSession))
     folder.remove_at_exit()
-    rows.write.mode("append").parquet(folder.path)
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    return _store(rows, folder)
 
 
 def materialize_measured(rows: DataFrame, measure: Column | None = None) -> tuple[DataFrame, int | float]:
@@ -56,6 +55,22 @@ def materialize_measured(rows: DataFrame, measure: Column | None = None) -> tupl
     return stored, observation.get["measure"] or 0
 
 
+def read_together(tables: Sequence[DataFrame]) -> DataFrame:
+    """The union of materialized tables of one schema as a single scan, whose plan does not grow with them."""
+    folders = {file.rpartition("/")[0] for table in tables for file in table.inputFiles()}
+    return tables[0].sparkSession.read.schema(tables[0].schema).parquet(*map(unquote, folders))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Materialize rows for the length of a `with` block only, as suits jobs that repeat without end."""
+    folder = TemporaryFolder(shared_folder(rows.sparkSession))
+    try:
+        yield _store(rows, folder)
+    finally:
+        folder.remove()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for the length of a `with` block. Lost partitions are computed again."""
@@ -64,3 +79,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _store(rows: DataFrame, folder: Folder) -> DataFrame:
+    rows.write.mode("append").parquet(folder.path)
+    return folder.spark.read.schema(rows.schema).parquet(folder.path)

@@ -6,14 +6,16 @@ are absolute values, never increments, so a batch that is repeated after a stop
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from chainhouse.functions.times import MINUTE, WEEK, floor_to
 from chainhouse.operators.addresses import summarize_entries
 from chainhouse.operators.gas import bucket_prices
 from chainhouse.operators.serving import both_sides
-from chainhouse.operators.transactions import RECENT_COLUMNS, newest_first
+from chainhouse.operators.transactions import RECENT_COLUMNS, newest_first, recent_transactions
 from chainhouse.plans.summaries import address_table
-from chainhouse.schemas import RANGE_BLOCKS
+from chainhouse.schemas import RANGE_BLOCKS, TX
+from chainhouse.sources.chain import ExportedChain
 from chainhouse.sources.tables import Table
 from chainhouse.sources.warehouse import RANGE_START
 from chainhouse.streaming.feed import Feed
@@ -41,15 +43,17 @@ def follow_address_summaries(feed: Feed, blocks: DataFrame) -> DataFrame:
 
 def follow_recent_transactions(feed: Feed, blocks: DataFrame, limit: int = 20) -> DataFrame:
     """Keep the last transactions in chain order. The stored list is all the state that this needs."""
-    transactions = feed.transactions_in(blocks).select(*RECENT_COLUMNS)
-    table = Table(feed.output, transactions.schema, RANGE_START, floor_to(F.col("block_number"), RANGE_BLOCKS))
+    schema = StructType([TX[name] for name in RECENT_COLUMNS])
+    table = Table(feed.output, schema, RANGE_START, floor_to(F.col("block_number"), RANGE_BLOCKS))
     table.prepare()
 
     def store(batch: DataFrame, _batch_id: int) -> None:
         listed = table.read()
-        table.replace(newest_first(batch.union(listed).distinct(), limit), table.partitions_of(listed))
+        arrived = recent_transactions(ExportedChain(blocks, batch), limit).drop("position")
+        table.replace(newest_first(arrived.union(listed).distinct(), limit), table.partitions_of(listed))
 
-    feed.for_each_batch(transactions, store)
+    delivered = [name for name in RECENT_COLUMNS if name != "block_timestamp"]
+    feed.for_each_batch(feed.transactions().select(*delivered), store)
     return newest_first(table.read(), limit)
 
 
