@@ -1,18 +1,18 @@
 """The command line: `python -m chainhouse --help`."""
 
 import argparse
-import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chainhouse.operators import addresses, audits, blocks, gas, requests, search, transactions
 from chainhouse.operators.display import for_reading
-from chainhouse.operators.search import search
 from chainhouse.plans import load, publish, quarantine, repairs, summaries
 from chainhouse.plans.merges import LoadRefused
-from chainhouse.reports import activity, conversions, estimates, gas, graph, pages, quality, records, trials
+from chainhouse.reports.catalog import REPORTS
 from chainhouse.session import build_session
 from chainhouse.sources.chain import open_chain
 from chainhouse.sources.database import Database
@@ -24,13 +24,6 @@ from chainhouse.streaming.load import follow_blocks
 
 log = logging.getLogger("chainhouse")
 
-REPORTS = {
-    name: report
-    for module in (activity, conversions, estimates, gas, graph, pages, quality, records, trials)
-    for name, report in inspect.getmembers(module, inspect.isfunction)
-    if report.__module__ == module.__name__ and not name.startswith("_")
-}
-
 VIEWS = {
     "gas-series": views.follow_gas_series,
     "address-summaries": views.follow_address_summaries,
@@ -90,6 +83,18 @@ def _quarantine(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return quarantine.quarantine_transactions(Warehouse(spark, options.warehouse), fetched).groupBy("verdict").count()
 
 
+def _verify(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """List the ledger entries that do not agree with the stored transactions."""
+    return for_reading(audits.ledger_discrepancies(open_chain(spark, options.warehouse)))
+
+
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge the small files that frequent loads leave behind."""
+    warehouse = Warehouse(spark, options.warehouse)
+    for table in (warehouse.tx, warehouse.address_tx):
+        log.info("Compacted the partitions %s of %s", table.compact(), table.folder.path)
+
+
 def _summarize(spark: SparkSession, options: argparse.Namespace) -> None:
     """Bring a stored summary of all addresses up to date."""
     table = summaries.summary_table(spark, options.summary)
@@ -105,7 +110,49 @@ def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
 def _search(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Look up block numbers, transaction hashes and addresses."""
     terms = spark.createDataFrame(list(enumerate(options.terms, start=1)), "term_id long, term string")
-    return for_reading(search(open_chain(spark, options.warehouse), terms)).orderBy("term_id")
+    return for_reading(search.search(open_chain(spark, options.warehouse), terms)).orderBy("term_id")
+
+
+def _block(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Show a block's header and its first transactions."""
+    chain = open_chain(spark, options.warehouse)
+    _show_record(blocks.block_detail(chain, options.number))
+    return for_reading(blocks.block_transactions(chain, options.number)).orderBy("transaction_index")
+
+
+def _transaction(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Show a transaction with its value, gas price and fee."""
+    _show_record(transactions.transaction_detail(open_chain(spark, options.warehouse), options.hash))
+
+
+def _address(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Show an address's summary and its latest activity."""
+    chain = open_chain(spark, options.warehouse)
+    _show_record(addresses.address_summary(chain, options.address))
+    return for_reading(addresses.address_activity(chain, options.address)).orderBy("position")
+
+
+def _days(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Show the newest blocks of a local day or a range of days."""
+    request = requests.date_request(spark, options.first_day, options.last_day, options.max_rows)
+    found = blocks.blocks_by_date(open_chain(spark, options.warehouse), request)
+    return for_reading(found.drop("request_id")).orderBy("block_number", ascending=False)
+
+
+def _gas(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Show the gas-price trend of a preset timeframe or of a range of time."""
+    if options.between:
+        request = requests.custom_gas_request(spark, *options.between)
+    else:
+        request = requests.preset_gas_request(spark, options.timeframe, options.now)
+    chain = open_chain(spark, options.warehouse)
+    _show_record(gas.gas_summary(chain, request).drop("request_id"))
+    series = gas.gas_trend(chain, request).drop("request_id", "bucket_s").orderBy("bucket_ts")
+    return for_reading(series.withColumnRenamed("bucket_ts", "timestamp"))
+
+
+def _show_record(record: DataFrame) -> None:
+    for_reading(record).show(truncate=False, vertical=True)
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -125,8 +172,8 @@ def _follow_matches(spark: SparkSession, options: argparse.Namespace) -> DataFra
 
 def _follow_watchlist(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Raise alerts for the addresses in a Parquet table."""
-    blocks, watchlist = scan_blocks(spark, options.landing), spark.read.parquet(options.watchlist)
-    return for_reading(events.follow_watchlist(_feed(spark, options), blocks, watchlist))
+    at_rest = scan_blocks(spark, options.landing), spark.read.parquet(options.watchlist)
+    return for_reading(events.follow_watchlist(_feed(spark, options), *at_rest))
 
 
 def _follow_view(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -171,13 +218,28 @@ def _parser() -> argparse.ArgumentParser:
     add("refresh-timestamps", _refresh_timestamps, "warehouse")
     add("reorganise", _reorganise, "landing", "warehouse")
     add("quarantine", _quarantine, "landing", "warehouse")
+    add("verify", _verify, "warehouse")
+    add("compact", _compact, "warehouse")
     add("summarize", _summarize, "warehouse", "summary")
     add("publish", _publish, "warehouse", "jdbc_url").add_argument("--first-block", type=int)
+
     add("search", _search, "warehouse").add_argument("terms", nargs="+")
+    add("block", _block, "warehouse").add_argument("number", type=int)
+    add("tx", _transaction, "warehouse", "hash")
+    add("address", _address, "warehouse", "address")
+    days = add("days", _days, "warehouse")
+    days.add_argument("first_day", type=date.fromisoformat)
+    days.add_argument("last_day", type=date.fromisoformat, nargs="?")
+    days.add_argument("--max-rows", type=int, default=blocks.DEFAULT_DATE_ROWS)
+    trend = add("gas", _gas, "warehouse")
+    trend.add_argument("--timeframe", choices=gas.TIMEFRAMES, default=gas.DEFAULT_TIMEFRAME)
+    trend.add_argument("--now", type=datetime.fromisoformat, help="where the timeframe ends")
+    trend.add_argument("--between", type=datetime.fromisoformat, nargs=2, metavar=("START", "END"))
     report = add("report", _report)
     report.add_argument("name", choices=sorted(REPORTS), metavar="name", help="one of %(choices)s")
     report.add_argument("folder")
     report.add_argument("settings", nargs="*", type=_setting, metavar="parameter=value")
+
     add_stream("follow-blocks", _follow_blocks, "warehouse")
     add_stream("follow-matches", _follow_matches)
     add_stream("follow-watchlist", _follow_watchlist, "watchlist")

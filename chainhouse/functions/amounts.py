@@ -3,7 +3,7 @@
 Values and fees pass 64 bits, so they are computed as 38-digit decimals and never as doubles. Text that is
 not an amount gives null instead of failing the job.
 
-Do not negate an amount or take its `abs`: Spark rounds the result of both to 34 digits. Subtract it from 0.
+Do not negate an amount or take its `abs`: Spark keeps only 34 digits of either result. Subtract it from 0.
 """
 
 from decimal import Decimal

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainhouse.graph.payments import both_ways, name_groups, payments, weighted
+from chainhouse.operators.joins import skew_join
 from chainhouse.sources.chain import Chain
 from chainhouse.sources.scratch import materialize, materialize_measured
 
@@ -21,17 +22,19 @@ Relabel = Callable[[DataFrame, int], DataFrame]
 def address_components(chain: Chain) -> DataFrame:
     """Cluster the addresses that payments connect, in either direction and through any number of others.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020): each node takes the name of the node
-    that comes first, in a fresh pseudo-random order, among itself and its neighbours.
+    This is randomised contraction. In a fresh pseudo-random order, each node looks at its first neighbour and at
+    that one's first neighbour, and takes the name of the earlier. A hub and all its leaves merge in one level.
     """
 
-    def first_neighbour(links: DataFrame, level: int) -> DataFrame:
-        candidates = links.select(F.col("src").alias("node"), F.explode(F.array("src", "dst")).alias("candidate"))
-        first = F.min_by("candidate", F.xxhash64(F.lit(level), "candidate"))
-        return candidates.groupBy("node").agg(first.alias("label"))
+    def first_nearby(links: DataFrame, level: int) -> DataFrame:
+        ranked = F.struct(F.xxhash64(F.lit(level), "dst").alias("rank"), F.col("dst").alias("node"))
+        firsts = links.groupBy("src").agg(F.min(ranked).alias("first"))
+        pointing = firsts.withColumn("neighbour", F.col("first.node"))
+        nearby = skew_join(pointing, firsts.toDF("neighbour", "second"), "neighbour")
+        return nearby.select("src", F.least("first", "second")["node"]).toDF("node", "label")
 
     links = materialize(weighted(both_ways(payments(chain))))
-    members = _merge_until_stable(links, first_neighbour, keep_loops=False)
+    members = _merge_until_stable(links, first_nearby, keep_loops=False)
     return name_groups(members, "component").drop("label")
 
 
@@ -47,7 +50,7 @@ def address_communities(chain: Chain, resolution: float = 1.0) -> DataFrame:
     def best_neighbour(level_links: DataFrame, _level: int) -> DataFrame:
         strengths = materialize(level_links.groupBy("src").agg(F.sum("weight").cast("double").alias("strength")))
         for end in ("src", "dst"):
-            level_links = level_links.join(strengths.toDF(end, f"{end}_strength"), end)
+            level_links = skew_join(level_links, strengths.toDF(end, f"{end}_strength"), end)
         by_chance = F.col("src_strength") * F.col("dst_strength") / total_weight
         gain = F.when(F.col("src") == F.col("dst"), 0.0).otherwise(F.col("weight") - resolution * by_chance)
         heavier = F.struct("dst_strength", "dst") > F.struct("src_strength", "src")
@@ -59,8 +62,9 @@ def address_communities(chain: Chain, resolution: float = 1.0) -> DataFrame:
     partners = members.select(F.col("address").alias("dst"), F.col("community").alias("partner_community"))
     inside = F.col("community") == F.col("partner_community")
     return (
-        links.join(partners, "dst")
-        .join(members, F.col("src") == F.col("address"))
+        skew_join(links, partners, "dst")
+        .withColumnRenamed("src", "address")
+        .transform(skew_join, members, "address")
         .groupBy("address", "community", "community_size")
         .agg(
             F.sum("weight").alias("payments"),
@@ -81,7 +85,7 @@ def _merge_until_stable(links: DataFrame, relabel: Relabel, keep_loops: bool) ->
         if not moves:
             break
         for end in ("src", "dst"):
-            links = links.join(labels.toDF(end, "label"), end).drop(end).withColumnRenamed("label", end)
+            links = skew_join(links, labels.toDF(end, "label"), end).drop(end).withColumnRenamed("label", end)
         if not keep_loops:
             links = links.where(F.col("src") != F.col("dst"))
         links, remaining = materialize_measured(links.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
@@ -92,5 +96,5 @@ def _merge_until_stable(links: DataFrame, relabel: Relabel, keep_loops: bool) ->
 
 
 def _followed_by(later: DataFrame, earlier: DataFrame) -> DataFrame:
-    joined = earlier.join(later.toDF("label", "last_label"), "label", "left")
+    joined = skew_join(earlier, later.toDF("label", "last_label"), "label", "left")
     return joined.select("node", F.coalesce("last_label", "label").alias("label"))

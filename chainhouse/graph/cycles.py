@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainhouse.graph.payments import NumberedGraph, both_ways, payments
-from chainhouse.operators.joins import join_groups
+from chainhouse.operators.joins import join_groups, skew_join
 from chainhouse.sources.chain import Chain
 from chainhouse.sources.scratch import materialize, materialize_measured
 
@@ -24,7 +24,7 @@ def circular_flow_groups(chain: Chain) -> DataFrame:
     while remaining:
         extremes = materialize(_least_relatives(edges))
         for end in ("src", "dst"):
-            edges = edges.join(extremes.toDF(end, f"{end}_relatives"), end)
+            edges = skew_join(edges, extremes.toDF(end, f"{end}_relatives"), end)
         edges = edges.where(F.col("src_relatives") == F.col("dst_relatives"))
         ancestor = F.col("src_relatives.ancestor")
         finished = ancestor == F.col("src_relatives.descendant")

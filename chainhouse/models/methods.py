@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainhouse.functions.call_data import is_call, selector
+from chainhouse.operators.joins import skew_join
 from chainhouse.sources.chain import Chain
 from chainhouse.sources.folders import Folder
 
@@ -61,7 +62,7 @@ def with_estimate(
     estimated = transactions.withColumn(name, F.lit(prior))
     for level in _LEVELS:
         groups = reader.parquet(_level_folder(transactions, path, level).path).withColumnRenamed("group", level)
-        joined = estimated.join(groups, level, "left")
+        joined = skew_join(estimated, groups, level, "left")
         estimated = joined.withColumn(name, F.coalesce(refined, name)).drop("examples", *figures)
     return estimated
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainhouse.functions.amounts import fee_wei, high_limb, join_limbs, low_limb, moved_wei, or_zero
-from chainhouse.operators.joins import join_groups
+from chainhouse.operators.joins import join_groups, skew_join
 from chainhouse.operators.ordering import running_sums, top_per_group
 from chainhouse.operators.serving import both_sides
 from chainhouse.schemas import CHAIN_ORDER, RECEIVED, SENT
@@ -49,7 +49,7 @@ def address_summary(chain: Chain, addresses: Keys = None) -> DataFrame:
     summaries = address_totals(chain, addresses)
     times = chain.blocks("block_number", "timestamp")
     for block in ("latest_block", "first_block"):
-        summaries = summaries.join(times.toDF(block, f"{block}_timestamp"), block, "left")
+        summaries = skew_join(summaries, times.toDF(block, f"{block}_timestamp"), block, "left")
     return summaries.select(
         "address", "tx_count", "latest_block", "latest_block_timestamp", "first_block", "first_block_timestamp"
     )

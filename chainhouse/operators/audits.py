@@ -7,8 +7,9 @@ from chainhouse import schemas
 from chainhouse.functions.amounts import MAX_AMOUNT_DIGITS, or_zero
 from chainhouse.functions.identifiers import WHITE_SPACE, has_bad_length
 from chainhouse.operators.blocks import highest_block
+from chainhouse.operators.joins import skew_join
 from chainhouse.operators.ordering import running_sums, with_previous
-from chainhouse.operators.serving import filter_block_range
+from chainhouse.operators.serving import address_ledger, filter_block_range
 from chainhouse.operators.transactions import without_copies
 from chainhouse.sources.chain import Chain
 from chainhouse.sources.scratch import materialize_measured
@@ -41,8 +42,8 @@ def missing_block_ranges(blocks: DataFrame, transactions: DataFrame) -> DataFram
 
 def unloadable_transactions(blocks: DataFrame, transactions: DataFrame) -> DataFrame:
     """The transactions of an export that a first load leaves out without a word, and why."""
-    served = filter_block_range(blocks, first=1).select("block_number")
-    left_out = without_copies(transactions.join(served, "block_number", "left_anti"), *schemas.POSITION)
+    served = filter_block_range(blocks, first=1)
+    left_out = without_copies(skew_join(transactions, served, "block_number", "left_anti"), *schemas.POSITION)
     number = F.col("block_number")
     reason = (
         F.when(number <= 0, "before_first_block")
@@ -89,6 +90,26 @@ def missed_late_rows(
     return missed.withColumn("replay_checkpoint", F.lit(lowest - 1).cast("long"))
 
 
+def ledger_discrepancies(chain: Chain) -> DataFrame:
+    """The ledger entries that do not agree with the stored transactions.
+
+    An entry is `orphaned` if no transaction gives it, as happens when a known hash is delivered again at a new
+    position; `missing` if one should have given it, as after a stopped load; or `different` in its values.
+    """
+
+    def keyed(entries: DataFrame, name: str) -> DataFrame:
+        return entries.select(*schemas.LEDGER_KEY, F.struct(*entries.drop(*schemas.LEDGER_KEY).columns).alias(name))
+
+    expected, stored = keyed(address_ledger(chain.transactions()), "expected"), keyed(chain.ledger(), "stored")
+    issue = (
+        F.when(F.isnull("expected"), "orphaned")
+        .when(F.isnull("stored"), "missing")
+        .when(F.col("expected") != F.col("stored"), "different")
+    )
+    compared = stored.join(expected, schemas.LEDGER_KEY, "full")
+    return compared.select(*schemas.LEDGER_KEY, issue.alias("issue")).dropna(subset="issue")
+
+
 def nonce_gaps(chain: Chain) -> DataFrame:
     """The transactions whose nonce does not follow that of their sender's previous one."""
     transactions = chain.transactions("from_address", *schemas.CHAIN_ORDER, "nonce").dropna(subset="nonce")
@@ -138,7 +159,7 @@ def _header_news(known: DataFrame, late: DataFrame) -> DataFrame:
     def headers(blocks: DataFrame, name: str) -> DataFrame:
         return blocks.select("block_number", F.struct(*schemas.BLOCKS.names).alias(name)).distinct()
 
-    compared = headers(late, "late").join(headers(known, "known"), "block_number", "left")
+    compared = skew_join(headers(late, "late"), headers(known, "known"), "block_number", "left")
     differing = compared.where(~F.col("late").eqNullSafe(F.col("known")))
     flags = [F.isnull("known").alias("new_block"), F.isnotnull("known").alias("changed_header")]
     return differing.select("block_number", *flags).distinct()
@@ -146,9 +167,9 @@ def _header_news(known: DataFrame, late: DataFrame) -> DataFrame:
 
 def _transaction_news(known: DataFrame, late: DataFrame) -> DataFrame:
     position = F.struct(*schemas.POSITION)
-    resent = known.join(late.select("transaction_hash"), "transaction_hash", "left_semi")
+    resent = skew_join(known, late, "transaction_hash", "left_semi")
     known_positions = resent.select("transaction_hash", position.alias("known")).distinct()
-    compared = late.select(*schemas.CHAIN_ORDER).distinct().join(known_positions, "transaction_hash", "left")
+    compared = skew_join(late.select(*schemas.CHAIN_ORDER).distinct(), known_positions, "transaction_hash", "left")
     differing = compared.where(~position.eqNullSafe(F.col("known")))
     hashes = differing.select("block_number", "transaction_hash", F.isnull("known").alias("is_new")).distinct()
     return hashes.groupBy("block_number").agg(

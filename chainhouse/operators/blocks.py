@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from chainhouse.functions.amounts import WEI, exact_sum, fee_wei, gas_cost, gwei_per, or_zero
 from chainhouse.functions.times import HOUR, LOCAL_ZONE, ceil_to, local_date
 from chainhouse.operators.gas import block_gas_prices
+from chainhouse.operators.joins import skew_join
 from chainhouse.operators.ordering import along_calendar, running_sums, top_per_group, top_rows
 from chainhouse.operators.serving import filter_time_range
 from chainhouse.sources.chain import Chain, Keys
@@ -97,7 +98,7 @@ def block_fee_split(chain: Chain) -> DataFrame:
     paying = chain.transactions("block_number", "gas_price", "gas_used").dropna()
     burn_price = F.least("gas_price", or_zero("base_fee_per_gas"))
     sums = (
-        paying.join(blocks.drop("author"), "block_number")
+        skew_join(paying, blocks.drop("author"), "block_number")
         .groupBy("block_number")
         .agg(
             F.count("*").alias("paying_tx"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from chainhouse.functions.amounts import gwei_per, mean_price_gwei, or_zero, price_total
 from chainhouse.functions.times import DAY, HOUR, MINUTE, WEEK, floor_to
+from chainhouse.operators.joins import skew_join
 from chainhouse.operators.serving import filter_time_range
 from chainhouse.sources.chain import Chain, Keys
 
@@ -84,7 +85,7 @@ def within_timeframes(rows: DataFrame, timeframes: DataFrame) -> DataFrame:
     return (
         filter_time_range(rows, start_ts, end_ts)
         .withColumn("week", floor_to(time, WEEK))
-        .join(timeframes.withColumn("week", F.explode(weeks)), "week")
+        .transform(skew_join, timeframes.withColumn("week", F.explode(weeks)), "week")
         .where(time.between(F.col("start_ts"), F.col("end_ts")))
         .drop("week")
     )

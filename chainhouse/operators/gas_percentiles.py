@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from chainhouse.functions.amounts import WEI, WEI_PER_GWEI, gwei_per, or_zero
 from chainhouse.functions.times import DAY, HOUR, floor_to, local_date, local_hour
+from chainhouse.operators.joins import skew_join
 from chainhouse.operators.ordering import along_calendar, exact_percentiles
 from chainhouse.sources.chain import Chain
 from chainhouse.sources.scratch import materialize, materialize_measured
@@ -42,19 +43,20 @@ def tip_suggestions(chain: Chain, window_blocks: int = 20, listed_tips: int = LI
     blocks = chain.blocks("block_number", "base_fee_per_gas")
     priced = chain.transactions("block_number", "gas_price").dropna()
     tip = F.greatest(F.col("gas_price") - or_zero("base_fee_per_gas"), F.lit(0))
-    tips = materialize(priced.join(blocks, "block_number").select(number, tip.alias("tip")))
+    tips = materialize(skew_join(priced, blocks, "block_number").select(number, tip.alias("tip")))
     crowded, crowded_count = materialize_measured(tips.groupBy(number).count().where(F.col("count") > listed_tips))
 
     def in_each_window(rows: DataFrame) -> DataFrame:
         return rows.withColumn("block_number", F.explode(F.sequence(number, number + (window_blocks - 1))))
 
-    lists = tips.join(crowded, "block_number", "left_anti").groupBy(number).agg(F.collect_list("tip").alias("tips"))
+    ordinary = skew_join(tips, crowded, "block_number", "left_anti")
+    lists = ordinary.groupBy(number).agg(F.collect_list("tip").alias("tips"))
     suggestions = _percentiles_of_lists(in_each_window(lists))
     if crowded_count:
         windows = in_each_window(crowded)
         nearby = in_each_window(windows.select((number - (window_blocks - 1)).alias("block_number")))
-        counts = in_each_window(tips.join(nearby, "block_number", "left_semi").groupBy(number, "tip").count())
-        counts = counts.join(windows, "block_number", "left_semi").groupBy(number, "tip")
+        counts = in_each_window(skew_join(tips, nearby, "block_number", "left_semi").groupBy(number, "tip").count())
+        counts = skew_join(counts, windows, "block_number", "left_semi").groupBy(number, "tip")
         ranked = exact_percentiles(counts.agg(F.sum("count").alias("count")), ["block_number"], "tip", TIP_PERCENTILES)
         suggestions = suggestions.join(windows, "block_number", "left_anti").unionByName(ranked)
     return blocks.select(number).join(suggestions, "block_number", "left").fillna({"sample_size": 0})

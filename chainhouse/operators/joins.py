@@ -1,4 +1,4 @@
-"""A join for figures that were aggregated per group and have to go back onto the group's members."""
+"""Joins for keys of which one can hold a third of all rows, such as a block, an address or a copied hash."""
 
 from collections.abc import Sequence
 
@@ -11,11 +11,26 @@ from chainhouse.operators.constraints import lacks_any
 LARGEST_GROUPS = 1_000
 
 
+def skew_join(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """An equi-join in which adaptive execution can always split a hot key of `rows` over many tasks.
+
+    Spark leaves a skewed join whole if the step before or after it shares its partitioning, as an aggregation by
+    the same key does. An extra join key, derived from the real ones, keeps that partitioning private. The right
+    side of a semi-join or anti-join cannot be split, so it is reduced to its distinct keys.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
+    if how in ("left_semi", "left_anti"):
+        other = other.select(*keys).distinct()
+    digest = F.hash(*keys)
+    joined = rows.withColumn("_digest", digest).join(other.withColumn("_digest", digest), [*keys, "_digest"], how)
+    return joined.drop("_digest")
+
+
 def join_groups(members: DataFrame, groups: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
     """Left-join members to the one row of their group, whose column `size` says how large the group is.
 
-    Adaptive execution cannot split a skewed join that directly follows an aggregation. So the rows of the
-    largest groups are broadcast, and their members pass through the shuffle under a salt that spreads them.
+    Here the hot keys are known beforehand. The rows of the largest groups are broadcast, and their members pass
+    through the shuffle under a salt that spreads them evenly.
     """
     keys = list(keys)
     values = [name for name in groups.columns if name not in keys]

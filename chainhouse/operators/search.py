@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from chainhouse.functions.identifiers import decode_key, is_digits, is_hex_digits, normalize, parse_block_number
 from chainhouse.operators.addresses import address_summary, find_address
 from chainhouse.operators.blocks import block_detail, find_block
+from chainhouse.operators.joins import skew_join
 from chainhouse.operators.transactions import find_transaction, transaction_detail
 from chainhouse.schemas import ADDRESS_BYTES, HASH_BYTES
 from chainhouse.sources.chain import Chain
@@ -107,7 +108,8 @@ def search(chain: Chain, terms: DataFrame) -> DataFrame:
         .otherwise("found")
     )
     record = matches.drop("search_key").columns
-    return keyed.join(matches, "search_key", "left").select("term_id", "kind", status.alias("status"), *record)
+    answered = skew_join(keyed, matches, "search_key", "left")
+    return answered.select("term_id", "kind", status.alias("status"), *record)
 
 
 def look_up_blocks(chain: Chain, terms: DataFrame) -> DataFrame:
@@ -149,5 +151,5 @@ def _answer(requests: DataFrame, key: str, fetch: Callable[[DataFrame], DataFram
     """Give each request, with its `sought` key and any `fault` of form, a status and the fetched record."""
     records = fetch(requests.select(F.col("sought").alias(key)))
     status = F.coalesce("fault", F.when(F.col(key).isNull(), "not_found").otherwise("found"))
-    answered = requests.join(records, F.col("sought") == F.col(key), "left")
+    answered = skew_join(requests, records.withColumn("sought", F.col(key)), "sought", "left")
     return answered.select("term_id", status.alias("status"), *records.columns)

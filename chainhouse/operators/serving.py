@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from chainhouse import schemas
 from chainhouse.functions.identifiers import recipient
+from chainhouse.operators.joins import skew_join
 from chainhouse.operators.ordering import least_per_key
 from chainhouse.sources.exports import conform
 
@@ -38,7 +39,7 @@ def settle_blocks(blocks: DataFrame) -> DataFrame:
 def enrich_transactions(transactions: DataFrame, blocks: DataFrame) -> DataFrame:
     """Add `block_timestamp` from one header per number. Transactions without a block drop out."""
     times = blocks.select("block_number", F.col("timestamp").alias("block_timestamp"))
-    return transactions.join(times, "block_number").select(*transactions.columns, "block_timestamp")
+    return skew_join(transactions, times, "block_number").select(*transactions.columns, "block_timestamp")
 
 
 def both_sides(transactions: DataFrame) -> DataFrame:

@@ -76,8 +76,7 @@ def known_hashes(stored: DataFrame, offered: DataFrame, offered_count: int) -> D
     hashes = offered.select("transaction_hash")
     if not stored.inputFiles():
         return hashes.limit(0)
-    if offered_count <= BROADCAST_HASHES:
-        hashes = F.broadcast(hashes)
+    hashes = F.broadcast(hashes) if offered_count <= BROADCAST_HASHES else hashes.distinct()
     return stored.select("transaction_hash").join(hashes, "transaction_hash", "left_semi")
 
 
@@ -100,7 +99,9 @@ def unseen_transactions(offered: DataFrame, known: DataFrame) -> DataFrame:
 def unseen_entries(warehouse: Warehouse, offered: DataFrame, span: Span) -> DataFrame:
     """One row for each unstored ledger key. Keys include the block, so only the offered span is read."""
     stored = warehouse.read_range(warehouse.address_tx, *span)
-    return least_per_key(address_ledger(offered), schemas.LEDGER_KEY).join(stored, schemas.LEDGER_KEY, "left_anti")
+    # Sorting is fastest when the first key is the one that differs most.
+    key = ["transaction_hash", *(name for name in schemas.LEDGER_KEY if name != "transaction_hash")]
+    return least_per_key(address_ledger(offered), key).join(stored, key, "left_anti")
 
 
 def extent(rows: DataFrame) -> tuple[int, Span]:

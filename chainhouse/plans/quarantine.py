@@ -7,6 +7,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from chainhouse import schemas
 from chainhouse.functions.identifiers import has_bad_length, recipient
 from chainhouse.operators.constraints import lacks_any
+from chainhouse.operators.joins import skew_join
 from chainhouse.plans.merges import extent, known_hashes, unseen_entries
 from chainhouse.sources.exports import conform
 from chainhouse.sources.scratch import materialize
@@ -56,7 +57,7 @@ def _screen(delivered: DataFrame, blocks: DataFrame, stored: DataFrame, known: D
     """Test each distinct row by itself and against the warehouse. Rows that pass have no verdict yet."""
     present = F.lit(True)
     times = blocks.select("block_number", F.col("timestamp").alias("block_timestamp"), present.alias("has_block"))
-    occupied = stored.join(delivered, schemas.POSITION, "left_semi").select(*schemas.POSITION).distinct()
+    occupied = skew_join(stored, delivered, schemas.POSITION, "left_semi").select(*schemas.POSITION).distinct()
     verdict = (
         F.when(lacks_any(schemas.required_columns(schemas.TRANSACTIONS)), "missing_required")
         .when(has_bad_length(), "bad_length")
@@ -67,9 +68,9 @@ def _screen(delivered: DataFrame, blocks: DataFrame, stored: DataFrame, known: D
     return (
         delivered.groupBy(*delivered.columns)
         .agg(F.count("*").alias("copies"))
-        .join(times, "block_number", "left")
-        .join(known.withColumn("is_known", present), "transaction_hash", "left")
-        .join(occupied.withColumn("is_occupied", present), schemas.POSITION, "left")
+        .transform(skew_join, times, "block_number", "left")
+        .transform(skew_join, known.withColumn("is_known", present), "transaction_hash", "left")
+        .transform(skew_join, occupied.withColumn("is_occupied", present), schemas.POSITION, "left")
         .select(
             *delivered.columns,
             "block_timestamp",

@@ -11,10 +11,10 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainhouse.operators import serving
+from chainhouse.operators import audits, serving
 from chainhouse.operators.display import encode_identifiers
 from chainhouse.plans import load, merges, publish, quarantine, repairs, sizing, summaries
-from chainhouse.sources.chain import open_chain
+from chainhouse.sources.chain import StoredChain, open_chain
 from chainhouse.sources.database import Database
 from chainhouse.sources.exports import read_delivery, read_table
 from chainhouse.sources.scratch import new_location
@@ -69,6 +69,15 @@ def append_address_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return encode_identifiers(warehouse.address_tx.read())
 
 
+def ledger_discrepancies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the late transactions to `tx` and to the ledger, and list where the two then disagree."""
+    warehouse, late = _with_ledger(spark, data_dir), _late_transactions(spark, data_dir)
+    with _noting_refusal():
+        merges.append_transactions(warehouse, late)
+        merges.append_address_ledger(warehouse, late)
+    return encode_identifiers(audits.ledger_discrepancies(StoredChain(warehouse)))
+
+
 def refresh_stale_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correct the stored headers from the late delivery, and list the transactions whose time then changes."""
     warehouse = _with_ledger(spark, data_dir)

@@ -5,8 +5,6 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 SETTINGS = {
-    # One address or block can hold a third of all rows, so splitting its join is worth an extra shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording a Python call site for every column expression slows down jobs that plan many small steps.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

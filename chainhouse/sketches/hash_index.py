@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainhouse.functions.times import floor_to
+from chainhouse.operators.joins import skew_join
 from chainhouse.schemas import RANGE_BLOCKS
 from chainhouse.sources.chain import Chain
 
@@ -24,7 +25,7 @@ def write_hash_index(chain: Chain, path: str, range_blocks: int = RANGE_BLOCKS)
     hashes = chain.transactions("transaction_hash", "block_number").select("transaction_hash", range_start)
     bits = (F.ceil(F.log2(F.count("*"))) + _SPARE_BITS).cast("int").alias("bits")
     lengths = hashes.groupBy("range_start").agg(bits)
-    index = hashes.join(lengths, "range_start").select("range_start", "bits", _fingerprint())
+    index = skew_join(hashes, lengths, "range_start").select("range_start", "bits", _fingerprint())
     order = ["range_start", "fingerprint"]
     ordered = index.repartitionByRange(*order).sortWithinPartitions(*order)
     ordered.write.options(**_DELTA_ENCODING).partitionBy("range_start").parquet(path)

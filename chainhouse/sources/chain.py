@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from chainhouse import schemas
 from chainhouse.functions.identifiers import decode_key, normalize, recipient
 from chainhouse.functions.times import local_date, on_calendar
+from chainhouse.operators.joins import skew_join
 from chainhouse.operators.serving import address_ledger, enrich_transactions, filter_block_range
 from chainhouse.sources.exports import read_delivery
 from chainhouse.sources.tables import Table
@@ -120,7 +121,7 @@ class ExportedChain(Chain):
         if "block_timestamp" in columns:
             rows = enrich_transactions(rows, self.blocks("block_number", "timestamp"))
         else:
-            rows = rows.join(self._served_block_rows().select("block_number"), "block_number", "left_semi")
+            rows = skew_join(rows, self._served_block_rows(), "block_number", "left_semi")
         return rows.select(*columns)
 
 
@@ -179,7 +180,7 @@ def open_chain(spark: SparkSession, path: str) -> Chain:
 def _matching(rows: DataFrame, keys: Mapping[str, Keys]) -> DataFrame:
     for column, wanted in keys.items():
         if isinstance(wanted, DataFrame):
-            rows = rows.join(wanted.select(column), column, "left_semi")
+            rows = skew_join(rows, wanted, column, "left_semi")
         elif isinstance(wanted, str):
             rows = rows.where(F.col(column) == decode_key(normalize(F.lit(wanted)), _KEY_BYTES[column]))
         elif wanted is not None:

@@ -1,5 +1,7 @@
 """Partitioned Parquet tables that jobs append to and merge into. Each table has one writer at a time."""
 
+import re
+from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -14,6 +16,9 @@ _STAGING = "_staging"
 _STAGED = "_STAGED"
 _APPLIED = "_APPLIED"
 
+# Spark names a file after its task and a UUID that all files of one write share.
+_DATA_FILE = re.compile(r"=(-?\d+)/part-\d+-([0-9a-f-]{36})[^/]*$")
+
 
 @dataclass(frozen=True, eq=False)
 class Table:
@@ -83,6 +88,21 @@ class Table:
         self._apply(staged)
         staged.remove()
 
+    def compact(self, most_writes: int = 8) -> list[int]:
+        """Rewrite the numbered partitions that more than `most_writes` writes have added to, and list them.
+
+        Every append leaves files of its own, which are small and sorted only within themselves.
+        """
+        self.prepare()
+        writes = defaultdict(set)
+        for file in self.scan().inputFiles():
+            partition, write_id = _DATA_FILE.search(file).groups()
+            writes[int(partition)].add(write_id)
+        scattered = sorted(partition for partition, ids in writes.items() if len(ids) > most_writes)
+        if scattered:
+            self.replace(self.read(scattered))
+        return scattered
+
     def _apply(self, staged: Folder) -> None:
         rows = self._scan(staged)
         overwrite = self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -6,26 +6,17 @@ from pyspark.sql import functions as F
 from chainhouse.operators.serving import address_ledger
 from chainhouse.schemas import POSITION
 from chainhouse.streaming.feed import Feed
-
-# A block is kept under this many join keys, so that a huge one does not fill a single state partition.
-_BLOCK_SALTS = 8
+from chainhouse.streaming.steps import first_sightings, in_served_blocks, join_blocks_salted
 
 
 def follow_block_matches(feed: Feed) -> DataFrame:
     """Append each transaction, with its block's time and base fee, once both have arrived in either order."""
-    transactions = (
-        feed.transactions()
-        .select("transaction_hash", *POSITION)
-        .dropDuplicates(["transaction_hash"])
-        .withColumn("salt", F.pmod(F.hash("transaction_hash"), F.lit(_BLOCK_SALTS)))
-    )
     blocks = (
         feed.blocks()
         .select("block_number", F.col("timestamp").alias("block_timestamp"), "base_fee_per_gas")
         .dropDuplicates(["block_number"])
-        .withColumn("salt", F.explode(F.lit(list(range(_BLOCK_SALTS)))))
     )
-    matches = transactions.join(blocks, ["block_number", "salt"])
+    matches = join_blocks_salted(first_sightings(feed.transactions(), *POSITION), blocks)
     return feed.append_to_output(matches.select("transaction_hash", *POSITION, "block_timestamp", "base_fee_per_gas"))
 
 
@@ -34,9 +25,9 @@ def follow_watchlist(feed: Feed, blocks: DataFrame, watchlist: DataFrame) -> Dat
 
     Copies are removed after the match, so the state holds only the alerts.
     """
+    watched = address_ledger(feed.transactions()).join(watchlist.select("address"), "address", "left_semi")
     alerts = (
-        address_ledger(feed.transactions_in(blocks))
-        .join(watchlist.select("address"), "address", "left_semi")
+        in_served_blocks(watched, blocks)
         .select("address", "transaction_hash", "direction", "counterparty", "block_number", "value_string", "success")
         .dropDuplicates(["transaction_hash", "direction"])
     )

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from chainhouse import schemas
-from chainhouse.operators.serving import conform_transactions, enrich_transactions, filter_block_range
+from chainhouse.operators.serving import conform_transactions, filter_block_range
 from chainhouse.sources.exports import PARQUET_FILES, conform, file_schema
 from chainhouse.sources.folders import Folder
 from chainhouse.sources.scratch import cached
@@ -55,11 +55,6 @@ class Feed:
         """The stream of arriving transactions, conformed, copies included."""
         return conform_transactions(self._files("transactions", schemas.TRANSACTIONS))
 
-    def transactions_in(self, blocks: DataFrame) -> DataFrame:
-        """The arriving transactions whose block is above 0 and in an export at rest, with that block's time."""
-        times = filter_block_range(blocks, first=1).select("block_number", "timestamp").distinct()
-        return enrich_transactions(self.transactions(), times)
-
     def append_to_output(self, rows: DataFrame) -> DataFrame:
         """Run a stream into Spark's file sink, which stores each row exactly once, and read the table."""
         self._run(rows.writeStream.format("parquet").option("path", self.output.path))

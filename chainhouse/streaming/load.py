@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from chainhouse.operators.blocks import highest_block
+from chainhouse.operators.joins import skew_join
 from chainhouse.operators.serving import filter_block_range
 from chainhouse.plans.load import Progress, log_progress, store_batch
 from chainhouse.plans.merges import extent
@@ -24,7 +25,7 @@ def follow_blocks(feed: Feed, warehouse: Warehouse, progress: Progress = log_pro
         block_rows, span = extent(blocks)
         if block_rows:
             transactions = filter_block_range(scan_transactions(feed.spark, feed.landing_dir), *span)
-            tx_rows = transactions.join(blocks, "block_number", "left_semi").count()
+            tx_rows = skew_join(transactions, blocks, "block_number", "left_semi").count()
             store_batch(warehouse, blocks, transactions, span, tx_rows, progress)
 
     feed.for_each_batch(feed.blocks(), store)

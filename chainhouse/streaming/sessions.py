@@ -11,7 +11,7 @@ from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 from chainhouse.functions.times import MINUTE, WEEK, floor_to
 from chainhouse.sources.tables import Table
 from chainhouse.streaming.feed import Feed
-from chainhouse.streaming.views import first_sightings
+from chainhouse.streaming.steps import first_sightings, in_served_blocks
 
 # `batch_id` is the last batch that added to the session. It shows when a repeated batch is already counted.
 SESSIONS = StructType(
@@ -30,7 +30,7 @@ def follow_sender_sessions(feed: Feed, blocks: DataFrame, gap_s: int = 30 * MINU
     """
     table = Table(feed.output, SESSIONS, "end_week_ts", floor_to(F.col("end_ts"), WEEK), ["from_address"])
     table.prepare()
-    timed = feed.transactions_in(blocks).dropna(subset="block_timestamp")
+    timed = in_served_blocks(feed.transactions(), blocks).dropna(subset="block_timestamp")
     transactions = first_sightings(timed, "from_address", "block_timestamp", "success")
     feed.for_each_batch(transactions, lambda batch, batch_id: merge_into_sessions(table, batch, batch_id, gap_s))
     return table.read().drop("batch_id")

@@ -1,0 +1,33 @@
+"""Steps that several streams share. Adaptive execution is off in stateful streams, so skew is handled by hand."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from chainhouse.operators.serving import filter_block_range
+
+# The most block times that are sent to every executor: about 32 MB.
+BROADCAST_BLOCKS = 2_000_000
+
+# Otherwise a block is joined under this many keys, so that a huge one does not fall to a single task.
+_BLOCK_SALTS = 8
+
+
+def join_blocks_salted(transactions: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Join transactions to the one row of their block. Either side can be a stream."""
+    salted = transactions.withColumn("salt", F.pmod(F.hash("transaction_hash"), F.lit(_BLOCK_SALTS)))
+    repeated = blocks.withColumn("salt", F.explode(F.lit(list(range(_BLOCK_SALTS)))))
+    return salted.join(repeated, ["block_number", "salt"]).drop("salt")
+
+
+def in_served_blocks(transactions: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Keep the arriving rows whose block is above 0 and in an export at rest, and add `block_timestamp`."""
+    served = filter_block_range(blocks, first=1)
+    times = served.groupBy("block_number").agg(F.min("timestamp").alias("block_timestamp"))
+    if blocks.count() <= BROADCAST_BLOCKS:
+        return transactions.join(F.broadcast(times), "block_number")
+    return join_blocks_salted(transactions, times)
+
+
+def first_sightings(transactions: DataFrame, *columns: str) -> DataFrame:
+    """The hash and the given columns of each transaction of a stream, the first time that it arrives."""
+    return transactions.select("transaction_hash", *columns).dropDuplicates(["transaction_hash"])

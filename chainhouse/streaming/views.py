@@ -19,16 +19,12 @@ from chainhouse.sources.chain import ExportedChain
 from chainhouse.sources.tables import Table
 from chainhouse.sources.warehouse import RANGE_START
 from chainhouse.streaming.feed import Feed
-
-
-def first_sightings(transactions: DataFrame, *columns: str) -> DataFrame:
-    """The given columns of each transaction of a stream, the first time that its hash arrives."""
-    return transactions.select("transaction_hash", *columns).dropDuplicates(["transaction_hash"]).select(*columns)
+from chainhouse.streaming.steps import first_sightings, in_served_blocks
 
 
 def follow_gas_series(feed: Feed, blocks: DataFrame, bucket_s: int = 5 * MINUTE) -> DataFrame:
     """Keep the mean gas price per time bucket. A late row corrects its bucket, however old that is."""
-    timed = feed.transactions_in(blocks).dropna(subset="block_timestamp")
+    timed = in_served_blocks(feed.transactions(), blocks).dropna(subset="block_timestamp")
     series = bucket_prices(first_sightings(timed, "block_timestamp", "gas_price"), bucket_s)
     table = Table(feed.output, series.schema, "week_ts", floor_to(F.col("bucket_ts"), WEEK), ["bucket_ts"])
     return _keep_current(feed, series, table, "bucket_ts")
@@ -36,8 +32,8 @@ def follow_gas_series(feed: Feed, blocks: DataFrame, bucket_s: int = 5 * MINUTE)
 
 def follow_address_summaries(feed: Feed, blocks: DataFrame) -> DataFrame:
     """Keep every address's counts by direction and its first and latest block."""
-    transactions = first_sightings(feed.transactions_in(blocks), "block_number", "from_address", "to_address")
-    summaries = summarize_entries(both_sides(transactions))
+    served = in_served_blocks(feed.transactions(), blocks)
+    summaries = summarize_entries(both_sides(first_sightings(served, "block_number", "from_address", "to_address")))
     return _keep_current(feed, summaries, address_table(feed.output, summaries.schema), "address")
 
 

@@ -3,26 +3,41 @@
 import pytest
 
 from chainhouse.cli import main
-from tests.rows import A, block, land, tx, values
+from tests.rows import A, block, land, tx, tx_hash, values
 from tests.small_chain import BLOCKS, TRANSACTIONS
 
-pytestmark = pytest.mark.usefixtures("spark")
 
-
-def test_load_then_search_and_report(spark, tmp_path, capsys):
-    landing, warehouse = land(tmp_path / "landing", BLOCKS, TRANSACTIONS), str(tmp_path / "warehouse")
-    assert main(["load", landing, warehouse]) == 0
-
-    assert main(["search", warehouse, "3", f"0x{A.hex()}"]) == 0
+@pytest.fixture(scope="module")
+def warehouse(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("cli")
+    assert main(["load", land(folder / "landing", BLOCKS, TRANSACTIONS), str(folder / "warehouse")]) == 0
+    return str(folder / "warehouse")
+
+
+@pytest.mark.parametrize(
+    ("command", "arguments", "expected"),
+    [
+        ("search", ["3", "0x12"], ["2023-03-26 03:00:00 CEST", "unsupported"]),
+        ("block", ["2"], ["2023-03-26 00:00:00 CET", "0.00000002 ETH"]),
+        ("tx", [f"0x{tx_hash(1).hex()}"], ["1 ETH", "20 Gwei", "0.00042 ETH"]),
+        ("address", [A.hex()], ["2023-03-25 23:59:59 CET", "1,234.56789012 ETH"]),
+        ("days", ["2023-03-26"], ["2023-03-26 23:59:59 CEST", "500000.0"]),
+        ("gas", ["--timeframe", "Last 1 hour", "--now", "2023-03-26T22:30"], ["2023-03-27 00:00:00 CEST", "40.0"]),
+    ],
+)
+def test_pages_show_readable_values(warehouse, capsys, command, arguments, expected):
+    assert main([command, warehouse, *arguments]) == 0
     shown = capsys.readouterr().out
-    assert "2023-03-26 03:00:00 CEST" in shown
-    assert A.hex() in shown
+    assert [text for text in expected if text not in shown] == []
+
 
+def test_a_report_takes_parameters_and_can_be_written(spark, warehouse, tmp_path):
     output = str(tmp_path / "report")
     assert main(["--output", output, "report", "recent_blocks", warehouse, "limit=2"]) == 0
     assert values(spark.read.parquet(output), "block_number") == [(5,), (6,)]
 
 
+@pytest.mark.usefixtures("spark")
 def test_a_refused_load_fails_and_says_why(tmp_path, caplog):
     landing = land(tmp_path / "landing", [block(1)], [tx(1, 1, 0), tx(2, 1, 0)])
     assert main(["load", landing, str(tmp_path / "warehouse")]) == 1

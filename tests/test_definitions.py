@@ -2,7 +2,7 @@
 
 import pytest
 
-from chainhouse.cli import REPORTS
+from chainhouse.reports.catalog import REPORTS
 from chainhouse.reports.definitions import defined_reports, definition
 from tests.comparison import assert_matches_sql
 

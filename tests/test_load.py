@@ -5,8 +5,10 @@ from pathlib import Path
 import pytest
 
 from chainhouse import schemas
+from chainhouse.operators.audits import ledger_discrepancies
 from chainhouse.plans import merges, sizing
 from chainhouse.plans.load import LoadReport, incremental_load, replay_from_block
+from chainhouse.sources.chain import StoredChain
 from chainhouse.sources.warehouse import Warehouse
 from tests.rows import Stopped, block, chain_of, delivery, frame, land, stop_after, tx, tx_hash, values
 from tests.small_chain import BLOCKS, TRANSACTIONS
@@ -63,6 +65,8 @@ def test_a_load_that_is_stopped_after_each_table_converges(spark, landing, path,
         with pytest.raises(Stopped):
             incremental_load(spark, landing, path, progress=stop_after(table))
         assert warehouse.checkpoint() == 0
+        missing = [("missing",)] * 10 if table == "tx" else []
+        assert values(ledger_discrepancies(StoredChain(warehouse)), "issue") == missing
     incremental_load(spark, landing, path)
     assert (contents(warehouse), warehouse.checkpoint()) == (whole_chain, 6)
 

@@ -5,7 +5,7 @@ from datetime import UTC, date, datetime
 import pytest
 
 from chainhouse import schemas
-from chainhouse.operators import addresses, blocks, display, gas, search, transactions
+from chainhouse.operators import addresses, blocks, display, gas, requests, search, transactions
 from chainhouse.plans.load import load_delivery
 from chainhouse.sources.chain import open_chain
 from chainhouse.sources.hex_files import read_hex_files, write_hex_files
@@ -67,8 +67,8 @@ def test_a_self_transfer_counts_twice(chain):
 
 
 def test_the_short_day_has_its_own_blocks(spark, chain):
-    requests = frame(spark, [{"request_id": 1, "start_date": date(2023, 3, 26)}], schemas.DATE_REQUESTS)
-    by_date = values(blocks.blocks_by_date(chain, requests), "block_number", "avg_gas_price_gwei")
+    request = requests.date_request(spark, date(2023, 3, 26))
+    by_date = values(blocks.blocks_by_date(chain, request), "block_number", "avg_gas_price_gwei")
     assert by_date == [(2, 20.0), (3, 500_000.0), (5, None)]
     assert column(blocks.blocks_in_range(chain, 1_679_785_200, 1_679_867_999, limit=2), "block_number") == [5, 3]
 
@@ -81,9 +81,17 @@ def test_gas_buckets_align_to_the_epoch_and_bounds_are_inclusive(spark, chain):
         (1_679_792_400, 500_000.0, 1),
         (1_679_868_000, 40.0, 1),
     ]
-    bounds = {"custom_start": datetime.fromtimestamp(start, UTC), "custom_end": datetime.fromtimestamp(end, UTC)}
-    requests = frame(spark, [{"request_id": 1, "timeframe": "Custom", **bounds}], schemas.GAS_REQUESTS)
-    assert values(gas.gas_summary(chain, requests)) == [(1, 300, 4, 40.0, 20.0, 500_000.0)]
+    request = requests.custom_gas_request(spark, datetime.fromtimestamp(start, UTC), datetime(2023, 3, 26, 22))
+    assert values(gas.gas_summary(chain, request)) == [(1, 300, 4, 40.0, 20.0, 500_000.0)]
+
+
+def test_a_single_invalid_request_is_an_error(spark):
+    with pytest.raises(ValueError, match="must end after"):
+        requests.custom_gas_request(spark, datetime(2023, 1, 1), datetime(2023, 1, 1))
+    with pytest.raises(ValueError, match="Last 24 hours"):
+        requests.preset_gas_request(spark, "Last year")
+    with pytest.raises(ValueError, match="max_rows"):
+        requests.date_request(spark, date(2023, 1, 1), max_rows=9)
 
 
 def test_search_routes_each_term(spark, chain):

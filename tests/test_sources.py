@@ -57,6 +57,14 @@ def test_replacing_empties_named_partitions_and_leaves_the_others(spark, table,
     assert sorted((tmp_path / "a table" / "tens=2").iterdir()) == untouched
 
 
+def test_compaction_rewrites_only_scattered_partitions(spark, table):
+    for number in (0, 1):
+        table.append(spark.range(number, number + 1))
+    before = values(table.read())
+    assert table.compact(most_writes=2) == [0]
+    assert (values(table.read()), len(table.read().inputFiles())) == (before, 3)
+
+
 def test_an_interrupted_replacement_is_finished_once(spark, table, monkeypatch):
     def crash(*_):
         raise Stopped

@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 from chainhouse import schemas
 from chainhouse.sources.tables import Table
 from chainhouse.sources.warehouse import Warehouse
-from chainhouse.streaming import events, sessions, views
+from chainhouse.streaming import events, sessions, steps, views
 from chainhouse.streaming.feed import Feed
 from chainhouse.streaming.load import follow_blocks
 from tests.rows import GWEI, A, B, C, Stopped, block, chain_of, frame, land, stop_after, tx, tx_hash, values
@@ -77,7 +77,9 @@ def test_either_side_of_a_match_can_wait_across_a_restart(feed):
     assert matches == [(tx_hash(1), 1_000), (tx_hash(2), None), (tx_hash(3), 3_000)]
 
 
-def test_each_side_of_a_watched_transaction_alerts_once(spark, feed):
+@pytest.mark.parametrize("broadcast_blocks", [0, steps.BROADCAST_BLOCKS])
+def test_each_side_of_a_watched_transaction_alerts_once(spark, feed, monkeypatch, broadcast_blocks):
+    monkeypatch.setattr(steps, "BROADCAST_BLOCKS", broadcast_blocks)
     watchlist = frame(spark, [{"address": address} for address in (A, A, None, b"")], schemas.WATCHLIST)
     for arriving in (TRANSACTIONS[2:], TRANSACTIONS[:3]):
         land(feed.landing_dir, transactions=arriving)
