@@ -83,7 +83,8 @@ def heavy_addresses(chain: Chain, least_share: float = 0.0045) -> DataFrame:
             F.count("*").alias("entries"),
         )
     )
-    merged = groups.agg(
+    # Combining no sketches at all is an error. Grouping by a constant gives no row for an empty ledger instead.
+    merged = groups.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", "sketch", tracked).alias("sketch"),
         F.sum("entries").alias("total_entries"),
     )
