@@ -11,7 +11,7 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from chainhouse.functions.identifiers import WHITE_SPACE, normalize
+from chainhouse.functions.identifiers import WHITE_SPACE
 
 WEI = "decimal(38,0)"
 # An amount has one digit less than its type, which leaves room to add a fee to it.
@@ -24,7 +24,7 @@ WEI_PER_GWEI = float(10**GWEI_DIGITS)
 
 _LONG_AS_DECIMAL = "decimal(19,0)"
 _DECIMAL_AMOUNT = rf"\A{WHITE_SPACE}*+([0-9]{{1,{MAX_AMOUNT_DIGITS}}}+){WHITE_SPACE}*+\z"
-_HEX_AMOUNT = r"\A0*([0-9a-f]{1,32})\z"
+_HEX_AMOUNT = rf"\A{WHITE_SPACE}*+(?:0[xX])?0*([0-9a-fA-F]{{1,32}}+){WHITE_SPACE}*+\z"
 _LIMB = Decimal(10**24)
 
 
@@ -33,14 +33,21 @@ def parse_wei(text: Column | str = "value_string") -> Column:
     return F.regexp_extract(text, _DECIMAL_AMOUNT, 1).try_cast(WEI)
 
 
-def parse_hex_wei(text: Column | str) -> Column:
-    """Read hex text of any case, prefix and zero padding as an amount below 10^37."""
-    significant = F.regexp_extract(normalize(text), _HEX_AMOUNT, 1)
-    # `conv` stops at 64 bits, so the two halves are converted apart. Of no digits it makes null.
-    high = F.conv(F.substring(F.lpad(significant, 32, "0"), 1, 16), 16, 10).cast("decimal(20,0)")
-    low = F.conv(F.substring(significant, -16, 16), 16, 10).cast("decimal(20,0)")
-    amount = F.try_add(F.try_multiply(high, F.lit(Decimal(2**64))), low)
-    return amount.try_cast(f"decimal({MAX_AMOUNT_DIGITS},0)").cast(WEI)
+def hex_digits(text: Column | str) -> Column:
+    """The up to 32 significant digits of hex text of any case, prefix and padding; empty if there are no such."""
+    return F.regexp_extract(text, _HEX_AMOUNT, 1)
+
+
+def hex_amount(digits: Column) -> Column:
+    """Read 1 to 32 hex digits as an amount; null for no digits and from 10^37 on.
+
+    The argument is evaluated more than once, so it should be a plain column.
+    """
+    # `conv` stops at 64 bits, so the two halves are converted apart.
+    high = F.conv(F.substring(F.lpad(digits, 32, "0"), 1, 16), 16, 10).cast("decimal(20,0)")
+    low = F.conv(F.substring(digits, -16, 16), 16, 10).cast("decimal(20,0)")
+    both = F.try_add(F.try_multiply(high, F.lit(Decimal(2**64))), low).try_cast(f"decimal({MAX_AMOUNT_DIGITS},0)")
+    return F.when(F.octet_length(digits) <= 16, low).otherwise(both).cast(WEI)
 
 
 def gas_cost(price: Column) -> Column:

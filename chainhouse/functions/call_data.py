@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from chainhouse.functions.amounts import hex_amount
 from chainhouse.functions.keccak import keccak256
 from chainhouse.schemas import ADDRESS_BYTES
 
@@ -12,7 +13,9 @@ WORD_BYTES = 32
 # RLP puts one of these, plus the length, before a short string or a short list.
 _RLP_STRING, _RLP_LIST = 0x80, 0xC0
 
-# A word is converted from eight 32-bit parts to ten groups of eight decimal digits.
+# Nearly all words have at most this many significant bytes, and so fit a decimal.
+_DECIMAL_BYTES = 15
+# The others are converted from eight 32-bit parts to ten groups of eight decimal digits.
 _PARTS, _GROUPS, _GROUP_DIGITS = 8, 10, 8
 
 
@@ -63,10 +66,9 @@ def as_decimal_text(value: Column) -> Column:
 
     start = F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("carry"))
     padded = F.aggregate(F.lit(place_groups), start, add_group)["text"]
-    fits_64_bits = F.substring(value, 1, WORD_BYTES - 8) == F.lit(bytes(WORD_BYTES - 8))
-    return F.when(fits_64_bits, F.conv(F.hex(F.substring(value, -8, 8)), 16, 10)).otherwise(
-        F.ltrim(padded, F.lit("0"))
-    )
+    fits_a_decimal = F.substring(value, 1, WORD_BYTES - _DECIMAL_BYTES) == F.lit(bytes(WORD_BYTES - _DECIMAL_BYTES))
+    as_decimal = hex_amount(F.hex(F.substring(value, -_DECIMAL_BYTES, _DECIMAL_BYTES)))
+    return F.when(fits_a_decimal, as_decimal.cast("string")).otherwise(F.ltrim(padded, F.lit("0")))
 
 
 def created_address(sender: Column, nonce: Column) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from chainhouse.functions.amounts import parse_wei
 from chainhouse.functions.times import HOUR, floor_to
-from chainhouse.operators.joins import join_groups
+from chainhouse.operators.joins import join_groups, skew_join
 from chainhouse.sources.chain import Chain
 from chainhouse.sources.scratch import materialize
 
@@ -41,14 +41,19 @@ def unusual_transactions(chain: Chain) -> DataFrame:
     )
     value, price = _Habit.of_market(transactions, "value", "price")
 
-    pairs = transactions.groupBy(*pair).agg(F.count("to_address").alias("pair_tx"))
-    novelty = pairs.groupBy("from_address").agg(
-        F.sum("pair_tx").alias("sender_tx"), F.count_if(F.col("pair_tx") == 1).alias("one_offs")
+    value_sums, price_sums = value.sums(), price.sums()
+    pairs = materialize(transactions.groupBy(*pair).agg(F.count("to_address").alias("pair_tx"), *value_sums.values()))
+    senders = pairs.groupBy("from_address").agg(
+        F.sum("pair_tx").alias("sender_tx"),
+        F.count_if(F.col("pair_tx") == 1).alias("one_offs"),
+        *(F.sum(name).alias(name) for name in value_sums),
+    )
+    hours = transactions.groupBy("hour_ts").agg(*price_sums.values())
+    compared = (
+        skew_join(transactions, materialize(hours), "hour_ts", "left")
+        .transform(skew_join, pairs.select(*pair, "pair_tx").where(F.col("pair_tx") == 1), pair, "left")
+        .transform(join_groups, materialize(senders), ["from_address"], "sender_tx")
     )
-    senders = novelty.join(value.sums_by(transactions, "from_address"), "from_address")
-    compared = join_groups(transactions, pairs, pair, "pair_tx")
-    compared = join_groups(compared, senders, ["from_address"], "sender_tx")
-    compared = join_groups(compared, price.sums_by(transactions, "hour_ts"), ["hour_ts"], "price_count")
 
     one_off_rate = (F.col("one_offs") - 1 + _PRIOR_EXAMPLES) / (F.col("sender_tx") - 1 + _PRIOR_EXAMPLES)
     parts = {
@@ -58,12 +63,12 @@ def unusual_transactions(chain: Chain) -> DataFrame:
     }
     scored = compared.select(
         *shown,
-        *(F.round(F.coalesce(part, F.lit(0.0)), 4).alias(f"{name}_score") for name, part in parts.items()),
+        *(F.coalesce(part, F.lit(0.0)).alias(f"{name}_score") for name, part in parts.items()),
     )
     largest = F.greatest(*(F.struct(F.col(f"{name}_score").alias("part"), F.lit(name).alias("name")) for name in parts))
     return scored.withColumns(
         {
-            "score": F.round(sum(F.col(f"{name}_score") for name in parts), 4),
+            "score": sum(F.col(f"{name}_score") for name in parts),
             "reason": F.when(largest["part"] > 0, largest["name"]),
         }
     )
@@ -78,16 +83,15 @@ class _Habit:
 
     @classmethod
     def of_market(cls, transactions: DataFrame, *measures: str) -> list["_Habit"]:
+        """Take the market's variance of each measure, in one pass."""
         variances = transactions.agg(*map(F.var_pop, measures)).first()
         return [cls(measure, max(variance or 0.0, _LEAST_VARIANCE)) for measure, variance in zip(measures, variances)]
 
-    def sums_by(self, transactions: DataFrame, key: str) -> DataFrame:
+    def sums(self) -> dict[str, Column]:
+        """The aggregates, by name, that `surprise` needs of a transaction's group."""
         own = F.col(self.measure)
-        return transactions.groupBy(key).agg(
-            F.count(own).alias(f"{self.measure}_count"),
-            F.sum(own).alias(f"{self.measure}_sum"),
-            F.sum(own * own).alias(f"{self.measure}_squares"),
-        )
+        sums = {"count": F.count(own), "sum": F.sum(own), "squares": F.sum(own * own)}
+        return {f"{self.measure}_{name}": total.alias(f"{self.measure}_{name}") for name, total in sums.items()}
 
     def surprise(self) -> Column:
         """The surprise under a Student's t distribution fitted to the rest of the group; null if there is none."""

@@ -17,6 +17,7 @@ from chainhouse.functions.call_data import (
     word,
 )
 from chainhouse.sources.chain import Chain
+from chainhouse.sources.scratch import materialize
 
 # The selectors of the token standard's transfer(payee, amount) and transferFrom(payer, payee, amount).
 TRANSFER = bytes.fromhex("a9059cbb")
@@ -92,7 +93,7 @@ def sandwich_candidates(chain: Chain) -> DataFrame:
     transactions = chain.deriving(is_call=is_call()).transactions(
         "transaction_hash", "block_number", "transaction_index", "from_address", "to_address", "success", "is_call"
     )
-    calls = transactions.where(F.col("success") & F.col("is_call"))
+    calls = materialize(transactions.where(F.col("success") & F.col("is_call")))
 
     def in_role(role: str, places_after_victim: int, sender: str) -> DataFrame:
         return calls.select(

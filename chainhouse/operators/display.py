@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chainhouse.functions.amounts import WEI, eth_text, fee_wei, gwei_text, parse_hex_wei, parse_wei
+from chainhouse.functions.amounts import eth_text, fee_wei, gwei_text, hex_amount, hex_digits, parse_wei
 from chainhouse.functions.identifiers import hex_text, is_hex_digits, normalize
 from chainhouse.functions.times import LOCAL_ZONE, local_time_text
 
@@ -43,8 +43,8 @@ def values_in_eth(rows: DataFrame) -> DataFrame:
 
 def hex_values_in_eth(rows: DataFrame, source: str = "value_binary_hex") -> DataFrame:
     """Add `value_eth`, a figure without unit, from wei in hex. It is null if there is no such column."""
-    amount = parse_hex_wei(source) if source in rows.columns else F.lit(None).cast(WEI)
-    return rows.withColumn("value_eth", eth_text(amount, suffix=""))
+    digits = rows.withColumn("value_eth", hex_digits(source) if source in rows.columns else F.lit(""))
+    return digits.withColumn("value_eth", eth_text(hex_amount(F.col("value_eth")), suffix=""))
 
 
 def fees_in_eth(rows: DataFrame) -> DataFrame:

@@ -40,21 +40,18 @@ def block_gas_prices(chain: Chain, numbers: Keys = None) -> DataFrame:
     )
 
 
-def bucket_prices(transactions: DataFrame, bucket_s: int) -> DataFrame:
-    """Mean gas price and count per time bucket, of a table or a stream of timed transactions."""
+def gas_series(chain: Chain, start_ts: int | None, end_ts: int | None, bucket_s: int) -> DataFrame:
+    """The series for an inclusive range of epoch seconds, oldest bucket first. A bound of None is open."""
     if bucket_s <= 0:
         raise ValueError(f"bucket_s must be positive, got {bucket_s}")
-    return transactions.groupBy(floor_to(F.col("block_timestamp"), bucket_s).alias("bucket_ts")).agg(
-        mean_price_gwei().alias("avg_gas_price_gwei"), F.count("*").alias("tx_count")
+    return (
+        filter_time_range(chain.timed_transactions("gas_price"), start_ts, end_ts)
+        .groupBy(floor_to(F.col("block_timestamp"), bucket_s).alias("bucket_ts"))
+        .agg(mean_price_gwei().alias("avg_gas_price_gwei"), F.count("*").alias("tx_count"))
+        .orderBy("bucket_ts")
     )
 
 
-def gas_series(chain: Chain, start_ts: int | None, end_ts: int | None, bucket_s: int) -> DataFrame:
-    """The series for an inclusive range of epoch seconds, oldest bucket first. A bound of None is open."""
-    transactions = filter_time_range(chain.timed_transactions("gas_price"), start_ts, end_ts)
-    return bucket_prices(transactions, bucket_s).orderBy("bucket_ts")
-
-
 def resolve_timeframes(requests: DataFrame) -> DataFrame:
     """Turn requests into inclusive bounds in epoch seconds, `start_ts` and `end_ts`, and a bucket width.
 
@@ -93,7 +90,7 @@ def within_timeframes(rows: DataFrame, timeframes: DataFrame) -> DataFrame:
 
 def gas_trend(chain: Chain, requests: DataFrame) -> DataFrame:
     """The series of every request, from one pass over the transactions."""
-    per_second = _price_sums(chain, F.col("block_timestamp"))
+    per_second = price_sums(chain.timed_transactions("gas_price"), F.col("block_timestamp"))
     covered = within_timeframes(per_second, resolve_timeframes(requests))
     return _merge_into_buckets(covered, "request_id").drop("priced_tx")
 
@@ -117,20 +114,15 @@ def gas_summary(chain: Chain, requests: DataFrame) -> DataFrame:
 
 def gas_series_rollups(chain: Chain) -> DataFrame:
     """The series of the whole history at every bucket width, from one pass over the transactions."""
-    finest = _price_sums(chain, floor_to(F.col("block_timestamp"), min(BUCKET_WIDTHS)))
+    minute = floor_to(F.col("block_timestamp"), min(BUCKET_WIDTHS)).alias("block_timestamp")
+    finest = price_sums(chain.timed_transactions("gas_price"), minute)
     return _merge_into_buckets(finest.withColumn("bucket_s", F.explode(F.lit(BUCKET_WIDTHS).cast("array<long>"))))
 
 
-def _price_sums(chain: Chain, time: Column) -> DataFrame:
-    """Sums and counts per time. Unlike means, they can be merged into wider buckets exactly."""
-    return (
-        chain.timed_transactions("gas_price")
-        .groupBy(time.alias("block_timestamp"))
-        .agg(
-            price_total().alias("price_total"),
-            F.count("*").alias("tx_count"),
-            F.count("gas_price").alias("priced_tx"),
-        )
+def price_sums(transactions: DataFrame, time: Column) -> DataFrame:
+    """Sums and counts per time. Unlike means, they can be merged exactly."""
+    return transactions.groupBy(time).agg(
+        price_total().alias("price_total"), F.count("*").alias("tx_count"), F.count("gas_price").alias("priced_tx")
     )
 
 

@@ -19,6 +19,7 @@ from chainhouse.plans import merges
 from chainhouse.plans.sizing import pending_counts
 from chainhouse.sources.exports import conform, scan_blocks, scan_transactions
 from chainhouse.sources.scratch import materialized
+from chainhouse.sources.tables import Span
 from chainhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -89,7 +90,7 @@ def store_batch(
     warehouse: Warehouse,
     blocks: DataFrame,
     transactions: DataFrame,
-    span: merges.Span,
+    span: Span,
     tx_rows: int,
     progress: Progress = log_progress,
 ) -> None:
@@ -100,7 +101,7 @@ def store_batch(
         delivered = enrich_transactions(in_span, headers)
         offered = delivered.withColumn("to_address", recipient())
         with materialized(merges.known_hashes(warehouse.tx.read(), offered, tx_rows)) as known:
-            stored = warehouse.read_range(warehouse.tx, *span)
+            stored = warehouse.tx.between(*span)
             merges.enforce(
                 null_violations(blocks, _REQUIRED_OF_BLOCKS)
                 .union(null_violations(delivered, _REQUIRED_OF_TRANSACTIONS))
@@ -110,5 +111,5 @@ def store_batch(
             progress("blocks")
             warehouse.tx.append(merges.unseen_transactions(offered, known))
             progress("tx")
-        warehouse.address_tx.append(merges.unseen_entries(warehouse, offered, span))
+        merges.store_entries(warehouse, offered, span)
         progress("address_tx")

@@ -14,13 +14,11 @@ from pyspark.sql import functions as F
 from chainhouse import schemas
 from chainhouse.operators.constraints import null_violations, shared_positions, tally
 from chainhouse.operators.ordering import least_per_key
-from chainhouse.operators.serving import address_ledger, settle_blocks
+from chainhouse.operators.serving import address_ledger, extent, settle_blocks
 from chainhouse.sources.scratch import materialized
+from chainhouse.sources.tables import Span
 from chainhouse.sources.warehouse import Warehouse
 
-# An inclusive range of block numbers. A bound of None is open.
-Span = tuple[int | None, int | None]
-
 # The most hashes that are sent to every executor: about 32 MB of keys.
 BROADCAST_HASHES = 1_000_000
 
@@ -54,7 +52,7 @@ def append_transactions(warehouse: Warehouse, offered: DataFrame) -> None:
     count, span = extent(offered)
     with materialized(known_hashes(warehouse.tx.read(), offered, count)) as known:
         placed = new_positions(offered, known)
-        occupants = warehouse.read_range(warehouse.tx, *span).join(placed, schemas.POSITION, "left_semi")
+        occupants = warehouse.tx.between(*span).join(placed, schemas.POSITION, "left_semi")
         required = schemas.required_columns(schemas.TX)
         enforce(null_violations(offered, required).union(position_violations(occupants, placed)))
         warehouse.tx.append(unseen_transactions(offered, known))
@@ -64,7 +62,7 @@ def append_address_ledger(warehouse: Warehouse, offered: DataFrame) -> None:
     """Add the unseen ledger entries of the transactions, also of a known hash at a new position."""
     enforce(null_violations(offered, schemas.required_columns(schemas.TX)))
     _, span = extent(offered)
-    warehouse.prepare().address_tx.append(unseen_entries(warehouse, offered, span))
+    store_entries(warehouse.prepare(), offered, span)
 
 
 def known_hashes(stored: DataFrame, offered: DataFrame, offered_count: int) -> DataFrame:
@@ -96,15 +94,8 @@ def unseen_transactions(offered: DataFrame, known: DataFrame) -> DataFrame:
     return least_per_key(offered, ["transaction_hash"]).join(known, "transaction_hash", "left_anti")
 
 
-def unseen_entries(warehouse: Warehouse, offered: DataFrame, span: Span) -> DataFrame:
-    """One row for each unstored ledger key. Keys include the block, so only the offered span is read."""
-    stored = warehouse.read_range(warehouse.address_tx, *span)
+def store_entries(warehouse: Warehouse, offered: DataFrame, span: Span) -> None:
+    """Add one row for each unstored ledger key of transactions that lie in the span."""
     # Sorting is fastest when the first key is the one that differs most.
     key = ["transaction_hash", *(name for name in schemas.LEDGER_KEY if name != "transaction_hash")]
-    return least_per_key(address_ledger(offered), key).join(stored, key, "left_anti")
-
-
-def extent(rows: DataFrame) -> tuple[int, Span]:
-    """The number of rows and the span of their blocks."""
-    count, first, last = rows.agg(F.count("*"), F.min("block_number"), F.max("block_number")).first()
-    return count, (first, last)
+    warehouse.address_tx.append_unseen(least_per_key(address_ledger(offered), key), key, span)

@@ -8,7 +8,8 @@ from chainhouse import schemas
 from chainhouse.functions.identifiers import has_bad_length, recipient
 from chainhouse.operators.constraints import lacks_any
 from chainhouse.operators.joins import skew_join
-from chainhouse.plans.merges import extent, known_hashes, unseen_entries
+from chainhouse.operators.serving import extent
+from chainhouse.plans.merges import known_hashes, store_entries
 from chainhouse.sources.exports import conform
 from chainhouse.sources.scratch import materialize
 from chainhouse.sources.tables import Table
@@ -35,20 +36,19 @@ def quarantine_transactions(warehouse: Warehouse, transactions: DataFrame) -> Da
     count, span = extent(delivered)
     screened = _screen(
         delivered,
-        warehouse.read_range(warehouse.blocks, *span),
-        warehouse.read_range(warehouse.tx, *span),
+        warehouse.blocks.between(*span),
+        warehouse.tx.between(*span),
         known_hashes(warehouse.tx.read(), delivered, count),
     )
     decided = materialize(_settle_conflicts(materialize(screened)))
 
-    quarantine = quarantine_table(warehouse)
-    quarantine.prepare()
+    quarantine = quarantine_table(warehouse).prepare()
     faulty = decided.where(~F.col("verdict").isin("accepted", "already_stored")).select(*QUARANTINE.names)
     quarantine.append(faulty.subtract(quarantine.read()))
 
     # `tx` comes last: once a row is in it, a second run takes that row for done.
     accepted = decided.where(F.col("verdict") == "accepted").withColumn("to_address", recipient())
-    warehouse.address_tx.append(unseen_entries(warehouse, accepted, span))
+    store_entries(warehouse, accepted, span)
     warehouse.tx.append(accepted)
     return decided.select("transaction_hash", *schemas.POSITION, "verdict", "copies")
 

@@ -133,3 +133,13 @@ RANGE_BLOCKS = 50_000
 def required_columns(schema: StructType) -> list[str]:
     """Name the columns that a stored row must fill."""
     return [field.name for field in schema if not field.nullable]
+
+
+def subset(schema: StructType, *names: str) -> StructType:
+    """The named fields of a schema, in the given order."""
+    return StructType([schema[name] for name in names])
+
+
+def longs(*names: str) -> list[StructField]:
+    """Fields of 64-bit integers."""
+    return [StructField(name, LongType()) for name in names]

@@ -17,8 +17,8 @@ from chainhouse.functions.times import local_date, on_calendar
 from chainhouse.operators.joins import skew_join
 from chainhouse.operators.serving import address_ledger, enrich_transactions, filter_block_range
 from chainhouse.sources.exports import read_delivery
-from chainhouse.sources.tables import Table
-from chainhouse.sources.warehouse import RANGE_START, Warehouse
+from chainhouse.sources.tables import RangedTable
+from chainhouse.sources.warehouse import Warehouse
 
 # One key, as a number, bytes or hex text; a table with the key's column; or None for every key.
 Keys = int | bytes | str | DataFrame | None
@@ -155,19 +155,15 @@ class StoredChain(Chain):
     def deriving(self, **columns: Column) -> Chain:
         return replace(self, derived={**self.derived, **columns})
 
-    def _read(self, table: Table, keys: Mapping[str, Keys]) -> DataFrame:
-        rows = self.warehouse.read_range(table, self.first, self.last)
+    def _read(self, table: RangedTable, keys: Mapping[str, Keys]) -> DataFrame:
+        """Open only the partitions that can hold the wanted blocks."""
         numbers = keys.get("block_number")
-        # Spark cannot tell a block's partition from its number, so that is spelled out.
         if isinstance(numbers, DataFrame):
-            rows = rows.where(F.col(RANGE_START).isin(self._stored_partitions_of(numbers)))
-        elif numbers is not None:
-            rows = rows.where(F.col(RANGE_START) == self.warehouse.range_start(F.lit(numbers)))
-        return _matching(rows, keys)
-
-    def _stored_partitions_of(self, numbers: DataFrame) -> list[int]:
-        headers = self.warehouse.blocks
-        return headers.partitions_of(_matching(headers.read(), {"block_number": numbers}))
+            stored = _matching(self.warehouse.blocks.between(self.first, self.last), {"block_number": numbers})
+            rows = table.read(table.partitions_of(stored))
+        else:
+            rows = table.between(self.first, self.last) if numbers is None else table.between(numbers, numbers)
+        return _matching(filter_block_range(rows, self.first, self.last), keys)
 
 
 def open_chain(spark: SparkSession, path: str) -> Chain:

@@ -3,14 +3,20 @@
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
+from chainhouse import schemas
+from chainhouse.functions.times import floor_to
+from chainhouse.sources.exports import conform
 from chainhouse.sources.folders import Folder, TemporaryFolder
 
+# An inclusive range of numbers, mostly of blocks. A bound of None is open.
+Span = tuple[int | None, int | None]
+
 # Readers skip names that start with an underscore.
 _STAGING = "_staging"
 _STAGED = "_STAGED"
@@ -20,70 +26,76 @@ _APPLIED = "_APPLIED"
 _DATA_FILE = re.compile(r"=(-?\d+)/part-\d+-([0-9a-f-]{36})[^/]*$")
 
 
-@dataclass(frozen=True, eq=False)
 class Table:
     """A Parquet folder split by `partition_column`, which `partition_value` computes from each row.
 
     Files are sorted by `order`, so that their statistics let filters on those columns skip most data.
     """
 
-    folder: Folder
-    schema: StructType
-    partition_column: str
-    partition_value: Column
-    order: Sequence[str] = ()
-    write_options: Mapping[str, str] = field(default_factory=dict)
-
-    def prepare(self) -> None:
+    def __init__(
+        self,
+        folder: Folder,
+        schema: StructType,
+        partition_column: str,
+        partition_value: Column,
+        order: Sequence[str] = (),
+        write_options: Mapping[str, str] | None = None,
+    ):
+        self.folder = folder
+        self.schema = schema
+        self._partition_column = partition_column
+        self._partition_value = partition_value
+        self._order = order
+        self._write_options = write_options or {}
+
+    def prepare(self) -> Self:
         """Create the table if it is absent and finish any replacement that an earlier run left half done."""
         self.folder.create()
         for name in (self.folder / _STAGING).names():
             staged = self.folder / _STAGING / name
             if (staged / _STAGED).exists() and not (staged / _APPLIED).exists():
                 self._apply(staged)
-
-    def scan(self) -> DataFrame:
-        """Read the rows that are stored now, with the partition column."""
-        return self._scan(self.folder)
+        return self
 
     def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
         """Read the rows that are stored now, of all partitions or of the given ones."""
-        rows = self.scan()
+        rows = self._scan(self.folder)
         if partitions is not None:
-            rows = rows.where(F.col(self.partition_column).isin(list(partitions)))
-        return rows.select(*self.schema.names)
+            rows = rows.where(F.col(self._partition_column).isin(list(partitions)))
+        return rows.selectExpr(*self.schema.names)
 
     def partitions_of(self, rows: DataFrame) -> list[int]:
         """List the partitions in which the rows belong."""
-        return sorted(row[0] for row in rows.select(self.partition_value).distinct().collect())
+        return sorted(row[0] for row in rows.select(self._partition_value).distinct().collect())
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without touching stored files."""
-        self._writer(self._spread(rows)).mode("append").parquet(self.folder.path)
+        self._write(rows, self.folder)
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Insert rows and overwrite those with a stored key, which must determine the partition."""
-        partitions = self.partitions_of(rows)
-        if set(map(self._partition_name, partitions)).isdisjoint(self.folder.names()):
-            self.append(rows)
-        else:
-            kept = self.read(partitions).join(rows, list(key), "left_anti")
+        if self._partition_names(self.folder):
+            kept = self.read(self.partitions_of(rows)).join(rows, list(key), "left_anti")
             self.replace(kept.unionByName(rows))
+        else:
+            self.append(rows)
 
     def replace(self, rows: DataFrame, partitions: Iterable[int] = ()) -> None:
         """Make the rows the whole content of their partitions, and empty any other of `partitions`.
 
-        Spark's overwrite drops a partition before it moves the new files in, so a crash in between would
-        lose rows. They are therefore staged first, and `prepare` repeats the overwrite from that copy.
+        Spark's overwrite drops a partition before it moves the new files in, so a crash in between would lose rows.
+        They are therefore staged first, and `prepare` repeats the overwrite from that copy.
         """
         staged = TemporaryFolder(self.folder / _STAGING)
         try:
-            self._writer(self._spread(rows)).mode("append").parquet(staged.path)
+            self._write(rows, staged)
         except Exception:
             staged.remove()
             raise
         for partition in partitions:
-            (staged / self._partition_name(partition)).create()
+            name = f"{self._partition_column}={partition}"
+            if (self.folder / name).exists():
+                (staged / name).create()
         staged.mark(_STAGED)
         self._apply(staged)
         staged.remove()
@@ -93,9 +105,8 @@ class Table:
 
         Every append leaves files of its own, which are small and sorted only within themselves.
         """
-        self.prepare()
         writes = defaultdict(set)
-        for file in self.scan().inputFiles():
+        for file in self.prepare().read().inputFiles():
             partition, write_id = _DATA_FILE.search(file).groups()
             writes[int(partition)].add(write_id)
         scattered = sorted(partition for partition, ids in writes.items() if len(ids) > most_writes)
@@ -105,29 +116,55 @@ class Table:
 
     def _apply(self, staged: Folder) -> None:
         rows = self._scan(staged)
-        overwrite = self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        overwrite.parquet(self.folder.path)
+        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.folder.path)
         # A dynamic overwrite passes over partitions for which it has no rows.
-        for name in staged.names():
-            if name.startswith(f"{self.partition_column}=") and (staged / name).is_empty():
-                no_rows = rows.drop(self.partition_column).limit(0)
-                no_rows.write.mode("overwrite").parquet((self.folder / name).path)
+        for name in self._partition_names(staged):
+            if (staged / name).is_empty():
+                rows.drop(self._partition_column).limit(0).write.mode("overwrite").parquet((self.folder / name).path)
         staged.mark(_APPLIED)
 
     def _scan(self, folder: Folder) -> DataFrame:
-        schema = self.schema
-        if self.partition_column not in schema.names:
-            schema = StructType([*schema, StructField(self.partition_column, LongType())])
-        return folder.spark.read.schema(schema).parquet(folder.path)
+        added = [] if self._partition_column in self.schema.names else schemas.longs(self._partition_column)
+        return folder.spark.read.schema(StructType([*self.schema, *added])).parquet(folder.path)
 
-    def _spread(self, rows: DataFrame) -> DataFrame:
-        """Gather each partition's rows into files of even size; a large partition gets many tasks."""
-        placed = rows.select(*self.schema.names).withColumn(self.partition_column, self.partition_value)
-        return placed.hint("rebalance", self.partition_column)
+    def _write(self, rows: DataFrame, folder: Folder) -> None:
+        placed = conform(rows, self.schema).withColumn(self._partition_column, self._partition_value)
+        # Rebalancing gives a large partition many tasks and files of even size.
+        self._writer(placed.hint("rebalance", self._partition_column)).mode("append").parquet(folder.path)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        ordered = rows.sortWithinPartitions(self.partition_column, *self.order)
-        return ordered.write.options(**self.write_options).partitionBy(self.partition_column)
-
-    def _partition_name(self, partition: int) -> str:
-        return f"{self.partition_column}={partition}"
+        ordered = rows.sortWithinPartitions(self._partition_column, *self._order)
+        return ordered.write.options(**self._write_options).partitionBy(self._partition_column)
+
+    def _partition_names(self, folder: Folder) -> list[str]:
+        return [name for name in folder.names() if name.startswith(f"{self._partition_column}=")]
+
+
+class RangedTable(Table):
+    """A table that is partitioned by ranges of one number, and by default sorted by it."""
+
+    def __init__(
+        self,
+        folder: Folder,
+        schema: StructType,
+        column: str = "block_number",
+        width: int = schemas.RANGE_BLOCKS,
+        order: Sequence[str] = (),
+        write_options: Mapping[str, str] | None = None,
+    ):
+        self._number = F.col(column)
+        self._width = width
+        super().__init__(folder, schema, "range_start", floor_to(self._number, width), order or [column], write_options)
+
+    def between(self, first: int | None = None, last: int | None = None) -> DataFrame:
+        """Read an inclusive range. Spark cannot tell its partitions from the numbers, so they are spelled out."""
+        rows, start = self._scan(self.folder), F.col(self._partition_column)
+        if first is not None:
+            rows = rows.where((self._number >= first) & (start > first - self._width))
+        if last is not None:
+            rows = rows.where((self._number <= last) & (start <= last))
+        return rows.drop(self._partition_column)
+
+    def append_unseen(self, rows: DataFrame, key: Sequence[str], span: Span) -> None:
+        """Add those of the rows, one per key, whose key is not stored. Only the span in which they lie is read."""
+        self.append(rows.join(self.between(*span), list(key), "left_anti"))

@@ -1,21 +1,19 @@
 """The warehouse: the three serving tables and the checkpoints of the loads that fill them."""
 
 from collections.abc import Sequence
+from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chainhouse import schemas
-from chainhouse.functions.times import floor_to
 from chainhouse.sources.folders import Folder
-from chainhouse.sources.tables import Table
+from chainhouse.sources.tables import RangedTable, Table
 
 # The name under which the load of the serving tables keeps its checkpoint.
 SERVING_LOAD = "serving_tables_v1"
 
-RANGE_START = "range_start"
-
 _LAYOUT = "_range_blocks"
 # Hashes are random, so minimum and maximum statistics cannot skip anything for them. Bloom filters can.
 _HASH_BLOOM_FILTER = {
@@ -38,7 +36,7 @@ class Warehouse:
         recorded = (folder / _LAYOUT).names()
         self.range_blocks = int(recorded[0]) if recorded else range_blocks
 
-        self.blocks = self.ranged_table("blocks", schemas.BLOCKS, ["block_number"])
+        self.blocks = self.ranged_table("blocks", schemas.BLOCKS)
         self.tx = self.ranged_table("tx", schemas.TX, schemas.POSITION, **_HASH_BLOOM_FILTER)
         self.address_tx = self.ranged_table("address_tx", schemas.ADDRESS_TX, schemas.LEDGER_KEY)
         self.ingestion_meta = Table(
@@ -50,30 +48,16 @@ class Warehouse:
         """Whether a warehouse has been created at the path."""
         return (Folder(spark, path) / _LAYOUT).exists()
 
-    def prepare(self) -> "Warehouse":
+    def prepare(self) -> Self:
         """Create the tables that are absent and finish interrupted writes. Every writer starts with this."""
         (self.folder / _LAYOUT / str(self.range_blocks)).create()
         for table in (self.blocks, self.tx, self.address_tx, self.ingestion_meta):
             table.prepare()
         return self
 
-    def ranged_table(self, name: str, schema: StructType, order: Sequence[str], **options: str) -> Table:
-        """A table of this warehouse that is partitioned by the range of its `block_number`."""
-        partition = self.range_start(F.col("block_number"))
-        return Table(self.folder / name, schema, RANGE_START, partition, order, options)
-
-    def range_start(self, block_number: Column) -> Column:
-        """The partition that holds a block."""
-        return floor_to(block_number, self.range_blocks)
-
-    def read_range(self, table: Table, first: int | None = None, last: int | None = None) -> DataFrame:
-        """Scan an inclusive block range of a serving table, opening only the partitions that it overlaps."""
-        rows, number, partition = table.scan(), F.col("block_number"), F.col(RANGE_START)
-        if first is not None:
-            rows = rows.where((number >= first) & (partition > first - self.range_blocks))
-        if last is not None:
-            rows = rows.where((number <= last) & (partition <= last))
-        return rows
+    def ranged_table(self, name: str, schema: StructType, order: Sequence[str] = (), **options: str) -> RangedTable:
+        """A table of this warehouse that is partitioned by block range."""
+        return RangedTable(self.folder / name, schema, width=self.range_blocks, order=order, write_options=options)
 
     def create_views(self) -> None:
         """Let `spark.sql` query the four tables by name, as they are now."""

@@ -1 +1,6 @@
-"""Structured Streaming jobs that follow a landing folder as its files arrive, in any order."""
+"""Structured Streaming jobs that follow a landing folder as its files arrive, in any order.
+
+A file can be arbitrarily late and its rows must still count, so no watermark could ever clear Spark's state store,
+and it would come to hold every hash of the chain. These jobs keep their state in tables partitioned by block range
+instead. A batch reads only the ranges that it touches, and its copies are merged before they are shuffled.
+"""

@@ -2,33 +2,54 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from chainhouse.operators.serving import address_ledger
-from chainhouse.schemas import POSITION
+from chainhouse import schemas
+from chainhouse.operators.joins import skew_join
+from chainhouse.sources.chain import Chain
+from chainhouse.sources.scratch import materialized
+from chainhouse.sources.tables import RangedTable, Span
 from chainhouse.streaming.feed import Feed
-from chainhouse.streaming.steps import first_sightings, in_served_blocks, join_blocks_salted
+
+WAITING = schemas.subset(schemas.TX, "transaction_hash", *schemas.POSITION)
+HEADERS = schemas.subset(schemas.BLOCKS, "block_number", "timestamp", "base_fee_per_gas")
+MATCHES = StructType([*WAITING, schemas.TX["block_timestamp"], schemas.BLOCKS["base_fee_per_gas"]])
+
+_ALERTED = ["address", "transaction_hash", "direction", "counterparty", "block_number", "value_string", "success"]
+ALERTS = schemas.subset(schemas.ADDRESS_TX, *_ALERTED)
 
 
 def follow_block_matches(feed: Feed) -> DataFrame:
-    """Append each transaction, with its block's time and base fee, once both have arrived in either order."""
-    blocks = (
-        feed.blocks()
-        .select("block_number", F.col("timestamp").alias("block_timestamp"), "base_fee_per_gas")
-        .dropDuplicates(["block_number"])
-    )
-    matches = join_blocks_salted(first_sightings(feed.transactions(), *POSITION), blocks)
-    return feed.append_to_output(matches.select("transaction_hash", *POSITION, "block_timestamp", "base_fee_per_gas"))
+    """Append each transaction to `matches`, with its block's time and base fee, once both have arrived.
+
+    Headers are kept for transactions that are still to come. A transaction waits only until its block is there.
+    """
+    headers = RangedTable(feed.folder / "headers", HEADERS).prepare()
+    waiting = RangedTable(feed.folder / "waiting", WAITING).prepare()
+    matches = RangedTable(feed.folder / "matches", MATCHES).prepare()
+
+    def store(batch: DataFrame, span: Span, _batch_id: int) -> None:
+        is_block = F.col("is_block").isNotNull()
+        headers.append_unseen(batch.where(is_block).select(*HEADERS.names).distinct(), ["block_number"], span)
+
+        partitions = waiting.partitions_of(batch)
+        unmatched = batch.where(~is_block).select(*WAITING.names).union(waiting.read(partitions)).distinct()
+        known = headers.read(partitions).withColumns({"block_timestamp": F.col("timestamp"), "found": F.lit(True)})
+        with materialized(skew_join(unmatched, known, "block_number", "left")) as joined:
+            matches.append_unseen(joined.where("found"), ["transaction_hash"], span)
+            waiting.replace(joined.where(F.isnull("found")), partitions)
+
+    blocks = feed.blocks().select(*HEADERS.names, F.lit(True).alias("is_block"))
+    feed.for_each_batch(blocks.unionByName(feed.transactions().select(*WAITING.names), allowMissingColumns=True), store)
+    return matches.read()
 
 
 def follow_watchlist(feed: Feed, blocks: DataFrame, watchlist: DataFrame) -> DataFrame:
-    """Append one alert for each time that a watched `address` sends or receives a transaction.
+    """Append one row to `alerts` for each time that a watched `address` sends or receives a transaction."""
+    alerts = RangedTable(feed.folder / "alerts", ALERTS).prepare()
 
-    Copies are removed after the match, so the state holds only the alerts.
-    """
-    watched = address_ledger(feed.transactions()).join(watchlist.select("address"), "address", "left_semi")
-    alerts = (
-        in_served_blocks(watched, blocks)
-        .select("address", "transaction_hash", "direction", "counterparty", "block_number", "value_string", "success")
-        .dropDuplicates(["transaction_hash", "direction"])
-    )
-    return feed.append_to_output(alerts)
+    def store(chain: Chain, span: Span, _batch_id: int) -> None:
+        alerts.append_unseen(chain.ledger(*_ALERTED, address=watchlist), ["transaction_hash", "direction"], span)
+
+    feed.for_each_chain(blocks, ["from_address", *_ALERTED], store)
+    return alerts.read()

@@ -1,38 +1,28 @@
-"""What every streaming job shares: its file streams, its folder and the way it is run.
+"""What every streaming job shares: its file streams, its folder and the way it is run."""
 
-No job uses a watermark, because a file can be arbitrarily late and its rows must still count. State therefore
-grows with the chain, and is kept on disk in RocksDB unless the session names another state store.
-"""
-
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from chainhouse import schemas
-from chainhouse.operators.serving import conform_transactions, filter_block_range
+from chainhouse.operators.serving import extent, filter_block_range
+from chainhouse.sources.chain import Chain, ExportedChain
 from chainhouse.sources.exports import PARQUET_FILES, conform, file_schema
 from chainhouse.sources.folders import Folder
-from chainhouse.sources.scratch import cached
+from chainhouse.sources.tables import RangedTable, Span
 
-_STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+BATCH_ID = StructField("batch_id", LongType())
 
 
 @dataclass(frozen=True)
 class Feed:
     """One job's view of a landing folder. Running a job again with the same `job_dir` resumes it.
 
-    A job ends when it has read the files that were there at its start. With an `interval` such as
-    "30 seconds" it keeps watching for more. `state_partitions` is fixed by the first run and defaults to the
-    session's number of shuffle partitions.
+    A job ends when it has read the files that were there at its start. With an `interval` such as "30 seconds" it
+    keeps watching for more. After a stop the last batch can come again, with the same number and the same rows.
     """
 
     spark: SparkSession
@@ -40,70 +30,66 @@ class Feed:
     job_dir: str
     files_per_batch: int = 1_000
     interval: str | None = None
-    state_partitions: int | None = None
 
     @property
-    def output(self) -> Folder:
-        """Where the job keeps its table."""
-        return Folder(self.spark, self.job_dir) / "table"
+    def folder(self) -> Folder:
+        """Where the job keeps its progress and its tables."""
+        return Folder(self.spark, self.job_dir)
 
     def blocks(self) -> DataFrame:
         """The stream of arriving blocks above 0, copies included."""
         return filter_block_range(self._files("blocks", schemas.BLOCKS), first=1)
 
     def transactions(self) -> DataFrame:
-        """The stream of arriving transactions, conformed, copies included."""
-        return conform_transactions(self._files("transactions", schemas.TRANSACTIONS))
+        """The stream of arriving transactions, copies included."""
+        return self._files("transactions", schemas.TRANSACTIONS)
+
+    def for_each_batch(self, rows: DataFrame, store: Callable[[DataFrame, Span, int], None]) -> None:
+        """Run a stream, handing `store` the rows, the span of blocks and the number of each batch that has any."""
 
-    def append_to_output(self, rows: DataFrame) -> DataFrame:
-        """Run a stream into Spark's file sink, which stores each row exactly once, and read the table."""
-        self._run(rows.writeStream.format("parquet").option("path", self.output.path))
-        return self.spark.read.schema(rows.schema).parquet(self.output.path)
+        def store_unless_empty(batch: DataFrame, batch_id: int) -> None:
+            count, span = extent(batch)
+            if count:
+                store(batch, span, batch_id)
 
-    def for_each_batch(self, rows: DataFrame, store: Callable[[DataFrame, int], None]) -> None:
-        """Run a stream, handing `store` the changed rows and the number of each batch.
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        writer = rows.writeStream.foreachBatch(store_unless_empty).trigger(**trigger)
+        query = writer.option("checkpointLocation", (self.folder / "progress").path).start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
 
-        After a stop the last batch can come again, with the same number and the same rows.
+    def for_each_chain(
+        self, blocks: DataFrame, columns: Sequence[str], store: Callable[[Chain, Span, int], None]
+    ) -> None:
+        """Run the transactions as batches, each a chain with the given columns over the blocks at rest."""
+        wanted = {"transaction_hash", "block_number", "to_address", *columns}
+        arriving = self.transactions().select(*(name for name in schemas.TRANSACTIONS.names if name in wanted))
+        self.for_each_batch(
+            arriving, lambda batch, span, batch_id: store(ExportedChain(blocks, batch).between(*span), span, batch_id)
+        )
+
+    def for_each_first_sighting(
+        self, blocks: DataFrame, columns: Sequence[str], store: Callable[[DataFrame, int], None]
+    ) -> None:
+        """Hand `store` each served transaction once, in the batch that first brings it.
+
+        The table `seen` records that batch, so a repeated one yields the same transactions again.
         """
+        recorded = schemas.subset(schemas.TX, "transaction_hash", "block_number", *columns)
+        seen = RangedTable(self.folder / "seen", StructType([*recorded, BATCH_ID])).prepare()
 
-        def store_cached(batch: DataFrame, batch_id: int) -> None:
-            with cached(batch):
-                store(batch, batch_id)
+        def record_and_store(chain: Chain, span: Span, batch_id: int) -> None:
+            arrived = chain.transactions(*recorded.names).withColumn("batch_id", F.lit(batch_id))
+            seen.append_unseen(arrived, ["transaction_hash"], span)
+            store(seen.between(*span).where(F.col("batch_id") == batch_id), batch_id)
 
-        self._run(rows.writeStream.outputMode("update").foreachBatch(store_cached))
+        self.for_each_chain(blocks, columns, record_and_store)
 
     def _files(self, name: str, schema: StructType) -> DataFrame:
         folder = f"{self.landing_dir}/{name}"
         reader = self.spark.readStream.schema(file_schema(self.spark, folder, schema))
-        files = reader.option("maxFilesPerTrigger", self.files_per_batch)
         # By default Spark passes over a file that is a week older than the newest one it has seen.
-        return conform(files.option("maxFileAge", "36500d").parquet(folder, pathGlobFilter=PARQUET_FILES), schema)
-
-    def _run(self, writer: DataStreamWriter) -> None:
-        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        progress = Folder(self.spark, self.job_dir) / "progress"
-        settings = {key: self.spark.conf.get(key, default) for key, default in _STATE_DEFAULTS.items()}
-        if self.state_partitions:
-            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
-        # A query copies the session's settings as it starts.
-        with _temporarily(self.spark, settings):
-            query = writer.trigger(**trigger).option("checkpointLocation", progress.path).start()
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
-
-
-@contextmanager
-def _temporarily(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        reader = reader.options(maxFilesPerTrigger=self.files_per_batch, maxFileAge="36500d")
+        return conform(reader.parquet(folder, pathGlobFilter=PARQUET_FILES), schema)

@@ -6,8 +6,8 @@ from chainhouse.operators.blocks import highest_block
 from chainhouse.operators.joins import skew_join
 from chainhouse.operators.serving import filter_block_range
 from chainhouse.plans.load import Progress, log_progress, store_batch
-from chainhouse.plans.merges import extent
 from chainhouse.sources.exports import scan_transactions
+from chainhouse.sources.tables import Span
 from chainhouse.sources.warehouse import Warehouse
 from chainhouse.streaming.feed import Feed
 
@@ -21,16 +21,14 @@ def follow_blocks(feed: Feed, warehouse: Warehouse, progress: Progress = log_pro
     """
     warehouse.prepare()
 
-    def store(blocks: DataFrame, _batch_id: int) -> None:
-        block_rows, span = extent(blocks)
-        if block_rows:
-            transactions = filter_block_range(scan_transactions(feed.spark, feed.landing_dir), *span)
-            tx_rows = skew_join(transactions, blocks, "block_number", "left_semi").count()
-            store_batch(warehouse, blocks, transactions, span, tx_rows, progress)
+    def store(blocks: DataFrame, span: Span, _batch_id: int) -> None:
+        transactions = filter_block_range(scan_transactions(feed.spark, feed.landing_dir), *span)
+        tx_rows = skew_join(transactions, blocks, "block_number", "left_semi").count()
+        store_batch(warehouse, blocks, transactions, span, tx_rows, progress)
 
     feed.for_each_batch(feed.blocks(), store)
 
     checkpoint = warehouse.checkpoint()
-    head = highest_block(warehouse.read_range(warehouse.blocks, first=checkpoint + 1))
+    head = highest_block(warehouse.blocks.between(first=checkpoint + 1))
     if head is not None:
         warehouse.set_checkpoint(head)

@@ -6,51 +6,41 @@ table of sessions instead, so a late transaction can still lengthen a session or
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
+from chainhouse import schemas
 from chainhouse.functions.times import MINUTE, WEEK, floor_to
-from chainhouse.sources.tables import Table
-from chainhouse.streaming.feed import Feed
-from chainhouse.streaming.steps import first_sightings, in_served_blocks
+from chainhouse.sources.tables import RangedTable
+from chainhouse.streaming.feed import BATCH_ID, Feed
 
 # `batch_id` is the last batch that added to the session. It shows when a repeated batch is already counted.
 SESSIONS = StructType(
-    [
-        StructField("from_address", BinaryType()),
-        *(StructField(name, LongType()) for name in ("start_ts", "end_ts", "tx_count", "failed_tx", "batch_id")),
-    ]
+    [schemas.TX["from_address"], *schemas.longs("start_ts", "end_ts", "tx_count", "failed_tx"), BATCH_ID]
 )
 
 
 def follow_sender_sessions(feed: Feed, blocks: DataFrame, gap_s: int = 30 * MINUTE) -> DataFrame:
-    """Keep a table of sessions, which end when a sender pauses for more than `gap_s` seconds.
+    """Keep the table `sessions`, in which a session ends when its sender pauses for more than `gap_s` seconds.
 
-    The table is partitioned by the week in which a session ends, so a batch of recent transactions reads and
-    rewrites only the last partition or two.
+    It is partitioned by the week in which a session ends, so a batch of recent transactions reads and rewrites only
+    the last partition or two.
     """
-    table = Table(feed.output, SESSIONS, "end_week_ts", floor_to(F.col("end_ts"), WEEK), ["from_address"])
-    table.prepare()
-    timed = in_served_blocks(feed.transactions(), blocks).dropna(subset="block_timestamp")
-    transactions = first_sightings(timed, "from_address", "block_timestamp", "success")
-    feed.for_each_batch(transactions, lambda batch, batch_id: merge_into_sessions(table, batch, batch_id, gap_s))
-    return table.read().drop("batch_id")
+    sessions = RangedTable(feed.folder / "sessions", SESSIONS, "end_ts", WEEK, ["from_address"]).prepare()
 
+    def store(transactions: DataFrame, batch_id: int) -> None:
+        earliest, latest = transactions.agg(F.min("block_timestamp"), F.max("block_timestamp")).first()
+        if earliest is None:
+            return
+        in_reach = sessions.between(first=earliest - gap_s).where(F.col("start_ts") <= latest + gap_s)
+        if in_reach.where(F.col("batch_id") == batch_id).count():
+            return
+        bursts = _bursts(transactions.dropna(subset="block_timestamp"), gap_s).withColumn("batch_id", F.lit(batch_id))
+        # A merged session ends where one of its parts ends, so it stays within these partitions.
+        partitions = sessions.partitions_of(in_reach.unionByName(bursts))
+        sessions.replace(_join_close(sessions.read(partitions).unionByName(bursts), gap_s), partitions)
 
-def merge_into_sessions(table: Table, transactions: DataFrame, batch_id: int, gap_s: int) -> None:
-    """Add a batch of new transactions to the stored sessions, unless that batch is in them already."""
-    earliest, latest = transactions.agg(F.min("block_timestamp"), F.max("block_timestamp")).first()
-    if earliest is None:
-        return
-    in_reach = (F.col("end_ts") >= earliest - gap_s) & (F.col("start_ts") <= latest + gap_s)
-    reachable = table.scan().where(F.col(table.partition_column) > earliest - gap_s - WEEK).where(in_reach)
-    last_batches = dict(reachable.groupBy(table.partition_column).agg(F.max("batch_id")).collect())
-    if batch_id in last_batches.values():
-        return
-
-    bursts = _bursts(transactions, gap_s).withColumn("batch_id", F.lit(batch_id).cast("long"))
-    # A merged session ends where one of its parts ends, so it stays within these partitions.
-    partitions = {*last_batches, *table.partitions_of(bursts)}
-    table.replace(_join_close(table.read(partitions).unionByName(bursts), gap_s), partitions)
+    feed.for_each_first_sighting(blocks, ["from_address", "block_timestamp", "success"], store)
+    return sessions.read().drop("batch_id")
 
 
 def _bursts(transactions: DataFrame, gap_s: int) -> DataFrame:

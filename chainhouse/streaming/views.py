@@ -1,59 +1,73 @@
 """Stored tables that are corrected after every batch of arriving transactions.
 
-Each job takes the block export at rest and returns its table once the stream has drained. What a batch writes
-are absolute values, never increments, so a batch that is repeated after a stop does no harm.
+Each job takes the block export at rest and returns its table once the stream has drained. A row's `batch_id` is
+the last batch that added to it. It is written with the totals, so it shows when a repeated batch is already counted.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DecimalType, StructField, StructType
 
+from chainhouse import schemas
+from chainhouse.functions.amounts import gwei_per
 from chainhouse.functions.times import MINUTE, WEEK, floor_to
 from chainhouse.operators.addresses import summarize_entries
-from chainhouse.operators.gas import bucket_prices
+from chainhouse.operators.gas import price_sums
 from chainhouse.operators.serving import both_sides
 from chainhouse.operators.transactions import RECENT_COLUMNS, newest_first, recent_transactions
-from chainhouse.plans.summaries import address_table
-from chainhouse.schemas import RANGE_BLOCKS, TX
-from chainhouse.sources.chain import ExportedChain
-from chainhouse.sources.tables import Table
-from chainhouse.sources.warehouse import RANGE_START
-from chainhouse.streaming.feed import Feed
-from chainhouse.streaming.steps import first_sightings, in_served_blocks
+from chainhouse.plans.summaries import ADDRESS_TOTALS, Combine, accumulate, address_table
+from chainhouse.sources.chain import Chain
+from chainhouse.sources.tables import RangedTable, Span, Table
+from chainhouse.streaming.feed import BATCH_ID, Feed
+
+SERIES = StructType(
+    [*schemas.longs("bucket_ts", "tx_count", "priced_tx"), StructField("price_total", DecimalType(38, 0)), BATCH_ID]
+)
+
+_SERIES_TOTALS = {"tx_count": F.sum, "priced_tx": F.sum, "price_total": F.sum}
+_SUMMARY_TOTALS = {"sent_count": F.sum, "received_count": F.sum, **ADDRESS_TOTALS}
+SUMMARIES = StructType([schemas.ADDRESS_TX["address"], *schemas.longs(*_SUMMARY_TOTALS), BATCH_ID])
 
 
 def follow_gas_series(feed: Feed, blocks: DataFrame, bucket_s: int = 5 * MINUTE) -> DataFrame:
-    """Keep the mean gas price per time bucket. A late row corrects its bucket, however old that is."""
-    timed = in_served_blocks(feed.transactions(), blocks).dropna(subset="block_timestamp")
-    series = bucket_prices(first_sightings(timed, "block_timestamp", "gas_price"), bucket_s)
-    table = Table(feed.output, series.schema, "week_ts", floor_to(F.col("bucket_ts"), WEEK), ["bucket_ts"])
-    return _keep_current(feed, series, table, "bucket_ts")
+    """Keep the gas prices per time bucket in `series`. A late row corrects its bucket, however old that is."""
+    series = RangedTable(feed.folder / "series", SERIES, "bucket_ts", 4 * WEEK).prepare()
+    bucket_ts = floor_to(F.col("block_timestamp"), bucket_s).alias("bucket_ts")
+
+    def store(transactions: DataFrame, batch_id: int) -> None:
+        sums = price_sums(transactions.dropna(subset="block_timestamp"), bucket_ts)
+        _add_once(series, sums, "bucket_ts", _SERIES_TOTALS, batch_id)
+
+    feed.for_each_first_sighting(blocks, ["block_timestamp", "gas_price"], store)
+    mean = gwei_per(F.col("price_total"), F.col("priced_tx"))
+    return series.read().select("bucket_ts", mean.alias("avg_gas_price_gwei"), "tx_count")
 
 
 def follow_address_summaries(feed: Feed, blocks: DataFrame) -> DataFrame:
-    """Keep every address's counts by direction and its first and latest block."""
-    served = in_served_blocks(feed.transactions(), blocks)
-    summaries = summarize_entries(both_sides(first_sightings(served, "block_number", "from_address", "to_address")))
-    return _keep_current(feed, summaries, address_table(feed.output, summaries.schema), "address")
+    """Keep every address's counts by direction and its first and latest block in `summaries`."""
+    summaries = address_table(feed.folder / "summaries", SUMMARIES).prepare()
+
+    def store(transactions: DataFrame, batch_id: int) -> None:
+        _add_once(summaries, summarize_entries(both_sides(transactions)), "address", _SUMMARY_TOTALS, batch_id)
+
+    feed.for_each_first_sighting(blocks, ["from_address", "to_address"], store)
+    return summaries.read().drop("batch_id")
 
 
 def follow_recent_transactions(feed: Feed, blocks: DataFrame, limit: int = 20) -> DataFrame:
-    """Keep the last transactions in chain order. The stored list is all the state that this needs."""
-    schema = StructType([TX[name] for name in RECENT_COLUMNS])
-    table = Table(feed.output, schema, RANGE_START, floor_to(F.col("block_number"), RANGE_BLOCKS))
-    table.prepare()
+    """Keep the last transactions in chain order in `recent`. That list is all the state that this needs."""
+    recent = RangedTable(feed.folder / "recent", schemas.subset(schemas.TX, *RECENT_COLUMNS)).prepare()
 
-    def store(batch: DataFrame, _batch_id: int) -> None:
-        listed = table.read()
-        arrived = recent_transactions(ExportedChain(blocks, batch), limit).drop("position")
-        table.replace(newest_first(arrived.union(listed).distinct(), limit), table.partitions_of(listed))
+    def store(chain: Chain, _span: Span, _batch_id: int) -> None:
+        listed, arrived = recent.read(), recent_transactions(chain, limit).drop("position")
+        recent.replace(newest_first(arrived.union(listed).distinct(), limit), recent.partitions_of(listed))
 
-    delivered = [name for name in RECENT_COLUMNS if name != "block_timestamp"]
-    feed.for_each_batch(feed.transactions().select(*delivered), store)
-    return newest_first(table.read(), limit)
+    feed.for_each_chain(blocks, RECENT_COLUMNS, store)
+    return newest_first(recent.read(), limit)
 
 
-def _keep_current(feed: Feed, aggregates: DataFrame, table: Table, key: str) -> DataFrame:
-    table.prepare()
-    feed.for_each_batch(aggregates, lambda changed, _batch_id: table.upsert(changed, [key]))
-    return table.read()
+def _add_once(table: Table, additions: DataFrame, key: str, totals: Mapping[str, Combine], batch_id: int) -> None:
+    if not table.read().where(F.col("batch_id") == batch_id).count():
+        accumulate(table, additions.withColumn("batch_id", F.lit(batch_id)), key, {**totals, "batch_id": F.max})

@@ -50,7 +50,7 @@ def test_hex_wei_is_parsed_exactly_below_ten_to_the_37th(spark):
     numbers = [0, 1, 2**64 - 1, 2**64, 10**21, 10**37 - 1]
     expected = {form.format(number): number for number in numbers for form in ("{:x}", " 0X{:064X}\n")}
     expected |= dict.fromkeys([None, "", "0x", "0x0x1", "-1", "12g4", f"{10**37:x}", "f" * 32, "1" + "0" * 32])
-    assert apply(spark, amounts.parse_hex_wei, expected, pa.string()) == expected
+    assert apply(spark, lambda x: amounts.hex_amount(amounts.hex_digits(x)), expected, pa.string()) == expected
 
 
 def test_the_largest_fee_is_exact(spark):

@@ -132,7 +132,7 @@ def test_a_single_hash_and_only_the_shown_columns_reach_the_scan(chain, capsys):
 def test_a_stored_block_is_read_from_one_partition_without_a_shuffle(stored, capsys):
     blocks.block_detail(stored, 3).explain("formatted")
     plan = capsys.readouterr().out
-    assert "= 2)]" in next(line for line in plan.splitlines() if line.startswith("PartitionFilters"))
+    assert "<= 3)]" in next(line for line in plan.splitlines() if line.startswith("PartitionFilters"))
     assert "Exchange" not in plan
 
 

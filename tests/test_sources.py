@@ -83,7 +83,8 @@ def test_an_interrupted_replacement_is_finished_once(spark, table, monkeypatch):
 def test_a_warehouse_remembers_its_partition_width_and_serves_sql(spark, tmp_path):
     Warehouse(spark, tmp_path, range_blocks=10).prepare().blocks.append(frame(spark, [block(25)], schemas.BLOCKS))
     reopened = Warehouse(spark, tmp_path)
-    assert values(reopened.read_range(reopened.blocks, 25, 25), "block_number", "range_start") == [(25, 20)]
+    assert values(reopened.blocks.between(25, 25), "block_number") == [(25,)]
+    assert (tmp_path / "blocks" / "range_start=20").is_dir()
     reopened.create_views()
     assert values(spark.sql("SELECT max(block_number), (SELECT count(*) FROM tx) FROM blocks")) == [(25, 0)]
 

@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 from chainhouse import schemas
 from chainhouse.sources.tables import Table
 from chainhouse.sources.warehouse import Warehouse
-from chainhouse.streaming import events, sessions, steps, views
+from chainhouse.streaming import events, sessions, views
 from chainhouse.streaming.feed import Feed
 from chainhouse.streaming.load import follow_blocks
 from tests.rows import GWEI, A, B, C, Stopped, block, chain_of, frame, land, stop_after, tx, tx_hash, values
@@ -17,7 +17,7 @@ from tests.small_chain import BLOCKS, TRANSACTIONS
 
 @pytest.fixture
 def feed(spark, tmp_path):
-    return Feed(spark, land(tmp_path / "landing"), str(tmp_path / "job"), files_per_batch=1, state_partitions=2)
+    return Feed(spark, land(tmp_path / "landing"), str(tmp_path / "job"), files_per_batch=1)
 
 
 @pytest.fixture
@@ -69,17 +69,16 @@ def test_a_conflicting_batch_fails_the_stream_before_it_is_written(spark, feed,
     assert not list(Path(tmp_path / "warehouse").rglob("*.parquet"))
 
 
-def test_either_side_of_a_match_can_wait_across_a_restart(feed):
+def test_either_side_of_a_match_can_wait_across_a_restart(feed, crash_once):
     land(feed.landing_dir, [block(0), block(1), block(3)], [tx(0, 0, 0), tx(2, 2, 0), tx(3, 3, 0), tx(9, 9, 0)])
     assert values(events.follow_block_matches(feed), "transaction_hash") == [(tx_hash(3),)]
     land(feed.landing_dir, [block(2, timestamp=None), block(3)], [tx(1, 1, 0), tx(3, 3, 0)])
+    crash_once(lambda: events.follow_block_matches(feed))
     matches = values(events.follow_block_matches(feed), "transaction_hash", "block_timestamp")
     assert matches == [(tx_hash(1), 1_000), (tx_hash(2), None), (tx_hash(3), 3_000)]
 
 
-@pytest.mark.parametrize("broadcast_blocks", [0, steps.BROADCAST_BLOCKS])
-def test_each_side_of_a_watched_transaction_alerts_once(spark, feed, monkeypatch, broadcast_blocks):
-    monkeypatch.setattr(steps, "BROADCAST_BLOCKS", broadcast_blocks)
+def test_each_side_of_a_watched_transaction_alerts_once(spark, feed):
     watchlist = frame(spark, [{"address": address} for address in (A, A, None, b"")], schemas.WATCHLIST)
     for arriving in (TRANSACTIONS[2:], TRANSACTIONS[:3]):
         land(feed.landing_dir, transactions=arriving)
@@ -132,7 +131,5 @@ def test_a_late_transaction_joins_two_sessions_across_partitions(spark, feed, cr
     ]
 
 
-def test_starting_a_stream_leaves_the_session_as_it_was(spark, feed):
-    before = spark.conf.getAll
+def test_a_stream_without_files_has_an_empty_table(feed):
     assert events.follow_block_matches(feed).isEmpty()
-    assert spark.conf.getAll == before
