@@ -7,7 +7,7 @@ from collections.abc import Callable
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainhouse.graph.payments import both_ways, name_groups, payments, weighted
@@ -27,8 +27,7 @@ def address_components(chain: Chain) -> DataFrame:
     """
 
     def first_nearby(links: DataFrame, level: int) -> DataFrame:
-        ranked = F.struct(F.xxhash64(F.lit(level), "dst").alias("rank"), F.col("dst").alias("node"))
-        firsts = links.groupBy("src").agg(F.min(ranked).alias("first"))
+        firsts = links.groupBy("src").agg(F.min(_shuffled("dst", level)).alias("first"))
         pointing = firsts.withColumn("neighbour", F.col("first.node"))
         nearby = skew_join(pointing, firsts.toDF("neighbour", "second"), "neighbour")
         return nearby.select("src", F.least("first", "second")["node"]).toDF("node", "label")
@@ -47,15 +46,16 @@ def address_communities(chain: Chain, resolution: float = 1.0) -> DataFrame:
     """
     links, total_weight = materialize_measured(weighted(both_ways(payments(chain))), F.sum("weight"))
 
-    def best_neighbour(level_links: DataFrame, _level: int) -> DataFrame:
+    def best_neighbour(level_links: DataFrame, level: int) -> DataFrame:
         strengths = materialize(level_links.groupBy("src").agg(F.sum("weight").cast("double").alias("strength")))
         for end in ("src", "dst"):
             level_links = skew_join(level_links, strengths.toDF(end, f"{end}_strength"), end)
         by_chance = F.col("src_strength") * F.col("dst_strength") / total_weight
         gain = F.when(F.col("src") == F.col("dst"), 0.0).otherwise(F.col("weight") - resolution * by_chance)
-        heavier = F.struct("dst_strength", "dst") > F.struct("src_strength", "src")
-        best = F.max(F.struct(gain.alias("gain"), "dst", heavier.alias("heavier")))
-        label = F.when((best["gain"] > 0) & best["heavier"], best["dst"]).otherwise(F.col("src"))
+        # Ties fall at random, or a chain of equals could all shift by one place instead of merging.
+        heavier = F.struct("dst_strength", _shuffled("dst", level)) > F.struct("src_strength", _shuffled("src", level))
+        best = F.max(F.struct(gain.alias("gain"), _shuffled("dst", level).alias("target"), heavier.alias("heavier")))
+        label = F.when((best["gain"] > 0) & best["heavier"], best["target"]["node"]).otherwise(F.col("src"))
         return level_links.groupBy("src").agg(label).toDF("node", "label")
 
     members = materialize(name_groups(_merge_until_stable(links, best_neighbour, keep_loops=True), "community"))
@@ -73,6 +73,11 @@ def address_communities(chain: Chain, resolution: float = 1.0) -> DataFrame:
     )
 
 
+def _shuffled(end: str, level: int) -> Column:
+    """One end of a link as a struct with its `node`, which sorts in another pseudo-random order at each level."""
+    return F.struct(F.xxhash64(F.lit(level), end).alias("rank"), F.col(end).alias("node"))
+
+
 def _merge_until_stable(links: DataFrame, relabel: Relabel, keep_loops: bool) -> DataFrame:
     """Merge the nodes of equal label, level by level, and return the last `label` of every `address`.
 

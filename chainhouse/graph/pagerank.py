@@ -9,6 +9,8 @@ from chainhouse.sources.scratch import cached, materialize, materialize_measured
 
 # A sender with more recipients than this has its edges split over several join keys.
 EDGES_PER_SHARD = 100_000
+# Adaptive execution does not resize the partitions of cached edges, so their number follows from the graph.
+_NODES_PER_TASK = 500_000
 
 
 def address_pagerank(
@@ -35,8 +37,9 @@ def address_pagerank(
         """Whatever did not flow along an edge is shared equally, which keeps the total at 1."""
         return (1 - damping * total_inflow) / node_count + damping * F.coalesce("inflow", F.lit(0.0))
 
+    tasks = max(shares.sparkSession.sparkContext.defaultParallelism, node_count // _NODES_PER_TASK)
     inflows, total = unpaid_senders, 0.0
-    with cached(shares.repartition("src", "shard").sortWithinPartitions("src", "shard")) as edges:
+    with cached(shares.repartition(tasks, "src", "shard").sortWithinPartitions("src", "shard")) as edges:
         for _ in range(iterations):
             outgoing = inflows.select(
                 F.col("node").alias("src"),

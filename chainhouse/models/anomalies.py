@@ -18,6 +18,8 @@ from chainhouse.sources.scratch import materialize
 
 # How many transactions the whole market counts for in a group's spread and in a sender's taste for novelty.
 _PRIOR_EXAMPLES = 2
+# Amounts and prices have heavy tails. Allowing for them keeps one extreme part from drowning the others.
+_DEGREES_OF_FREEDOM = 4
 # Keeps a market in which all values are equal from having no spread at all.
 _LEAST_VARIANCE = 1e-4
 
@@ -94,10 +96,11 @@ class _Habit:
         return {f"{self.measure}_{name}": total.alias(f"{self.measure}_{name}") for name, total in sums.items()}
 
     def surprise(self) -> Column:
-        """The surprise under a Student's t distribution fitted to the rest of the group; null if there is none."""
+        """The surprise under a Student's t distribution around the rest of the group; null if there is none."""
         own = F.col(self.measure)
         others = F.nullif(F.col(f"{self.measure}_count") - 1, F.lit(0))
         mean = (F.col(f"{self.measure}_sum") - own) / others
         scatter = F.greatest(F.col(f"{self.measure}_squares") - own * own - others * mean * mean, F.lit(0.0))
-        spread = (scatter + _PRIOR_EXAMPLES * self.market_variance) * (1 + 1 / others)
-        return (others + _PRIOR_EXAMPLES) / 2 * F.log1p((own - mean) ** 2 / spread)
+        variance = (scatter + _PRIOR_EXAMPLES * self.market_variance) / (others - 1 + _PRIOR_EXAMPLES)
+        squared_deviation = (own - mean) ** 2 / (variance * (1 + 1 / others))
+        return (_DEGREES_OF_FREEDOM + 1) / 2 * F.log1p(squared_deviation / _DEGREES_OF_FREEDOM)

@@ -25,6 +25,8 @@ _HEADROOM_LEVELS = {"below_usual_gas": 0.0, "well_below_usual_gas": -0.3}
 _LEAST_HEADROOM = -1.0
 _FEATURES = ["method_log_odds", *_HEADROOM_LEVELS]
 _FEATURE_DECIMALS = 2
+# The ridge penalty is shared among all examples, so it fades as they grow in number.
+_WEIGHT_PENALTY = 10.0
 _LOG_ODDS_LIMIT = 12.0
 
 
@@ -40,7 +42,8 @@ def train_failure_model(transactions: DataFrame, path: str) -> None:
     cases = materialize(featured.groupBy(failed.alias("label"), *rounded).count())
     outcomes = dict(cases.groupBy("label").sum("count").collect())
     if len(outcomes) == 2:
-        log_odds = Linear.fit(LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-4), cases, _FEATURES)
+        penalty = _WEIGHT_PENALTY / sum(outcomes.values())
+        log_odds = Linear.fit(LogisticRegression(weightCol="count", regParam=penalty, tol=1e-4), cases, _FEATURES)
     else:
         log_odds = Linear(math.log((outcomes.get(1, 0) + 1) / (outcomes.get(0, 0) + 1)))
     log_odds.save(transactions.sparkSession, f"{path}/log_odds")

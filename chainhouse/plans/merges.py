@@ -32,12 +32,11 @@ class LoadRefused(Exception):
         super().__init__(f"Refused because of {broken}")
 
 
-def enforce(violations: DataFrame) -> dict[str, int]:
+def enforce(violations: DataFrame) -> None:
     """Read a table of rules and their violations, and raise `LoadRefused` unless all are 0."""
     counts = dict(violations.collect())
     if any(counts.values()):
         raise LoadRefused(counts)
-    return counts
 
 
 def upsert_blocks(warehouse: Warehouse, blocks: DataFrame) -> None:

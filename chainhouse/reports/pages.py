@@ -26,6 +26,11 @@ def bulk_search(spark: SparkSession, data_dir: str, chain_dir: str | None = None
     return encode_identifiers(search.search(open_chain(spark, chain_dir or data_dir), terms))
 
 
+def search_page(spark: SparkSession, data_dir: str, chain_dir: str | None = None) -> DataFrame:
+    """The answer to every term typed on the search page, with values in ETH and local times."""
+    return for_reading(search.search(open_chain(spark, chain_dir or data_dir), _terms(spark, data_dir, "search")))
+
+
 def block_details(spark: SparkSession, data_dir: str, chain_dir: str | None = None) -> DataFrame:
     """The header for every term typed on the block page."""
     terms = _terms(spark, data_dir, "block")
@@ -56,6 +61,12 @@ def address_lookup(spark: SparkSession, data_dir: str, chain_dir: str | None = N
     return for_reading(search.look_up_addresses(open_chain(spark, chain_dir or data_dir), terms))
 
 
+def watchlist_summary(spark: SparkSession, data_dir: str, chain_dir: str | None = None) -> DataFrame:
+    """The summary of every watched address that has been active."""
+    watchlist = read_table(spark, data_dir, "watchlist")
+    return for_reading(addresses.address_summary(open_chain(spark, chain_dir or data_dir), watchlist))
+
+
 def address_activity(spark: SparkSession, data_dir: str, chain_dir: str | None = None) -> DataFrame:
     """The latest 100 ledger entries of every address asked for on the address page."""
     wanted = search.requested_addresses(_terms(spark, data_dir, "address"))

@@ -113,14 +113,25 @@ def publish_serving_database(spark: SparkSession, data_dir: str, url: str | None
 
     Without a JDBC `url` this uses a new embedded database, which only works in a local session.
     """
-    database = Database(spark, url) if url else Database.embedded(spark, new_location(spark, "database"))
-    chain = open_chain(spark, data_dir)
+    chain, database = open_chain(spark, data_dir), _database(spark, url)
     with _noting_refusal():
         for _ in range(2):
             log.info("Published %s", publish.publish_jdbc(chain, database))
     return encode_identifiers(publish.published_inventory(database))
 
 
+def published_transactions(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
+    """Publish the serving tables likewise, once, and read every row of `tx` back from the database."""
+    database = _database(spark, url)
+    with _noting_refusal():
+        publish.publish_jdbc(open_chain(spark, data_dir), database)
+    return encode_identifiers(database.read(publish.TX.name, publish.TX.schema))
+
+
+def _database(spark: SparkSession, url: str | None) -> Database:
+    return Database(spark, url) if url else Database.embedded(spark, new_location(spark, "database"))
+
+
 @contextmanager
 def _noting_refusal() -> Iterator[dict[str, int]]:
     """For a trial a refusal is an outcome, not an error: log it and fill in its violations."""

@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     # Recording a Python call site for every column expression slows down jobs that plan many small steps.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A load or a graph iteration generates more classes than the 100 that Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

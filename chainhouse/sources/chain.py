@@ -20,9 +20,10 @@ from chainhouse.sources.exports import read_delivery
 from chainhouse.sources.tables import RangedTable
 from chainhouse.sources.warehouse import Warehouse
 
-# One key, as a number, bytes or hex text; a table with the key's column; or None for every key.
-Keys = int | bytes | str | DataFrame | None
+# One key, as a number, bytes or hex text; a list of numbers or bytes; a table with the key's column; or None for all.
+Keys = int | bytes | str | list | DataFrame | None
 
+_FEW_KEYS = 100
 _KEY_BYTES = {"transaction_hash": schemas.HASH_BYTES, "address": schemas.ADDRESS_BYTES}
 
 
@@ -30,7 +31,7 @@ class Chain(ABC):
     """The served blocks, transactions and ledger entries, each exactly once.
 
     Readers take column names, none meaning all, and keys to look for: `transactions("nonce",
-    block_number=42)`. A single key becomes a filter that reaches the scan, a table of keys a semi-join.
+    block_number=42)`. Given values become a filter that reaches the scan, a table of keys a semi-join.
     """
 
     @abstractmethod
@@ -156,14 +157,15 @@ class StoredChain(Chain):
         return replace(self, derived={**self.derived, **columns})
 
     def _read(self, table: RangedTable, keys: Mapping[str, Keys]) -> DataFrame:
-        """Open only the partitions that can hold the wanted blocks."""
+        """Open only the partitions that can hold the wanted blocks, and only the pages that can hold other keys."""
         numbers = keys.get("block_number")
         if isinstance(numbers, DataFrame):
             stored = _matching(self.warehouse.blocks.between(self.first, self.last), {"block_number": numbers})
             rows = table.read(table.partitions_of(stored))
         else:
             rows = table.between(self.first, self.last) if numbers is None else table.between(numbers, numbers)
-        return _matching(filter_block_range(rows, self.first, self.last), keys)
+        listed = {column: _listed_if_few(wanted, column) for column, wanted in keys.items()}
+        return _matching(filter_block_range(rows, self.first, self.last), listed)
 
 
 def open_chain(spark: SparkSession, path: str) -> Chain:
@@ -177,6 +179,8 @@ def _matching(rows: DataFrame, keys: Mapping[str, Keys]) -> DataFrame:
     for column, wanted in keys.items():
         if isinstance(wanted, DataFrame):
             rows = skew_join(rows, wanted, column, "left_semi")
+        elif isinstance(wanted, list):
+            rows = rows.where(F.col(column).isin(wanted))
         elif isinstance(wanted, str):
             rows = rows.where(F.col(column) == decode_key(normalize(F.lit(wanted)), _KEY_BYTES[column]))
         elif wanted is not None:
@@ -184,5 +188,13 @@ def _matching(rows: DataFrame, keys: Mapping[str, Keys]) -> DataFrame:
     return rows
 
 
+def _listed_if_few(wanted: Keys, column: str) -> Keys:
+    """Turn a short table of keys into a list. Unlike a join, that can use Parquet's statistics and Bloom filters."""
+    if not isinstance(wanted, DataFrame):
+        return wanted
+    head = wanted.select(column).dropna().take(_FEW_KEYS + 1)
+    return [row[0] for row in head] if len(head) <= _FEW_KEYS else wanted
+
+
 def _unique(*names: str) -> list[str]:
     return list(dict.fromkeys(names))

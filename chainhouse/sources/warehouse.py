@@ -14,7 +14,9 @@ from chainhouse.sources.tables import RangedTable, Table
 # The name under which the load of the serving tables keeps its checkpoint.
 SERVING_LOAD = "serving_tables_v1"
 
+# A folder with one marker file, whose name is the partition width.
 _LAYOUT = "_range_blocks"
+
 # Hashes are random, so minimum and maximum statistics cannot skip anything for them. Bloom filters can.
 _HASH_BLOOM_FILTER = {
     "parquet.bloom.filter.enabled#transaction_hash": "true",
@@ -50,7 +52,7 @@ class Warehouse:
 
     def prepare(self) -> Self:
         """Create the tables that are absent and finish interrupted writes. Every writer starts with this."""
-        (self.folder / _LAYOUT / str(self.range_blocks)).create()
+        (self.folder / _LAYOUT).mark(str(self.range_blocks))
         for table in (self.blocks, self.tx, self.address_tx, self.ingestion_meta):
             table.prepare()
         return self

@@ -10,8 +10,8 @@ CLOCK_CHANGE = 1_698_541_200
 
 NUMBERS = [-1, 0, *range(1, 24), *range(26, 34), *range(1_020, 1_028), *range(49_997, 50_003), 150_010]
 VALUES = [
-    *(None, "", "  ", "0", "000", "1", "-5", "+5", "1.5", "1e3", "١٢", "​7", "7 7"),
-    *("5000000000", "15000000000", "25000000000", " 999999995000000000\n", " 42　"),
+    *(None, "", "  ", "0", "000", "1", "-5", "+5", "1.5", "1e3", "\u0661\u0662", "\u200b7", "7 7"),
+    *("5000000000", "15000000000", "25000000000", " 999999995000000000\n", "\u00a042\u3000"),
     *(str(ETH), str(1_234_567 * ETH + 1), "1" + "0" * 35, "0" * 36 + "1", "0" * 38, "9" * 38, str(2**256 - 1)),
 ]
 HEX_VALUES = [
@@ -117,9 +117,9 @@ def _fork(rng, blocks, transactions):
 def _requests(transactions):
     known_hash, known_address = transactions[20]["transaction_hash"].hex(), address(2).hex()
     terms = [
-        *(None, "", " ", "0x", "0", "7", "007", " 7", "7\n", "-1", "24", "٧", "9" * 19, "0" * 63 + "7"),
-        *(known_hash, f" 0X{known_hash.upper()} ", f"​{known_hash}", f"0x0x{known_hash[2:]}"),
-        *(known_address, f"　0x{known_address}\r\n", f"0x {known_address}", address(999).hex()),
+        *(None, "", " ", "0x", "0", "7", "007", " 7", "7\n", "-1", "24", "\u0667", "9" * 19, "0" * 63 + "7"),
+        *(known_hash, f" 0X{known_hash.upper()}\u00a0", f"\u200b{known_hash}", f"0x0x{known_hash[2:]}"),
+        *(known_address, f"\u30000x{known_address}\r\n", f"0x {known_address}", address(999).hex()),
         *("1" * 40, "0x" + "1" * 40, "z" * 40, "\U0001f600" * 64, tx_hash(10**9).hex(), block_hash(7).hex()),
         *(row["transaction_hash"].hex() for row in transactions[::4]),
     ]

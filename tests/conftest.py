@@ -12,8 +12,12 @@ from tests.rows import write_data_folder
 @pytest.fixture(scope="session")
 def spark():
     """A session in a time zone that is neither UTC nor CET, as no result may depend on it."""
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.sql.session.timeZone": "America/New_York"}
-    session = build_session("local[*]", {**settings, "spark.driver.memory": "4g"})
+    settings = {
+        "spark.driver.memory": "4g",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.session.timeZone": "America/New_York",
+    }
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

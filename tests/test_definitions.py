@@ -2,8 +2,12 @@
 
 import pytest
 
+from chainhouse.plans.load import load_delivery
+from chainhouse.reports import pages
 from chainhouse.reports.catalog import REPORTS
 from chainhouse.reports.definitions import defined_reports, definition
+from chainhouse.sources.exports import read_delivery
+from chainhouse.sources.warehouse import Warehouse
 from tests.comparison import assert_matches_sql
 
 
@@ -16,3 +20,16 @@ def test_report_matches_its_definition(spark, sample_dir, name):
 @pytest.mark.parametrize("name", defined_reports())
 def test_report_matches_its_definition_on_awkward_rows(spark, awkward_dir, name):
     assert_matches_sql(REPORTS[name](spark, awkward_dir), definition(name), awkward_dir)
+
+
+@pytest.fixture(scope="module")
+def awkward_warehouse(spark, awkward_dir, tmp_path_factory):
+    path = str(tmp_path_factory.mktemp("warehouse"))
+    load_delivery(Warehouse(spark, path), *read_delivery(spark, awkward_dir, "source"))
+    return path
+
+
+@pytest.mark.parametrize("name", [name for name, report in REPORTS.items() if report.__module__ == pages.__name__])
+def test_page_is_the_same_from_a_warehouse(spark, awkward_dir, awkward_warehouse, name):
+    folders = [awkward_warehouse] if name.startswith("recent_") else [awkward_dir, awkward_warehouse]
+    assert_matches_sql(REPORTS[name](spark, *folders), definition(name), awkward_dir)

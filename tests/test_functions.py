@@ -29,11 +29,11 @@ def test_decimal_wei_is_shown_in_eth_rounded_half_even(spark):
         "15000000000": "0.00000002 ETH",
         "25000000000": "0.00000002 ETH",
         "999999995000000000": "1 ETH",
-        "\t100000000000000000000 ": "100 ETH",
+        "\t100000000000000000000\u00a0": "100 ETH",
         "1234567890123456789012": "1,234.56789012 ETH",
         "1000000000000000000000000005000000001": "1,000,000,000,000,000,000.00000001 ETH",
         "9" * 37: "10,000,000,000,000,000,000 ETH",
-    } | dict.fromkeys([None, "", "  ", "1.5", "1e3", "-1", "+1", "abc", "9" * 38, "١"])
+    } | dict.fromkeys([None, "", "  ", "1.5", "1e3", "-1", "+1", "abc", "9" * 38, "\u0661"])
     assert apply(spark, lambda x: amounts.eth_text(amounts.parse_wei(x)), expected, pa.string()) == expected
 
 
@@ -94,7 +94,7 @@ def test_buckets_are_aligned_on_both_sides_of_zero(spark):
 
 def test_normalizing_drops_outer_white_space_and_one_prefix(spark):
     junk = "a" + " " * 200_000 + "b"
-    expected = {"　0XAb\r\n": "ab", "0x0xab": "0xab", "0x a b ": " a b", "​ab": "​ab", " \t": ""}
+    expected = {"\u30000XAb\r\n": "ab", "0x0xab": "0xab", "0x a b ": " a b", "\u200bab": "\u200bab", " \t": ""}
     expected |= {"0x\n": "", None: None, junk: junk}
     assert apply(spark, identifiers.normalize, expected, pa.string()) == expected
 

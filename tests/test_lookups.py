@@ -129,6 +129,15 @@ def test_a_single_hash_and_only_the_shown_columns_reach_the_scan(chain, capsys):
     assert "input:binary" not in plan
 
 
+@pytest.mark.parametrize(("copies", "filtered"), [(1, True), (200, False)])
+def test_a_short_table_of_keys_filters_the_scan_and_a_long_one_is_joined(spark, stored, capsys, copies, filtered):
+    wanted = frame(spark, [{"address": address} for address in (A, C, None)] * copies, schemas.WATCHLIST)
+    found = addresses.find_address(stored, wanted)
+    found.explain("formatted")
+    assert ("In(address" in capsys.readouterr().out) == filtered
+    assert values(found) == [(A, 4, 3), (C, 2, 6)]
+
+
 def test_a_stored_block_is_read_from_one_partition_without_a_shuffle(stored, capsys):
     blocks.block_detail(stored, 3).explain("formatted")
     plan = capsys.readouterr().out
