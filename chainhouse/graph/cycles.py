@@ -60,11 +60,12 @@ def _least_relatives(edges: DataFrame) -> DataFrame:
     )
     changes = 1
     while changes:
-        news = labels.where("changed").select(F.col("node").alias("src"), "reversed", F.col("label").alias("offer"))
+        offered = labels.withColumnsRenamed({"node": "src", "label": "offer"})
+        along_edges = arcs.join(offered.where("changed"), ["src", "reversed"])
         shortcuts = labels.select(F.col("label").alias("src"), F.col("node").alias("dst"), "reversed")
-        offers = arcs.unionByName(shortcuts).join(news, ["src", "reversed"])
         best = (
-            offers.select(F.col("dst").alias("node"), "reversed", "offer")
+            along_edges.unionByName(shortcuts.join(offered, ["src", "reversed"]))
+            .select(F.col("dst").alias("node"), "reversed", "offer")
             .unionByName(labels.drop("changed"), allowMissingColumns=True)
             .groupBy("node", "reversed")
             .agg(

@@ -1,29 +1,25 @@
 """Follow payments forward from watched addresses, and backward to the origin of an address's funding."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainhouse.graph.payments import both_ways, ordered_payments, payments
-from chainhouse.operators.joins import join_groups
+from chainhouse.graph.spreading import Spreading
+from chainhouse.operators.joins import join_groups, skew_join
 from chainhouse.sources.chain import Chain
-from chainhouse.sources.scratch import materialize, materialize_measured, read_together
-
-# The findings of this many steps are merged into one table, so that a deep search does not pile up small files.
-_STEPS_PER_TABLE = 8
+from chainhouse.sources.scratch import materialize, materialize_measured
 
 
 def watchlist_hops(chain: Chain, watchlist: DataFrame) -> DataFrame:
     """The fewest payments that lead from a watched `address` to each other one, and the least such origin."""
-    edges = materialize(payments(chain).distinct())
+    edges = materialize(payments(chain).distinct()).withColumn("path", F.lit(1))
     seeds = _watched(watchlist).withColumn("mark", F.struct(F.lit(0).alias("hops"), F.col("address").alias("origin")))
-    one_further = F.col("mark").withField("hops", F.col("mark.hops") + 1)
-
-    def step(reached: DataFrame) -> DataFrame:
-        return edges.join(reached.toDF("src", "mark"), "src").select("dst", one_further)
-
-    return _spread(seeds, step).select("address", "mark.*")
+    # A path is its number of payments.
+    by_distance = Spreading(
+        onward=F.col("mark").withField("hops", F.col("mark.hops") + F.col("path")),
+        joined=F.col("earlier") + F.col("path"),
+    )
+    return by_distance.least_marks(edges, seeds).select("address", "mark.*")
 
 
 def trace_watched_funds(chain: Chain, watchlist: DataFrame) -> DataFrame:
@@ -31,18 +27,21 @@ def trace_watched_funds(chain: Chain, watchlist: DataFrame) -> DataFrame:
 
     For each other address that they reach: the earliest traced payment it received, and how many it received.
     """
-    edges = materialize(ordered_payments(chain))
-    watched = _watched(watchlist)
+    paid, watched, place = materialize(ordered_payments(chain)), _watched(watchlist), F.col("place")
+    # A mark is the place at which funds first arrive, and a path the places of its first and its last payment.
+    edges = paid.withColumn("path", F.struct(place.alias("first"), place.alias("last")))
+    in_time = Spreading(
+        onward=F.when(F.col("path.first") > F.col("mark"), F.col("path.last")),
+        joined=F.when(F.col("path.first") > F.col("earlier.last"), F.struct("earlier.first", "path.last")),
+    )
     # Nulls sort first, so this place lies before every payment.
-    outset = F.struct(*(F.lit(None).cast(field.dataType).alias(field.name) for field in edges.schema["place"].dataType))
-
-    def paid_after(reached: DataFrame) -> DataFrame:
-        return edges.join(reached.toDF("src", "mark"), "src").where(F.col("place") > F.col("mark"))
+    outset = F.struct(*(F.lit(None).cast(field.dataType).alias(field.name) for field in paid.schema["place"].dataType))
+    arrivals = in_time.least_marks(edges, watched.withColumn("mark", outset))
 
-    arrivals = _spread(watched.withColumn("mark", outset), lambda reached: paid_after(reached).select("dst", "place"))
     payment = F.struct("place.*", F.col("src").alias("payer"))
     return (
-        paid_after(materialize(arrivals))
+        skew_join(paid, arrivals.toDF("src", "mark"), "src")
+        .where(place > F.col("mark"))
         .groupBy(F.col("dst").alias("address"))
         .agg(F.min(payment).alias("first"), F.count("*").alias("traced_payments"))
         .join(watched, "address", "left_anti")
@@ -75,24 +74,3 @@ def funding_roots(chain: Chain) -> DataFrame:
 
 def _watched(watchlist: DataFrame) -> DataFrame:
     return watchlist.select("address").dropna().distinct()
-
-
-def _spread(seeds: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The least `mark` that each `address` can get, where `step` turns marks into those of the next addresses.
-
-    Only addresses whose mark has just improved take the next step, and only those are written.
-    """
-    frontier, size = materialize_measured(seeds)
-    findings = [frontier]
-    while size:
-        if len(findings) > _STEPS_PER_TABLE:
-            findings = [materialize(_least_marks(read_together(findings)))]
-        known = read_together(findings).toDF("known_address", "known_mark")
-        beaten = (F.col("address") == F.col("known_address")) & (F.col("mark") >= F.col("known_mark"))
-        frontier, size = materialize_measured(_least_marks(step(frontier)).join(known, beaten, "left_anti"))
-        findings.append(frontier)
-    return _least_marks(read_together(findings))
-
-
-def _least_marks(marks: DataFrame) -> DataFrame:
-    return marks.toDF("address", "mark").groupBy("address").agg(F.min("mark").alias("mark"))

@@ -97,8 +97,8 @@ class _Habit:
 
     def surprise(self) -> Column:
         """The surprise under a Student's t distribution around the rest of the group; null if there is none."""
-        own = F.col(self.measure)
-        others = F.nullif(F.col(f"{self.measure}_count") - 1, F.lit(0))
+        own, count = F.col(self.measure), F.col(f"{self.measure}_count")
+        others = F.when(count > 1, count - 1)
         mean = (F.col(f"{self.measure}_sum") - own) / others
         scatter = F.greatest(F.col(f"{self.measure}_squares") - own * own - others * mean * mean, F.lit(0.0))
         variance = (scatter + _PRIOR_EXAMPLES * self.market_variance) / (others - 1 + _PRIOR_EXAMPLES)

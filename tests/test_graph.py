@@ -7,7 +7,7 @@ from itertools import combinations, pairwise
 import pytest
 
 from chainhouse import schemas
-from chainhouse.graph import clusters, cycles, pagerank, tracing
+from chainhouse.graph import clusters, cycles, pagerank, spreading, tracing
 from tests.rows import address, block, chain_of, frame, in_order, tx, tx_hash, values
 
 
@@ -98,6 +98,12 @@ def test_pagerank_with_split_senders(chain):
     assert dict(pagerank.address_pagerank(chain, edges_per_shard=2).collect()) == pytest.approx(scores, rel=1e-12)
 
 
+@pytest.fixture(params=[1, spreading.PLAIN_STEPS])
+def any_number_of_plain_steps(request, monkeypatch):
+    monkeypatch.setattr(spreading, "PLAIN_STEPS", request.param)
+
+
+@pytest.mark.usefixtures("any_number_of_plain_steps")
 def test_hops_from_the_watchlist(spark, chain):
     routes = defaultdict(list)
     for origin in WATCHED:
@@ -107,6 +113,7 @@ def test_hops_from_the_watchlist(spark, chain):
     assert values(tracing.watchlist_hops(chain, watchlist(spark, WATCHED))) == expected
 
 
+@pytest.mark.usefixtures("any_number_of_plain_steps")
 def test_funds_are_traced_only_forward_in_time(spark, chain):
     watched, received = [address(700), address(602)], defaultdict(list)
     for n, (payer, payee) in enumerate(PAYMENTS):
@@ -116,6 +123,13 @@ def test_funds_are_traced_only_forward_in_time(spark, chain):
     assert values(tracing.trace_watched_funds(chain, watchlist(spark, watched))) == expected
 
 
+def test_funds_are_traced_down_a_chain_of_hundreds_until_a_payment_is_too_early(spark):
+    links = [(address(payer), address(payee)) for payer, payee in pairwise(range(800))]
+    chain = chain_with(spark, links[700:] + links[:700])
+    traced = tracing.trace_watched_funds(chain, watchlist(spark, [address(0)]))
+    assert values(traced, "payer", "address") == links[:700]
+
+
 def test_funding_roots(chain):
     lines = {}
     for payer, payee in PAYMENTS:
