@@ -35,13 +35,13 @@ Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command and return its exit status, which is 1 if the data was refused."""
+    """Run one command and return its exit status, which is 1 if the data or the request was refused."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     try:
         result = options.command(SparkSession.getActiveSession() or build_session(options.master), options)
-    except LoadRefused as refusal:
+    except (LoadRefused, ValueError) as refusal:
         log.error("%s", refusal)
         return 1
     if result is not None and options.output:

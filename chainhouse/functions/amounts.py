@@ -12,6 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from chainhouse.functions.identifiers import WHITE_SPACE
+from chainhouse.functions.numbers import or_zero
 
 WEI = "decimal(38,0)"
 # An amount has one digit less than its type, which leaves room to add a fee to it.
@@ -65,11 +66,6 @@ def moved_wei() -> Column:
     return F.when(F.col("success"), parse_wei())
 
 
-def or_zero(number: Column | str) -> Column:
-    """Replace null, such as a sum over nothing, with 0."""
-    return F.coalesce(number, F.lit(0))
-
-
 def low_limb(amount: Column) -> Column:
     """The last 24 digits of an amount, with its sign.
 

@@ -1,4 +1,4 @@
-"""Epoch seconds as local time and as buckets. Nothing here depends on the session's time zone."""
+"""Epoch seconds as local time. Nothing here depends on the session's time zone."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,16 +14,6 @@ WEEK = 7 * DAY
 _CALENDAR = (-62_135_596_800, 253_402_300_799)
 
 
-def floor_to(number: Column, width: Column | int) -> Column:
-    """The greatest multiple of `width` that is not above the number."""
-    return number - F.pmod(number, F.lit(width))
-
-
-def ceil_to(number: Column, width: Column | int) -> Column:
-    """The least multiple of `width` that is not below the number."""
-    return number + F.pmod(-number, F.lit(width))
-
-
 def on_calendar(epoch: Column) -> Column:
     """Whether the time is known and has a calendar date."""
     return epoch.between(*_CALENDAR)

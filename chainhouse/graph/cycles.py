@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chainhouse.graph.payments import NumberedGraph, both_ways, payments
 from chainhouse.operators.joins import join_groups, skew_join
 from chainhouse.sources.chain import Chain
-from chainhouse.sources.scratch import materialize, materialize_measured
+from chainhouse.sources.scratch import Generations, materialize, materialize_measured
 
 
 def circular_flow_groups(chain: Chain) -> DataFrame:
@@ -58,7 +58,7 @@ def _least_relatives(edges: DataFrame) -> DataFrame:
         .distinct()
         .withColumns({"label": F.col("node"), "changed": F.lit(True)})
     )
-    changes = 1
+    changes, generations = 1, Generations()
     while changes:
         offered = labels.withColumnsRenamed({"node": "src", "label": "offer"})
         along_edges = arcs.join(offered.where("changed"), ["src", "reversed"])
@@ -73,7 +73,7 @@ def _least_relatives(edges: DataFrame) -> DataFrame:
                 (F.min("offer") < F.min("label")).alias("changed"),
             )
         )
-        labels, changes = materialize_measured(best, F.count_if("changed"))
+        labels, changes = generations.advance(best, F.count_if("changed"))
 
     ancestor = F.min(F.when(~F.col("reversed"), F.col("label"))).alias("ancestor")
     descendant = F.min(F.when(F.col("reversed"), F.col("label"))).alias("descendant")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from chainhouse.graph.payments import NumberedGraph, interactions
 from chainhouse.sources.chain import Chain
-from chainhouse.sources.scratch import cached, materialize, materialize_measured
+from chainhouse.sources.scratch import Generations, cached, materialize
 
 # A sender with more recipients than this has its edges split over several join keys.
 EDGES_PER_SHARD = 100_000
@@ -38,7 +38,7 @@ def address_pagerank(
         return (1 - damping * total_inflow) / node_count + damping * F.coalesce("inflow", F.lit(0.0))
 
     tasks = max(shares.sparkSession.sparkContext.defaultParallelism, node_count // _NODES_PER_TASK)
-    inflows, total = unpaid_senders, 0.0
+    inflows, total, generations = unpaid_senders, 0.0, Generations()
     with cached(shares.repartition(tasks, "src", "shard").sortWithinPartitions("src", "shard")) as edges:
         for _ in range(iterations):
             outgoing = inflows.select(
@@ -50,7 +50,7 @@ def address_pagerank(
                 F.col("dst").alias("node"), (F.col("score") * F.col("share")).alias("inflow")
             )
             received = flows.unionByName(unpaid_senders, allowMissingColumns=True).groupBy("node")
-            inflows, total = materialize_measured(
+            inflows, total = generations.advance(
                 received.agg(F.sum("inflow").alias("inflow"), F.max("shards").alias("shards")), F.sum("inflow")
             )
     return graph.addresses.join(inflows, "node", "left").select("address", score(total).alias("score"))

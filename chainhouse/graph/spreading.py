@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainhouse.operators.joins import skew_join
-from chainhouse.sources.scratch import materialize, materialize_measured, read_together
+from chainhouse.sources.scratch import Generations, materialize, materialize_measured, read_together
 
 # Payment graphs are shallow. A search that is still going after this many steps has met long chains.
 PLAIN_STEPS = 24
@@ -58,7 +58,7 @@ class Spreading:
         """
         ways_in = edges.groupBy("dst").agg((F.count("*") == 1).alias("only_way_in"))
         relays = ways_in.where("only_way_in").join(seeds.select(F.col("address").alias("dst")), "dst", "left_anti")
-        edges, moved = materialize(skew_join(edges, relays, "dst", "left")), None
+        edges, moved, generations = materialize(skew_join(edges, relays, "dst", "left")), None, Generations()
         while True:
             into_relays = edges.where("only_way_in").select("dst", "src", "path").toDF("src", "start", "earlier")
             is_moved = F.isnotnull("start")
@@ -70,7 +70,7 @@ class Spreading:
                 is_moved.alias("moved"),
             )
             moved_before = moved
-            edges, moved = materialize_measured(longer.dropna(subset="path"), F.count_if("moved"))
+            edges, moved = generations.advance(longer.dropna(subset="path"), F.count_if("moved"))
             # What keeps moving hangs on a closed circle of relays, which no mark can enter.
             if moved in (0, moved_before):
                 return edges

@@ -7,7 +7,7 @@ from chainhouse.graph.payments import both_ways, ordered_payments, payments
 from chainhouse.graph.spreading import Spreading
 from chainhouse.operators.joins import join_groups, skew_join
 from chainhouse.sources.chain import Chain
-from chainhouse.sources.scratch import materialize, materialize_measured
+from chainhouse.sources.scratch import Generations, materialize
 
 
 def watchlist_hops(chain: Chain, watchlist: DataFrame) -> DataFrame:
@@ -61,12 +61,13 @@ def funding_roots(chain: Chain) -> DataFrame:
     lines = funded.withColumns(
         {"root": F.coalesce("funder", "address"), "depth": has_funder.cast("int"), "open": has_funder}
     )
-    lines, still_open = materialize_measured(lines, F.count_if("open"))
+    generations = Generations()
+    lines, still_open = generations.advance(lines, F.count_if("open"))
     while still_open:
         ancestors = lines.select(F.col("address").alias("root"), F.struct("root", "depth", "open").alias("next"))
         longer = lines.where("open").join(ancestors, "root")
         longer = longer.select("address", "funder", "next.root", F.col("depth") + F.col("next.depth"), "next.open")
-        lines, still_open = materialize_measured(lines.where("NOT open").union(longer), F.count_if("open"))
+        lines, still_open = generations.advance(lines.where("NOT open").union(longer), F.count_if("open"))
 
     families = lines.groupBy("root").agg(F.count("*").alias("family_size"))
     return join_groups(lines.drop("open"), families, ["root"], "family_size")

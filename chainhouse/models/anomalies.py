@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainhouse.functions.amounts import parse_wei
-from chainhouse.functions.times import HOUR, floor_to
+from chainhouse.functions.numbers import floor_to
+from chainhouse.functions.times import HOUR
 from chainhouse.operators.joins import join_groups, skew_join
 from chainhouse.sources.chain import Chain
 from chainhouse.sources.scratch import materialize

@@ -10,7 +10,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chainhouse.functions.amounts import or_zero
+from chainhouse.functions.numbers import or_zero
 from chainhouse.models.gas_used import predict_gas, train_gas_model
 from chainhouse.models.linear import Linear
 from chainhouse.models.methods import described_transactions, store_groups, with_estimate

@@ -6,7 +6,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chainhouse.functions.amounts import fee_wei, high_limb, join_limbs, low_limb, moved_wei, or_zero
+from chainhouse.functions.amounts import fee_wei, high_limb, join_limbs, low_limb, moved_wei
+from chainhouse.functions.numbers import or_zero
 from chainhouse.operators.joins import join_groups, skew_join
 from chainhouse.operators.ordering import running_sums, top_per_group
 from chainhouse.operators.serving import both_sides

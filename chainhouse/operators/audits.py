@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainhouse import schemas
-from chainhouse.functions.amounts import MAX_AMOUNT_DIGITS, or_zero
+from chainhouse.functions.amounts import MAX_AMOUNT_DIGITS
 from chainhouse.functions.identifiers import WHITE_SPACE, has_bad_length
+from chainhouse.functions.numbers import or_zero
 from chainhouse.operators.blocks import highest_block
 from chainhouse.operators.joins import skew_join
 from chainhouse.operators.ordering import running_sums, with_previous

@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chainhouse.functions.amounts import WEI, exact_sum, fee_wei, gas_cost, gwei_per, or_zero
-from chainhouse.functions.times import HOUR, LOCAL_ZONE, ceil_to, local_date
+from chainhouse.functions.amounts import WEI, exact_sum, fee_wei, gas_cost, gwei_per
+from chainhouse.functions.numbers import ceil_to, or_zero
+from chainhouse.functions.times import HOUR, LOCAL_ZONE, local_date
 from chainhouse.operators.gas import block_gas_prices
 from chainhouse.operators.joins import skew_join
 from chainhouse.operators.ordering import along_calendar, running_sums, top_per_group, top_rows

@@ -3,16 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chainhouse.functions.amounts import (
-    exact_sum,
-    fee_wei,
-    high_limb,
-    join_limbs,
-    low_limb,
-    mean_price_gwei,
-    moved_wei,
-    or_zero,
-)
+from chainhouse.functions.amounts import exact_sum, fee_wei, high_limb, join_limbs, low_limb, mean_price_gwei, moved_wei
+from chainhouse.functions.numbers import or_zero
 from chainhouse.functions.times import local_date, on_calendar
 from chainhouse.operators.addresses import counts_by_direction
 from chainhouse.operators.ordering import along_calendar, top_per_group

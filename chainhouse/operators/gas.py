@@ -7,8 +7,9 @@ the transactions of unknown price. Buckets are aligned to the epoch, and empty o
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chainhouse.functions.amounts import gwei_per, mean_price_gwei, or_zero, price_total
-from chainhouse.functions.times import DAY, HOUR, MINUTE, WEEK, floor_to
+from chainhouse.functions.amounts import gwei_per, mean_price_gwei, price_total
+from chainhouse.functions.numbers import floor_to, or_zero
+from chainhouse.functions.times import DAY, HOUR, MINUTE, WEEK
 from chainhouse.operators.joins import skew_join
 from chainhouse.operators.serving import filter_time_range
 from chainhouse.sources.chain import Chain, Keys

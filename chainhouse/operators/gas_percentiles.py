@@ -5,8 +5,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainhouse.functions.amounts import WEI, WEI_PER_GWEI, gwei_per, or_zero
-from chainhouse.functions.times import DAY, HOUR, floor_to, local_date, local_hour
+from chainhouse.functions.amounts import WEI, WEI_PER_GWEI, gwei_per
+from chainhouse.functions.numbers import floor_to, or_zero
+from chainhouse.functions.times import DAY, HOUR, local_date, local_hour
 from chainhouse.operators.joins import skew_join
 from chainhouse.operators.ordering import along_calendar, exact_percentiles
 from chainhouse.sources.chain import Chain

@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from chainhouse.functions.amounts import or_zero
+from chainhouse.functions.numbers import or_zero
 from chainhouse.sources.scratch import materialize
 
 Order = Sequence[Column | str]

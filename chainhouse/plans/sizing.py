@@ -6,9 +6,8 @@ Counts are of the rows that the source offers, not of those that end up stored,
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chainhouse.functions.amounts import or_zero
 from chainhouse.functions.identifiers import recipient
-from chainhouse.functions.times import floor_to
+from chainhouse.functions.numbers import floor_to, or_zero
 from chainhouse.operators.blocks import highest_block
 from chainhouse.operators.serving import filter_block_range
 from chainhouse.schemas import RANGE_BLOCKS

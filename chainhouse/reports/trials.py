@@ -1,7 +1,7 @@
 """Dry runs: what would a job do to the stored tables?
 
-Each trial stores the source delivery in a new place in the shared folder, runs the real job there and returns
-the outcome. No existing warehouse is touched.
+Each trial stores the source delivery in a scratch folder, runs the real job there and returns the outcome.
+No existing warehouse is touched.
 """
 
 import logging
@@ -17,7 +17,7 @@ from chainhouse.plans import load, merges, publish, quarantine, repairs, sizing,
 from chainhouse.sources.chain import StoredChain, open_chain
 from chainhouse.sources.database import Database
 from chainhouse.sources.exports import read_delivery, read_table
-from chainhouse.sources.scratch import new_location
+from chainhouse.sources.scratch import scratch_folder
 from chainhouse.sources.warehouse import Warehouse, checkpoint_in
 
 log = logging.getLogger(__name__)
@@ -101,7 +101,7 @@ def merge_address_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise addresses up to the checkpoint, then merge in the rest, twice, as after a retry."""
     chain = open_chain(spark, data_dir)
     checkpoint = checkpoint_in(read_table(spark, data_dir, "ingestion_meta"))
-    summary = summaries.summary_table(spark, new_location(spark, "address-summaries"))
+    summary = summaries.summary_table(spark, scratch_folder(spark).path)
     history, news = chain.between(last=checkpoint), chain.between(first=checkpoint + 1)
     for batch in (history, news, news):
         summaries.merge_address_summaries(summary, batch)
@@ -129,7 +129,7 @@ def published_transactions(spark: SparkSession, data_dir: str, url: str | None =
 
 
 def _database(spark: SparkSession, url: str | None) -> Database:
-    return Database(spark, url) if url else Database.embedded(spark, new_location(spark, "database"))
+    return Database(spark, url) if url else Database.embedded(spark, scratch_folder(spark).path)
 
 
 @contextmanager
@@ -144,7 +144,7 @@ def _noting_refusal() -> Iterator[dict[str, int]]:
 
 
 def _empty_warehouse(spark: SparkSession) -> Warehouse:
-    return Warehouse(spark, new_location(spark, "warehouse")).prepare()
+    return Warehouse(spark, scratch_folder(spark).path).prepare()
 
 
 def _with_blocks(spark: SparkSession, data_dir: str) -> Warehouse:

@@ -8,7 +8,7 @@ fingerprints are looked up with one equi-join.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chainhouse.functions.times import floor_to
+from chainhouse.functions.numbers import floor_to
 from chainhouse.operators.joins import skew_join
 from chainhouse.schemas import RANGE_BLOCKS
 from chainhouse.sources.chain import Chain

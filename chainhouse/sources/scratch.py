@@ -1,5 +1,6 @@
 """Intermediate tables in the cluster's shared folder, where they outlive any executor."""
 
+import logging
 import tempfile
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -11,8 +12,13 @@ from pyspark.sql import functions as F
 
 from chainhouse.sources.folders import Folder, TemporaryFolder
 
+log = logging.getLogger(__name__)
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# A stored table and one aggregate of its rows, which is 0 if there are none.
+Measured = tuple[DataFrame, int | float]
+
 
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether the session is in local mode, where all tasks share one machine and one JVM."""
@@ -32,8 +38,17 @@ def shared_folder(spark: SparkSession) -> Folder:
 
 
 def new_location(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder, for an output whose location the caller left open."""
-    return (shared_folder(spark) / f"{label}-{uuid4().hex}").path
+    """An unused path in the shared folder, for a lasting output whose location the caller left open."""
+    path = (shared_folder(spark) / f"{label}-{uuid4().hex}").path
+    log.info("Storing the %s in %s", label, path)
+    return path
+
+
+def scratch_folder(spark: SparkSession) -> TemporaryFolder:
+    """A new, empty folder within the shared one, which is removed when the application ends."""
+    folder = TemporaryFolder(shared_folder(spark))
+    folder.remove_at_exit()
+    return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -42,17 +57,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts lineage as `checkpoint()` does. It also lets later steps prune columns and gives the planner
     the table's real size, so that it broadcasts the table only if it is small.
     """
-    folder = TemporaryFolder(shared_folder(rows.sparkSession))
-    folder.remove_at_exit()
-    return _store(rows, folder)
+    return _store(rows, scratch_folder(rows.sparkSession))
 
 
-def materialize_measured(rows: DataFrame, measure: Column | None = None) -> tuple[DataFrame, int | float]:
+def materialize_measured(rows: DataFrame, measure: Column | None = None) -> Measured:
     """Materialize the rows and take one aggregate of them, by default their count, in the same pass."""
-    observation = Observation()
-    measure = F.count(F.lit(1)) if measure is None else measure
-    stored = materialize(rows.observe(observation, measure.alias("measure")))
-    return stored, observation.get["measure"] or 0
+    return _store_measured(rows, measure, scratch_folder(rows.sparkSession))
+
+
+class Generations:
+    """The successive states of a loop. Each is removed once the next one is safely written."""
+
+    def __init__(self) -> None:
+        self._latest: TemporaryFolder | None = None
+
+    def advance(self, rows: DataFrame, measure: Column) -> Measured:
+        """Materialize and measure the next state. DataFrames of the one before must not be used any more."""
+        previous, self._latest = self._latest, scratch_folder(rows.sparkSession)
+        measured = _store_measured(rows, measure, self._latest)
+        if previous:
+            previous.remove()
+        return measured
 
 
 def read_together(tables: Sequence[DataFrame]) -> DataFrame:
@@ -84,3 +109,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def _store(rows: DataFrame, folder: Folder) -> DataFrame:
     rows.write.mode("append").parquet(folder.path)
     return folder.spark.read.schema(rows.schema).parquet(folder.path)
+
+
+def _store_measured(rows: DataFrame, measure: Column | None, folder: Folder) -> Measured:
+    observation = Observation()
+    measure = F.count(F.lit(1)) if measure is None else measure
+    stored = _store(rows.observe(observation, measure.alias("measure")), folder)
+    return stored, observation.get["measure"] or 0

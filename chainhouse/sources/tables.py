@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chainhouse import schemas
-from chainhouse.functions.times import floor_to
+from chainhouse.functions.numbers import floor_to
 from chainhouse.sources.exports import conform
 from chainhouse.sources.folders import Folder, TemporaryFolder
 

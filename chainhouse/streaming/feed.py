@@ -3,6 +3,7 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -45,18 +46,30 @@ class Feed:
         return self._files("transactions", schemas.TRANSACTIONS)
 
     def for_each_batch(self, rows: DataFrame, store: Callable[[DataFrame, Span, int], None]) -> None:
-        """Run a stream, handing `store` the rows, the span of blocks and the number of each batch that has any."""
+        """Run a stream, handing `store` the rows, the span of blocks and the number of each batch that has any.
+
+        An error in `store` ends the stream and is raised here as it is, not wrapped by Spark.
+        """
+        errors = []
 
         def store_unless_empty(batch: DataFrame, batch_id: int) -> None:
             count, span = extent(batch)
-            if count:
-                store(batch, span, batch_id)
+            try:
+                if count:
+                    store(batch, span, batch_id)
+            except Exception as error:
+                errors.append(error)
+                raise
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = rows.writeStream.foreachBatch(store_unless_empty).trigger(**trigger)
         query = writer.option("checkpointLocation", (self.folder / "progress").path).start()
         try:
             query.awaitTermination()
+        except StreamingQueryException:
+            if errors:
+                raise errors[0] from None
+            raise
         finally:
             query.stop()
 

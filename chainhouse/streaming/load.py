@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 
 from chainhouse.operators.blocks import highest_block
-from chainhouse.operators.joins import skew_join
 from chainhouse.operators.serving import filter_block_range
 from chainhouse.plans.load import Progress, log_progress, store_batch
+from chainhouse.plans.sizing import pending_counts
 from chainhouse.sources.exports import scan_transactions
 from chainhouse.sources.tables import Span
 from chainhouse.sources.warehouse import Warehouse
@@ -23,7 +23,7 @@ def follow_blocks(feed: Feed, warehouse: Warehouse, progress: Progress = log_pro
 
     def store(blocks: DataFrame, span: Span, _batch_id: int) -> None:
         transactions = filter_block_range(scan_transactions(feed.spark, feed.landing_dir), *span)
-        tx_rows = skew_join(transactions, blocks, "block_number", "left_semi").count()
+        tx_rows = pending_counts(blocks, transactions, checkpoint=0).first().tx_rows
         store_batch(warehouse, blocks, transactions, span, tx_rows, progress)
 
     feed.for_each_batch(feed.blocks(), store)

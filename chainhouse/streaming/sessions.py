@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chainhouse import schemas
-from chainhouse.functions.times import MINUTE, WEEK, floor_to
+from chainhouse.functions.numbers import floor_to
+from chainhouse.functions.times import MINUTE, WEEK
 from chainhouse.sources.tables import RangedTable
 from chainhouse.streaming.feed import BATCH_ID, Feed
 

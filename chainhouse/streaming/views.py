@@ -12,7 +12,8 @@ from pyspark.sql.types import DecimalType, StructField, StructType
 
 from chainhouse import schemas
 from chainhouse.functions.amounts import gwei_per
-from chainhouse.functions.times import MINUTE, WEEK, floor_to
+from chainhouse.functions.numbers import floor_to
+from chainhouse.functions.times import MINUTE, WEEK
 from chainhouse.operators.addresses import summarize_entries
 from chainhouse.operators.gas import price_sums
 from chainhouse.operators.serving import both_sides

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from chainhouse.functions import amounts, call_data, identifiers, times
 from chainhouse.functions.keccak import keccak256
+from chainhouse.functions.numbers import ceil_to, floor_to
 
 WEI = pa.decimal128(38, 0)
 
@@ -88,8 +89,8 @@ def test_other_zones_are_labelled_by_offset_and_corrupt_times_give_null(spark):
 
 
 def test_buckets_are_aligned_on_both_sides_of_zero(spark):
-    assert apply(spark, lambda x: times.floor_to(x, 60), [-1, 0, 119], pa.int64()) == {-1: -60, 0: 0, 119: 60}
-    assert apply(spark, lambda x: times.ceil_to(x, 60), [-61, 60, 61], pa.int64()) == {-61: -60, 60: 60, 61: 120}
+    assert apply(spark, lambda x: floor_to(x, 60), [-1, 0, 119], pa.int64()) == {-1: -60, 0: 0, 119: 60}
+    assert apply(spark, lambda x: ceil_to(x, 60), [-61, 60, 61], pa.int64()) == {-61: -60, 60: 60, 61: 120}
 
 
 def test_normalizing_drops_outer_white_space_and_one_prefix(spark):

@@ -96,6 +96,14 @@ def test_scratch_tables_lie_in_the_shared_folder_and_scoped_ones_are_removed(spa
     assert not Folder(spark, file).exists()
 
 
+def test_a_loop_keeps_only_its_latest_state(spark):
+    generations = scratch.Generations()
+    first, _ = generations.advance(spark.range(3), F.sum("id"))
+    second, total = generations.advance(first.withColumn("id", F.col("id") + 1), F.sum("id"))
+    assert (values(second), total) == ([(1,), (2,), (3,)], 6)
+    assert not Folder(spark, first.inputFiles()[0]).exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

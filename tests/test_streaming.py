@@ -1,11 +1,12 @@
 """Streams with late files, copies, restarts and batches that are repeated after a crash."""
 
+import os
 from pathlib import Path
 
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from chainhouse import schemas
+from chainhouse.plans.merges import LoadRefused
 from chainhouse.sources.tables import Table
 from chainhouse.sources.warehouse import Warehouse
 from chainhouse.streaming import events, sessions, views
@@ -31,7 +32,7 @@ def crash_once(monkeypatch):
             replace(*arguments)
             raise Stopped
 
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stopped"):
+        with monkeypatch.context() as patch, pytest.raises(Stopped):
             patch.setattr(Table, "replace", replace_then_crash)
             job()
 
@@ -45,7 +46,7 @@ def at_rest(spark, blocks=BLOCKS):
 def test_streamed_tables_equal_a_batch_load(spark, feed, tmp_path):
     warehouse = Warehouse(spark, tmp_path / "warehouse")
     land(feed.landing_dir, BLOCKS[3:], TRANSACTIONS)
-    with pytest.raises(StreamingQueryException, match="Stopped"):
+    with pytest.raises(Stopped):
         follow_blocks(feed, warehouse, stop_after("tx"))
     assert warehouse.checkpoint() == 0
 
@@ -64,7 +65,7 @@ def test_streamed_tables_equal_a_batch_load(spark, feed, tmp_path):
 
 def test_a_conflicting_batch_fails_the_stream_before_it_is_written(spark, feed, tmp_path):
     land(feed.landing_dir, [block(1)], [tx(1, 1, 0), tx(2, 1, 0)])
-    with pytest.raises(StreamingQueryException, match="position_taken"):
+    with pytest.raises(LoadRefused, match="position_taken"):
         follow_blocks(feed, Warehouse(spark, tmp_path / "warehouse"))
     assert not list(Path(tmp_path / "warehouse").rglob("*.parquet"))
 
@@ -131,5 +132,15 @@ def test_a_late_transaction_joins_two_sessions_across_partitions(spark, feed, cr
     ]
 
 
+def test_a_file_that_is_years_older_than_the_others_is_still_read(feed):
+    land(feed.landing_dir, [block(1)], [tx(1, 1, 0)])
+    events.follow_block_matches(feed)
+    folder = Path(feed.landing_dir) / "transactions"
+    earlier = set(folder.iterdir())
+    land(feed.landing_dir, transactions=[tx(2, 1, 1)])
+    os.utime(*(set(folder.iterdir()) - earlier), times=(10**9, 10**9))
+    assert events.follow_block_matches(feed).count() == 2
+
+
 def test_a_stream_without_files_has_an_empty_table(feed):
     assert events.follow_block_matches(feed).isEmpty()
