@@ -68,19 +68,19 @@ def _set_checkpoint(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _refresh_timestamps(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Copy corrected block times onto stored transactions and ledger entries."""
-    return for_reading(repairs.refresh_stale_timestamps(Warehouse(spark, options.warehouse)))
+    return for_reading(repairs.refresh_stale_timestamps(_existing(spark, options)))
 
 
 def _reorganise(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Replace the stored blocks that a newer fetch supersedes."""
     fetched = scan_blocks(spark, options.landing), scan_transactions(spark, options.landing)
-    return for_reading(repairs.repair_reorganised_blocks(Warehouse(spark, options.warehouse), *fetched))
+    return for_reading(repairs.repair_reorganised_blocks(_existing(spark, options), *fetched))
 
 
 def _quarantine(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Admit the sound transactions of an unchecked fetch and set the rest aside."""
     fetched = scan_transactions(spark, options.landing)
-    return quarantine.quarantine_transactions(Warehouse(spark, options.warehouse), fetched).groupBy("verdict").count()
+    return quarantine.quarantine_transactions(_existing(spark, options), fetched).groupBy("verdict").count()
 
 
 def _verify(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -90,15 +90,16 @@ def _verify(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
     """Merge the small files that frequent loads leave behind."""
-    warehouse = Warehouse(spark, options.warehouse)
+    warehouse = _existing(spark, options)
     for table in (warehouse.tx, warehouse.address_tx):
         log.info("Compacted the partitions %s of %s", table.compact(), table.folder.path)
 
 
 def _summarize(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Bring a stored summary of all addresses up to date."""
+    """Bring a stored summary of all addresses up to the checkpoint."""
     table = summaries.summary_table(spark, options.summary)
-    summaries.merge_address_summaries(table, open_chain(spark, options.warehouse))
+    loaded = open_chain(spark, options.warehouse).between(last=_existing(spark, options).checkpoint())
+    summaries.merge_address_summaries(table, loaded)
 
 
 def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -172,13 +173,18 @@ def _follow_matches(spark: SparkSession, options: argparse.Namespace) -> DataFra
 
 def _follow_watchlist(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Raise alerts for the addresses in a Parquet table."""
-    at_rest = scan_blocks(spark, options.landing), spark.read.parquet(options.watchlist)
-    return for_reading(events.follow_watchlist(_feed(spark, options), *at_rest))
+    return for_reading(events.follow_watchlist(_feed(spark, options), spark.read.parquet(options.watchlist)))
 
 
 def _follow_view(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Keep a derived table current as transaction files arrive."""
-    return for_reading(VIEWS[options.view](_feed(spark, options), scan_blocks(spark, options.landing)))
+    return for_reading(VIEWS[options.view](_feed(spark, options)))
+
+
+def _existing(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
+    if not Warehouse.exists(spark, options.warehouse):
+        raise ValueError(f"There is no warehouse at {options.warehouse}")
+    return Warehouse(spark, options.warehouse)
 
 
 def _feed(spark: SparkSession, options: argparse.Namespace) -> Feed:
@@ -197,7 +203,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="chainhouse", description="Load, search and analyse a blockchain.")
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     parser.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
-    parser.add_argument("--rows", type=int, default=20, help="how many rows to show")
+    parser.add_argument("--rows", type=int, default=100, help="how many rows to show")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(name: str, command: Command, *paths: str) -> argparse.ArgumentParser:

@@ -86,9 +86,7 @@ def join_limbs(high: Column, low: Column) -> Column:
     carried = high + high_limb(low)
     # One limb is moved to the low side, so the product overflows only if the total does.
     borrowed = F.signum(carried).cast("int")
-    total = F.try_add(
-        F.try_multiply(carried - borrowed, F.lit(_LIMB)), low_limb(low) + borrowed * F.lit(_LIMB)
-    )
+    total = F.try_add(F.try_multiply(carried - borrowed, F.lit(_LIMB)), low_limb(low) + borrowed * F.lit(_LIMB))
     return F.when(high == 0, low).otherwise(total).cast(WEI)
 
 

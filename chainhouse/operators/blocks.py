@@ -129,9 +129,7 @@ def block_author_shares(chain: Chain) -> DataFrame:
     numbered = running_sums(blocks, ["author"], ["block_number"], {"nth": F.lit(1)})
     # Within a streak the block number and the author's own count rise together.
     streaks = numbered.groupBy("author", (F.col("block_number") - F.col("nth")).alias("streak")).count()
-    authors = streaks.groupBy("author").agg(
-        F.sum("count").alias("block_count"), F.max("count").alias("longest_streak")
-    )
+    authors = streaks.groupBy("author").agg(F.sum("count").alias("block_count"), F.max("count").alias("longest_streak"))
     tags = blocks.dropna(subset="extra_data").groupBy("author", "extra_data").count()
     usual_tags = top_per_group(tags, ["author"], [F.desc("count"), "extra_data"], 1).select("author", "extra_data")
 

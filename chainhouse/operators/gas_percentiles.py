@@ -47,18 +47,12 @@ def tip_suggestions(chain: Chain, window_blocks: int = 20, listed_tips: int = LI
     tips = materialize(skew_join(priced, blocks, "block_number").select(number, tip.alias("tip")))
     crowded, crowded_count = materialize_measured(tips.groupBy(number).count().where(F.col("count") > listed_tips))
 
-    def in_each_window(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("block_number", F.explode(F.sequence(number, number + (window_blocks - 1))))
-
     ordinary = skew_join(tips, crowded, "block_number", "left_anti")
     lists = ordinary.groupBy(number).agg(F.collect_list("tip").alias("tips"))
-    suggestions = _percentiles_of_lists(in_each_window(lists))
+    suggestions = _percentiles_of_lists(_repeated(lists, window_blocks - 1))
     if crowded_count:
-        windows = in_each_window(crowded)
-        nearby = in_each_window(windows.select((number - (window_blocks - 1)).alias("block_number")))
-        counts = in_each_window(skew_join(tips, nearby, "block_number", "left_semi").groupBy(number, "tip").count())
-        counts = skew_join(counts, windows, "block_number", "left_semi").groupBy(number, "tip")
-        ranked = exact_percentiles(counts.agg(F.sum("count").alias("count")), ["block_number"], "tip", TIP_PERCENTILES)
+        windows = _repeated(crowded, window_blocks - 1)
+        ranked = _percentiles_by_rank(tips, windows, window_blocks)
         suggestions = suggestions.join(windows, "block_number", "left_anti").unionByName(ranked)
     return blocks.select(number).join(suggestions, "block_number", "left").fillna({"sample_size": 0})
 
@@ -106,6 +100,21 @@ def gas_spikes(chain: Chain, percent_of_baseline: int = 150) -> DataFrame:
     )
 
 
+def _repeated(rows: DataFrame, reach: int) -> DataFrame:
+    """Each row at its own block number and at the next `reach` ones, which lie before it if that is negative."""
+    number = F.col("block_number")
+    return rows.withColumn("block_number", F.explode(F.sequence(number, number + reach)))
+
+
+def _percentiles_by_rank(tips: DataFrame, windows: DataFrame, window_blocks: int) -> DataFrame:
+    """The suggestions for the given windows, from counts of equal tips."""
+    in_reach = skew_join(tips, _repeated(windows, 1 - window_blocks), "block_number", "left_semi")
+    per_block = in_reach.groupBy("block_number", "tip").count()
+    in_windows = skew_join(_repeated(per_block, window_blocks - 1), windows, "block_number", "left_semi")
+    counts = in_windows.groupBy("block_number", "tip").agg(F.sum("count").alias("count"))
+    return exact_percentiles(counts, ["block_number"], "tip", TIP_PERCENTILES)
+
+
 def _percentiles_of_lists(lists: DataFrame) -> DataFrame:
     windows = lists.groupBy("block_number").agg(F.sort_array(F.flatten(F.collect_list("tips"))).alias("tips"))
     size = F.size("tips").cast("long")

@@ -88,9 +88,7 @@ def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], co
     return joined.select(*rows.columns, F.coalesce(name, F.col("_carried")[name]).alias(name))
 
 
-def exact_percentiles(
-    counts: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]
-) -> DataFrame:
+def exact_percentiles(counts: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]) -> DataFrame:
     """Per group, `sample_size` and the named percentiles, from one row per value with its `count`.
 
     Percentile p of n values is the one at ascending rank ceil(p * n / 100); nothing is interpolated.

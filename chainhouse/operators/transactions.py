@@ -30,9 +30,7 @@ def newest_first(transactions: DataFrame, limit: int) -> DataFrame:
 
 def find_transaction(chain: Chain, hashes: Keys = None) -> DataFrame:
     """The short record of a transaction that a search shows."""
-    return chain.transactions(
-        "transaction_hash", *POSITION, "value_string", "block_timestamp", transaction_hash=hashes
-    )
+    return chain.transactions("transaction_hash", *POSITION, "value_string", "block_timestamp", transaction_hash=hashes)
 
 
 def transaction_detail(chain: Chain, hashes: Keys = None) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from chainhouse import schemas
 from chainhouse.functions.identifiers import has_bad_length, recipient
@@ -15,9 +15,7 @@ from chainhouse.sources.scratch import materialize
 from chainhouse.sources.tables import Table
 from chainhouse.sources.warehouse import Warehouse
 
-QUARANTINE = StructType(
-    [*schemas.TRANSACTIONS, StructField("copies", LongType()), StructField("verdict", StringType())]
-)
+QUARANTINE = StructType([*schemas.TRANSACTIONS, *schemas.longs("copies"), StructField("verdict", StringType())])
 
 
 def quarantine_table(warehouse: Warehouse) -> Table:

@@ -44,12 +44,12 @@ def follow_block_matches(feed: Feed) -> DataFrame:
     return matches.read()
 
 
-def follow_watchlist(feed: Feed, blocks: DataFrame, watchlist: DataFrame) -> DataFrame:
+def follow_watchlist(feed: Feed, watchlist: DataFrame) -> DataFrame:
     """Append one row to `alerts` for each time that a watched `address` sends or receives a transaction."""
     alerts = RangedTable(feed.folder / "alerts", ALERTS).prepare()
 
     def store(chain: Chain, span: Span, _batch_id: int) -> None:
         alerts.append_unseen(chain.ledger(*_ALERTED, address=watchlist), ["transaction_hash", "direction"], span)
 
-    feed.for_each_chain(blocks, ["from_address", *_ALERTED], store)
+    feed.for_each_chain(["from_address", *_ALERTED], store)
     return alerts.read()

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from chainhouse import schemas
-from chainhouse.operators.serving import extent, filter_block_range
+from chainhouse.operators.serving import extent, filter_block_range, settle_blocks
 from chainhouse.sources.chain import Chain, ExportedChain
-from chainhouse.sources.exports import PARQUET_FILES, conform, file_schema
+from chainhouse.sources.exports import PARQUET_FILES, conform, file_schema, scan_blocks
 from chainhouse.sources.folders import Folder
 from chainhouse.sources.tables import RangedTable, Span
 
@@ -73,19 +73,18 @@ class Feed:
         finally:
             query.stop()
 
-    def for_each_chain(
-        self, blocks: DataFrame, columns: Sequence[str], store: Callable[[Chain, Span, int], None]
-    ) -> None:
-        """Run the transactions as batches, each a chain with the given columns over the blocks at rest."""
+    def for_each_chain(self, columns: Sequence[str], store: Callable[[Chain, Span, int], None]) -> None:
+        """Run the transactions as batches, each a chain of the given columns over the blocks landed by then."""
+
+        def store_as_chain(batch: DataFrame, span: Span, batch_id: int) -> None:
+            blocks = settle_blocks(scan_blocks(self.spark, self.landing_dir))
+            store(ExportedChain(blocks, batch).between(*span), span, batch_id)
+
         wanted = {"transaction_hash", "block_number", "to_address", *columns}
         arriving = self.transactions().select(*(name for name in schemas.TRANSACTIONS.names if name in wanted))
-        self.for_each_batch(
-            arriving, lambda batch, span, batch_id: store(ExportedChain(blocks, batch).between(*span), span, batch_id)
-        )
+        self.for_each_batch(arriving, store_as_chain)
 
-    def for_each_first_sighting(
-        self, blocks: DataFrame, columns: Sequence[str], store: Callable[[DataFrame, int], None]
-    ) -> None:
+    def for_each_first_sighting(self, columns: Sequence[str], store: Callable[[DataFrame, int], None]) -> None:
         """Hand `store` each served transaction once, in the batch that first brings it.
 
         The table `seen` records that batch, so a repeated one yields the same transactions again.
@@ -98,7 +97,7 @@ class Feed:
             seen.append_unseen(arrived, ["transaction_hash"], span)
             store(seen.between(*span).where(F.col("batch_id") == batch_id), batch_id)
 
-        self.for_each_chain(blocks, columns, record_and_store)
+        self.for_each_chain(columns, record_and_store)
 
     def _files(self, name: str, schema: StructType) -> DataFrame:
         folder = f"{self.landing_dir}/{name}"

@@ -20,7 +20,7 @@ SESSIONS = StructType(
 )
 
 
-def follow_sender_sessions(feed: Feed, blocks: DataFrame, gap_s: int = 30 * MINUTE) -> DataFrame:
+def follow_sender_sessions(feed: Feed, gap_s: int = 30 * MINUTE) -> DataFrame:
     """Keep the table `sessions`, in which a session ends when its sender pauses for more than `gap_s` seconds.
 
     It is partitioned by the week in which a session ends, so a batch of recent transactions reads and rewrites only
@@ -40,7 +40,7 @@ def follow_sender_sessions(feed: Feed, blocks: DataFrame, gap_s: int = 30 * MINU
         partitions = sessions.partitions_of(in_reach.unionByName(bursts))
         sessions.replace(_join_close(sessions.read(partitions).unionByName(bursts), gap_s), partitions)
 
-    feed.for_each_first_sighting(blocks, ["from_address", "block_timestamp", "success"], store)
+    feed.for_each_first_sighting(["from_address", "block_timestamp", "success"], store)
     return sessions.read().drop("batch_id")
 
 

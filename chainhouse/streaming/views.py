@@ -1,7 +1,7 @@
 """Stored tables that are corrected after every batch of arriving transactions.
 
-Each job takes the block export at rest and returns its table once the stream has drained. A row's `batch_id` is
-the last batch that added to it. It is written with the totals, so it shows when a repeated batch is already counted.
+Each job returns its table once the stream has drained. A row's `batch_id` is the last batch that added to it. It is
+written with the totals, so it shows when a repeated batch is already counted.
 """
 
 from collections.abc import Mapping
@@ -32,7 +32,7 @@ _SUMMARY_TOTALS = {"sent_count": F.sum, "received_count": F.sum, **ADDRESS_TOTAL
 SUMMARIES = StructType([schemas.ADDRESS_TX["address"], *schemas.longs(*_SUMMARY_TOTALS), BATCH_ID])
 
 
-def follow_gas_series(feed: Feed, blocks: DataFrame, bucket_s: int = 5 * MINUTE) -> DataFrame:
+def follow_gas_series(feed: Feed, bucket_s: int = 5 * MINUTE) -> DataFrame:
     """Keep the gas prices per time bucket in `series`. A late row corrects its bucket, however old that is."""
     series = RangedTable(feed.folder / "series", SERIES, "bucket_ts", 4 * WEEK).prepare()
     bucket_ts = floor_to(F.col("block_timestamp"), bucket_s).alias("bucket_ts")
@@ -41,23 +41,23 @@ def follow_gas_series(feed: Feed, blocks: DataFrame, bucket_s: int = 5 * MINUTE)
         sums = price_sums(transactions.dropna(subset="block_timestamp"), bucket_ts)
         _add_once(series, sums, "bucket_ts", _SERIES_TOTALS, batch_id)
 
-    feed.for_each_first_sighting(blocks, ["block_timestamp", "gas_price"], store)
+    feed.for_each_first_sighting(["block_timestamp", "gas_price"], store)
     mean = gwei_per(F.col("price_total"), F.col("priced_tx"))
     return series.read().select("bucket_ts", mean.alias("avg_gas_price_gwei"), "tx_count")
 
 
-def follow_address_summaries(feed: Feed, blocks: DataFrame) -> DataFrame:
+def follow_address_summaries(feed: Feed) -> DataFrame:
     """Keep every address's counts by direction and its first and latest block in `summaries`."""
     summaries = address_table(feed.folder / "summaries", SUMMARIES).prepare()
 
     def store(transactions: DataFrame, batch_id: int) -> None:
         _add_once(summaries, summarize_entries(both_sides(transactions)), "address", _SUMMARY_TOTALS, batch_id)
 
-    feed.for_each_first_sighting(blocks, ["from_address", "to_address"], store)
+    feed.for_each_first_sighting(["from_address", "to_address"], store)
     return summaries.read().drop("batch_id")
 
 
-def follow_recent_transactions(feed: Feed, blocks: DataFrame, limit: int = 20) -> DataFrame:
+def follow_recent_transactions(feed: Feed, limit: int = 20) -> DataFrame:
     """Keep the last transactions in chain order in `recent`. That list is all the state that this needs."""
     recent = RangedTable(feed.folder / "recent", schemas.subset(schemas.TX, *RECENT_COLUMNS)).prepare()
 
@@ -65,7 +65,7 @@ def follow_recent_transactions(feed: Feed, blocks: DataFrame, limit: int = 20) -
         listed, arrived = recent.read(), recent_transactions(chain, limit).drop("position")
         recent.replace(newest_first(arrived.union(listed).distinct(), limit), recent.partitions_of(listed))
 
-    feed.for_each_chain(blocks, RECENT_COLUMNS, store)
+    feed.for_each_chain(RECENT_COLUMNS, store)
     return newest_first(recent.read(), limit)
 
 

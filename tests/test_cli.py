@@ -42,3 +42,9 @@ def test_a_refused_load_fails_and_says_why(tmp_path, caplog):
     landing = land(tmp_path / "landing", [block(1)], [tx(1, 1, 0), tx(2, 1, 0)])
     assert main(["load", landing, str(tmp_path / "warehouse")]) == 1
     assert "position_taken=1" in caplog.text
+
+
+@pytest.mark.usefixtures("spark")
+def test_a_repair_does_not_create_a_mistyped_warehouse(tmp_path):
+    assert main(["refresh-timestamps", str(tmp_path / "mistyped")]) == 1
+    assert not (tmp_path / "mistyped").exists()

@@ -39,10 +39,6 @@ def crash_once(monkeypatch):
     return run
 
 
-def at_rest(spark, blocks=BLOCKS):
-    return frame(spark, blocks * 2, schemas.BLOCKS)
-
-
 def test_streamed_tables_equal_a_batch_load(spark, feed, tmp_path):
     warehouse = Warehouse(spark, tmp_path / "warehouse")
     land(feed.landing_dir, BLOCKS[3:], TRANSACTIONS)
@@ -82,50 +78,50 @@ def test_either_side_of_a_match_can_wait_across_a_restart(feed, crash_once):
 def test_each_side_of_a_watched_transaction_alerts_once(spark, feed):
     watchlist = frame(spark, [{"address": address} for address in (A, A, None, b"")], schemas.WATCHLIST)
     for arriving in (TRANSACTIONS[2:], TRANSACTIONS[:3]):
-        land(feed.landing_dir, transactions=arriving)
-        alerts = events.follow_watchlist(feed, at_rest(spark), watchlist)
+        land(feed.landing_dir, BLOCKS, arriving)
+        alerts = events.follow_watchlist(feed, watchlist)
     expected = [(tx_hash(1), 0), (tx_hash(2), 0), (tx_hash(2), 1), (tx_hash(5), 1)]
     assert values(alerts, "transaction_hash", "direction") == expected
 
 
-def test_a_late_row_corrects_its_old_bucket(spark, feed, crash_once):
-    blocks = at_rest(spark, [block(1), block(2, timestamp=None), block(9_000)])
+def test_a_late_row_corrects_its_old_bucket(feed, crash_once):
+    land(feed.landing_dir, [block(1), block(2, timestamp=None), block(9_000)])
     first = [tx(1, 1, 0, gas_price=GWEI), tx(2, 2, 0), tx(3, 9_000, 0, gas_price=None)]
     land(feed.landing_dir, transactions=first)
-    views.follow_gas_series(feed, blocks)
+    views.follow_gas_series(feed)
     land(feed.landing_dir, transactions=[*first, tx(4, 1, 1, gas_price=4 * GWEI)])
-    crash_once(lambda: views.follow_gas_series(feed, blocks))
-    assert values(views.follow_gas_series(feed, blocks)) == [(900, 2.5, 2), (9_000_000, None, 1)]
+    crash_once(lambda: views.follow_gas_series(feed))
+    assert values(views.follow_gas_series(feed)) == [(900, 2.5, 2), (9_000_000, None, 1)]
 
 
-def test_address_summaries_count_each_transaction_once(spark, feed, crash_once):
-    land(feed.landing_dir, transactions=TRANSACTIONS[3:])
-    views.follow_address_summaries(feed, at_rest(spark))
-    land(feed.landing_dir, transactions=TRANSACTIONS[:6])
-    crash_once(lambda: views.follow_address_summaries(feed, at_rest(spark)))
-    summaries = views.follow_address_summaries(feed, at_rest(spark))
+def test_address_summaries_count_each_transaction_once(feed, crash_once):
+    land(feed.landing_dir, BLOCKS[2:], TRANSACTIONS[3:])
+    views.follow_address_summaries(feed)
+    land(feed.landing_dir, BLOCKS, TRANSACTIONS[:6])
+    crash_once(lambda: views.follow_address_summaries(feed))
+    summaries = views.follow_address_summaries(feed)
     assert values(summaries) == [(A, 2, 2, 4, 1, 3), (B, 3, 1, 4, 1, 6), (C, 1, 1, 2, 3, 6)]
 
 
-def test_an_old_file_displaces_nothing_newer(spark, feed, crash_once):
-    land(feed.landing_dir, transactions=TRANSACTIONS[5:] * 3)
-    crash_once(lambda: views.follow_recent_transactions(feed, at_rest(spark), limit=3))
-    land(feed.landing_dir, transactions=TRANSACTIONS[:6])
-    listed = views.follow_recent_transactions(feed, at_rest(spark), limit=3)
+def test_an_old_file_displaces_nothing_newer(feed, crash_once):
+    land(feed.landing_dir, BLOCKS, TRANSACTIONS[5:] * 3)
+    crash_once(lambda: views.follow_recent_transactions(feed, limit=3))
+    land(feed.landing_dir, BLOCKS, TRANSACTIONS[:6])
+    listed = views.follow_recent_transactions(feed, limit=3)
     assert values(listed, "position", "transaction_hash") == [(1, tx_hash(7)), (2, tx_hash(5)), (3, tx_hash(4))]
 
 
-def test_a_late_transaction_joins_two_sessions_across_partitions(spark, feed, crash_once):
+def test_a_late_transaction_joins_two_sessions_across_partitions(feed, crash_once):
     week = 604_800
     times = {1: week - 1_800, 2: week, 3: week + 1_800, 4: week + 3_601, 5: None}
-    blocks = at_rest(spark, [block(number, timestamp=time) for number, time in times.items()])
+    land(feed.landing_dir, [block(number, timestamp=time) for number, time in times.items()])
     first = [tx(1, 1, 0, success=False), tx(3, 3, 0, success=None), tx(4, 4, 0), tx(5, 5, 0), tx(6, 2, 1, sender=B)]
     land(feed.landing_dir, transactions=first)
-    assert sessions.follow_sender_sessions(feed, blocks).count() == 4
+    assert sessions.follow_sender_sessions(feed).count() == 4
 
     land(feed.landing_dir, transactions=[tx(2, 2, 0), *first])
-    crash_once(lambda: sessions.follow_sender_sessions(feed, blocks))
-    assert values(sessions.follow_sender_sessions(feed, blocks)) == [
+    crash_once(lambda: sessions.follow_sender_sessions(feed))
+    assert values(sessions.follow_sender_sessions(feed)) == [
         (A, times[1], times[3], 3, 1),
         (A, times[4], times[4], 1, 0),
         (B, times[2], times[2], 1, 0),
