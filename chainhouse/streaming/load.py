@@ -15,9 +15,9 @@ from chainhouse.streaming.feed import Feed
 def follow_blocks(feed: Feed, warehouse: Warehouse, progress: Progress = log_progress) -> None:
     """Store every arriving block with the transactions that the landing folder holds for it by then.
 
-    Unlike the batch load, this also takes blocks below the checkpoint. While the stream runs, a stored block
-    does not mean that the lower ones are stored, so the checkpoint is only raised once it has drained. A
-    batch that breaks a constraint fails the job before any of it is written.
+    Unlike the batch load, this also takes blocks below the checkpoint. While the stream runs, a stored block does
+    not mean that the lower ones are stored, so the checkpoint is only raised once it has drained, which a feed with
+    an interval never does. A batch that breaks a constraint fails the job before any of it is written.
     """
     warehouse.prepare()
 
@@ -27,7 +27,11 @@ def follow_blocks(feed: Feed, warehouse: Warehouse, progress: Progress = log_pro
         store_batch(warehouse, blocks, transactions, span, tx_rows, progress)
 
     feed.for_each_batch(feed.blocks(), store)
+    if not feed.interval:
+        _raise_checkpoint(warehouse)
 
+
+def _raise_checkpoint(warehouse: Warehouse) -> None:
     checkpoint = warehouse.checkpoint()
     head = highest_block(warehouse.blocks.between(first=checkpoint + 1))
     if head is not None:

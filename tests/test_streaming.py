@@ -1,6 +1,9 @@
 """Streams with late files, copies, restarts and batches that are repeated after a crash."""
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -26,10 +29,10 @@ def crash_once(monkeypatch):
     """Run a job so that it fails just after its table is written, before Spark has recorded the batch."""
 
     def run(job):
-        replace = Table.replace
+        write = Table.replace
 
         def replace_then_crash(*arguments):
-            replace(*arguments)
+            write(*arguments)
             raise Stopped
 
         with monkeypatch.context() as patch, pytest.raises(Stopped):
@@ -138,5 +141,26 @@ def test_a_file_that_is_years_older_than_the_others_is_still_read(feed):
     assert events.follow_block_matches(feed).count() == 2
 
 
+def test_a_watching_stream_takes_up_blocks_that_land_after_its_start(spark, feed):
+    land(feed.landing_dir, [block(1)], [tx(1, 1, 0)])
+    with ThreadPoolExecutor(1) as background:
+        series = background.submit(views.follow_gas_series, replace(feed, interval="200 milliseconds"))
+        while not spark.streams.active and not series.done():
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            staged = Path(land(Path(feed.landing_dir) / "staged", [block(2)], [tx(2, 2, 0), tx(1, 1, 0)]))
+            # Files must appear whole, as the stream may look at any moment.
+            for file in sorted(staged.glob("*/*.parquet")):
+                file.rename(feed.landing_dir / file.relative_to(staged))
+            # The first call can end on a listing that began before the files were there.
+            query.processAllAvailable()
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert values(series.result()) == [(900, 1.0, 1), (1_800, 1.0, 1)]
+
+
 def test_a_stream_without_files_has_an_empty_table(feed):
     assert events.follow_block_matches(feed).isEmpty()
