@@ -168,8 +168,8 @@ def _header_news(known: DataFrame, late: DataFrame) -> DataFrame:
 
 def _transaction_news(known: DataFrame, late: DataFrame) -> DataFrame:
     position = F.struct(*schemas.POSITION)
-    resent = skew_join(known, late, "transaction_hash", "left_semi")
-    known_positions = resent.select("transaction_hash", position.alias("known")).distinct()
+    everywhere = known.select("transaction_hash", position.alias("known")).distinct()
+    known_positions = skew_join(everywhere, late, "transaction_hash", "left_semi")
     compared = skew_join(late.select(*schemas.CHAIN_ORDER).distinct(), known_positions, "transaction_hash", "left")
     differing = compared.where(~position.eqNullSafe(F.col("known")))
     hashes = differing.select("block_number", "transaction_hash", F.isnull("known").alias("is_new")).distinct()

@@ -12,6 +12,7 @@ from chainhouse.functions.numbers import floor_to
 from chainhouse.operators.joins import skew_join
 from chainhouse.schemas import RANGE_BLOCKS
 from chainhouse.sources.chain import Chain
+from chainhouse.sources.scratch import materialize
 
 # A fingerprint has this many bits more than it takes to number the range's hashes, so a hash that is not in
 # the range matches once in 1,024 times at most.
@@ -22,10 +23,10 @@ _DELTA_ENCODING = {"parquet.writer.version": "v2", "parquet.enable.dictionary":
 def write_hash_index(chain: Chain, path: str, range_blocks: int = RANGE_BLOCKS) -> None:
     """Store the index, with one partition per block range."""
     range_start = floor_to(F.col("block_number"), range_blocks).alias("range_start")
-    hashes = chain.transactions("transaction_hash", "block_number").select("transaction_hash", range_start)
+    digests = materialize(chain.transactions("transaction_hash", "block_number").select(range_start, _digest()))
     bits = (F.ceil(F.log2(F.count("*"))) + _SPARE_BITS).cast("int").alias("bits")
-    lengths = hashes.groupBy("range_start").agg(bits)
-    index = skew_join(hashes, lengths, "range_start").select("range_start", "bits", _fingerprint())
+    lengths = materialize(digests.groupBy("range_start").agg(bits))
+    index = skew_join(digests, lengths, "range_start").select("range_start", "bits", _fingerprint())
     order = ["range_start", "fingerprint"]
     ordered = index.repartitionByRange(*order).sortWithinPartitions(*order)
     ordered.write.options(**_DELTA_ENCODING).partitionBy("range_start").parquet(path)
@@ -37,7 +38,7 @@ def locate_hashes(hashes: DataFrame, path: str) -> DataFrame:
     # There are at most 64 fingerprint lengths, and usually two or three.
     lengths = index.agg(F.collect_set("bits")).first()[0]
     probes = (
-        hashes.select("transaction_hash")
+        hashes.select("transaction_hash", _digest())
         .distinct()
         .withColumn("bits", F.explode(F.lit(lengths).cast("array<int>")))
         .select("transaction_hash", "bits", _fingerprint())
@@ -45,6 +46,9 @@ def locate_hashes(hashes: DataFrame, path: str) -> DataFrame:
     return index.join(probes, ["bits", "fingerprint"]).select("transaction_hash", "range_start").distinct()
 
 
+def _digest() -> Column:
+    return F.xxhash64("transaction_hash").alias("digest")
+
+
 def _fingerprint() -> Column:
-    leading_bits = F.call_function("shiftrightunsigned", F.xxhash64("transaction_hash"), 64 - F.col("bits"))
-    return leading_bits.alias("fingerprint")
+    return F.call_function("shiftrightunsigned", "digest", 64 - F.col("bits")).alias("fingerprint")

@@ -82,24 +82,22 @@ class ExportedChain(Chain):
 
     def blocks(self, *columns: str, **keys: Keys) -> DataFrame:
         columns = columns or schemas.BLOCKS.names
-        rows = _matching(self._served_block_rows(), keys)
-        return rows.select(*_unique("block_number", *columns)).distinct().select(*columns)
+        return _distinct_matching(self._served_block_rows(), ["block_number", *columns], keys).select(*columns)
 
     def transactions(self, *columns: str, **keys: Keys) -> DataFrame:
-        rows = _matching(self._conformed_rows(), keys)
-        return self._served(rows, ["transaction_hash"], columns or schemas.TX.names)
+        return self._served(self._conformed_rows(), ["transaction_hash"], columns or schemas.TX.names, keys)
 
     def ledger(self, *columns: str, **keys: Keys) -> DataFrame:
         columns = columns or schemas.ADDRESS_TX.names
         if any(key is not None for key in keys.values()):
             entries = address_ledger(self._conformed_rows())
-            return self._served(_matching(entries, keys), ["transaction_hash", "direction"], columns)
+            return self._served(entries, ["transaction_hash", "direction"], columns, keys)
         # With nothing to filter, removing copies before a transaction becomes two entries shuffles less.
         copied = [name for name in columns if name in schemas.TX.names]
         return address_ledger(self.transactions("from_address", "to_address", *copied)).select(*columns)
 
     def filled_blocks(self) -> DataFrame:
-        return self._served(self.transaction_rows, [], ["block_number"])
+        return self._served(self.transaction_rows, [], ["block_number"], {})
 
     def between(self, first: int | None = None, last: int | None = None) -> Chain:
         return ExportedChain(
@@ -116,9 +114,11 @@ class ExportedChain(Chain):
     def _served_block_rows(self) -> DataFrame:
         return filter_block_range(self.block_rows, first=1)
 
-    def _served(self, rows: DataFrame, identity: Sequence[str], columns: Sequence[str]) -> DataFrame:
-        own = [name for name in _unique(*identity, "block_number", *columns) if name != "block_timestamp"]
-        rows = rows.select(*own).distinct()
+    def _served(
+        self, rows: DataFrame, identity: Sequence[str], columns: Sequence[str], keys: Mapping[str, Keys]
+    ) -> DataFrame:
+        own = [name for name in columns if name != "block_timestamp"]
+        rows = _distinct_matching(rows, [*identity, "block_number", *own], keys)
         if "block_timestamp" in columns:
             rows = enrich_transactions(rows, self.blocks("block_number", "timestamp"))
         else:
@@ -196,5 +196,9 @@ def _listed_if_few(wanted: Keys, column: str) -> Keys:
     return [row[0] for row in head] if len(head) <= _FEW_KEYS else wanted
 
 
-def _unique(*names: str) -> list[str]:
-    return list(dict.fromkeys(names))
+def _distinct_matching(rows: DataFrame, columns: Sequence[str], keys: Mapping[str, Keys]) -> DataFrame:
+    """Remove copies and then match keys, so that no join has to shuffle a row's many copies to one task.
+
+    Spark moves the match to the front wherever it needs no shuffle, as with a filter or a small table of keys.
+    """
+    return _matching(rows.select(*dict.fromkeys([*columns, *keys])).distinct(), keys)

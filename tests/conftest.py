@@ -40,12 +40,15 @@ def configure(spark):
     before = {}
 
     def apply(key, value):
-        before.setdefault(key, spark.conf.get(key))
+        before.setdefault(key, spark.conf.getAll.get(key))
         spark.conf.set(key, value)
 
     yield apply
     for key, value in before.items():
-        spark.conf.set(key, value)
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
 
 
 @pytest.fixture

@@ -138,6 +138,13 @@ def test_a_short_table_of_keys_filters_the_scan_and_a_long_one_is_joined(spark,
     assert values(found) == [(A, 4, 3), (C, 2, 6)]
 
 
+def test_a_small_table_of_keys_is_matched_before_copies_are_shuffled(spark, exported, capsys):
+    wanted = frame(spark, [{"address": A}], schemas.WATCHLIST)
+    exported.ledger("address", "block_timestamp", address=wanted).explain()
+    plan = capsys.readouterr().out
+    assert plan.index("Exchange hashpartitioning(transaction_hash") < plan.index("LeftSemi")
+
+
 def test_a_stored_block_is_read_from_one_partition_without_a_shuffle(stored, capsys):
     blocks.block_detail(stored, 3).explain("formatted")
     plan = capsys.readouterr().out

@@ -67,3 +67,17 @@ def test_joining_groups_equals_a_left_join_and_spreads_the_largest(skewed, confi
     joined = joins.join_groups(members, groups, ["group"], "count")
     assert values(joined) == values(members.join(groups, "group", "left"), *joined.columns)
     assert tasks_with_large_group(joined) == 8
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_hot_key_is_split_even_between_aggregations_by_that_key(spark, configure, capsys, how):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    number = F.col("id")
+    rows = spark.range(20_000, numPartitions=8).select(number, F.greatest(number % 100, F.lit(80)).alias("group"))
+    sizes = rows.where("group < 90").groupBy("group").count()
+    totals = joins.skew_join(rows, sizes, "group", how).groupBy("group").sum()
+    assert values(totals) == values(rows.join(sizes, "group", how).groupBy("group").sum())
+    totals.explain()
+    assert "skew=true" in capsys.readouterr().out
