@@ -20,7 +20,13 @@ Relabel = Callable[[DataFrame, int], DataFrame]
 
 
 def address_components(chain: Chain) -> DataFrame:
-    """Cluster the addresses that payments connect, in either direction and through any number of others.
+    """Cluster the addresses that payments connect, in either direction and through any number of others."""
+    members = connected_components(payments(chain)).withColumnRenamed("node", "address")
+    return name_groups(members, "component").drop("label")
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Give every `node` of the edges from `src` to `dst` the `label` of its component, which is one of its nodes.
 
     This is randomised contraction. In a fresh pseudo-random order, each node looks at its first neighbour and at
     that one's first neighbour, and takes the name of the earlier. A hub and all its leaves merge in one level.
@@ -32,9 +38,8 @@ def address_components(chain: Chain) -> DataFrame:
         nearby = skew_join(pointing, firsts.toDF("neighbour", "second"), "neighbour")
         return nearby.select("src", F.least("first", "second")["node"]).toDF("node", "label")
 
-    links = materialize(weighted(both_ways(payments(chain))))
-    members = _merge_until_stable(links, first_nearby, keep_loops=False)
-    return name_groups(members, "component").drop("label")
+    links = materialize(weighted(both_ways(edges)))
+    return _merge_until_stable(links, first_nearby, keep_loops=False).withColumnRenamed("address", "node")
 
 
 def address_communities(chain: Chain, resolution: float = 1.0) -> DataFrame:

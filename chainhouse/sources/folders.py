@@ -44,6 +44,12 @@ class Folder:
         file_system, path = (self / name)._resolved
         file_system.createNewFile(path)
 
+    def rename(self, name: str, new_name: str) -> None:
+        """Give something in the folder a name that nothing there has yet."""
+        file_system, path = (self / name)._resolved
+        if (self / new_name).exists() or not file_system.rename(path, (self / new_name)._resolved[1]):
+            raise OSError(f"Could not rename {name} to {new_name} in {self.path}")
+
     @cached_property
     def _resolved(self) -> tuple[Any, Any]:
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
