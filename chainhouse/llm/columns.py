@@ -25,9 +25,9 @@ def digest(text: Column) -> Column:
     return F.unhex(F.substring(F.sha2(text, 256), 1, 32))
 
 
-def row_key() -> Column:
+def row_key(text_digest: Column | None = None) -> Column:
     """A key that is never null and that two rows share only if they have the same id and the same text."""
-    return digest(F.concat(whole_text("doc_id"), F.lit(":"), whole_text()))
+    return F.concat(digest(whole_text()) if text_digest is None else text_digest, whole_text("doc_id").cast("binary"))
 
 
 def lower_ascii(text: Column) -> Column:

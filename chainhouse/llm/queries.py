@@ -1,12 +1,29 @@
 """The operators as reports on a data folder, each a function of `(spark, data_dir)` with one row per document."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chainhouse.llm.archive import Archive
+from chainhouse.llm.columns import digest, total
 from chainhouse.llm.decontamination import find_contamination
+from chainhouse.llm.jaccard_join import near_duplicate_groups
+from chainhouse.llm.language_id import identify_languages, learn_languages
 from chainhouse.llm.quality import judge_quality
 from chainhouse.llm.secret_scan import PATTERN_KINDS, scan_secrets
+from chainhouse.llm.sentence_svm import ToxicityModel
+from chainhouse.llm.substring_dedup import remove_repeated_passages
 from chainhouse.llm.tables import read_table
+from chainhouse.llm.tokenization import decode_documents, encode_documents, load_vocabulary
+from chainhouse.llm.toxicity import THRESHOLD, learn_toxicity, score_toxicity
+from chainhouse.llm.warc import page_records, read_warc_files, warc_field, write_warc_files
+from chainhouse.sources.scratch import scratch_folder
+
+
+def held_out() -> Column:
+    """Whether a row's `doc_id` is in the quarter of all ids from which no model learns."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2).alias("held_out")
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,3 +59,67 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         (F.size("hit_words") > 0).alias("contaminated"),
     )
+
+
+def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, at a Jaccard similarity of 0.75 on five-word shingles."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
+def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, and whether decoding them gives its text back."""
+    return encoded_and_checked(read_table(spark, data_dir, "documents"))
+
+
+def encoded_and_checked(documents: DataFrame) -> DataFrame:
+    """`doc_id`, `n_tokens`, `token_ids` under the default model, and the outcome `round_trip` of decoding them."""
+    vocabulary = load_vocabulary()
+    return decode_documents(encode_documents(documents, vocabulary), vocabulary).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        "token_ids",
+        (digest(F.col("text")) == F.col("text_digest")).alias("round_trip"),
+    )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to 50-word passages of earlier ones, and a digest of what is left."""
+    removed = total(F.transform("removed", lambda span: span["end"] - span["start"]))
+    return remove_repeated_passages(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_words", removed.cast("long").alias("n_removed"), F.sha2("text", 256).alias("kept_sha256")
+    )
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The model that the labelled documents give, without those that are held out."""
+    labels = read_table(spark, data_dir, "labels").where(~held_out())
+    return learn_toxicity(read_table(spark, data_dir, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic, and 1 as `predicted` if that is high enough to drop it."""
+    scores = score_toxicity(read_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
+    return scores.select("doc_id", held_out(), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the pages as WARC files, load those into a scratch archive, and describe the records that it rebuilds."""
+    files = scratch_folder(spark)
+    write_warc_files(page_records(read_table(spark, data_dir, "pages"), datetime.now(UTC)), (files / "crawl").path)
+    archive = Archive(spark, scratch_folder(spark).path)
+    archive.add(read_warc_files(spark, (files / "crawl").path))
+    files.remove()
+    return archive.records().select(
+        warc_field("Page-ID").cast("long").alias("page_id"),
+        F.length("payload").cast("long").alias("payload_bytes"),
+        F.col("digest").alias("payload_digest"),
+        warc_field("WARC-Type").alias("record_type"),
+        warc_field("Refers-To-Page-ID").cast("long").alias("refers_to"),
+    )
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by filters learned from the documents that are not held out."""
+    documents = read_table(spark, data_dir, "documents")
+    filters = learn_languages(documents.where(~held_out()))
+    return identify_languages(documents, filters).select("doc_id", held_out(), "lang_pred", "score")
