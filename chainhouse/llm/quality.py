@@ -99,7 +99,7 @@ def calibrate_cutoffs(
 
     With probability `confidence`, in all strata at once, the filters reject at most `max_false_rejection` of the
     good documents that pass the base rules. Of the certified filters, the one with the most bad minus good rejections
-    wins; ties go to fewer rules, then to the more lenient one. A stratum in which no filter gains anything gets no row.
+    wins; ties go to the one with the most room around its cutoff. A stratum in which none gains anything gets no row.
 
     `labels` has `doc_id` and `quality`, 1 for good and 0 for bad; other values and null ids are ignored. Copies of a
     text are no independent evidence, so they count once, and as good if any of their labels says so.
@@ -116,6 +116,7 @@ def calibrate_cutoffs(
         "rules",
         # All cutoffs between two occupied levels treat the holdout alike; the middle one leaves room on both sides.
         F.floor((F.col("level") + F.lead("level").over(stricter)) / 2).alias("level"),
+        (F.col("level") - F.lead("level").over(stricter)).alias("room"),
         F.sum("good").over(sequence).alias("n_good"),
         F.sum("good").over(stricter).alias("good_rejected"),
         F.sum("bad").over(stricter).alias("bad_rejected"),
@@ -125,11 +126,11 @@ def calibrate_cutoffs(
     p_value = F.when(errors < trials * max_false_rejection, binomial_cdf(errors, trials, max_false_rejection))
     certified = candidates.withColumn("p_value", p_value).where(F.col("p_value") <= (1 - confidence) / sequences)
 
-    preferred = Window.partitionBy("stratum").orderBy(gain.desc(), F.size("rules"), F.desc("level"), "rules")
-    best = certified.where(gain > 0).withColumn("rank", F.row_number().over(preferred)).where("rank = 1").drop("rank")
+    preferred = Window.partitionBy("stratum").orderBy(gain.desc(), F.desc("room"), F.size("rules"), "rules", "level")
+    best = certified.where(gain > 0).withColumn("rank", F.row_number().over(preferred)).where("rank = 1")
     nominal = F.create_map(*(F.lit(part) for rule, (_, _, limit) in RULES.items() for part in (rule, limit)))
     factor = F.pow(F.lit(2), F.col("level") / LEVELS_PER_DOUBLING)
-    return best.withColumn("cutoffs", F.transform("rules", lambda rule: nominal[rule] * factor))
+    return best.drop("rank", "room").withColumn("cutoffs", F.transform("rules", lambda rule: nominal[rule] * factor))
 
 
 def binomial_cdf(successes: Column, trials: Column, probability: float) -> Column:

@@ -34,7 +34,7 @@ ENCODINGS = {
 CHARACTER_CLASSES = ("[0-9]", "[A-Z]", "[a-z]", "[+/_-]")
 
 # The mean sum of squared scores of a random token, and what each character of ordinary text adds to it at least.
-RANDOM_DEPARTURE = 3.0
+RANDOM_DEPARTURE = 2.0
 DEPARTURE_PER_CHARACTER = 0.5
 
 
@@ -71,8 +71,9 @@ def ordinary_text_p_value(token: Column) -> Column:
     """The chance that ordinary text of the token's length departs from randomness as little as the token does."""
 
     def departure(scores: Column) -> Column:
-        uneven = [F.greatest(scores[name], F.lit(0.0)) for name in ("symbols", "classes")]
-        return F.sqrt(reduce(add, (score * score for score in (*uneven, scores["runs"], scores["serial"]))))
+        symbols, classes = (F.greatest(scores[name], F.lit(0.0)) for name in ("symbols", "classes"))
+        # Runs and serial correlation mostly see the same dependence, so together they count as one test.
+        return F.sqrt(symbols**2 + classes**2 + (scores["runs"] ** 2 + scores["serial"] ** 2) / 2)
 
     expected = F.sqrt(RANDOM_DEPARTURE + DEPARTURE_PER_CHARACTER * F.length(token))
     return let(let(battery(token), departure) - expected, _normal_cdf)
