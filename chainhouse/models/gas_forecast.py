@@ -23,8 +23,8 @@ _WAVE = ["day_sine", "day_cosine"]
 _HALF_LIVES = {"brief_deviation": 2 * HOUR, "lasting_deviation": 2 * DAY}
 # A quiet hour's median can be one mistyped price, so log deviations are capped.
 _MAX_DEVIATION = 2.0
-# With fewer hours nothing is fitted, and the forecast is the last price.
-_MIN_TRAINING_HOURS = 24
+# The ridge penalty weighs as much as this many hours, so it steadies a short history and fades on a long one.
+_PRIOR_HOURS = 1.0
 
 
 def hourly_prices(chain: Chain) -> DataFrame:
@@ -35,12 +35,16 @@ def hourly_prices(chain: Chain) -> DataFrame:
 
 
 def train_forecast(hours: DataFrame, path: str) -> None:
-    """Fit the daily wave and the persistence of deviations to hourly prices, and store both."""
-    if hours.count() < _MIN_TRAINING_HOURS:
+    """Fit the daily wave and the persistence of deviations to hourly prices, and store both.
+
+    If no hour follows another there is nothing to fit persistence to, and the forecast is the last price.
+    """
+    count = hours.count()
+    if count < 2:
         wave, persistence = Linear(0.0), Linear(0.0, {"last_log_price": 1.0})
     else:
-        wave = Linear.fit(_regression("log_price"), _with_time_of_day(hours), _WAVE)
-        persistence = Linear.fit(_regression("deviation"), _with_history(hours, wave), list(_HALF_LIVES))
+        wave = Linear.fit(_regression("log_price", count), _with_time_of_day(hours), _WAVE)
+        persistence = Linear.fit(_regression("deviation", count), _with_history(hours, wave), list(_HALF_LIVES))
     wave.save(hours.sparkSession, f"{path}/wave")
     persistence.save(hours.sparkSession, f"{path}/persistence")
 
@@ -63,8 +67,8 @@ def forecast_gas_price(chain: Chain, cutoff_ts: int, path: str) -> DataFrame:
     return forecast(hours, path).where(~past)
 
 
-def _regression(label: str) -> LinearRegression:
-    return LinearRegression(labelCol=label, solver="normal", regParam=1e-4)
+def _regression(label: str, n_hours: int) -> LinearRegression:
+    return LinearRegression(labelCol=label, solver="normal", regParam=_PRIOR_HOURS / n_hours)
 
 
 def _with_time_of_day(hours: DataFrame) -> DataFrame:

@@ -69,6 +69,16 @@ def test_prices_are_forecast_better_than_by_the_last_hour(chain, tmp_path):
     assert [row[3] for row in again[:11]] == pytest.approx([row[3] for row in found[:11]])
 
 
+@pytest.mark.parametrize("training_hours", [2, 10])
+def test_the_forecast_is_fitted_on_a_short_history_too(spark, tmp_path, training_hours):
+    hours = range(1, training_hours + 3)
+    headers = [block(hour, timestamp=hour * HOUR) for hour in hours]
+    chain = chain_of(spark, headers, [tx(hour, hour, 0, gas_price=(10 + hour % 2 * 10) * 10**9) for hour in hours])
+    found = values(gas_forecast.forecast_gas_price(chain, (training_hours + 1) * HOUR, str(tmp_path / "model")))
+    assert len(found) == 2
+    assert all(1 < forecast < 100 and forecast != pytest.approx(naive) for _, _, naive, forecast in found)
+
+
 @pytest.mark.parametrize(
     ("job", "highest"),
     [
