@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from chainhouse.graph.payments import both_ways, name_groups, payments, weighted
 from chainhouse.operators.joins import skew_join
 from chainhouse.sources.chain import Chain
-from chainhouse.sources.scratch import materialize, materialize_measured
+from chainhouse.sources.scratch import Generations, materialize, materialize_measured
 
 # Takes the symmetric links of one level and that level's number, and gives each `node` its new `label`.
 Relabel = Callable[[DataFrame, int], DataFrame]
@@ -88,7 +88,7 @@ def _merge_until_stable(links: DataFrame, relabel: Relabel, keep_loops: bool) ->
 
     Without `keep_loops`, links within a merged node are dropped, and with them the nodes that are finished.
     """
-    levels = []
+    levels, graphs = [], Generations()
     for level in count():
         labels, moves = materialize_measured(relabel(links, level), F.count_if(F.col("node") != F.col("label")))
         levels.append(labels)
@@ -98,7 +98,8 @@ def _merge_until_stable(links: DataFrame, relabel: Relabel, keep_loops: bool) ->
             links = skew_join(links, labels.toDF(end, "label"), end).drop(end).withColumnRenamed("label", end)
         if not keep_loops:
             links = links.where(F.col("src") != F.col("dst"))
-        links, remaining = materialize_measured(links.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
+        merged = links.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
+        links, remaining = graphs.advance(merged, F.count("*"))
         if not remaining:
             break
     # Going from the smallest level back to the first, each node is joined only once.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chainhouse.graph.payments import NumberedGraph, both_ways, payments
 from chainhouse.operators.joins import join_groups, skew_join
 from chainhouse.sources.chain import Chain
-from chainhouse.sources.scratch import Generations, materialize, materialize_measured
+from chainhouse.sources.scratch import Generations, materialize, materialized
 
 
 def circular_flow_groups(chain: Chain) -> DataFrame:
@@ -20,16 +20,17 @@ def circular_flow_groups(chain: Chain) -> DataFrame:
     """
     graph = NumberedGraph.of(payments(chain))
     found = [graph.edges.select(F.col("src").alias("node"), F.col("src").alias("label"), "weight").limit(0)]
-    edges, remaining = _without_dead_ends(graph.edges)
+    graphs, relatives = Generations(), Generations()
+    edges, remaining = _without_dead_ends(graph.edges, graphs)
     while remaining:
-        extremes = materialize(_least_relatives(edges))
+        extremes = _least_relatives(edges, relatives)
         for end in ("src", "dst"):
             edges = skew_join(edges, extremes.toDF(end, f"{end}_relatives"), end)
-        edges = edges.where(F.col("src_relatives") == F.col("dst_relatives"))
+        edges, _ = graphs.advance(edges.where(F.col("src_relatives") == F.col("dst_relatives")), F.count("*"))
         ancestor = F.col("src_relatives.ancestor")
         finished = ancestor == F.col("src_relatives.descendant")
-        found.append(edges.where(finished).select("src", ancestor, "weight"))
-        edges, remaining = _without_dead_ends(materialize(edges.where(~finished).select("src", "dst", "weight")))
+        found.append(materialize(edges.where(finished).groupBy("src", ancestor).agg(F.sum("weight").alias("weight"))))
+        edges, remaining = _without_dead_ends(edges.where(~finished).select("src", "dst", "weight"), graphs)
 
     sent_within = reduce(DataFrame.union, found).groupBy("node", "label").agg(F.sum("weight").alias("weight"))
     members = materialize(sent_within.join(graph.addresses, "node"))
@@ -39,26 +40,24 @@ def circular_flow_groups(chain: Chain) -> DataFrame:
     return join_groups(members.select("address", "label"), groups, ["label"], "group_size").drop("label")
 
 
-def _without_dead_ends(edges: DataFrame) -> tuple[DataFrame, int]:
+def _without_dead_ends(edges: DataFrame, graphs: Generations) -> tuple[DataFrame, int]:
     """Drop the edges from a node that nobody pays or to one that pays nobody, and count the rest."""
     roles = both_ways(edges).groupBy("src").agg((F.bool_or("reversed") & ~F.bool_and("reversed")).alias("both"))
-    inner = materialize(roles.where("both").select("src"))
-    return materialize_measured(edges.join(inner, "src", "left_semi").join(inner.toDF("dst"), "dst", "left_semi"))
+    with materialized(roles.where("both").select("src")) as inner:
+        kept = edges.join(inner, "src", "left_semi").join(inner.toDF("dst"), "dst", "left_semi")
+        return graphs.advance(kept, F.count("*"))
 
 
-def _least_relatives(edges: DataFrame) -> DataFrame:
+def _least_relatives(edges: DataFrame, generations: Generations) -> DataFrame:
     """For each node, the least node that reaches it and the least that it reaches, itself included.
 
     Labels travel along the edges, in both directions at once. A node also takes its label's label, which
     crosses long chains in ever larger jumps.
     """
     arcs = both_ways(edges.select("src", "dst"))
-    labels = materialize(
-        arcs.select(F.explode(F.array("src", "dst")).alias("node"), "reversed")
-        .distinct()
-        .withColumns({"label": F.col("node"), "changed": F.lit(True)})
-    )
-    changes, generations = 1, Generations()
+    nodes = arcs.select(F.explode(F.array("src", "dst")).alias("node"), "reversed").distinct()
+    own_labels = nodes.withColumns({"label": F.col("node"), "changed": F.lit(True)})
+    labels, changes = generations.advance(own_labels, F.count_if("changed"))
     while changes:
         offered = labels.withColumnsRenamed({"node": "src", "label": "offer"})
         along_edges = arcs.join(offered.where("changed"), ["src", "reversed"])
@@ -77,4 +76,5 @@ def _least_relatives(edges: DataFrame) -> DataFrame:
 
     ancestor = F.min(F.when(~F.col("reversed"), F.col("label"))).alias("ancestor")
     descendant = F.min(F.when(F.col("reversed"), F.col("label"))).alias("descendant")
-    return labels.groupBy("node").agg(F.struct(ancestor, descendant).alias("relatives"))
+    relatives = labels.groupBy("node").agg(F.struct(ancestor, descendant).alias("relatives"))
+    return generations.advance(relatives, F.count("*"))[0]

@@ -15,13 +15,17 @@ PLAIN_STEPS = 24
 # The findings of this many steps are merged into one table, so that a deep search does not pile up small files.
 _STEPS_PER_TABLE = 8
 
+# Bypassing a relay pairs its edges out with its edges in. One with more of those is simply stepped through.
+_MOST_WAYS_INTO_RELAY = 64
+
 
 @dataclass(frozen=True, eq=False)
 class Spreading:
     """A search over edges with `src`, `dst` and `path`. Each rule gives null where the way is closed.
 
     `onward` is the mark that an edge's `path` makes of the `mark` at its source. `joined` is the one path that
-    stands for an `earlier` path followed by `path`.
+    stands for an `earlier` path followed by `path`. Of several such paths that end alike, the greatest must be open to
+    every mark that any of them is open to.
     """
 
     onward: Column
@@ -53,21 +57,22 @@ class Spreading:
     def _bypass_relays(self, edges: DataFrame, seeds: DataFrame) -> DataFrame:
         """Move the start of every edge back past the relays before it, so that one step crosses a whole chain.
 
-        A relay is an address with a single way in, such as the links of a laundering chain. The edges into the relays
+        A relay is an address with a single payer, such as the links of a laundering chain. The edges into the relays
         are moved as well, so every iteration doubles the distance covered.
         """
-        ways_in = edges.groupBy("dst").agg((F.count("*") == 1).alias("only_way_in"))
-        relays = ways_in.where("only_way_in").join(seeds.select(F.col("address").alias("dst")), "dst", "left_anti")
-        edges, moved, generations = materialize(skew_join(edges, relays, "dst", "left")), None, Generations()
+        is_relay = (F.min("src") == F.max("src")) & (F.count("*") <= _MOST_WAYS_INTO_RELAY)
+        paid = edges.groupBy("dst").agg(is_relay.alias("into_relay"))
+        relays = paid.where("into_relay").join(seeds.select(F.col("address").alias("dst")), "dst", "left_anti")
+        edges = materialize(skew_join(edges, relays, "dst", "left").withColumn("edge", F.monotonically_increasing_id()))
+        moved, generations = None, Generations()
         while True:
-            into_relays = edges.where("only_way_in").select("dst", "src", "path").toDF("src", "start", "earlier")
+            into_relays = edges.where("into_relay").groupBy("dst", "src").agg(F.collect_list("path"))
+            ways = skew_join(edges, into_relays.toDF("src", "start", "ways_in"), "src", "left")
             is_moved = F.isnotnull("start")
-            longer = skew_join(edges, into_relays, "src", "left").select(
-                F.coalesce("start", "src").alias("src"),
-                "dst",
-                F.when(is_moved, self.joined).otherwise(F.col("path")).alias("path"),
-                "only_way_in",
-                is_moved.alias("moved"),
+            longer = (
+                ways.withColumn("earlier", F.explode_outer("ways_in"))
+                .groupBy("edge", F.coalesce("start", "src").alias("src"), "dst", "into_relay", is_moved.alias("moved"))
+                .agg(F.max(F.when(is_moved, self.joined).otherwise(F.col("path"))).alias("path"))
             )
             moved_before = moved
             edges, moved = generations.advance(longer.dropna(subset="path"), F.count_if("moved"))

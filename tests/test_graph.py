@@ -32,7 +32,7 @@ WATCHED = [address(700), address(801), address(602), address(9_999)]
 
 def chain_with(spark, payments, *others):
     rows = [tx(n, 1 + n // 100, n % 100, *payment) for n, payment in enumerate(payments)]
-    return chain_of(spark, [block(number) for number in range(10)], [*rows, *rows[::3], *others])
+    return chain_of(spark, [block(number) for number in range(20)], [*rows, *rows[::3], *others])
 
 
 @pytest.fixture(scope="module")
@@ -130,6 +130,16 @@ def test_funds_are_traced_down_a_chain_of_hundreds_until_a_payment_is_too_early(
     assert values(traced, "payer", "address") == links[:700]
 
 
+def test_a_chain_whose_links_are_paid_twice_is_traced_in_a_few_dozen_steps(spark, monkeypatch):
+    steps, step = [], spreading.materialize_measured
+    monkeypatch.setattr(spreading, "materialize_measured", lambda rows: steps.append(1) or step(rows))
+    links = [(address(payer), address(payee)) for payer, payee in pairwise(range(801))]
+    # Each link's first payment is too early for the funds, except that of the first link.
+    traced = tracing.trace_watched_funds(chain_with(spark, links[::-1] + links), watchlist(spark, [address(0)]))
+    assert values(traced, "payer", "address", "traced_payments") == [(*link, 1 + (link == links[0])) for link in links]
+    assert len(steps) < 36
+
+
 def test_funding_roots(chain):
     lines = {}
     for payer, payee in PAYMENTS:
