@@ -18,9 +18,9 @@ def block_violations(blocks: DataFrame) -> DataFrame:
 def transaction_violations(transactions: DataFrame) -> DataFrame:
     """Count, per `rule`, the `violations` among delivered transactions."""
     required = schemas.required_columns(schemas.TRANSACTIONS)
-    placed = transactions.select(*schemas.CHAIN_ORDER).dropna().distinct()
+    holders = _versions(transactions.select(*schemas.CHAIN_ORDER).dropna(), schemas.POSITION)
     return _key_violations(transactions, "transaction_hash", required).unionByName(
-        tally(shared_positions(placed), {"shared_position": F.count("*")})
+        tally(holders, {"shared_position": F.count_if("differ")})
     )
 
 
@@ -47,18 +47,30 @@ def tally(rows: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
 
 
 def _key_violations(rows: DataFrame, key: str, required: Sequence[str]) -> DataFrame:
-    versions = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
-    keys = versions.groupBy(key).agg(
-        F.sum("copies").alias("rows"),
-        F.count("*").alias("versions"),
-        *(F.sum(F.when(F.isnull(name), F.col("copies"))).alias(f"{name}_null") for name in required),
-    )
     keyed = F.col(key).isNotNull()
     return tally(
-        keys,
+        _versions(rows, [key], *(F.count_if(F.isnull(name)).alias(f"{name}_null") for name in required)),
         {
             "repeated_key": F.count_if(keyed & (F.col("rows") > 1)),
-            "conflicting_key": F.count_if(keyed & (F.col("versions") > 1)),
+            "conflicting_key": F.count_if(keyed & F.col("differ")),
             **{f"{name}_null": F.sum(f"{name}_null") for name in required},
         },
     )
+
+
+def _versions(rows: DataFrame, key: Sequence[str], *counts: Column) -> DataFrame:
+    """Per key, its number of `rows`, whether any of them `differ`, and the given counts.
+
+    Rows are compared by 120 bits of their SHA-256, taken at the scan, so no payload is shuffled.
+    """
+
+    def spelled(name: str, kind: str) -> Column:
+        # Adding zero turns -0.0 into 0.0, which it equals.
+        value = (F.col(name) + 0.0 if kind == "double" else F.col(name)).cast("string")
+        return F.coalesce(F.concat(F.octet_length(value), F.lit(":"), value), F.lit("null"))
+
+    digest = F.sha2(F.concat(*(spelled(*column) for column in rows.dtypes if column[0] not in key)), 256)
+    halves = [F.conv(F.substring("_digest", start, 15), 16, 10).cast("long") for start in (1, 16)]
+    differ = reduce(or_, (F.min(half) != F.max(half) for half in halves))
+    digested = rows.withColumn("_digest", digest)
+    return digested.groupBy(*key).agg(F.count("*").alias("rows"), differ.alias("differ"), *counts)

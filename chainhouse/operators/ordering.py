@@ -29,12 +29,16 @@ def top_rows(rows: DataFrame, order: Order, limit: int) -> DataFrame:
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, limit: int) -> DataFrame:
     """The first `limit` rows of each group: its keys, their `position` from 1 and the other columns.
 
-    Spark applies the limit in every task before the shuffle, so a large group is never gathered. It does so
-    for limits up to `spark.sql.optimizer.windowGroupLimitThreshold`, which is 1,000 by default.
+    Spark applies a limit up to `spark.sql.optimizer.windowGroupLimitThreshold` in every task before the shuffle.
+    For a higher one the rows are numbered in slices. Either way a large group is never gathered.
     """
-    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    if limit <= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        numbered = rows.withColumn("position", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    else:
+        # Inside a struct, a null key is an ordinary one.
+        numbered = running_sums(rows.withColumn("_group", F.struct(*keys)), ["_group"], order, {"position": F.lit(1)})
     others = [name for name in rows.columns if name not in keys]
-    return rows.select(*keys, position.alias("position"), *others).where(F.col("position") <= limit)
+    return numbered.where(F.col("position") <= limit).select(*keys, F.col("position").cast("int"), *others)
 
 
 def least_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -45,7 +49,7 @@ def least_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def along_calendar(column: str) -> WindowSpec:
     """An unpartitioned window for tables of one row per hour or day, which grow with time, not with data."""
-    return Window.orderBy(column)
+    return Window.orderBy(F.asc_nulls_last(column))
 
 
 def running_sums(

@@ -81,3 +81,12 @@ def test_a_hot_key_is_split_even_between_aggregations_by_that_key(spark, configu
     assert values(totals) == values(rows.join(sizes, "group", how).groupBy("group").sum())
     totals.explain()
     assert "skew=true" in capsys.readouterr().out
+
+
+@pytest.mark.usefixtures("many_tasks")
+def test_a_limit_too_high_for_spark_to_cut_early_is_numbered_in_slices(spark):
+    rows = spark.range(3_000).withColumn("key", F.when(F.col("id") < 2_000, 1))
+    top = ordering.top_per_group(rows, ["key"], [F.desc("id")], 1_500)
+    assert "_slice" in top._jdf.queryExecution().executedPlan().toString()
+    expected = [(1, n, 2_000 - n) for n in range(1, 1_501)] + [(None, n, 3_000 - n) for n in range(1, 1_001)]
+    assert values(top) == expected
