@@ -7,16 +7,18 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from chainhouse.operators import addresses, audits, blocks, gas, requests, search, transactions
+from chainhouse.operators import addresses, audits, blocks, gas, requests, search
 from chainhouse.operators.display import for_reading
 from chainhouse.plans import load, publish, quarantine, repairs, summaries
 from chainhouse.plans.merges import LoadRefused
 from chainhouse.reports.catalog import REPORTS
 from chainhouse.session import build_session
-from chainhouse.sources.chain import open_chain
+from chainhouse.sources.chain import Chain, open_chain
 from chainhouse.sources.database import Database
 from chainhouse.sources.exports import scan_blocks, scan_transactions
+from chainhouse.sources.scratch import cached
 from chainhouse.sources.warehouse import Warehouse
 from chainhouse.streaming import events, sessions, views
 from chainhouse.streaming.feed import Feed
@@ -31,6 +33,13 @@ VIEWS = {
     "sender-sessions": sessions.follow_sender_sessions,
 }
 
+LOOKUP_FAULTS = {
+    "bad_length": "has the wrong length: a hash has 64 hex digits and an address 40",
+    "not_hex": "is not hexadecimal",
+    "invalid": "is not a block number",
+    "not_found": "was not found",
+}
+
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
 
@@ -91,7 +100,7 @@ def _verify(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
     """Merge the small files that frequent loads leave behind."""
     warehouse = _existing(spark, options)
-    for table in (warehouse.tx, warehouse.address_tx):
+    for table in (warehouse.blocks, warehouse.tx, warehouse.address_tx):
         log.info("Compacted the partitions %s of %s", table.compact(), table.folder.path)
 
 
@@ -103,9 +112,9 @@ def _summarize(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Copy the serving tables to a SQL database."""
-    chain = open_chain(spark, options.warehouse).between(options.first_block)
-    log.info("Published %s", publish.publish_jdbc(chain, Database(spark, options.jdbc_url)))
+    """Copy what is new or reorganised in the serving tables to a SQL database."""
+    database = Database(spark, options.jdbc_url)
+    log.info("Published %s", publish.publish_warehouse(_existing(spark, options), database, options.first_block))
 
 
 def _search(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -117,19 +126,19 @@ def _search(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _block(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Show a block's header and its first transactions."""
     chain = open_chain(spark, options.warehouse)
-    _show_record(blocks.block_detail(chain, options.number))
+    _show_found(spark, chain, search.look_up_blocks, "block", str(options.number))
     return for_reading(blocks.block_transactions(chain, options.number)).orderBy("transaction_index")
 
 
 def _transaction(spark: SparkSession, options: argparse.Namespace) -> None:
     """Show a transaction with its value, gas price and fee."""
-    _show_record(transactions.transaction_detail(open_chain(spark, options.warehouse), options.hash))
+    _show_found(spark, open_chain(spark, options.warehouse), search.look_up_transactions, "hash", options.hash)
 
 
 def _address(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Show an address's summary and its latest activity."""
     chain = open_chain(spark, options.warehouse)
-    _show_record(addresses.address_summary(chain, options.address))
+    _show_found(spark, chain, search.look_up_addresses, "address", options.address)
     return for_reading(addresses.address_activity(chain, options.address)).orderBy("position")
 
 
@@ -152,6 +161,18 @@ def _gas(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return for_reading(series.withColumnRenamed("bucket_ts", "timestamp"))
 
 
+def _show_found(
+    spark: SparkSession, chain: Chain, look_up: Callable[[Chain, DataFrame], DataFrame], kind: str, term: str
+) -> None:
+    """Show the record that a term names, or raise `ValueError` with the reason why there is none."""
+    terms = spark.range(1, numPartitions=1).select(F.col("id").alias("term_id"), F.lit(term).alias("term"))
+    with cached(look_up(chain, terms)) as answer:
+        status = answer.first().status
+        if status != "found":
+            raise ValueError(f"The {kind} {term} {LOOKUP_FAULTS[status]}")
+        _show_record(answer.drop("term_id", "status"))
+
+
 def _show_record(record: DataFrame) -> None:
     for_reading(record).show(truncate=False, vertical=True)
 

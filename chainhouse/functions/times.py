@@ -10,19 +10,14 @@ HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 WEEK = 7 * DAY
 
-# The epoch seconds of the years 1 to 9999. A time outside them is corrupt and has no local form.
+# The epoch seconds of the years 1 to 9999. A time outside them is corrupt, and its local forms are null.
 _CALENDAR = (-62_135_596_800, 253_402_300_799)
 
 
-def on_calendar(epoch: Column) -> Column:
-    """Whether the time is known and has a calendar date."""
-    return epoch.between(*_CALENDAR)
-
-
 def wall_seconds(epoch: Column, zone: str = LOCAL_ZONE) -> Column:
     """Seconds since 1970-01-01 00:00 on the zone's wall clock."""
     shifted = F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds(epoch), zone))
-    return F.when(on_calendar(epoch), shifted)
+    return F.when(epoch.between(*_CALENDAR), shifted)
 
 
 def local_date(epoch: Column, zone: str = LOCAL_ZONE) -> Column:

@@ -36,8 +36,8 @@ def counts_by_direction() -> list[Column]:
 
 def address_totals(chain: Chain, addresses: Keys = None) -> DataFrame:
     """An address's number of entries and its first and latest block."""
-    entries = chain.ledger("address", "direction", "block_number", address=addresses)
-    return summarize_entries(entries).select("address", "tx_count", "first_block", "latest_block")
+    blocks = F.min("block_number").alias("first_block"), F.max("block_number").alias("latest_block")
+    return chain.entry_counts(addresses).groupBy("address").agg(F.sum("entries").alias("tx_count"), *blocks)
 
 
 def find_address(chain: Chain, addresses: Keys = None) -> DataFrame:

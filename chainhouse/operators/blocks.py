@@ -1,15 +1,14 @@
-"""Questions about blocks. `numbers` is one block number, a table of them, or None for every block."""
+"""Questions about blocks. `numbers` is one block number, a list or table of them, or None for every block."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainhouse.functions.amounts import WEI, exact_sum, fee_wei, gas_cost, gwei_per
 from chainhouse.functions.numbers import ceil_to, or_zero
-from chainhouse.functions.times import HOUR, LOCAL_ZONE, local_date
+from chainhouse.functions.times import DAY, HOUR, LOCAL_ZONE, local_date
 from chainhouse.operators.gas import block_gas_prices
 from chainhouse.operators.joins import skew_join
 from chainhouse.operators.ordering import along_calendar, running_sums, top_per_group, top_rows
-from chainhouse.operators.serving import filter_time_range
 from chainhouse.sources.chain import Chain, Keys
 from chainhouse.sources.scratch import materialize
 
@@ -18,6 +17,7 @@ MIN_DATE_ROWS, DEFAULT_DATE_ROWS, MAX_DATE_ROWS = 10, 1_000, 20_000
 
 _DETAIL = ["block_number", "timestamp", "gas_used", "base_fee_per_gas", "chain_id", "block_hash", "author"]
 _STRETCH_BLOCKS = 1_024
+_CHUNK_PARTS = 65_536
 
 
 def highest_block(blocks: DataFrame) -> int | None:
@@ -27,7 +27,7 @@ def highest_block(blocks: DataFrame) -> int | None:
 
 def recent_blocks(chain: Chain, limit: int = 20) -> DataFrame:
     """The highest blocks, newest first. Times can be wrong, so they play no part in the order."""
-    blocks = chain.blocks("block_number", "timestamp", "block_hash", "gas_used")
+    blocks = chain.last_blocks(limit).blocks("block_number", "timestamp", "block_hash", "gas_used")
     return top_rows(blocks, [F.desc("block_number")], limit)
 
 
@@ -53,8 +53,7 @@ def blocks_in_range(
     chain: Chain, start_ts: int | None, end_ts: int | None, limit: int = DEFAULT_DATE_ROWS
 ) -> DataFrame:
     """The highest blocks of an inclusive range of epoch seconds, newest first, with their mean gas price."""
-    in_range = filter_time_range(block_detail(chain), start_ts, end_ts)
-    newest = in_range.orderBy(F.desc("block_number")).limit(limit)
+    newest = block_detail(chain.during(start_ts, end_ts)).orderBy(F.desc("block_number")).limit(limit)
     return _with_mean_price(chain, newest).orderBy(F.desc("block_number"))
 
 
@@ -67,16 +66,18 @@ def blocks_by_date(chain: Chain, requests: DataFrame, zone: str = LOCAL_ZONE) ->
     Blocks are first counted per day and short stretch of numbers. The counts show which stretches a request
     needs, so it ranks little more than its limit, however many blocks its days hold.
     """
-    blocks = block_detail(chain).withColumns(
+    views = _views_by_year(requests)
+    days = F.min(F.unix_date("start_date")), F.max(F.unix_date("end_date"))
+    first_day, last_day = views.agg(*map(or_zero, days)).first()
+    # No zone is a whole day away from UTC.
+    blocks = block_detail(chain.during((first_day - 1) * DAY, (last_day + 2) * DAY)).withColumns(
         {
             "day": local_date(F.col("timestamp"), zone),
             "stretch": F.floor(F.col("block_number") / _STRETCH_BLOCKS),
         }
     )
     counts = blocks.groupBy("day", "stretch").count().withColumn("year", F.year("day"))
-    covered = counts.join(_views_by_year(requests), "year").where(
-        F.col("day").between(F.col("start_date"), F.col("end_date"))
-    )
+    covered = counts.join(views, "year").where(F.col("day").between(F.col("start_date"), F.col("end_date")))
 
     per_request = Window.partitionBy("request_id")
     higher = per_request.orderBy(F.desc("stretch")).rangeBetween(Window.unboundedPreceding, -1)
@@ -96,7 +97,7 @@ def blocks_by_date(chain: Chain, requests: DataFrame, zone: str = LOCAL_ZONE) ->
 def block_fee_split(chain: Chain) -> DataFrame:
     """Split each block's fees into the base fee that was burned and the tips that its author kept."""
     blocks = chain.blocks("block_number", "author", "base_fee_per_gas")
-    paying = chain.transactions("block_number", "gas_price", "gas_used").dropna()
+    paying = chain.with_strays().transactions("block_number", "gas_price", "gas_used").dropna()
     burn_price = F.least("gas_price", or_zero("base_fee_per_gas"))
     sums = (
         skew_join(paying, blocks.drop("author"), "block_number")
@@ -165,7 +166,7 @@ def hourly_block_index(chain: Chain) -> DataFrame:
             "until": F.coalesce(F.lead(hour).over(in_time) - HOUR, hour),
         }
     )
-    return spans.withColumn("hour_ts", F.explode(F.sequence(hour, "until", F.lit(HOUR)))).select(
+    return _each_hour(spans.withColumn("hour_ts", hour)).select(
         "hour_ts",
         F.col("head.block_number").alias("head_block"),
         F.col("head.timestamp").alias("head_timestamp"),
@@ -174,6 +175,20 @@ def hourly_block_index(chain: Chain) -> DataFrame:
     )
 
 
+def _each_hour(spans: DataFrame) -> DataFrame:
+    """Repeat each row for every `hour_ts` from its own to `until`.
+
+    A corrupt time can open a gap of billions of hours. It is cut into ever shorter chunks, which are spread over the
+    tasks each time, so that no array is long and no task has the whole gap.
+    """
+    n_tasks = int(spans.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    for step in (_CHUNK_PARTS**2 * HOUR, _CHUNK_PARTS * HOUR):
+        starts = spans.withColumn("hour_ts", F.explode(F.sequence("hour_ts", "until", F.lit(step))))
+        chunks = starts.withColumn("until", F.least("until", F.try_add("hour_ts", F.lit(step - HOUR))))
+        spans = chunks.repartition(n_tasks, "hour_ts")
+    return spans.withColumn("hour_ts", F.explode(F.sequence("hour_ts", "until", F.lit(HOUR))))
+
+
 def _views_by_year(requests: DataFrame) -> DataFrame:
     """The valid requests with defaults filled in, once per year that they touch, to be joined on that."""
     views = requests.select(

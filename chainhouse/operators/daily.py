@@ -1,25 +1,29 @@
-"""Reports per local calendar day or week. Blocks without a time, and their transactions, are left out."""
+"""Reports per local calendar day or week.
+
+Blocks without a time, and their transactions, are left out. Those with a corrupt time that no calendar has, such as
+one in milliseconds, are counted under the date null, which comes after all others.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainhouse.functions.amounts import exact_sum, fee_wei, high_limb, join_limbs, low_limb, mean_price_gwei, moved_wei
 from chainhouse.functions.numbers import or_zero
-from chainhouse.functions.times import local_date, on_calendar
+from chainhouse.functions.times import local_date
 from chainhouse.operators.addresses import counts_by_direction
 from chainhouse.operators.ordering import along_calendar, top_per_group
 from chainhouse.operators.serving import both_sides
 from chainhouse.schemas import CHAIN_ORDER
 from chainhouse.sources.chain import Chain
+from chainhouse.sources.scratch import materialize
 
 UNKNOWN_TYPE = -1
 
 
 def daily_chain_stats(chain: Chain) -> DataFrame:
     """Blocks, transactions, failures, contract creations, gas, fees and value moved per day."""
-    transactions = chain.transactions(
-        "block_number", "to_address", "value_string", "success", "gas_price", "gas_used"
-    ).withColumns({"fees": fee_wei(), "moved": moved_wei()})
+    columns = ["block_number", "to_address", "value_string", "success", "gas_price", "gas_used"]
+    transactions = chain.with_strays().transactions(*columns).withColumns({"fees": fee_wei(), "moved": moved_wei()})
     counts = {
         "tx_count": F.count("*"),
         "failed_tx": F.count_if(~F.col("success")),
@@ -33,7 +37,7 @@ def daily_chain_stats(chain: Chain) -> DataFrame:
     )
 
     total = {name: or_zero(F.sum(name)) for name in counts | limbs}
-    blocks = chain.blocks("block_number", "timestamp", "gas_used").where(on_calendar(F.col("timestamp")))
+    blocks = chain.blocks("block_number", "timestamp", "gas_used").dropna(subset="timestamp")
     return (
         blocks.join(per_block, "block_number", "left")
         .groupBy(local_date(F.col("timestamp")).alias("local_date"))
@@ -57,7 +61,7 @@ def daily_active_addresses(chain: Chain) -> DataFrame:
         F.count_if(F.col("sent_count") > 0).alias("senders"),
         F.count_if(F.col("received_count") > 0).alias("recipients"),
         F.count("*").alias("active_addresses"),
-        F.count_if(F.col("local_date") == F.col("first_date")).alias("new_addresses"),
+        F.count_if(F.col("local_date").eqNullSafe(F.col("first_date"))).alias("new_addresses"),
     )
     return days.withColumn("total_addresses", F.sum("new_addresses").over(along_calendar("local_date")))
 
@@ -78,7 +82,7 @@ def sender_retention(chain: Chain) -> DataFrame:
 def top_gas_consumers(chain: Chain, limit: int = 20) -> DataFrame:
     """Each day's recipients whose transactions used the most gas, with their share and the fees paid."""
     transactions = chain.dated_transactions("to_address", "gas_used", "gas_price")
-    recipients = (
+    recipients = materialize(
         transactions.where(F.col("to_address").isNotNull() & (F.col("gas_used") > 0))
         .groupBy("local_date", "to_address")
         .agg(
@@ -87,9 +91,9 @@ def top_gas_consumers(chain: Chain, limit: int = 20) -> DataFrame:
             exact_sum(fee_wei()).alias("fees_wei"),
         )
     )
-    days = recipients.groupBy("local_date").agg(F.sum("gas_used").alias("day_gas"))
+    days = recipients.groupBy("local_date").agg(F.sum("gas_used")).toDF("day", "day_gas")
     leaders = top_per_group(recipients, ["local_date"], [F.desc("gas_used"), "to_address"], limit)
-    return leaders.join(days, "local_date").select(
+    return leaders.join(days, F.col("local_date").eqNullSafe(F.col("day"))).select(
         "local_date",
         "position",
         "to_address",

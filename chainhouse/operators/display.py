@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chainhouse.functions.amounts import eth_text, fee_wei, gwei_text, hex_amount, hex_digits, parse_wei
 from chainhouse.functions.identifiers import hex_text, is_hex_digits, normalize
-from chainhouse.functions.times import LOCAL_ZONE, local_time_text
+from chainhouse.functions.times import LOCAL_ZONE, local_datetime, local_time_text
 
 HEX_SUFFIX = "_hex"
 
@@ -36,6 +36,13 @@ def localize_timestamps(rows: DataFrame, zone: str = LOCAL_ZONE, suffix: str = "
     return _replace(rows, {name: local_time_text(F.col(name), zone).alias(name + suffix) for name in times})
 
 
+def localize_buckets(rows: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+    """Add `bucket_time`, the start `bucket_ts` on the local clock, as a timestamp for a chart's axis."""
+    if "bucket_ts" not in rows.columns:
+        return rows
+    return rows.withColumn("bucket_time", local_datetime(F.col("bucket_ts"), zone))
+
+
 def values_in_eth(rows: DataFrame) -> DataFrame:
     """Replace `value_string`, which is decimal wei, with `value_eth`."""
     return _replace(rows, {"value_string": eth_text(parse_wei()).alias("value_eth")})
@@ -61,7 +68,8 @@ def gas_prices_in_gwei(rows: DataFrame, prices: Sequence[str] = ("gas_price",))
 
 def for_reading(rows: DataFrame) -> DataFrame:
     """Show identifiers in hex, values and fees in ETH, gas prices in Gwei and times in local time."""
-    for step in (encode_identifiers, values_in_eth, fees_in_eth, gas_prices_in_gwei, localize_timestamps):
+    steps = (encode_identifiers, values_in_eth, fees_in_eth, gas_prices_in_gwei, localize_timestamps, localize_buckets)
+    for step in steps:
         rows = step(rows)
     return rows
 

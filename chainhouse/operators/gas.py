@@ -11,7 +11,6 @@ from chainhouse.functions.amounts import gwei_per, mean_price_gwei, price_total
 from chainhouse.functions.numbers import floor_to, or_zero
 from chainhouse.functions.times import DAY, HOUR, MINUTE, WEEK
 from chainhouse.operators.joins import skew_join
-from chainhouse.operators.serving import filter_time_range
 from chainhouse.sources.chain import Chain, Keys
 
 # The preset timeframes and how far back each reaches from the time of asking.
@@ -33,12 +32,13 @@ BUCKET_WIDTHS = [*BUCKET_FOR_SPAN.values(), WIDEST_BUCKET]
 
 def block_gas_prices(chain: Chain, numbers: Keys = None) -> DataFrame:
     """The mean gas price of each block that has transactions."""
-    transactions = chain.transactions("block_number", "gas_price", block_number=numbers)
-    return transactions.groupBy("block_number").agg(
+    transactions = chain.with_strays().transactions("block_number", "gas_price", block_number=numbers)
+    prices = transactions.groupBy("block_number").agg(
         F.count("*").alias("tx_count"),
         F.count("gas_price").alias("priced_tx"),
         mean_price_gwei().alias("avg_gas_price_gwei"),
     )
+    return chain.without_strays(prices)
 
 
 def gas_series(chain: Chain, start_ts: int | None, end_ts: int | None, bucket_s: int) -> DataFrame:
@@ -46,7 +46,8 @@ def gas_series(chain: Chain, start_ts: int | None, end_ts: int | None, bucket_s:
     if bucket_s <= 0:
         raise ValueError(f"bucket_s must be positive, got {bucket_s}")
     return (
-        filter_time_range(chain.timed_transactions("gas_price"), start_ts, end_ts)
+        chain.during(start_ts, end_ts)
+        .timed_transactions("gas_price")
         .groupBy(floor_to(F.col("block_timestamp"), bucket_s).alias("bucket_ts"))
         .agg(mean_price_gwei().alias("avg_gas_price_gwei"), F.count("*").alias("tx_count"))
         .orderBy("bucket_ts")
@@ -71,18 +72,20 @@ def resolve_timeframes(requests: DataFrame) -> DataFrame:
     return bounds.withColumn("bucket_s", F.coalesce(*fitting, F.lit(WIDEST_BUCKET)).cast("long"))
 
 
+def during_timeframes(chain: Chain, timeframes: DataFrame) -> Chain:
+    """Narrow a chain to the time from the earliest start to the latest end of resolved timeframes."""
+    return chain.during(*timeframes.agg(or_zero(F.min("start_ts")), or_zero(F.max("end_ts"))).first())
+
+
 def within_timeframes(rows: DataFrame, timeframes: DataFrame) -> DataFrame:
     """Pair each row with every resolved timeframe that holds its `block_timestamp`.
 
-    The overall bounds become a filter that reaches the scan. Timeframes are then spread over the weeks they
-    touch, which turns the range condition into an equi-join.
+    Timeframes are spread over the weeks they touch, which turns the range condition into an equi-join.
     """
-    start_ts, end_ts = timeframes.agg(or_zero(F.min("start_ts")), or_zero(F.max("end_ts"))).first()
     time = F.col("block_timestamp")
     weeks = F.sequence(floor_to(F.col("start_ts"), WEEK), "end_ts", F.lit(WEEK))
     return (
-        filter_time_range(rows, start_ts, end_ts)
-        .withColumn("week", floor_to(time, WEEK))
+        rows.withColumn("week", floor_to(time, WEEK))
         .transform(skew_join, timeframes.withColumn("week", F.explode(weeks)), "week")
         .where(time.between(F.col("start_ts"), F.col("end_ts")))
         .drop("week")
@@ -91,8 +94,9 @@ def within_timeframes(rows: DataFrame, timeframes: DataFrame) -> DataFrame:
 
 def gas_trend(chain: Chain, requests: DataFrame) -> DataFrame:
     """The series of every request, from one pass over the transactions."""
-    per_second = price_sums(chain.timed_transactions("gas_price"), F.col("block_timestamp"))
-    covered = within_timeframes(per_second, resolve_timeframes(requests))
+    timeframes = resolve_timeframes(requests)
+    transactions = during_timeframes(chain, timeframes).timed_transactions("gas_price")
+    covered = within_timeframes(price_sums(transactions, F.col("block_timestamp")), timeframes)
     return _merge_into_buckets(covered, "request_id").drop("priced_tx")
 
 

@@ -58,22 +58,17 @@ def tip_suggestions(chain: Chain, window_blocks: int = 20, listed_tips: int = LI
 
 
 def gas_heatmap(chain: Chain) -> DataFrame:
-    """Mean and median gas price by local weekday, 1 being Monday, and hour."""
-    time, price, cell = F.col("block_timestamp"), F.col("gas_price"), ["weekday", "local_hour"]
-    counts = (
-        chain.timed_transactions("gas_price")
-        .groupBy((F.weekday(local_date(time)) + 1).alias("weekday"), local_hour(time).alias("local_hour"), price)
-        .count()
-        .dropna(subset=cell)
-    )
-    count = F.col("count")
-    means = counts.groupBy(*cell).agg(
+    """Mean and median gas price by local weekday, 1 being Monday, and hour. Both are null for a corrupt time."""
+    time, price, count = F.col("block_timestamp"), F.col("gas_price"), F.col("count")
+    cell = F.struct((F.weekday(local_date(time)) + 1).alias("weekday"), local_hour(time).alias("local_hour"))
+    counts = chain.timed_transactions("gas_price").groupBy(cell.alias("cell"), price).count()
+    means = counts.groupBy("cell").agg(
         F.sum(count).alias("tx_count"),
         gwei_per(F.sum(price.cast(WEI) * count), F.sum(F.when(price.isNotNull(), count))).alias("avg_gas_price_gwei"),
     )
-    medians = exact_percentiles(counts.dropna(), cell, "gas_price", {"median": 50})
-    return means.join(medians, cell, "left").select(
-        *means.columns, (F.col("median") / WEI_PER_GWEI).alias("median_gas_price_gwei")
+    medians = exact_percentiles(counts.dropna(), ["cell"], "gas_price", {"median": 50})
+    return means.join(medians, "cell", "left").select(
+        "cell.*", "tx_count", "avg_gas_price_gwei", (F.col("median") / WEI_PER_GWEI).alias("median_gas_price_gwei")
     )
 
 

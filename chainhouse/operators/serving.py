@@ -8,7 +8,6 @@ from chainhouse.functions.identifiers import recipient
 from chainhouse.operators.joins import skew_join
 from chainhouse.operators.ordering import least_per_key
 from chainhouse.sources.exports import conform
-from chainhouse.sources.tables import Span
 
 
 def filter_block_range(rows: DataFrame, first: int | None = None, last: int | None = None) -> DataFrame:
@@ -22,12 +21,6 @@ def filter_time_range(rows: DataFrame, start_ts: int | None = None, end_ts: int
     return _within(rows, F.col(column), start_ts, end_ts)
 
 
-def extent(rows: DataFrame) -> tuple[int, Span]:
-    """The number of rows and the span of their blocks."""
-    count, first, last = rows.agg(F.count("*"), F.min("block_number"), F.max("block_number")).first()
-    return count, (first, last)
-
-
 def conform_blocks(blocks: DataFrame) -> DataFrame:
     """Keep the eight header columns, with 64-bit integers."""
     return conform(blocks, schemas.BLOCKS)

@@ -13,14 +13,8 @@ RECENT_COLUMNS = ["transaction_hash", *POSITION, "from_address", "to_address", "
 
 
 def recent_transactions(chain: Chain, limit: int = 20) -> DataFrame:
-    """The last transactions in chain order, newest first.
-
-    They lie in the last `limit` blocks that have any. Those are found from the block numbers alone, and their
-    lowest becomes a filter that lets the scan skip the rest of the history.
-    """
-    last_blocks = chain.filled_blocks().orderBy(F.desc("block_number")).limit(limit)
-    first = last_blocks.agg(F.min("block_number")).first()[0]
-    return newest_first(chain.between(first).transactions(*RECENT_COLUMNS), limit)
+    """The last transactions in chain order, newest first."""
+    return newest_first(chain.last_transactions(limit).transactions(*RECENT_COLUMNS), limit)
 
 
 def newest_first(transactions: DataFrame, limit: int) -> DataFrame:

@@ -7,9 +7,11 @@ next one adds what is missing. Rows that arrive at or below the checkpoint wait
 
 import logging
 from collections.abc import Callable
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chainhouse import schemas
 from chainhouse.functions.identifiers import recipient
@@ -19,7 +21,7 @@ from chainhouse.plans import merges
 from chainhouse.plans.sizing import pending_counts
 from chainhouse.sources.exports import conform, scan_blocks, scan_transactions
 from chainhouse.sources.scratch import materialized
-from chainhouse.sources.tables import Span
+from chainhouse.sources.spans import EVERYTHING, in_spans
 from chainhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -60,9 +62,11 @@ def incremental_load(
 
     `last_block` ends the run early, so that a long history can be loaded in several runs.
     """
-    blocks = filter_block_range(scan_blocks(spark, landing_dir), last=last_block)
-    transactions = filter_block_range(scan_transactions(spark, landing_dir), last=last_block)
-    return load_delivery(Warehouse(spark, warehouse_dir), blocks, transactions, progress)
+    warehouse = Warehouse(spark, warehouse_dir).prepare()
+    checkpoint = warehouse.checkpoint()
+    blocks = scan_blocks(spark, landing_dir, [(checkpoint, last_block)])
+    transactions = scan_transactions(spark, landing_dir, [(checkpoint + 1, last_block)])
+    return load_delivery(warehouse, blocks, transactions, progress)
 
 
 def replay_from_block(spark: SparkSession, landing_dir: str, warehouse_dir: str, checkpoint: int) -> LoadReport:
@@ -72,16 +76,23 @@ def replay_from_block(spark: SparkSession, landing_dir: str, warehouse_dir: str,
 
 
 def load_delivery(
-    warehouse: Warehouse, blocks: DataFrame, transactions: DataFrame, progress: Progress = log_progress
+    warehouse: Warehouse,
+    blocks: DataFrame,
+    transactions: DataFrame,
+    progress: Progress = log_progress,
+    audit_stored: bool = False,
 ) -> LoadReport:
-    """Load the rows above the checkpoint. Raises `LoadRefused`, with nothing written, if any break a rule."""
+    """Load the rows above the checkpoint. Raises `LoadRefused`, with nothing written, if any break a rule.
+
+    With `audit_stored`, for a warehouse that was filled unchecked, positions are checked in all of `tx`.
+    """
     checkpoint = warehouse.prepare().checkpoint()
     report = LoadReport(**pending_counts(blocks, transactions, checkpoint).first().asDict())
     if not report.block_rows:
         log.info("No blocks above checkpoint %d", checkpoint)
         return report
     log.info("Loading %s", report)
-    store_batch(warehouse, blocks, transactions, (report.first_block, None), report.tx_rows, progress)
+    store_batch(warehouse, filter_block_range(blocks, report.first_block), transactions, progress, audit_stored)
     warehouse.set_checkpoint(report.last_block)
     return report
 
@@ -90,26 +101,30 @@ def store_batch(
     warehouse: Warehouse,
     blocks: DataFrame,
     transactions: DataFrame,
-    span: Span,
-    tx_rows: int,
     progress: Progress = log_progress,
+    audit_stored: bool = False,
 ) -> None:
-    """Check the blocks of a span and their `tx_rows` transactions as a whole, then write the three tables."""
-    blocks = filter_block_range(blocks, *span)
-    with materialized(settle_blocks(blocks)) as headers:
-        in_span = filter_block_range(conform(transactions, schemas.TRANSACTIONS), *span)
-        delivered = enrich_transactions(in_span, headers)
+    """Check some blocks and their transactions as a whole, then write the three tables.
+
+    The transactions are read and timed once. Of the warehouse, only the partitions of these blocks are opened, and
+    those that hold one of the hashes.
+    """
+    with ExitStack() as scope:
+        headers = scope.enter_context(materialized(settle_blocks(blocks)))
+        spans = warehouse.spans_of(headers)
+        in_reach = conform(transactions.where(in_spans(F.col("block_number"), spans)), schemas.TRANSACTIONS)
+        delivered = scope.enter_context(materialized(enrich_transactions(in_reach, headers)))
         offered = delivered.withColumn("to_address", recipient())
-        with materialized(merges.known_hashes(warehouse.tx.read(), offered, tx_rows)) as known:
-            stored = warehouse.tx.between(*span)
-            merges.enforce(
-                null_violations(blocks, _REQUIRED_OF_BLOCKS)
-                .union(null_violations(delivered, _REQUIRED_OF_TRANSACTIONS))
-                .union(merges.position_violations(stored, merges.new_positions(offered, known)))
-            )
-            warehouse.blocks.upsert(headers, ["block_number"])
-            progress("blocks")
-            warehouse.tx.append(merges.unseen_transactions(offered, known))
-            progress("tx")
-        merges.store_entries(warehouse, offered, span)
+        known = scope.enter_context(merges.known_hashes(warehouse.tx, offered))
+        neighbours = warehouse.tx.within(EVERYTHING if audit_stored else spans)
+        merges.enforce(
+            null_violations(blocks, _REQUIRED_OF_BLOCKS)
+            .union(null_violations(delivered, _REQUIRED_OF_TRANSACTIONS))
+            .union(merges.position_violations(neighbours, merges.new_positions(offered, known)))
+        )
+        warehouse.blocks.upsert(headers, ["block_number"])
+        progress("blocks")
+        merges.store_transactions(warehouse, offered, known)
+        progress("tx")
+        merges.store_entries(warehouse, offered, spans)
         progress("address_tx")

@@ -6,7 +6,8 @@ unseen, so a stored one always wins. Offering the same rows twice therefore chan
 `offered` transactions are conformed and have their `block_timestamp`.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,9 +15,10 @@ from pyspark.sql import functions as F
 from chainhouse import schemas
 from chainhouse.operators.constraints import null_violations, shared_positions, tally
 from chainhouse.operators.ordering import least_per_key
-from chainhouse.operators.serving import address_ledger, extent, settle_blocks
+from chainhouse.operators.serving import address_ledger, settle_blocks
+from chainhouse.sources.indexed import TransactionTable, fingerprint
 from chainhouse.sources.scratch import materialized
-from chainhouse.sources.tables import Span
+from chainhouse.sources.spans import Span
 from chainhouse.sources.warehouse import Warehouse
 
 # The most hashes that are sent to every executor: about 32 MB of keys.
@@ -47,34 +49,38 @@ def upsert_blocks(warehouse: Warehouse, blocks: DataFrame) -> None:
 
 def append_transactions(warehouse: Warehouse, offered: DataFrame) -> None:
     """Add the transactions with unseen hashes, or none at all if one of them would share its position."""
-    warehouse.prepare()
-    count, span = extent(offered)
-    with materialized(known_hashes(warehouse.tx.read(), offered, count)) as known:
+    with known_hashes(warehouse.prepare().tx, offered) as known:
         placed = new_positions(offered, known)
-        occupants = warehouse.tx.between(*span).join(placed, schemas.POSITION, "left_semi")
+        occupants = warehouse.tx.within(warehouse.spans_of(offered)).join(placed, schemas.POSITION, "left_semi")
         required = schemas.required_columns(schemas.TX)
         enforce(null_violations(offered, required).union(position_violations(occupants, placed)))
-        warehouse.tx.append(unseen_transactions(offered, known))
+        store_transactions(warehouse, offered, known)
 
 
 def append_address_ledger(warehouse: Warehouse, offered: DataFrame) -> None:
     """Add the unseen ledger entries of the transactions, also of a known hash at a new position."""
     enforce(null_violations(offered, schemas.required_columns(schemas.TX)))
-    _, span = extent(offered)
-    store_entries(warehouse.prepare(), offered, span)
+    store_entries(warehouse.prepare(), offered, warehouse.spans_of(offered))
 
 
-def known_hashes(stored: DataFrame, offered: DataFrame, offered_count: int) -> DataFrame:
-    """The offered hashes that are stored already.
+@contextmanager
+def known_hashes(stored: TransactionTable, offered: DataFrame) -> Iterator[DataFrame]:
+    """The offered hashes that are stored now, with their `block_number`, for the length of a `with` block.
 
-    A hash says nothing about its block, so every stored hash has to be read. A batch that is small enough is
-    broadcast, which spares them the shuffle.
+    A hash says nothing about its block, so the table's fingerprints are asked first, and only the partitions that
+    they point at are read. A batch that is small enough is broadcast, which spares both a shuffle.
     """
     hashes = offered.select("transaction_hash")
-    if not stored.inputFiles():
-        return hashes.limit(0)
-    hashes = F.broadcast(hashes) if offered_count <= BROADCAST_HASHES else hashes.distinct()
-    return stored.select("transaction_hash").join(hashes, "transaction_hash", "left_semi")
+    is_small = bool(stored.partitions()) and hashes.count() <= BROADCAST_HASHES
+
+    def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+        return rows.join(F.broadcast(keys) if is_small else keys.distinct(), keys.columns, "left_semi")
+
+    index = stored.fingerprints
+    candidates = index.partitions_of(matching(index.read(index.partitions()), hashes.select(fingerprint())))
+    known = matching(stored.read(candidates).select("transaction_hash", "block_number"), hashes)
+    with materialized(known) if candidates else nullcontext(known) as fixed:
+        yield fixed
 
 
 def new_positions(offered: DataFrame, known: DataFrame) -> DataFrame:
@@ -93,8 +99,13 @@ def unseen_transactions(offered: DataFrame, known: DataFrame) -> DataFrame:
     return least_per_key(offered, ["transaction_hash"]).join(known, "transaction_hash", "left_anti")
 
 
-def store_entries(warehouse: Warehouse, offered: DataFrame, span: Span) -> None:
-    """Add one row for each unstored ledger key of transactions that lie in the span."""
+def store_transactions(warehouse: Warehouse, offered: DataFrame, known: DataFrame) -> None:
+    """Add one row for each offered hash that is not known."""
+    warehouse.tx.append(unseen_transactions(offered, known), offered.join(known, "transaction_hash", "left_anti"))
+
+
+def store_entries(warehouse: Warehouse, offered: DataFrame, spans: Sequence[Span]) -> None:
+    """Add one row for each unstored ledger key of transactions that lie in the spans."""
     # Sorting is fastest when the first key is the one that differs most.
     key = ["transaction_hash", *(name for name in schemas.LEDGER_KEY if name != "transaction_hash")]
-    warehouse.address_tx.append_unseen(least_per_key(address_ledger(offered), key), key, span)
+    warehouse.address_tx.append_unseen(least_per_key(address_ledger(offered), key), key, spans)

@@ -8,7 +8,6 @@ from chainhouse import schemas
 from chainhouse.functions.identifiers import has_bad_length, recipient
 from chainhouse.operators.constraints import lacks_any
 from chainhouse.operators.joins import skew_join
-from chainhouse.operators.serving import extent
 from chainhouse.plans.merges import known_hashes, store_entries
 from chainhouse.sources.exports import conform
 from chainhouse.sources.scratch import materialize
@@ -31,14 +30,10 @@ def quarantine_transactions(warehouse: Warehouse, transactions: DataFrame) -> Da
     """
     warehouse.prepare()
     delivered = conform(transactions, schemas.TRANSACTIONS)
-    count, span = extent(delivered)
-    screened = _screen(
-        delivered,
-        warehouse.blocks.between(*span),
-        warehouse.tx.between(*span),
-        known_hashes(warehouse.tx.read(), delivered, count),
-    )
-    decided = materialize(_settle_conflicts(materialize(screened)))
+    spans = warehouse.spans_of(delivered)
+    with known_hashes(warehouse.tx, delivered) as known:
+        screened = materialize(_screen(delivered, warehouse.blocks.within(spans), warehouse.tx.within(spans), known))
+    decided = materialize(_settle_conflicts(screened))
 
     quarantine = quarantine_table(warehouse).prepare()
     faulty = decided.where(~F.col("verdict").isin("accepted", "already_stored")).select(*QUARANTINE.names)
@@ -46,7 +41,7 @@ def quarantine_transactions(warehouse: Warehouse, transactions: DataFrame) -> Da
 
     # `tx` comes last: once a row is in it, a second run takes that row for done.
     accepted = decided.where(F.col("verdict") == "accepted").withColumn("to_address", recipient())
-    store_entries(warehouse, accepted, span)
+    store_entries(warehouse, accepted, spans)
     warehouse.tx.append(accepted)
     return decided.select("transaction_hash", *schemas.POSITION, "verdict", "copies")
 
@@ -67,7 +62,7 @@ def _screen(delivered: DataFrame, blocks: DataFrame, stored: DataFrame, known: D
         delivered.groupBy(*delivered.columns)
         .agg(F.count("*").alias("copies"))
         .transform(skew_join, times, "block_number", "left")
-        .transform(skew_join, known.withColumn("is_known", present), "transaction_hash", "left")
+        .transform(skew_join, known.select("transaction_hash", present.alias("is_known")), "transaction_hash", "left")
         .transform(skew_join, occupied.withColumn("is_occupied", present), schemas.POSITION, "left")
         .select(
             *delivered.columns,

@@ -1,68 +1,41 @@
 """A stored summary per address that is kept current without reading old ledger entries again."""
 
-from collections.abc import Callable, Mapping
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from chainhouse import schemas
 from chainhouse.operators.addresses import address_totals
 from chainhouse.sources.chain import Chain
 from chainhouse.sources.folders import Folder
 from chainhouse.sources.scratch import materialize_measured
-from chainhouse.sources.tables import Table
-
-# An aggregate function that makes one total of a stored and a new one.
-Combine = Callable[[str], Column]
+from chainhouse.sources.totals import Totals
 
 ADDRESS_TOTALS = {"tx_count": F.sum, "first_block": F.min, "latest_block": F.max}
 
-# `merged_through` is the last block of the merge that last changed the row. Because it is written with the counts,
-# the two cannot disagree after a stop.
-SUMMARY = StructType([schemas.ADDRESS_TX["address"], *schemas.longs(*ADDRESS_TOTALS, "merged_through")])
-
-# Changed addresses fall into every shard, so more shards would only make more files. Large ones are split.
-_ADDRESS_SHARDS = 8
-
-
-def address_table(folder: Folder, schema: StructType) -> Table:
-    """A table with one row per `address`."""
-    return Table(folder, schema, "shard", F.pmod(F.xxhash64("address"), F.lit(_ADDRESS_SHARDS)), ["address"])
-
-
-def summary_table(spark: SparkSession, path: str) -> Table:
-    """The stored summary at a path."""
-    return address_table(Folder(spark, path), SUMMARY)
-
 
-def accumulate(table: Table, additions: DataFrame, key: str, totals: Mapping[str, Combine]) -> None:
-    """Fold new totals into the stored ones of the same key, rewriting only the partitions that they touch."""
-    partitions = table.partitions_of(additions)
-    if partitions:
-        together = table.read(partitions).unionByName(additions)
-        table.replace(together.groupBy(key).agg(*(combine(name).alias(name) for name, combine in totals.items())))
+def summary_table(spark: SparkSession, path: str) -> Totals:
+    """The stored summary at a path. Its version is the last merged block."""
+    return Totals(Folder(spark, path), schemas.ADDRESS_TX["address"], ADDRESS_TOTALS)
 
 
-def last_merged_block(summary: Table) -> int | None:
+def last_merged_block(summary: Totals) -> int | None:
     """The block up to which the summary is complete, None if it is empty."""
-    return summary.read().agg(F.max("merged_through")).first()[0]
+    return summary.version()
 
 
-def merge_address_summaries(summary: Table, chain: Chain) -> None:
+def merge_address_summaries(summary: Totals, chain: Chain) -> None:
     """Add the chain's entries above the last merged block. Entries that are offered again are not read."""
     merged = last_merged_block(summary.prepare())
     unmerged = chain if merged is None else chain.between(first=merged + 1)
     additions, head = materialize_measured(address_totals(unmerged), F.max("latest_block"))
-    stamped = additions.withColumn("merged_through", F.lit(head))
-    accumulate(summary, stamped, "address", {**ADDRESS_TOTALS, "merged_through": F.max})
+    summary.add(additions, head)
 
 
-def changes_since(summary: Table, block_number: int) -> DataFrame:
+def changes_since(summary: Totals, block_number: int) -> DataFrame:
     """The summary, with what the merges above a block did to each row as `merge_action`."""
     action = (
         F.when(F.col("first_block") > block_number, "inserted")
         .when(F.col("latest_block") > block_number, "updated")
         .otherwise("unchanged")
     )
-    return summary.read().drop("merged_through").withColumn("merge_action", action)
+    return summary.read().withColumn("merge_action", action)

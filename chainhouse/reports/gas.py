@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chainhouse.functions.times import MINUTE
+from chainhouse.functions.times import LOCAL_ZONE, MINUTE
 from chainhouse.operators import blocks, daily, gas, gas_percentiles
-from chainhouse.operators.display import encode_identifiers
+from chainhouse.operators.display import encode_identifiers, localize_buckets
 from chainhouse.sources.chain import open_chain
 from chainhouse.sources.scratch import new_location
 
@@ -15,9 +15,10 @@ def gas_series(
     start_ts: int | None = None,
     end_ts: int | None = None,
     bucket_s: int = 15 * MINUTE,
+    zone: str = LOCAL_ZONE,
 ) -> DataFrame:
-    """Mean gas price and transaction count per bucket, for a range of epoch seconds or for all time."""
-    return gas.gas_series(open_chain(spark, data_dir), start_ts, end_ts, bucket_s)
+    """Mean gas price, transaction count and local time per bucket, for a range of epoch seconds or for all time."""
+    return localize_buckets(gas.gas_series(open_chain(spark, data_dir), start_ts, end_ts, bucket_s), zone)
 
 
 def gas_series_rollups(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

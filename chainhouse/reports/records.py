@@ -32,7 +32,8 @@ def filter_block_range(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_time_range(spark: SparkSession, data_dir: str, chain_dir: str | None = None) -> DataFrame:
     """The transactions behind every requested gas timeframe."""
     timeframes = gas.resolve_timeframes(read_table(spark, data_dir, "gas_requests"))
-    timed = open_chain(spark, chain_dir or data_dir).timed_transactions("transaction_hash", "gas_price")
+    chain = gas.during_timeframes(open_chain(spark, chain_dir or data_dir), timeframes)
+    timed = chain.timed_transactions("transaction_hash", "gas_price")
     return encode_identifiers(gas.within_timeframes(timed, timeframes).select("request_id", *timed.columns))
 
 

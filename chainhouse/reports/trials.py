@@ -36,7 +36,7 @@ def refuse_conflicting_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the fork delivery, and show the violations of each rule and whether the load was refused."""
     warehouse = _with_ledger(spark, data_dir)
     with _noting_refusal() as violations:
-        load.load_delivery(warehouse, *read_delivery(spark, data_dir, "fork"))
+        load.load_delivery(warehouse, *read_delivery(spark, data_dir, "fork"), audit_stored=True)
     findings = [
         F.struct(F.lit(rule).alias("rule"), F.lit(violations.get(rule, 0)).cast("long").alias("violations"))
         for rule in load.RULES

@@ -7,6 +7,7 @@ from chainhouse.operators.ordering import top_rows
 from chainhouse.operators.serving import both_sides
 from chainhouse.schemas import SENT
 from chainhouse.sources.chain import Chain
+from chainhouse.sources.scratch import materialize
 
 # 2^14 entries give distinct counts a standard error of about 0.8%.
 _DISTINCT_SKETCH_BITS = 14
@@ -52,7 +53,7 @@ def gas_quantiles(chain: Chain) -> DataFrame:
     """Gas-price percentiles per local day, and for the period `all` from the merged daily sketches."""
     days = (
         chain.dated_transactions("gas_price")
-        .dropna()
+        .dropna(subset="gas_price")
         .groupBy("local_date")
         .agg(F.kll_sketch_agg_bigint("gas_price", _QUANTILE_SKETCH_SIZE).alias("prices"))
     )
@@ -103,7 +104,7 @@ def shared_senders(chain: Chain, recipients: int = 20) -> DataFrame:
     """
     transactions = chain.transactions("from_address", "to_address").dropna(subset="to_address")
     busiest = top_rows(transactions.groupBy("to_address").count(), [F.desc("count"), "to_address"], recipients)
-    sketches = (
+    sketches = materialize(
         transactions.join(F.broadcast(busiest), "to_address")
         .groupBy("position", "to_address")
         .agg(F.theta_sketch_agg("from_address", _DISTINCT_SKETCH_BITS).alias("senders"))

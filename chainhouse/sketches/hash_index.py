@@ -13,11 +13,11 @@ from chainhouse.operators.joins import skew_join
 from chainhouse.schemas import RANGE_BLOCKS
 from chainhouse.sources.chain import Chain
 from chainhouse.sources.scratch import materialize
+from chainhouse.sources.tables import DELTA_ENCODING
 
 # A fingerprint has this many bits more than it takes to number the range's hashes, so a hash that is not in
 # the range matches once in 1,024 times at most.
 _SPARE_BITS = 10
-_DELTA_ENCODING = {"parquet.writer.version": "v2", "parquet.enable.dictionary": "false"}
 
 
 def write_hash_index(chain: Chain, path: str, range_blocks: int = RANGE_BLOCKS) -> None:
@@ -29,7 +29,7 @@ def write_hash_index(chain: Chain, path: str, range_blocks: int = RANGE_BLOCKS)
     index = skew_join(digests, lengths, "range_start").select("range_start", "bits", _fingerprint())
     order = ["range_start", "fingerprint"]
     ordered = index.repartitionByRange(*order).sortWithinPartitions(*order)
-    ordered.write.options(**_DELTA_ENCODING).partitionBy("range_start").parquet(path)
+    ordered.write.options(**DELTA_ENCODING).partitionBy("range_start").parquet(path)
 
 
 def locate_hashes(hashes: DataFrame, path: str) -> DataFrame:

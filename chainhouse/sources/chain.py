@@ -7,16 +7,20 @@ removes copies narrow; on a warehouse it is a plain pruned scan.
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainhouse import schemas
 from chainhouse.functions.identifiers import decode_key, normalize, recipient
-from chainhouse.functions.times import local_date, on_calendar
+from chainhouse.functions.numbers import floor_to
+from chainhouse.functions.times import local_date
 from chainhouse.operators.joins import skew_join
-from chainhouse.operators.serving import address_ledger, enrich_transactions, filter_block_range
+from chainhouse.operators.serving import address_ledger, enrich_transactions, filter_block_range, filter_time_range
 from chainhouse.sources.exports import read_delivery
+from chainhouse.sources.indexed import TimedTable
+from chainhouse.sources.spans import Span, in_spans, spans_of
 from chainhouse.sources.tables import RangedTable
 from chainhouse.sources.warehouse import Warehouse
 
@@ -47,13 +51,33 @@ class Chain(ABC):
         """Read ledger entries: one for the sender and one for any recipient of each transaction."""
 
     @abstractmethod
-    def filled_blocks(self) -> DataFrame:
-        """Read the `block_number` of each block that has transactions."""
+    def entry_counts(self, addresses: Keys = None) -> DataFrame:
+        """Read `address`, `block_number` and a number of ledger `entries`, in one or more rows per pair."""
 
     @abstractmethod
     def between(self, first: int | None = None, last: int | None = None) -> "Chain":
         """Narrow the chain to an inclusive block range."""
 
+    @abstractmethod
+    def during(self, start_ts: int | None, end_ts: int | None) -> "Chain":
+        """Narrow the chain to the rows whose own time is in an inclusive range, and skip the blocks far from it."""
+
+    @abstractmethod
+    def last_blocks(self, count: int) -> "Chain":
+        """Narrow the chain to an end of it that holds its last `count` blocks."""
+
+    @abstractmethod
+    def last_transactions(self, count: int) -> "Chain":
+        """Narrow the chain to an end of it that holds its last `count` transactions."""
+
+    def with_strays(self) -> "Chain":
+        """Allow transactions without a served block, which spares a join where the reader joins the blocks anyway."""
+        return self
+
+    def without_strays(self, rows: DataFrame) -> DataFrame:
+        """Keep those rows of `with_strays`, or aggregates of them, whose `block_number` is served."""
+        return rows
+
     @abstractmethod
     def deriving(self, **columns: Column) -> "Chain":
         """Let readers of transactions ask for more columns, computed from the delivered ones at the scan."""
@@ -63,10 +87,12 @@ class Chain(ABC):
         return self.transactions("block_timestamp", *columns).where(F.col("block_timestamp").isNotNull())
 
     def dated_transactions(self, *columns: str) -> DataFrame:
-        """Read `local_date` and the given columns of the transactions whose time is known."""
-        time = F.col("block_timestamp")
-        dated = self.transactions("block_timestamp", *columns).where(on_calendar(time))
-        return dated.select(local_date(time).alias("local_date"), *columns)
+        """Read `local_date` and the given columns of the transactions whose time is known.
+
+        A corrupt time that no calendar has, such as one in milliseconds, counts under the date null.
+        """
+        dated = local_date(F.col("block_timestamp")).alias("local_date")
+        return self.timed_transactions(*columns).select(dated, *columns)
 
 
 @dataclass(frozen=True, eq=False)
@@ -79,37 +105,64 @@ class ExportedChain(Chain):
 
     block_rows: DataFrame
     transaction_rows: DataFrame
+    # Whether the blocks are only a part of the export, so that finding their spans first pays off.
+    has_few_blocks: bool = False
+    keeps_strays: bool = False
 
     def blocks(self, *columns: str, **keys: Keys) -> DataFrame:
         columns = columns or schemas.BLOCKS.names
         return _distinct_matching(self._served_block_rows(), ["block_number", *columns], keys).select(*columns)
 
     def transactions(self, *columns: str, **keys: Keys) -> DataFrame:
-        return self._served(self._conformed_rows(), ["transaction_hash"], columns or schemas.TX.names, keys)
+        return self._served(self._conformed_rows, ["transaction_hash"], columns or schemas.TX.names, keys)
 
     def ledger(self, *columns: str, **keys: Keys) -> DataFrame:
         columns = columns or schemas.ADDRESS_TX.names
         if any(key is not None for key in keys.values()):
-            entries = address_ledger(self._conformed_rows())
+            entries = address_ledger(self._conformed_rows)
             return self._served(entries, ["transaction_hash", "direction"], columns, keys)
         # With nothing to filter, removing copies before a transaction becomes two entries shuffles less.
         copied = [name for name in columns if name in schemas.TX.names]
         return address_ledger(self.transactions("from_address", "to_address", *copied)).select(*columns)
 
-    def filled_blocks(self) -> DataFrame:
-        return self._served(self.transaction_rows, [], ["block_number"], {})
+    def entry_counts(self, addresses: Keys = None) -> DataFrame:
+        entries = self.with_strays().ledger("address", "block_number", address=addresses)
+        return self.without_strays(entries.groupBy(*entries.columns).agg(F.count("*").alias("entries")))
 
     def between(self, first: int | None = None, last: int | None = None) -> Chain:
-        return ExportedChain(
-            filter_block_range(self.block_rows, first, last),
-            filter_block_range(self.transaction_rows, first, last),
+        return replace(
+            self,
+            block_rows=filter_block_range(self.block_rows, first, last),
+            transaction_rows=filter_block_range(self.transaction_rows, first, last),
         )
 
+    def during(self, start_ts: int | None, end_ts: int | None) -> Chain:
+        if start_ts is None and end_ts is None:
+            return self
+        return replace(self, block_rows=filter_time_range(self.block_rows, start_ts, end_ts), has_few_blocks=True)
+
+    def last_blocks(self, count: int) -> Chain:
+        return self
+
+    def last_transactions(self, count: int) -> Chain:
+        filled = self._served(self.transaction_rows, [], ["block_number"], {})
+        return self.between(filled.orderBy(F.desc("block_number")).limit(count).agg(F.min("block_number")).first()[0])
+
+    def with_strays(self) -> Chain:
+        return replace(self, keeps_strays=True)
+
+    def without_strays(self, rows: DataFrame) -> DataFrame:
+        return skew_join(rows, self._served_block_rows(), "block_number", "left_semi")
+
     def deriving(self, **columns: Column) -> Chain:
-        return ExportedChain(self.block_rows, self._conformed_rows().withColumns(columns))
+        return replace(self, transaction_rows=self._conformed_rows.withColumns(columns), has_few_blocks=False)
 
+    @cached_property
     def _conformed_rows(self) -> DataFrame:
-        return self.transaction_rows.withColumn("to_address", recipient())
+        rows = self.transaction_rows
+        if self.has_few_blocks:
+            rows = rows.where(in_spans(F.col("block_number"), spans_of(self.block_rows)))
+        return rows.withColumn("to_address", recipient())
 
     def _served_block_rows(self) -> DataFrame:
         return filter_block_range(self.block_rows, first=1)
@@ -121,18 +174,18 @@ class ExportedChain(Chain):
         rows = _distinct_matching(rows, [*identity, "block_number", *own], keys)
         if "block_timestamp" in columns:
             rows = enrich_transactions(rows, self.blocks("block_number", "timestamp"))
-        else:
-            rows = skew_join(rows, self._served_block_rows(), "block_number", "left_semi")
+        elif not self.keeps_strays:
+            rows = self.without_strays(rows)
         return rows.select(*columns)
 
 
 @dataclass(frozen=True, eq=False)
 class StoredChain(Chain):
-    """The serving tables of a warehouse, optionally within an inclusive block range."""
+    """The serving tables of a warehouse, optionally within a span of blocks and a span of epoch seconds."""
 
     warehouse: Warehouse
-    first: int | None = None
-    last: int | None = None
+    numbers: Span = (None, None)
+    times: Span = (None, None)
     derived: Mapping[str, Column] = field(default_factory=dict)
 
     def blocks(self, *columns: str, **keys: Keys) -> DataFrame:
@@ -145,27 +198,52 @@ class StoredChain(Chain):
     def ledger(self, *columns: str, **keys: Keys) -> DataFrame:
         return self._read(self.warehouse.address_tx, keys).select(*(columns or schemas.ADDRESS_TX.names))
 
-    def filled_blocks(self) -> DataFrame:
-        return self.transactions("block_number").distinct()
+    def entry_counts(self, addresses: Keys = None) -> DataFrame:
+        return self.ledger("address", "block_number", address=addresses).withColumn("entries", F.lit(1))
 
     def between(self, first: int | None = None, last: int | None = None) -> Chain:
-        firsts = [bound for bound in (self.first, first) if bound is not None]
-        lasts = [bound for bound in (self.last, last) if bound is not None]
-        return replace(self, first=max(firsts, default=None), last=min(lasts, default=None))
+        return replace(self, numbers=_intersection(self.numbers, (first, last)))
+
+    def during(self, start_ts: int | None, end_ts: int | None) -> Chain:
+        return replace(self, times=_intersection(self.times, (start_ts, end_ts)))
+
+    def last_blocks(self, count: int) -> Chain:
+        return self._end_holding(self.warehouse.blocks, count)
+
+    def last_transactions(self, count: int) -> Chain:
+        return self._end_holding(self.warehouse.tx, count)
 
     def deriving(self, **columns: Column) -> Chain:
         return replace(self, derived={**self.derived, **columns})
 
+    def _end_holding(self, table: RangedTable, count: int) -> Chain:
+        """Take the newest partition, and twice as many each time that they turn out to have too few rows."""
+        starts, taken = table.partitions_within([self.numbers]), 1
+        while taken < len(starts):
+            end = self.between(starts[-taken])
+            if end._read(table, {}).limit(count).count() == count:
+                return end
+            taken *= 2
+        return self
+
     def _read(self, table: RangedTable, keys: Mapping[str, Keys]) -> DataFrame:
-        """Open only the partitions that can hold the wanted blocks, and only the pages that can hold other keys."""
-        numbers = keys.get("block_number")
-        if isinstance(numbers, DataFrame):
-            stored = _matching(self.warehouse.blocks.between(self.first, self.last), {"block_number": numbers})
-            rows = table.read(table.partitions_of(stored))
-        else:
-            rows = table.between(self.first, self.last) if numbers is None else table.between(numbers, numbers)
+        """Open only the partitions that can hold the wanted rows, and only the pages that can hold other keys."""
+        partitions = self._partitions_of(keys.get("block_number"))
+        if isinstance(table, TimedTable) and self.times != (None, None):
+            timely = table.partitions_during(*self.times)
+            partitions = timely if partitions is None else sorted({*partitions} & {*timely})
         listed = {column: _listed_if_few(wanted, column) for column, wanted in keys.items()}
-        return _matching(filter_block_range(rows, self.first, self.last), listed)
+        return _matching(filter_time_range(table.within([self.numbers], partitions), *self.times), listed)
+
+    def _partitions_of(self, numbers: Keys) -> list[int] | None:
+        if numbers is None:
+            return None
+        width = self.warehouse.range_blocks
+        if isinstance(numbers, DataFrame):
+            blocks = self.warehouse.blocks
+            return blocks.partitions_of(numbers.where(floor_to(F.col("block_number"), width).isin(blocks.partitions())))
+        listed = numbers if isinstance(numbers, list) else [numbers]
+        return sorted({number - number % width for number in listed if number is not None})
 
 
 def open_chain(spark: SparkSession, path: str) -> Chain:
@@ -175,6 +253,11 @@ def open_chain(spark: SparkSession, path: str) -> Chain:
     return ExportedChain(*read_delivery(spark, path, "source"))
 
 
+def _intersection(*spans: Span) -> Span:
+    firsts, lasts = ([bound for bound in bounds if bound is not None] for bounds in zip(*spans))
+    return max(firsts, default=None), min(lasts, default=None)
+
+
 def _matching(rows: DataFrame, keys: Mapping[str, Keys]) -> DataFrame:
     for column, wanted in keys.items():
         if isinstance(wanted, DataFrame):

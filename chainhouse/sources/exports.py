@@ -4,11 +4,27 @@ A *landing folder* holds `blocks/*.parquet` and `transactions/*.parquet` and gro
 A *data folder* holds one `<name>.parquet` file or folder for each table in `TABLES` that a job needs.
 """
 
-from pyspark.errors import AnalysisException
+import re
+import sys
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from functools import partial, reduce
+from urllib.parse import quote
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DecimalType, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StringType, StructField, StructType
 
 from chainhouse import schemas
+from chainhouse.sources.spans import EVERYTHING, Span, in_spans, meets_spans
+
+# The footer reader travels with its tasks, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # `source` is the first export, `late` is what arrived after it and `fork` is a fetch from another node.
 TABLES = {
@@ -27,6 +43,11 @@ TABLES = {
 
 PARQUET_FILES = "*.parquet"
 
+_FOOTER = StructType(
+    [*(StructField(name, StringType()) for name in ("path", "missing", "read_as")), *schemas.longs("lowest", "highest")]
+)
+_LONG_RANGE = (-(2**63), 2**63 - 1)
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table of a data folder. Narrower integers are widened as they are read."""
@@ -41,34 +62,36 @@ def read_delivery(spark: SparkSession, data_dir: str, delivery: str) -> tuple[Da
     )
 
 
-def scan_blocks(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Read every block file of a landing folder."""
-    return _scan(spark, f"{landing_dir}/blocks", schemas.BLOCKS)
+def scan_blocks(spark: SparkSession, landing_dir: str, spans: Sequence[Span] = EVERYTHING) -> DataFrame:
+    """Read the blocks of a landing folder, all of them or those in some spans of numbers."""
+    return read_files(spark, _landed_files(spark, f"{landing_dir}/blocks"), schemas.BLOCKS, spans)
 
 
-def scan_transactions(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Read every transaction file of a landing folder."""
-    return _scan(spark, f"{landing_dir}/transactions", schemas.TRANSACTIONS)
+def scan_transactions(spark: SparkSession, landing_dir: str, spans: Sequence[Span] = EVERYTHING) -> DataFrame:
+    """Read the transactions of a landing folder, all of them or those in some spans of blocks."""
+    return read_files(spark, _landed_files(spark, f"{landing_dir}/transactions"), schemas.TRANSACTIONS, spans)
 
 
-def file_schema(spark: SparkSession, folder: str, wanted: StructType) -> StructType:
-    """The schema with which to read the wanted columns from a folder of exported files.
+def read_files(
+    spark: SparkSession, files: DataFrame, schema: StructType, spans: Sequence[Span] = EVERYTHING
+) -> DataFrame:
+    """Read the schema's columns from each exported file that `files` has the `path` of.
 
-    Columns are picked by name, so extra ones do not matter, and integers are read as 64 bits, so their
-    width may differ between files. Unsigned 64-bit integers are the exception, as Spark only reads them as
-    decimals; one file's footer tells which columns the exporter writes that way.
+    Columns are picked by name and integers are read as 64 bits, so files may differ in extra columns and in integer
+    width. Spark reads unsigned 64-bit integers only as decimals, though. So the executors read every footer, and
+    each group of files that is typed alike gets its own scan. The footers also rule out the files that have no
+    block in the spans. Raises `ValueError` if any file lacks a column.
     """
-    try:
-        found = spark.read.parquet(folder, pathGlobFilter=PARQUET_FILES).schema
-    except AnalysisException as error:
-        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
-            return wanted
-        raise
-    missing = [name for name in wanted.names if name not in found.names]
-    if missing:
-        raise ValueError(f"The files in {folder} lack the columns {', '.join(missing)}")
-    unsigned = {field.name: field for field in found if isinstance(field.dataType, DecimalType)}
-    return StructType([unsigned.get(field.name, field) for field in wanted])
+    footers = files.select("path").mapInArrow(partial(_read_footers, wanted=schema), _FOOTER)
+    groups = defaultdict(list)
+    for file in footers.where((F.col("missing") != "") | meets_spans(F.col("lowest"), F.col("highest"), spans)).collect():
+        if file.missing:
+            raise ValueError(f"The rows of {file.path} lack the columns {file.missing}")
+        groups[file.read_as].append(re.sub(r"[][{}*?\\]", r"\\\g<0>", file.path))
+    scans = (spark.read.schema(read_as).parquet(*paths) for read_as, paths in groups.items())
+    # The filter comes before the cast, which would keep it from reaching the scan.
+    parts = [conform(scan.where(in_spans(F.col("block_number"), spans)), schema) for scan in scans]
+    return reduce(lambda rows, more: rows.union(more), parts) if parts else no_rows(spark, schema)
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -76,6 +99,45 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.selectExpr(*(f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in schema))
 
 
-def _scan(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    reader = spark.read.schema(file_schema(spark, folder, schema))
-    return conform(reader.parquet(folder, pathGlobFilter=PARQUET_FILES), schema)
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table that the optimizer knows to be empty, so that joins and unions with it cost nothing."""
+    nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema)
+    return spark.range(0).selectExpr(*nulls).limit(0)
+
+
+def _landed_files(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.format("binaryFile").load(folder, pathGlobFilter=PARQUET_FILES)
+
+
+def _read_footers(batches: Iterator[pa.RecordBatch], wanted: StructType) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        footers = [_read_footer(path, wanted) for path in batch["path"].to_pylist()]
+        yield pa.RecordBatch.from_pylist(footers, to_arrow_schema(_FOOTER))
+
+
+def _read_footer(path: str, wanted: StructType) -> dict[str, str | int]:
+    """Which wanted columns a file lacks, the schema to read it with, and its lowest and highest block."""
+    file_system, location = FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", path), safe="/:@"))
+    metadata = pq.read_metadata(location, filesystem=file_system)
+    found = {field.name: field.type for field in metadata.schema.to_arrow_schema()}
+
+    def read_as(field: StructField) -> str:
+        stored = found.get(field.name, pa.null())
+        if pa.types.is_decimal(stored):
+            return f"decimal({stored.precision}, {stored.scale})"
+        return "decimal(20, 0)" if stored == pa.uint64() else field.dataType.simpleString()
+
+    groups = map(metadata.row_group, range(metadata.num_row_groups))
+    chunks = (group.column(index) for group in groups for index in range(group.num_columns))
+    ranges = [chunk.statistics for chunk in chunks if chunk.path_in_schema == "block_number"]
+    lowest, highest = _LONG_RANGE
+    if ranges and all(known and known.has_min_max for known in ranges):
+        lowest = min(highest, *(int(known.min) for known in ranges))
+        highest = min(highest, max(int(known.max) for known in ranges))
+    return {
+        "path": path,
+        "missing": ", ".join(name for name in wanted.names if name not in found),
+        "read_as": ", ".join(f"`{field.name}` {read_as(field)}" for field in wanted),
+        "lowest": lowest,
+        "highest": highest,
+    }

@@ -1,7 +1,6 @@
 """Partitioned Parquet tables that jobs append to and merge into. Each table has one writer at a time."""
 
 import re
-from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from typing import Self
 
@@ -11,11 +10,12 @@ from pyspark.sql.types import StructType
 
 from chainhouse import schemas
 from chainhouse.functions.numbers import floor_to
-from chainhouse.sources.exports import conform
+from chainhouse.sources.exports import conform, no_rows
 from chainhouse.sources.folders import Folder, TemporaryFolder
+from chainhouse.sources.spans import Span, in_spans, meets_spans
 
-# An inclusive range of numbers, mostly of blocks. A bound of None is open.
-Span = tuple[int | None, int | None]
+# Write options that store sorted integers as their differences.
+DELTA_ENCODING = {"parquet.writer.version": "v2", "parquet.enable.dictionary": "false"}
 
 # Readers skip names that start with an underscore.
 _STAGING = "_staging"
@@ -23,7 +23,7 @@ _STAGED = "_STAGED"
 _APPLIED = "_APPLIED"
 
 # Spark names a file after its task and a UUID that all files of one write share.
-_DATA_FILE = re.compile(r"=(-?\d+)/part-\d+-([0-9a-f-]{36})[^/]*$")
+_DATA_FILE = re.compile(r"part-\d+-([0-9a-f-]{36})")
 
 
 class Table:
@@ -58,11 +58,13 @@ class Table:
         return self
 
     def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
-        """Read the rows that are stored now, of all partitions or of the given ones."""
-        rows = self._scan(self.folder)
-        if partitions is not None:
-            rows = rows.where(F.col(self._partition_column).isin(list(partitions)))
-        return rows.selectExpr(*self.schema.names)
+        """Read the rows that are stored now, of all partitions or of the given ones. No others are listed."""
+        return self._scan(self.folder, partitions).selectExpr(*self.schema.names)
+
+    def partitions(self) -> list[int]:
+        """List the numbered partitions that have been written to, emptied ones included."""
+        values = (name.partition("=")[2] for name in self._partition_names(self.folder))
+        return sorted(int(value) for value in values if value.removeprefix("-").isdigit())
 
     def partitions_of(self, rows: DataFrame) -> list[int]:
         """List the partitions in which the rows belong."""
@@ -74,11 +76,11 @@ class Table:
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Insert rows and overwrite those with a stored key, which must determine the partition."""
-        if self._partition_names(self.folder):
-            kept = self.read(self.partitions_of(rows)).join(rows, list(key), "left_anti")
-            self.replace(kept.unionByName(rows))
-        else:
+        stored = self.read(self.partitions_of(rows) if self.partitions() else [])
+        if stored.join(rows, list(key), "left_semi").isEmpty():
             self.append(rows)
+        else:
+            self.replace(stored.join(rows, list(key), "left_anti").unionByName(rows))
 
     def replace(self, rows: DataFrame, partitions: Iterable[int] = ()) -> None:
         """Make the rows the whole content of their partitions, and empty any other of `partitions`.
@@ -93,9 +95,8 @@ class Table:
             staged.remove()
             raise
         for partition in partitions:
-            name = f"{self._partition_column}={partition}"
-            if (self.folder / name).exists():
-                (staged / name).create()
+            if self._partition(self.folder, partition).exists():
+                self._partition(staged, partition).create()
         staged.mark(_STAGED)
         self._apply(staged)
         staged.remove()
@@ -105,11 +106,11 @@ class Table:
 
         Every append leaves files of its own, which are small and sorted only within themselves.
         """
-        writes = defaultdict(set)
-        for file in self.prepare().read().inputFiles():
-            partition, write_id = _DATA_FILE.search(file).groups()
-            writes[int(partition)].add(write_id)
-        scattered = sorted(partition for partition, ids in writes.items() if len(ids) > most_writes)
+
+        def writes(partition: int) -> set[str]:
+            return {file[1] for file in map(_DATA_FILE.match, self._partition(self.folder, partition).names()) if file}
+
+        scattered = [partition for partition in self.prepare().partitions() if len(writes(partition)) > most_writes]
         if scattered:
             self.replace(self.read(scattered))
         return scattered
@@ -123,9 +124,19 @@ class Table:
                 rows.drop(self._partition_column).limit(0).write.mode("overwrite").parquet((self.folder / name).path)
         staged.mark(_APPLIED)
 
-    def _scan(self, folder: Folder) -> DataFrame:
+    def _scan(self, folder: Folder, partitions: Iterable[int] | None = None) -> DataFrame:
         added = [] if self._partition_column in self.schema.names else schemas.longs(self._partition_column)
-        return folder.spark.read.schema(StructType([*self.schema, *added])).parquet(folder.path)
+        schema = StructType([*self.schema, *added])
+        if partitions is None:
+            return folder.spark.read.schema(schema).parquet(folder.path)
+        wanted = (self._partition(folder, partition) for partition in partitions)
+        paths = [partition.path for partition in wanted if partition.exists()]
+        if not paths:
+            return no_rows(folder.spark, schema)
+        return folder.spark.read.schema(schema).option("basePath", folder.path).parquet(*paths)
+
+    def _partition(self, folder: Folder, partition: int) -> Folder:
+        return folder / f"{self._partition_column}={partition}"
 
     def _write(self, rows: DataFrame, folder: Folder) -> None:
         placed = conform(rows, self.schema).withColumn(self._partition_column, self._partition_value)
@@ -157,14 +168,25 @@ class RangedTable(Table):
         super().__init__(folder, schema, "range_start", floor_to(self._number, width), order or [column], write_options)
 
     def between(self, first: int | None = None, last: int | None = None) -> DataFrame:
-        """Read an inclusive range. Spark cannot tell its partitions from the numbers, so they are spelled out."""
-        rows, start = self._scan(self.folder), F.col(self._partition_column)
-        if first is not None:
-            rows = rows.where((self._number >= first) & (start > first - self._width))
-        if last is not None:
-            rows = rows.where((self._number <= last) & (start <= last))
-        return rows.drop(self._partition_column)
-
-    def append_unseen(self, rows: DataFrame, key: Sequence[str], span: Span) -> None:
-        """Add those of the rows, one per key, whose key is not stored. Only the span in which they lie is read."""
-        self.append(rows.join(self.between(*span), list(key), "left_anti"))
+        """Read an inclusive range."""
+        return self.within([(first, last)])
+
+    def within(self, spans: Sequence[Span], among: Iterable[int] | None = None) -> DataFrame:
+        """Read the rows in some spans from only the partitions that meet them, optionally among the given ones."""
+        start = F.col(self._partition_column)
+        rows = self._scan(self.folder, self.partitions_within(spans, among))
+        wanted = in_spans(self._number, spans) & meets_spans(start, start + (self._width - 1), spans)
+        return rows.where(wanted).drop(self._partition_column)
+
+    def partitions_within(self, spans: Sequence[Span], among: Iterable[int] | None = None) -> list[int]:
+        """List those of the given partitions, by default of the stored ones, that meet one of the spans."""
+
+        def meets(start: int, first: int | None, last: int | None) -> bool:
+            return (first is None or first < start + self._width) and (last is None or start <= last)
+
+        starts = self.partitions() if among is None else among
+        return [start for start in starts if any(meets(start, *span) for span in spans)]
+
+    def append_unseen(self, rows: DataFrame, key: Sequence[str], spans: Sequence[Span]) -> None:
+        """Add those of the rows, one per key, whose key is not stored. Only the spans in which they lie are read."""
+        self.append(rows.join(self.within(spans), list(key), "left_anti"))

@@ -9,6 +9,8 @@ from pyspark.sql.types import StructType
 
 from chainhouse import schemas
 from chainhouse.sources.folders import Folder
+from chainhouse.sources.indexed import TimedTable, TransactionTable
+from chainhouse.sources.spans import Span, spans_of
 from chainhouse.sources.tables import RangedTable, Table
 
 # The name under which the load of the serving tables keeps its checkpoint.
@@ -38,8 +40,10 @@ class Warehouse:
         recorded = (folder / _LAYOUT).names()
         self.range_blocks = int(recorded[0]) if recorded else range_blocks
 
-        self.blocks = self.ranged_table("blocks", schemas.BLOCKS)
-        self.tx = self.ranged_table("tx", schemas.TX, schemas.POSITION, **_HASH_BLOOM_FILTER)
+        self.blocks = TimedTable(folder / "blocks", schemas.BLOCKS, width=self.range_blocks)
+        self.tx = TransactionTable(
+            folder / "tx", schemas.TX, width=self.range_blocks, order=schemas.POSITION, write_options=_HASH_BLOOM_FILTER
+        )
         self.address_tx = self.ranged_table("address_tx", schemas.ADDRESS_TX, schemas.LEDGER_KEY)
         self.ingestion_meta = Table(
             folder / "ingestion_meta", schemas.INGESTION_META, "pipeline_name", F.col("pipeline_name")
@@ -57,9 +61,13 @@ class Warehouse:
             table.prepare()
         return self
 
-    def ranged_table(self, name: str, schema: StructType, order: Sequence[str] = (), **options: str) -> RangedTable:
+    def ranged_table(self, name: str, schema: StructType, order: Sequence[str] = ()) -> RangedTable:
         """A table of this warehouse that is partitioned by block range."""
-        return RangedTable(self.folder / name, schema, width=self.range_blocks, order=order, write_options=options)
+        return RangedTable(self.folder / name, schema, width=self.range_blocks, order=order)
+
+    def spans_of(self, rows: DataFrame) -> list[Span]:
+        """Spans that hold the blocks of the rows and meet only the partitions in which those belong."""
+        return spans_of(rows, self.range_blocks)
 
     def create_views(self) -> None:
         """Let `spark.sql` query the four tables by name, as they are now."""

@@ -1,46 +1,34 @@
 """Streams that only ever add rows: transactions matched with their block, and alerts for watched addresses."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chainhouse import schemas
 from chainhouse.operators.joins import skew_join
 from chainhouse.sources.chain import Chain
-from chainhouse.sources.scratch import materialized
-from chainhouse.sources.tables import RangedTable, Span
-from chainhouse.streaming.feed import Feed
+from chainhouse.sources.spans import Span
+from chainhouse.sources.tables import RangedTable
+from chainhouse.streaming.feed import HEADERS, Feed
 
-WAITING = schemas.subset(schemas.TX, "transaction_hash", *schemas.POSITION)
-HEADERS = schemas.subset(schemas.BLOCKS, "block_number", "timestamp", "base_fee_per_gas")
-MATCHES = StructType([*WAITING, schemas.TX["block_timestamp"], schemas.BLOCKS["base_fee_per_gas"]])
+_MATCHED = ["transaction_hash", *schemas.POSITION]
+MATCHES = StructType([*schemas.subset(schemas.TX, *_MATCHED, "block_timestamp"), schemas.BLOCKS["base_fee_per_gas"]])
 
 _ALERTED = ["address", "transaction_hash", "direction", "counterparty", "block_number", "value_string", "success"]
 ALERTS = schemas.subset(schemas.ADDRESS_TX, *_ALERTED)
 
 
 def follow_block_matches(feed: Feed) -> DataFrame:
-    """Append each transaction to `matches`, with its block's time and base fee, once both have arrived.
-
-    Headers are kept for transactions that are still to come. A transaction waits only until its block is there.
-    """
-    headers = RangedTable(feed.folder / "headers", HEADERS).prepare()
-    waiting = RangedTable(feed.folder / "waiting", WAITING).prepare()
+    """Append each transaction to `matches`, with its block's time and base fee, once both have arrived."""
     matches = RangedTable(feed.folder / "matches", MATCHES).prepare()
 
-    def store(batch: DataFrame, span: Span, _batch_id: int) -> None:
-        is_block = F.col("is_block").isNotNull()
-        headers.append_unseen(batch.where(is_block).select(*HEADERS.names).distinct(), ["block_number"], span)
-
-        partitions = waiting.partitions_of(batch)
-        unmatched = batch.where(~is_block).select(*WAITING.names).union(waiting.read(partitions)).distinct()
-        known = headers.read(partitions).withColumns({"block_timestamp": F.col("timestamp"), "found": F.lit(True)})
-        with materialized(skew_join(unmatched, known, "block_number", "left")) as joined:
-            matches.append_unseen(joined.where("found"), ["transaction_hash"], span)
-            waiting.replace(joined.where(F.isnull("found")), partitions)
+    def store(chain: Chain, spans: Sequence[Span], _batch_id: int) -> None:
+        headers = chain.blocks(*HEADERS.names).withColumnRenamed("timestamp", "block_timestamp")
+        matched = skew_join(chain.with_strays().transactions(*_MATCHED), headers, "block_number")
+        matches.append_unseen(matched, ["transaction_hash"], spans)
 
-    blocks = feed.blocks().select(*HEADERS.names, F.lit(True).alias("is_block"))
-    feed.for_each_batch(blocks.unionByName(feed.transactions().select(*WAITING.names), allowMissingColumns=True), store)
+    feed.for_each_chain(_MATCHED, store)
     return matches.read()
 
 
@@ -48,8 +36,8 @@ def follow_watchlist(feed: Feed, watchlist: DataFrame) -> DataFrame:
     """Append one row to `alerts` for each time that a watched `address` sends or receives a transaction."""
     alerts = RangedTable(feed.folder / "alerts", ALERTS).prepare()
 
-    def store(chain: Chain, span: Span, _batch_id: int) -> None:
-        alerts.append_unseen(chain.ledger(*_ALERTED, address=watchlist), ["transaction_hash", "direction"], span)
+    def store(chain: Chain, spans: Sequence[Span], _batch_id: int) -> None:
+        alerts.append_unseen(chain.ledger(*_ALERTED, address=watchlist), ["transaction_hash", "direction"], spans)
 
     feed.for_each_chain(["from_address", *_ALERTED], store)
     return alerts.read()

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -9,14 +10,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from chainhouse import schemas
-from chainhouse.operators.serving import extent, filter_block_range, settle_blocks
+from chainhouse.operators.joins import skew_join
+from chainhouse.operators.serving import settle_blocks
 from chainhouse.sources.chain import Chain, ExportedChain
-from chainhouse.sources.exports import PARQUET_FILES, conform, file_schema, scan_blocks
+from chainhouse.sources.exports import PARQUET_FILES, read_files
 from chainhouse.sources.folders import Folder
-from chainhouse.sources.tables import RangedTable, Span
+from chainhouse.sources.spans import Span, spans_of
+from chainhouse.sources.tables import RangedTable
 
+HEADERS = schemas.subset(schemas.BLOCKS, "block_number", "timestamp", "base_fee_per_gas")
 BATCH_ID = StructField("batch_id", LongType())
 
+_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -37,32 +43,26 @@ class Feed:
         """Where the job keeps its progress and its tables."""
         return Folder(self.spark, self.job_dir)
 
-    def blocks(self) -> DataFrame:
-        """The stream of arriving blocks above 0, copies included."""
-        return filter_block_range(self._files("blocks", schemas.BLOCKS), first=1)
-
-    def transactions(self) -> DataFrame:
-        """The stream of arriving transactions, copies included."""
-        return self._files("transactions", schemas.TRANSACTIONS)
-
-    def for_each_batch(self, rows: DataFrame, store: Callable[[DataFrame, Span, int], None]) -> None:
-        """Run a stream, handing `store` the rows, the span of blocks and the number of each batch that has any.
+    def for_each_batch(self, kinds: Sequence[str], store: Callable[[DataFrame, DataFrame, int], None]) -> None:
+        """Follow "blocks", "transactions" or both, and hand `store` each batch's rows of either kind and its number.
 
-        An error in `store` ends the stream and is raised here as it is, not wrapped by Spark.
+        The stream is one of file names, so that the files may differ in their types. Blocks are those above 0, and
+        copies are included. An error in `store` ends the stream and is raised here as it is, not wrapped by Spark.
         """
         errors = []
 
-        def store_unless_empty(batch: DataFrame, batch_id: int) -> None:
-            count, span = extent(batch)
+        def read_and_store(files: DataFrame, batch_id: int) -> None:
             try:
-                if count:
-                    store(batch, span, batch_id)
+                blocks = read_files(self.spark, files.where("kind = 'blocks'"), schemas.BLOCKS, [(1, None)])
+                transactions = read_files(self.spark, files.where("kind = 'transactions'"), schemas.TRANSACTIONS)
+                store(blocks, transactions, batch_id)
             except Exception as error:
                 errors.append(error)
                 raise
 
+        arriving = reduce(lambda files, more: files.union(more), map(self._files, kinds))
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = rows.writeStream.foreachBatch(store_unless_empty).trigger(**trigger)
+        writer = arriving.writeStream.foreachBatch(read_and_store).trigger(**trigger)
         query = writer.option("checkpointLocation", (self.folder / "progress").path).start()
         try:
             query.awaitTermination()
@@ -73,16 +73,31 @@ class Feed:
         finally:
             query.stop()
 
-    def for_each_chain(self, columns: Sequence[str], store: Callable[[Chain, Span, int], None]) -> None:
-        """Run the transactions as batches, each a chain of the given columns over the blocks landed by then."""
-
-        def store_as_chain(batch: DataFrame, span: Span, batch_id: int) -> None:
-            blocks = settle_blocks(scan_blocks(self.spark, self.landing_dir))
-            store(ExportedChain(blocks, batch).between(*span), span, batch_id)
+    def for_each_chain(self, columns: Sequence[str], store: Callable[[Chain, Sequence[Span], int], None]) -> None:
+        """Hand `store`, as a chain with its spans, the given columns of the transactions that each batch completes.
 
+        A transaction is complete once its block has arrived too. Until then it is kept in the table `waiting`, and
+        headers are kept in `headers` for the transactions that are still to come.
+        """
         wanted = {"transaction_hash", "block_number", "to_address", *columns}
-        arriving = self.transactions().select(*(name for name in schemas.TRANSACTIONS.names if name in wanted))
-        self.for_each_batch(arriving, store_as_chain)
+        kept = StructType([field for field in schemas.TRANSACTIONS if field.name in wanted])
+        headers = RangedTable(self.folder / "headers", HEADERS).prepare()
+        waiting = RangedTable(self.folder / "waiting", kept).prepare()
+
+        def match_and_store(blocks: DataFrame, transactions: DataFrame, batch_id: int) -> None:
+            arrived = transactions.where(F.col("block_number") > 0).select(*kept.names)
+            spans = spans_of(blocks.select("block_number").union(arrived.select("block_number")))
+            if not spans:
+                return
+            headers.append_unseen(settle_blocks(blocks), ["block_number"], spans)
+            known = headers.within(spans)
+            store(ExportedChain(known, arrived.union(waiting.within(spans))), spans, batch_id)
+            # This comes last, so that a batch which is repeated before it still finds what was waiting.
+            partitions = waiting.partitions_within(spans)
+            unmatched = skew_join(arrived.union(waiting.read(partitions)), known, "block_number", "left_anti")
+            waiting.replace(unmatched.distinct(), partitions)
+
+        self.for_each_batch(["blocks", "transactions"], match_and_store)
 
     def for_each_first_sighting(self, columns: Sequence[str], store: Callable[[DataFrame, int], None]) -> None:
         """Hand `store` each served transaction once, in the batch that first brings it.
@@ -92,16 +107,16 @@ class Feed:
         recorded = schemas.subset(schemas.TX, "transaction_hash", "block_number", *columns)
         seen = RangedTable(self.folder / "seen", StructType([*recorded, BATCH_ID])).prepare()
 
-        def record_and_store(chain: Chain, span: Span, batch_id: int) -> None:
+        def record_and_store(chain: Chain, spans: Sequence[Span], batch_id: int) -> None:
             arrived = chain.transactions(*recorded.names).withColumn("batch_id", F.lit(batch_id))
-            seen.append_unseen(arrived, ["transaction_hash"], span)
-            store(seen.between(*span).where(F.col("batch_id") == batch_id), batch_id)
+            seen.append_unseen(arrived, ["transaction_hash"], spans)
+            store(seen.within(spans).where(F.col("batch_id") == batch_id), batch_id)
 
         self.for_each_chain(columns, record_and_store)
 
-    def _files(self, name: str, schema: StructType) -> DataFrame:
-        folder = f"{self.landing_dir}/{name}"
-        reader = self.spark.readStream.schema(file_schema(self.spark, folder, schema))
+    def _files(self, kind: str) -> DataFrame:
+        reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILE)
         # By default Spark passes over a file that is a week older than the newest one it has seen.
         reader = reader.options(maxFilesPerTrigger=self.files_per_batch, maxFileAge="36500d")
-        return conform(reader.parquet(folder, pathGlobFilter=PARQUET_FILES), schema)
+        files = reader.load(f"{self.landing_dir}/{kind}", pathGlobFilter=PARQUET_FILES)
+        return files.select("path", F.lit(kind).alias("kind"))

@@ -3,11 +3,8 @@
 from pyspark.sql import DataFrame
 
 from chainhouse.operators.blocks import highest_block
-from chainhouse.operators.serving import filter_block_range
 from chainhouse.plans.load import Progress, log_progress, store_batch
-from chainhouse.plans.sizing import pending_counts
 from chainhouse.sources.exports import scan_transactions
-from chainhouse.sources.tables import Span
 from chainhouse.sources.warehouse import Warehouse
 from chainhouse.streaming.feed import Feed
 
@@ -21,12 +18,12 @@ def follow_blocks(feed: Feed, warehouse: Warehouse, progress: Progress = log_pro
     """
     warehouse.prepare()
 
-    def store(blocks: DataFrame, span: Span, _batch_id: int) -> None:
-        transactions = filter_block_range(scan_transactions(feed.spark, feed.landing_dir), *span)
-        tx_rows = pending_counts(blocks, transactions, checkpoint=0).first().tx_rows
-        store_batch(warehouse, blocks, transactions, span, tx_rows, progress)
+    def store(blocks: DataFrame, _transactions: DataFrame, _batch_id: int) -> None:
+        spans = warehouse.spans_of(blocks)
+        if spans:
+            store_batch(warehouse, blocks, scan_transactions(feed.spark, feed.landing_dir, spans), progress)
 
-    feed.for_each_batch(feed.blocks(), store)
+    feed.for_each_batch(["blocks"], store)
     if not feed.interval:
         _raise_checkpoint(warehouse)
 

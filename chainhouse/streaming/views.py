@@ -1,10 +1,10 @@
 """Stored tables that are corrected after every batch of arriving transactions.
 
-Each job returns its table once the stream has drained. A row's `batch_id` is the last batch that added to it. It is
-written with the totals, so it shows when a repeated batch is already counted.
+Each job returns its table once the stream has drained. A batch's number is written with its totals, so it shows
+when a repeated batch is already counted.
 """
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,18 +18,19 @@ from chainhouse.operators.addresses import summarize_entries
 from chainhouse.operators.gas import price_sums
 from chainhouse.operators.serving import both_sides
 from chainhouse.operators.transactions import RECENT_COLUMNS, newest_first, recent_transactions
-from chainhouse.plans.summaries import ADDRESS_TOTALS, Combine, accumulate, address_table
+from chainhouse.plans.summaries import ADDRESS_TOTALS
 from chainhouse.sources.chain import Chain
-from chainhouse.sources.tables import RangedTable, Span, Table
+from chainhouse.sources.spans import Span
+from chainhouse.sources.tables import RangedTable
+from chainhouse.sources.totals import Totals
 from chainhouse.streaming.feed import BATCH_ID, Feed
 
 SERIES = StructType(
     [*schemas.longs("bucket_ts", "tx_count", "priced_tx"), StructField("price_total", DecimalType(38, 0)), BATCH_ID]
 )
 
-_SERIES_TOTALS = {"tx_count": F.sum, "priced_tx": F.sum, "price_total": F.sum}
+_SERIES_TOTALS = {"tx_count": F.sum, "priced_tx": F.sum, "price_total": F.sum, "batch_id": F.max}
 _SUMMARY_TOTALS = {"sent_count": F.sum, "received_count": F.sum, **ADDRESS_TOTALS}
-SUMMARIES = StructType([schemas.ADDRESS_TX["address"], *schemas.longs(*_SUMMARY_TOTALS), BATCH_ID])
 
 
 def follow_gas_series(feed: Feed, bucket_s: int = 5 * MINUTE) -> DataFrame:
@@ -39,7 +40,10 @@ def follow_gas_series(feed: Feed, bucket_s: int = 5 * MINUTE) -> DataFrame:
 
     def store(transactions: DataFrame, batch_id: int) -> None:
         sums = price_sums(transactions.dropna(subset="block_timestamp"), bucket_ts)
-        _add_once(series, sums, "bucket_ts", _SERIES_TOTALS, batch_id)
+        touched = series.read(series.partitions_of(sums))
+        if touched.where(F.col("batch_id") == batch_id).isEmpty():
+            together = touched.unionByName(sums.withColumn("batch_id", F.lit(batch_id))).groupBy("bucket_ts")
+            series.replace(together.agg(*(combine(name).alias(name) for name, combine in _SERIES_TOTALS.items())))
 
     feed.for_each_first_sighting(["block_timestamp", "gas_price"], store)
     mean = gwei_per(F.col("price_total"), F.col("priced_tx"))
@@ -48,27 +52,22 @@ def follow_gas_series(feed: Feed, bucket_s: int = 5 * MINUTE) -> DataFrame:
 
 def follow_address_summaries(feed: Feed) -> DataFrame:
     """Keep every address's counts by direction and its first and latest block in `summaries`."""
-    summaries = address_table(feed.folder / "summaries", SUMMARIES).prepare()
+    summaries = Totals(feed.folder / "summaries", schemas.ADDRESS_TX["address"], _SUMMARY_TOTALS).prepare()
 
     def store(transactions: DataFrame, batch_id: int) -> None:
-        _add_once(summaries, summarize_entries(both_sides(transactions)), "address", _SUMMARY_TOTALS, batch_id)
+        summaries.add(summarize_entries(both_sides(transactions)), batch_id)
 
     feed.for_each_first_sighting(["from_address", "to_address"], store)
-    return summaries.read().drop("batch_id")
+    return summaries.read()
 
 
 def follow_recent_transactions(feed: Feed, limit: int = 20) -> DataFrame:
     """Keep the last transactions in chain order in `recent`. That list is all the state that this needs."""
     recent = RangedTable(feed.folder / "recent", schemas.subset(schemas.TX, *RECENT_COLUMNS)).prepare()
 
-    def store(chain: Chain, _span: Span, _batch_id: int) -> None:
+    def store(chain: Chain, _spans: Sequence[Span], _batch_id: int) -> None:
         listed, arrived = recent.read(), recent_transactions(chain, limit).drop("position")
         recent.replace(newest_first(arrived.union(listed).distinct(), limit), recent.partitions_of(listed))
 
     feed.for_each_chain(RECENT_COLUMNS, store)
     return newest_first(recent.read(), limit)
-
-
-def _add_once(table: Table, additions: DataFrame, key: str, totals: Mapping[str, Combine], batch_id: int) -> None:
-    if not table.read().where(F.col("batch_id") == batch_id).count():
-        accumulate(table, additions.withColumn("batch_id", F.lit(batch_id)), key, {**totals, "batch_id": F.max})

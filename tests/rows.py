@@ -13,6 +13,7 @@ from chainhouse.sources.exports import TABLES
 
 GWEI = 10**9
 ETH = 10**18
+INTEGER_TYPES = (pa.int32(), pa.int64(), pa.uint32(), pa.uint64())
 
 
 def address(number):
@@ -75,6 +76,19 @@ def land(landing_dir, blocks=(), transactions=()):
     return str(landing_dir)
 
 
+def write_blocks(landing_dir, number, integer_type, **extra):
+    """Land one block in a file whose integers have the given type, with extra columns before the usual ones."""
+    table = with_integers(arrow_table([block(number, gas_used=7)], schemas.BLOCKS), integer_type)
+    for name, value in extra.items():
+        table = table.add_column(0, name, [[value]])
+    pq.write_table(table, f"{land(landing_dir)}/blocks/{number}.parquet")
+
+
+def with_integers(table, integer_type):
+    fields = [field.with_type(integer_type) if field.type == pa.int64() else field for field in table.schema]
+    return table.cast(pa.schema(fields))
+
+
 def write_data_folder(folder, **tables):
     """Write a data folder. Tables that are not given are empty."""
     for name, schema in TABLES.items():

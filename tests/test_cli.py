@@ -31,6 +31,22 @@ def test_pages_show_readable_values(warehouse, capsys, command, arguments, expec
     assert [text for text in expected if text not in shown] == []
 
 
+@pytest.mark.parametrize(
+    ("command", "term", "reason"),
+    [
+        ("tx", "0x12", "wrong length"),
+        ("tx", "z" * 64, "not hexadecimal"),
+        ("tx", "0" * 64, "not found"),
+        ("address", "z" * 40, "not hexadecimal"),
+        ("address", "0" * 40, "not found"),
+        ("block", "4", "not found"),
+    ],
+)
+def test_a_failed_lookup_says_why(warehouse, caplog, command, term, reason):
+    assert main([command, warehouse, term]) == 1
+    assert reason in caplog.text
+
+
 def test_a_report_takes_parameters_and_can_be_written(spark, warehouse, tmp_path):
     output = str(tmp_path / "report")
     assert main(["--output", output, "report", "recent_blocks", warehouse, "limit=2"]) == 0

@@ -146,12 +146,13 @@ def test_a_small_table_of_keys_is_matched_before_copies_are_shuffled(spark, expo
 
 
 def test_a_stored_block_is_read_from_one_partition_without_a_shuffle(stored, capsys):
-    blocks.block_detail(stored, 3).explain("formatted")
-    plan = capsys.readouterr().out
-    assert "<= 3)]" in next(line for line in plan.splitlines() if line.startswith("PartitionFilters"))
-    assert "Exchange" not in plan
+    found = blocks.block_detail(stored, 3)
+    found.explain("formatted")
+    assert len({file.rpartition("/")[0] for file in found.inputFiles()}) == 1 < len(stored.warehouse.blocks.partitions())
+    assert "Exchange" not in capsys.readouterr().out
 
 
 def test_a_time_range_reaches_the_scan(chain, capsys):
-    gas.gas_series(chain, 100, 200, 60).explain("formatted")
+    gas.gas_series(chain, 100, BLOCKS[2]["timestamp"], 60).explain("formatted")
     assert "timestamp,100)" in capsys.readouterr().out
+    assert not gas.gas_series(chain, 100, 200, 60).inputFiles()

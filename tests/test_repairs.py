@@ -5,7 +5,7 @@ import pytest
 from chainhouse import schemas
 from chainhouse.plans import quarantine, repairs, summaries
 from chainhouse.sources.warehouse import Warehouse
-from tests.rows import A, B, C, Stopped, block, block_hash, chain_of, delivery, frame, stop_after, tx, tx_hash, values
+from tests.rows import A, B, C, Stopped, address, block, block_hash, chain_of, delivery, frame, stop_after, tx, tx_hash, values
 
 BLOCKS = [block(1), block(2), block(11), block(21, timestamp=None)]
 TRANSACTIONS = [tx(1, 1, 0), tx(2, 2, 0), tx(3, 2, 1, A, None), tx(4, 11, 0), tx(5, 21, 0, C, A)]
@@ -88,3 +88,26 @@ def test_summaries_take_in_overlapping_batches_once(spark, tmp_path):
         (B, 3, 1, 11, "unchanged"),
         (C, 1, 21, 21, "inserted"),
     ]
+
+
+def test_small_merges_leave_the_stored_summary_alone_and_keep_few_layers(spark, tmp_path):
+    history = [tx(number, 1, number, address(number), None) for number in range(1, 200)]
+    later = [tx(1_000 + number, number, 0, A, None) for number in range(2, 8)]
+    chain = chain_of(spark, [block(number) for number in range(1, 8)], history + later)
+    summary = summaries.summary_table(spark, tmp_path)
+    summaries.merge_address_summaries(summary, chain.between(last=1))
+    base = set(tmp_path.rglob("*.parquet"))
+    for head in range(2, 8):
+        summaries.merge_address_summaries(summary, chain.between(last=head))
+    assert base < set(tmp_path.rglob("*.parquet")) and len(list(tmp_path.glob("layer=*"))) == 2
+    assert values(summary.read())[:2] == [(A, 7, 1, 7), (B, 1, 1, 1)]
+
+
+def test_a_large_merge_folds_all_layers_into_one(spark, tmp_path):
+    summary = summaries.summary_table(spark, tmp_path).prepare()
+    for version, size in enumerate((100, 20, 3, 90)):
+        batch = spark.range(size).selectExpr("binary(string(id)) AS address", "1 AS tx_count")
+        for _ in range(2):
+            summary.add(batch.selectExpr("*", f"{version} AS first_block", f"{version} AS latest_block"), version)
+    assert values(spark.read.parquet(str(tmp_path)).groupBy("layer").count()) == [(0, 100)]
+    assert (summary.version(), sum(count for (count,) in values(summary.read(), "tx_count"))) == (3, 213)

@@ -1,5 +1,6 @@
 """Reading exports, and tables that survive an interrupted write."""
 
+from itertools import permutations
 from types import SimpleNamespace
 
 import pyarrow as pa
@@ -12,19 +13,10 @@ from chainhouse.sources import exports, scratch
 from chainhouse.sources.folders import Folder
 from chainhouse.sources.tables import Table
 from chainhouse.sources.warehouse import Warehouse
-from tests.rows import Stopped, arrow_table, block, frame, land, values
+from tests.rows import INTEGER_TYPES, Stopped, arrow_table, block, frame, land, values, write_blocks
 
 
-def write_blocks(landing, number, integer_type, **extra):
-    table = arrow_table([block(number, gas_used=7)], schemas.BLOCKS)
-    fields = [field.with_type(integer_type) if field.type == pa.int64() else field for field in table.schema]
-    table = table.cast(pa.schema(fields))
-    for name, value in extra.items():
-        table = table.add_column(0, name, [[value]])
-    pq.write_table(table, f"{land(landing)}/blocks/{number}.parquet")
-
-
-@pytest.mark.parametrize("types", [(pa.int32(), pa.int64(), pa.uint32()), (pa.uint64(), pa.uint64(), pa.int32())])
+@pytest.mark.parametrize("types", [*permutations(INTEGER_TYPES, 3), (pa.uint64(), pa.uint64(), pa.int32())])
 def test_files_may_differ_in_integer_width_and_extra_columns(spark, tmp_path, types):
     for number, integer_type in enumerate(types, start=1):
         write_blocks(tmp_path, number, integer_type, **{f"extra_{number}": "x"})
@@ -40,6 +32,29 @@ def test_files_without_a_needed_column_are_rejected(spark, tmp_path):
         exports.scan_blocks(spark, str(tmp_path))
 
 
+@pytest.mark.parametrize("name", ["0.parquet", "2.parquet"])
+def test_a_missing_column_is_refused_in_any_file(spark, tmp_path, name):
+    write_blocks(tmp_path, 1, pa.int64())
+    pq.write_table(arrow_table([block(2)], schemas.BLOCKS).drop(["timestamp"]), tmp_path / "blocks" / name)
+    with pytest.raises(ValueError, match=f"{name} lack the columns timestamp"):
+        exports.scan_blocks(spark, str(tmp_path))
+
+
+def test_a_span_skips_other_files_and_reaches_the_scan_of_unsigned_ones(spark, tmp_path, capsys):
+    for number in (1, 2):
+        write_blocks(tmp_path, number, pa.uint64())
+    scanned = exports.scan_blocks(spark, str(tmp_path), [(2, None)])
+    scanned.explain("formatted")
+    assert "GreaterThanOrEqual(block_number,2)" in capsys.readouterr().out
+    assert (len(scanned.inputFiles()), values(scanned, "block_number")) == (1, [(2,)])
+
+
+def test_files_without_statistics_or_with_odd_names_are_read(spark, tmp_path):
+    path = f"{land(tmp_path)}/blocks/a [b]{{c}} 100%#é.parquet"
+    pq.write_table(arrow_table([block(1), block(2)], schemas.BLOCKS), path, write_statistics=False)
+    assert values(exports.scan_blocks(spark, str(tmp_path), [(2, 2)]), "block_number") == [(2,)]
+
+
 @pytest.fixture
 def table(spark, tmp_path):
     """The numbers 0 to 29 in three partitions."""

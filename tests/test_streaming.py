@@ -6,6 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from chainhouse import schemas
@@ -15,6 +16,7 @@ from chainhouse.sources.warehouse import Warehouse
 from chainhouse.streaming import events, sessions, views
 from chainhouse.streaming.feed import Feed
 from chainhouse.streaming.load import follow_blocks
+from tests import rows
 from tests.rows import GWEI, A, B, C, Stopped, block, chain_of, frame, land, stop_after, tx, tx_hash, values
 from tests.small_chain import BLOCKS, TRANSACTIONS
 
@@ -162,5 +164,35 @@ def test_a_watching_stream_takes_up_blocks_that_land_after_its_start(spark, feed
     assert values(series.result()) == [(900, 1.0, 1), (1_800, 1.0, 1)]
 
 
+@pytest.mark.parametrize(
+    ("job", "column", "expected"),
+    [
+        (events.follow_watchlist, "direction", [(0,)]),
+        (views.follow_gas_series, "tx_count", [(1,)]),
+        (views.follow_address_summaries, "tx_count", [(1,), (1,)]),
+        (views.follow_recent_transactions, "position", [(1,)]),
+        (sessions.follow_sender_sessions, "tx_count", [(1,)]),
+    ],
+)
+def test_a_transaction_that_lands_before_its_block_counts_once(spark, feed, crash_once, job, column, expected):
+    watchlist = [frame(spark, [{"address": A}], schemas.WATCHLIST)] * (job is events.follow_watchlist)
+    land(feed.landing_dir, transactions=[tx(1, 1, 0)] * 2)
+    assert job(feed, *watchlist).isEmpty()
+    land(feed.landing_dir, [block(1)])
+    crash_once(lambda: job(feed, *watchlist))
+    assert values(job(feed, *watchlist), column) == expected
+
+
+def test_streamed_files_may_differ_in_integer_type(spark, feed, tmp_path):
+    for number, integer_type in enumerate(rows.INTEGER_TYPES, start=1):
+        rows.write_blocks(feed.landing_dir, number, integer_type)
+        table = rows.with_integers(rows.arrow_table([tx(number, number, 0)], schemas.TRANSACTIONS), integer_type)
+        pq.write_table(table, f"{feed.landing_dir}/transactions/{number}.parquet")
+    mixed, warehouse = replace(feed, files_per_batch=2), Warehouse(spark, tmp_path / "warehouse")
+    assert values(views.follow_gas_series(mixed, bucket_s=10_000)) == [(0, 1.0, 4)]
+    follow_blocks(replace(mixed, job_dir=str(tmp_path / "load")), warehouse)
+    assert values(warehouse.tx.read(), "block_number", "gas_price") == [(number, GWEI) for number in (1, 2, 3, 4)]
+
+
 def test_a_stream_without_files_has_an_empty_table(feed):
     assert events.follow_block_matches(feed).isEmpty()
