@@ -35,9 +35,10 @@ class Archive:
         verified = _checked(F.col("computed"), honest, "A payload does not have its declared digest ", "declared")
         addressed = described.withColumn("digest", F.when(F.col("has_body"), verified).otherwise(F.col("declared")))
 
-        payloads = addressed.where("has_body").select("digest", F.col("body").alias("payload")).dropDuplicates(["digest"])
+        bodies = addressed.where("has_body").select("digest", F.col("body").alias("payload"))
+        unseen = bodies.dropDuplicates(["digest"]).join(self.payloads().select("digest"), "digest", "left_anti")
         with releasing_shuffles(records.sparkSession):
-            self._append("payloads", payloads.join(self.payloads().select("digest"), "digest", "left_anti"))
+            self._append("payloads", unseen)
             self._append("heads", addressed.select("digest", "has_body", "head"))
 
     def payloads(self) -> DataFrame:
@@ -52,9 +53,9 @@ class Archive:
         """
         joined = skew_join(self._read("heads", HEADS), self.payloads(), "digest", "left")
         intact = F.coalesce(F.sha2("payload", 256) == F.col("digest"), ~F.col("has_body"))
-        verified = joined.withColumn("payload", _checked(F.col("payload"), intact, "Lost or damaged payload ", "digest"))
+        verified = _checked(F.col("payload"), intact, "Lost or damaged payload ", "digest")
         body = F.when(F.col("has_body"), F.col("payload")).otherwise(F.lit(b""))
-        return verified.select("head", body.alias("body"), "payload", "digest")
+        return joined.withColumn("payload", verified).select("head", body.alias("body"), "payload", "digest")
 
     def _append(self, table: str, rows: DataFrame) -> None:
         rows.write.parquet((self._folder / table).path, mode="append", compression="zstd")

@@ -45,7 +45,8 @@ def describe_distinct_texts(
     n_blocks = max(math.ceil(n_bytes / BLOCK_BYTES), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
     def slots(keys: np.ndarray) -> np.ndarray:
-        return ((keys >> 32) * n_blocks >> 32 << 32) | (keys & 0xFFFFFFFF)
+        buckets = ((keys >> 32) * n_blocks) >> 32
+        return buckets << 32 | keys & 0xFFFFFFFF
 
     def send_counts(block: pa.Table) -> pa.Table:
         distinct, counts = np.unique(slots(keys_of(block["text"].combine_chunks())), return_counts=True)
@@ -57,8 +58,13 @@ def describe_distinct_texts(
         keys = Ragged.from_blobs(answers["keys"], np.uint32)
         repeated = np.repeat(answers["bucket"].to_numpy().astype(np.uint64), keys.lengths) << 32 | keys.values
         order = np.argsort(repeated)
+        # A key without an answer is found at -1, where the count is 1.
         counts = np.append(Ragged.from_blobs(answers["counts"], np.float32).values[order], np.float32(1))
-        described = describe(block["text"].combine_chunks(), lambda own: counts[find_sorted(repeated[order], slots(own))])
+
+        def count_of(own_keys: np.ndarray) -> np.ndarray:
+            return counts[find_sorted(repeated[order], slots(own_keys))]
+
+        described = describe(block["text"].combine_chunks(), count_of)
         return pa.table({"digest": block["digest"], "first_id": block["first_id"], **described})
 
     rows = documents.select(digest(whole_text()).alias("digest"), document_id(), whole_text().alias("text"))
@@ -71,7 +77,9 @@ def describe_distinct_texts(
         .groupBy("block")
     )
     answers = blocks.applyInArrow(send_counts, MESSAGE).groupBy("bucket").applyInArrow(_add_up, MESSAGE)
-    described = blocks.cogroup(answers.groupBy("block")).applyInArrow(finish, f"digest binary, first_id long, {columns}")
+    # Both uses of the blocks read the same shuffle, so the texts move only once.
+    answered = blocks.cogroup(answers.groupBy("block"))
+    described = answered.applyInArrow(finish, f"digest binary, first_id long, {columns}")
     return stored(described.withColumn("node", F.monotonically_increasing_id()))
 
 

@@ -115,7 +115,8 @@ def _prefixes(corpus: DataFrame, windows: DataFrame) -> DataFrame:
         .withColumn("offset", offsets)
         .select("window", "length", "offset", _shingle(F.col("offset")).alias("shingle"))
     )
-    counts = lookup(corpus.select("shingle"), shingles.select("shingle").distinct(), "shingle").groupBy("shingle").count()
+    sightings = lookup(corpus.select("shingle"), shingles.select("shingle").distinct(), "shingle")
+    counts = sightings.groupBy("shingle").count()
     rarest = F.min(F.struct(F.coalesce("count", F.lit(0)).alias("count"), "shingle", "offset"))
     return (
         skew_join(shingles, counts, "shingle", "left")

@@ -35,7 +35,9 @@ CLASSES_PER_DOUBLING = 3
 SUFFIX_PARTS = 64
 
 
-def near_duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
+def near_duplicate_groups(
+    documents: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT
+) -> DataFrame:
     """Return `doc_id`, `n_shingles`, `component_id` and `representative_id` for every input row, repeated or not.
 
     `component_id` is the smallest id that links lead to, and `representative_id` the smallest with the very same
@@ -108,23 +110,24 @@ def _members(documents: DataFrame, shingle_words: int, percent: int) -> DataFram
     """Every row's `doc_id`, `digest`, `size` and `first_id`, and the `leader` of its group."""
     texts = _shingle_sets(documents, shingle_words, percent)
     linked = texts.join(_linked_groups(texts, percent), "node")
-    leaders = linked.groupBy("group").agg(F.min(F.struct(F.isnull("first_id"), "first_id", "digest")).alias("leader"))
+    seniority = F.struct(F.isnull("first_id").alias("lacks_id"), "first_id", "digest")
+    leaders = linked.groupBy("group").agg(F.min(seniority).alias("leader"))
     led = skew_join(linked.select("node", "group"), leaders, "group")
-    leader = F.when(F.isnull("leader"), F.struct("first_id", "digest")).otherwise(F.struct("leader.first_id", "leader.digest"))
+    leader = F.coalesce("leader", seniority)
     described = texts.join(led, "node", "left").select("digest", "size", "first_id", leader.alias("leader"))
     return skew_join(documents.select(document_id(), digest(whole_text()).alias("digest")), described, "digest")
 
 
 def _linked_groups(texts: DataFrame, percent: int) -> DataFrame:
-    """The `group` of every `node` that has a link.
+    """The `group` of every `node` that could have a link.
 
     A first pass tries two likely partners per text, which connects most of a group of near copies with linear work.
     The full join then needs only the pairs that lie in different groups.
     """
     tried = stored(_verify(_likely_pairs(texts, percent), texts, percent))
     groups = stored(connected_components(tried.dropna()).toDF("node", "group"))
-    grouped = texts.where(F.size("prefix") > 0).select("node", "size", "n_tokens", "prefix").join(groups, "node", "left")
-    grouped = grouped.withColumn("group", F.coalesce("group", "node"))
+    eligible = texts.where(F.col("n_tokens") > 0)
+    grouped = eligible.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
 
     untried = _pairs_across_groups(grouped, percent).join(tried, ["src", "dst"], "left_anti")
     bridges = _verify(untried, texts, percent).dropna()
@@ -132,7 +135,8 @@ def _linked_groups(texts: DataFrame, percent: int) -> DataFrame:
     for end in ("src", "dst"):
         bridges = skew_join(bridges, membership.toDF(end, "group"), end).drop(end).withColumnRenamed("group", end)
     merged = connected_components(stored(bridges)).toDF("group", "merged")
-    return stored(skew_join(membership, merged, "group", "left").select("node", F.coalesce("merged", "group").alias("group")))
+    final_group = F.coalesce("merged", "group").alias("group")
+    return stored(skew_join(membership, merged, "group", "left").select("node", final_group))
 
 
 def _shingles(texts: pa.Array, width: int) -> Ragged:
@@ -167,8 +171,9 @@ def _shingle_sets(documents: DataFrame, shingle_words: int, percent: int) -> Dat
         classes = np.ceil(CLASSES_PER_DOUBLING * np.log2(counts[keep] + 0.5, dtype=np.float64)).astype(np.uint64)
         tokens = (classes << HASH_BITS | shared.values >> (64 - HASH_BITS)).astype(np.int64)
         tokens = Ragged(tokens, shared.lengths).sorted_sets()
-        prefix = tokens.where(ranges(0, tokens.lengths) <= np.repeat(tokens.lengths - fewest_shared, tokens.lengths))
-        return {"size": sets.lengths, "n_tokens": tokens.lengths, "prefix": prefix.to_lists(), "tokens": tokens.to_blobs()}
+        prefix_lengths = tokens.lengths - fewest_shared + 1
+        prefix = tokens.where(ranges(0, tokens.lengths) < np.repeat(prefix_lengths, tokens.lengths)).to_lists()
+        return {"size": sets.lengths, "n_tokens": tokens.lengths, "prefix": prefix, "tokens": tokens.to_blobs()}
 
     columns = "size long, n_tokens long, prefix array<long>, tokens binary"
     return describe_distinct_texts(documents, lambda texts: _shingles(texts, shingle_words).values, describe, columns)

@@ -52,7 +52,8 @@ class LanguageFilters:
             found = np.bitwise_and.reduce([self.masks.take(slot, axis=0) for slot in slots])
             bins = grams.rows * 256
             for column, mask_bytes in enumerate(found.T):
-                hits[:, column] += np.bincount(bins + mask_bytes, minlength=len(texts) * 256).reshape(-1, 256) @ _BITS_OF_BYTE
+                histograms = np.bincount(bins + mask_bytes, minlength=len(texts) * 256).reshape(-1, 256)
+                hits[:, column] += histograms @ _BITS_OF_BYTE
             n_grams += grams.lengths
         rates = hits.reshape(len(texts), -1)[:, : len(self.languages)] / np.maximum(n_grams, 1)[:, None]
         shares = (rates - self.false_positives) / (1 - self.false_positives)

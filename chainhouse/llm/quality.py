@@ -52,8 +52,8 @@ def judge_quality(
     """
     signals = stored(quality_signals(documents, stratum))
     cutoffs = stored(calibrate_cutoffs(signals, labels, max_false_rejection, confidence))
-    null_safe = F.to_json(F.array("stratum")).alias("stratum_key")
-    judged = skew_join(signals.select("*", null_safe), cutoffs.select(null_safe, "level", "rules"), "stratum_key", "left")
+    null_safe = F.to_json(F.array("stratum")).alias("key")
+    judged = skew_join(signals.select("*", null_safe), cutoffs.select(null_safe, "level", "rules"), "key", "left")
     broken = [F.when(F.array_contains("rules", rule) & (_level(rule) > F.col("level")), rule) for rule in RULES]
     failed_rules = F.array_compact(F.array(*broken))
     kept = ~F.col("base_failed") & (F.size(failed_rules) == 0)
@@ -155,7 +155,8 @@ def _holdout_tallies(signals: DataFrame, labels: DataFrame) -> DataFrame:
     known = labels.where(F.col("quality").isin(0, 1)).select(document_id(), "quality").distinct()
     passing = signals.where(~F.col("base_failed"))
     leveled = passing.select("doc_id", "stratum", "text_hash", *(_level(rule).alias(rule) for rule in RULES))
-    texts = skew_join(leveled, known, "doc_id").groupBy("stratum", "text_hash", *RULES).agg(F.max("quality").alias("good"))
+    labelled = skew_join(leveled, known, "doc_id")
+    texts = labelled.groupBy("stratum", "text_hash", *RULES).agg(F.max("quality").alias("good"))
     per_set = [
         F.struct(F.lit(list(rules)).alias("rules"), F.array_max(F.array(*rules)).alias("level")) for rules in RULE_SETS
     ]

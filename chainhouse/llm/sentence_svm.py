@@ -136,13 +136,17 @@ def _choose_landmarks(
     return Landmarks(sentences.vocabulary.take(chosen)), likeness
 
 
-def _fit_machine(sentences: Sentences, positives: np.ndarray, negatives: np.ndarray, landmarks: Landmarks) -> SentenceMachine:
+def _fit_machine(
+    sentences: Sentences, positives: np.ndarray, negatives: np.ndarray, landmarks: Landmarks
+) -> SentenceMachine:
     chosen = np.concatenate([positives, negatives])
     lengths = sentences.words.lengths[chosen]
-    words, places = np.unique(sentences.words.values[ranges(sentences.words.offsets[chosen], lengths)], return_inverse=True)
+    used = sentences.words.values[ranges(sentences.words.offsets[chosen], lengths)]
+    words, places = np.unique(used, return_inverse=True)
     rows = np.concatenate([landmarks.kernel(part) for part in word_slices(sentences.vocabulary.take(words))])
+    kernel = np.array([rows[sentence].sum(axis=0) for sentence in np.split(places, np.cumsum(lengths)[:-1])])
     whitening = landmarks.whitening()
-    features = np.array([rows[sentence].sum(axis=0) for sentence in np.split(places, np.cumsum(lengths)[:-1])]) @ whitening
+    features = kernel @ whitening
     signs = np.repeat([1.0, -1.0], [len(positives), len(negatives)])
     solution = _fit_squared_hinge(np.column_stack([features, np.ones(len(chosen))]), signs)
     return SentenceMachine(landmarks, whitening @ solution[:-1], solution[-1])
@@ -150,10 +154,10 @@ def _fit_machine(sentences: Sentences, positives: np.ndarray, negatives: np.ndar
 
 def _fit_squared_hinge(features: np.ndarray, signs: np.ndarray) -> np.ndarray:
     """Newton's method in the primal (Chapelle, 2007): least squares on the support vectors, until they stay."""
-    support = np.ones(len(signs), bool)
+    support, penalty = np.ones(len(signs), bool), SVM_PENALTY * np.eye(features.shape[1])
     for _ in range(30):
         active = features[support]
-        solution = np.linalg.solve(active.T @ active + SVM_PENALTY * np.eye(features.shape[1]), active.T @ signs[support])
+        solution = np.linalg.solve(active.T @ active + penalty, active.T @ signs[support])
         support, before = signs * (features @ solution) < 1, support
         if np.array_equal(support, before):
             break

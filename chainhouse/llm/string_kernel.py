@@ -5,6 +5,7 @@ So "stuupid" and "stxupid" stay close to "stupid". The kernel of two sentences s
 """
 
 import math
+import re
 from itertools import combinations
 from typing import NamedTuple
 
@@ -20,6 +21,7 @@ MOST_SKIPPED = 3
 # The normalized kernel is raised to this power, so that a few shared letters count for next to nothing.
 DEGREE = 3
 
+LONGEST_WORD = 1_000
 LONGEST_SENTENCE = 40
 FEWEST_SPACED_LETTERS = 3
 _GATHERED_ROWS = 1024
@@ -39,7 +41,7 @@ class Sentences(NamedTuple):
 
         Words are in lower case and lose all but their letters and digits; s p a c e d letters are joined.
         """
-        split = pc.utf8_split_whitespace(pc.replace_substring(texts, "\n", ". "))
+        split = _split_at_white_space(pc.replace_substring(texts, "\n", ". "))
         tokens = split.flatten().dictionary_encode()
         plain = pc.replace_substring_regex(pc.utf8_lower(tokens.dictionary), r"[^\pL\pN]+", "")
         closes = pc.match_substring_regex(tokens.dictionary, r"[.!?][^\pL\pN]*$").to_numpy(zero_copy_only=False)
@@ -88,7 +90,7 @@ class Landmarks:
 
     def expansion(self, words: pa.Array, coefficients: np.ndarray) -> np.ndarray:
         """The weighted sum of each word's kernel values, in bounded memory."""
-        return np.concatenate([[], *(self.kernel(part) @ coefficients.astype(np.float32) for part in word_slices(words))])
+        return np.concatenate([[], *(self.kernel(part) @ coefficients for part in word_slices(words))])
 
     def whitening(self) -> np.ndarray:
         """The matrix that turns kernel rows into Nyström features, whose dot products approximate the kernel."""
@@ -125,8 +127,18 @@ def _subsequences(words: pa.Array) -> tuple[Ragged, np.ndarray]:
     return Ragged(distinct & (2**_KEY_BITS - 1), np.bincount(rows, minlength=len(words))), weights.astype(np.float32)
 
 
-def _join_spaced_letters(plain: pa.Array, indices: np.ndarray, opens: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """Add each run of single letters to the words `plain`, point its first token there, and mark the tokens that count."""
+def _split_at_white_space(texts: pa.Array) -> pa.Array:
+    """Each text's tokens. One that is far too long for a word is cut into parts, to bound the kernel's memory."""
+    split = pc.utf8_split_whitespace(texts)
+    if (pc.max(pc.binary_length(split.flatten())).as_py() or 0) <= LONGEST_WORD:
+        return split
+    return pa.array([re.findall(rf"\S{{1,{LONGEST_WORD}}}", text) for text in texts.to_pylist()], split.type)
+
+
+def _join_spaced_letters(
+    plain: pa.Array, indices: np.ndarray, opens: np.ndarray
+) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Add each run of single letters to the words, point its first token there, and mark the tokens that count."""
     sizes = pc.utf8_length(plain).to_numpy()[indices]
     singles = np.flatnonzero(sizes == 1)
     run_lengths = np.bincount(np.cumsum((np.diff(singles, prepend=-2) > 1) | opens[singles]))

@@ -106,7 +106,10 @@ def _repeated_spans(texts: DataFrame, window_words: int) -> DataFrame:
 
     def merged(starts: Column) -> Column:
         def apart(step: int) -> Column:
-            return F.filter(starts, lambda at, i: F.coalesce(F.abs(F.get(starts, i + step) - at) > window_words, F.lit(True)))
+            def is_apart(start: Column, i: Column) -> Column:
+                return F.coalesce(F.abs(F.get(starts, i + step) - start) > window_words, F.lit(True))
+
+            return F.filter(starts, is_apart)
 
         return F.zip_with(apart(-1), apart(1), lambda first, last: _span(first, last + window_words))
 

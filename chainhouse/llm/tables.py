@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chainhouse.functions.numbers import or_zero
 from chainhouse.llm.columns import row_key
 from chainhouse.operators.joins import skew_join
 from chainhouse.sources.scratch import materialize, materialize_measured
@@ -44,7 +45,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: str, how: str = "inner") -> Da
     A table of up to `BROADCAST_BYTES` is broadcast, so the rows stay where they are. With a larger one both sides
     are shuffled, and hot keys are split.
     """
-    lengths = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in table.dtypes if kind in ("string", "binary")]
+    lengths = [or_zero(F.octet_length(name)) for name, kind in table.dtypes if kind in ("string", "binary")]
     row_bytes = sum(lengths, F.lit(BYTES_PER_FIELD * len(table.columns)).cast("long"))
     with releasing_shuffles(table.sparkSession):
         table, size = materialize_measured(table, F.sum(row_bytes))

@@ -29,7 +29,9 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
     return Vocabulary(Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)).read_bytes())
 
 
-def encode_documents(documents: DataFrame, vocabulary: Vocabulary, chunk_characters: int = CHUNK_CHARACTERS) -> DataFrame:
+def encode_documents(
+    documents: DataFrame, vocabulary: Vocabulary, chunk_characters: int = CHUNK_CHARACTERS
+) -> DataFrame:
     """Return `doc_id`, `text_digest` and `token_ids` for every row, repeated or without id.
 
     Null and empty texts have no ids. A character that the model lacks is spelled in byte pieces, or becomes one
@@ -38,11 +40,13 @@ def encode_documents(documents: DataFrame, vocabulary: Vocabulary, chunk_charact
     if chunk_characters < 2 * vocabulary.longest:
         raise ValueError(f"A chunk must hold two of the longest pieces, {2 * vocabulary.longest} characters")
     limit_arrow_batches(documents.sparkSession)
-    rows = documents.select(document_id(), digest(decodable_text()).alias("text_digest"), decodable_text().alias("text"))
+    text = decodable_text()
+    rows = documents.select(document_id(), digest(text).alias("text_digest"), text.alias("text"))
 
     def trace_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.select(_DOCUMENT).append_column("token_ids", vocabulary.encode(vocabulary.normalize(batch["text"])))
+            token_ids = vocabulary.encode(vocabulary.normalize(batch["text"]))
+            yield batch.select(_DOCUMENT).append_column("token_ids", token_ids)
 
     is_long = F.length("text") > chunk_characters
     whole = rows.where(~is_long).mapInArrow(trace_whole, "doc_id long, text_digest binary, token_ids array<int>")
@@ -102,7 +106,8 @@ def _chunks(rows: DataFrame, vocabulary: Vocabulary, size: int) -> DataFrame:
 
     chunks = rows.mapInArrow(split, "doc_id long, text_digest binary, offset int, entry int, exit int, text string")
     shared = (F.any_value(name).alias(name) for name in chunks.columns if name != "offset")
-    return chunks.groupBy(row_key(F.col("text_digest")).alias("document"), "offset").agg(F.count("*").alias("copies"), *shared)
+    document = row_key(F.col("text_digest")).alias("document")
+    return chunks.groupBy(document, "offset").agg(F.count("*").alias("copies"), *shared)
 
 
 def _settled_cuts(chunks: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -117,8 +122,8 @@ def _settled_cuts(chunks: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     def scan(document: pa.Table) -> pa.Table:
         document = document.sort_by("offset")
-        exit_starts = document["exit_starts"].to_pylist()
-        matrices = [np.reshape(flat, (-1, len(exits))) for flat, exits in zip(document["matrix"].to_pylist(), exit_starts)]
+        cells, exit_starts = document["matrix"].to_pylist(), document["exit_starts"].to_pylist()
+        matrices = [np.reshape(flat, (-1, len(exits))) for flat, exits in zip(cells, exit_starts)]
         states = [*best_boundary_states(matrices), 0]
         ends = (document["offset"].to_numpy() + [exits[state] for exits, state in zip(exit_starts, states)]).tolist()
         located = document.select(["document", "offset"]).append_column("start", pa.array([0, *ends[:-1]], pa.int32()))

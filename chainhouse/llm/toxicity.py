@@ -20,7 +20,10 @@ BYTES_PER_LABEL = 3 * 2**20
 
 
 def learn_toxicity(
-    documents: DataFrame, labels: DataFrame, texts_per_label: int = TEXTS_PER_LABEL, bytes_per_label: int = BYTES_PER_LABEL
+    documents: DataFrame,
+    labels: DataFrame,
+    texts_per_label: int = TEXTS_PER_LABEL,
+    bytes_per_label: int = BYTES_PER_LABEL,
 ) -> ToxicityModel:
     """Fit the model on the documents, or single sentences, that `labels` marks as `toxic` 1 or 0 by `doc_id`.
 
@@ -38,11 +41,12 @@ def learn_toxicity(
         return toxic.union(clean)
 
     texts = documents.select(document_id(), decodable_text().alias("text"))
-    drawn = stored(texts.join(F.broadcast(first_of_each_label(present, "doc_id")), "doc_id").withColumn("key", row_key()))
+    drawn = texts.join(F.broadcast(first_of_each_label(present, "doc_id")), "doc_id")
+    drawn = stored(drawn.withColumn("key", row_key()))
     sizes = drawn.select("key", "toxic", F.octet_length("text").alias("size")).where(F.col("size") <= bytes_per_label)
     so_far = F.sum("size").over(Window.partitionBy("toxic").orderBy(F.xxhash64("key"), "key"))
-    fitting = first_of_each_label(sizes.distinct(), "key").withColumn("so_far", so_far).where(F.col("so_far") <= bytes_per_label)
-    sample = drawn.join(F.broadcast(fitting.select("key")), "key").distinct().toArrow().sort_by("key")
+    budgeted = first_of_each_label(sizes.distinct(), "key").withColumn("fits", so_far <= bytes_per_label)
+    sample = drawn.join(F.broadcast(budgeted.where("fits").select("key")), "key").distinct().toArrow().sort_by("key")
     return fit_model(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), toxic_share)
 
 
@@ -80,4 +84,5 @@ class _Scorer:
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         sentences = Sentences.of(texts)
-        return pa.array(self._model.probabilities(sentences, self._weights(sentences.vocabulary).to_numpy(), len(texts)))
+        weights = self._weights(sentences.vocabulary).to_numpy()
+        return pa.array(self._model.probabilities(sentences, weights, len(texts)))

@@ -34,7 +34,9 @@ class Rule(NamedTuple):
     path: str
 
 
-def filter_urls(pages: DataFrame, blocklist: DataFrame, rules: Sequence[Rule] = (), bits_per_url: float = 16) -> DataFrame:
+def filter_urls(
+    pages: DataFrame, blocklist: DataFrame, rules: Sequence[Rule] = (), bits_per_url: float = 16
+) -> DataFrame:
     """Return `page_id`, `host`, `path`, the deciding `rule`, the `verdict` and whether the URL is `listed`.
 
     The longest fitting rule decides; of equally long ones that with the longer host, then the one that blocks. Where

@@ -53,7 +53,8 @@ def page_records(pages: DataFrame, captured_at: datetime) -> DataFrame:
     revisits = F.isnotnull("first_id") & ~F.col("page_id").eqNullSafe(F.col("first_id"))
     date = F.lit(captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ"))
     body = F.when(revisits, F.lit(b"")).otherwise(F.col("payload"))
-    http = _header("HTTP/1.1 200 OK", {"Content-Type": "text/html; charset=utf-8", "Content-Length": F.length("payload")})
+    entity = {"Content-Type": "text/html; charset=utf-8", "Content-Length": F.length("payload")}
+    http = _header("HTTP/1.1 200 OK", entity)
     reference = {
         "WARC-Profile": REVISIT_PROFILE,
         "WARC-Refers-To": _record_id("first_id", "first_uri", date),
@@ -95,8 +96,9 @@ def write_warc_files(records: DataFrame, path: str, records_per_file: int = RECO
             yield pa.record_batch({"member": pa.array([member[:-1] for member in members], pa.binary())})
 
     limit_arrow_batches(records.sparkSession)
-    members = records.select("head", "body").mapInArrow(compress, "member binary").select(F.col("member").cast("string"))
-    members.write.option("maxRecordsPerFile", records_per_file).text(path, compression="none", lineSep="\0")
+    members = records.select("head", "body").mapInArrow(compress, "member binary")
+    writer = members.select(F.col("member").cast("string")).write.option("maxRecordsPerFile", records_per_file)
+    writer.text(path, compression="none", lineSep="\0")
     folder = Folder(records.sparkSession, path)
     for name in folder.names():
         if name.endswith(".txt"):

@@ -61,7 +61,11 @@ def test_hits_equal_brute_force_with_and_without_a_broadcast(spark, monkeypatch,
 @pytest.mark.parametrize("size", [2, 6])
 def test_texts_of_three_words_in_every_order(spark, size):
     generator = random.Random(size)
-    rows, items = ([(i, " ".join(generator.choices("abc", k=generator.randrange(n)))) for i in range(n)] for n in (60, 12))
+
+    def texts(count):
+        return [(i, " ".join(generator.choices("abc", k=generator.randrange(count)))) for i in range(count)]
+
+    rows, items = texts(60), texts(12)
     found = find_contamination(documents(spark, rows), documents(spark, items, BENCHMARK), size)
     assert bag(found, "*") == Counter(brute_force(rows, items, size))
 

@@ -30,7 +30,7 @@ def brute_force(rows, width=5, percent=75):
     for a, b in all_links(rows, width, percent):
         groups = [groups[a] if group == groups[b] else group for group in groups]
     ids = [[row[0] for row, other in zip(rows, groups) if other == group and row[0] is not None] for group in groups]
-    return Counter((doc_id, len(shingles(text, width)), min(own, default=None)) for (doc_id, text), own in zip(rows, ids))
+    return Counter((row[0], len(shingles(row[1], width)), min(own, default=None)) for row, own in zip(rows, ids))
 
 
 def drifting_texts(seed):
@@ -63,7 +63,8 @@ def test_every_link_between_different_texts_is_listed_once(spark):
 
 def test_odd_rows_the_exact_threshold_and_very_long_texts(spark):
     at_threshold, under, long = prose(1, 8), prose(2, 7), prose(3, 120_000)
-    texts = [at_threshold, at_threshold[:7], under, under[:6], long, long[:100_000], long[:50_000], ["ONE"], ["É"], ["é"]]
+    texts = [at_threshold, at_threshold[:7], under, under[:6], long, long[:100_000], long[:50_000]]
+    texts += [["ONE"], ["É"], ["é"]]
     rows = [*enumerate(map(" ".join, texts)), *ODD_ROWS, (None, "one"), (906, "")]
     groups = bag(near_duplicate_groups(documents(spark, rows)), "doc_id", "n_shingles", "component_id")
     assert groups == brute_force(rows)

@@ -42,7 +42,8 @@ def test_odd_rows(spark, filters):
     table = documents(spark, [*ODD_ROWS, (1, "12 ² 😀 _"), (2, "ω")])
     predicted = identify_languages(table, filters)
     assert bag(predicted.where("score between 0 and 1"), "doc_id") == bag(table, "doc_id")
-    assert set(bag(predicted.where("lang_pred = 'und'"), "doc_id", "score")) == {(i, 0) for i in (1, 900, 901, 902, None)}
+    undetermined = predicted.where("lang_pred = 'und'")
+    assert set(bag(undetermined, "doc_id", "score")) == {(i, 0) for i in (1, 900, 901, 902, None)}
     assert "silent" not in filters.languages
 
 

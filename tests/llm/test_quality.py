@@ -32,9 +32,10 @@ def brute_force(text):
 
 def calibrated(spark, rows, **settings):
     """The cutoffs for rows of stratum, text, symbols per 1,000 words and label."""
-    signals = [(i, stratum, text, symbols, 1000, 5000, 0, 10, 0, False) for i, (stratum, text, symbols, _) in enumerate(rows)]
+    signals = [(i, *row[:3], 1000, 5000, 0, 10, 0, False) for i, row in enumerate(rows)]
     labels = spark.createDataFrame([(i, row[3]) for i, row in enumerate(rows)], LABELS)
-    return {row.stratum: row for row in calibrate_cutoffs(spark.createDataFrame(signals, SIGNALS), labels, **settings).collect()}
+    cutoffs = calibrate_cutoffs(spark.createDataFrame(signals, SIGNALS), labels, **settings)
+    return {row.stratum: row for row in cutoffs.collect()}
 
 
 def test_counts_and_base_rules_equal_brute_force(spark):
@@ -51,7 +52,8 @@ def test_counts_and_base_rules_equal_brute_force(spark):
     ]
     rows = [(*row, None) for row in (*enumerate(texts), *ODD_ROWS)]
     judged = judge_quality(documents(spark, rows, DOCUMENTS), documents(spark, [], LABELS))
-    assert bag(judged, "doc_id", *COUNTS, "base_failed", "kept") == Counter((row[0], *brute_force(row[1])) for row in rows)
+    expected = Counter((doc_id, *brute_force(text)) for doc_id, text, _ in rows)
+    assert bag(judged, "doc_id", *COUNTS, "base_failed", "kept") == expected
 
 
 @pytest.mark.parametrize("successes, trials", [(0, 1), (0, 200), (3, 200), (40, 1_000), (950, 20_000)])

@@ -29,7 +29,8 @@ def test_report_matches_its_sql(spark, sample_dir, name):
 
 
 def test_held_out_languages(spark, sample_dir):
-    predicted = queries.predicted_languages(spark, sample_dir).join(read_table(spark, sample_dir, "documents"), "doc_id")
+    truth = read_table(spark, sample_dir, "documents")
+    predicted = queries.predicted_languages(spark, sample_dir).join(truth, "doc_id")
     assert share(predicted.where("held_out"), "lang_pred = lang") > 0.95
 
 

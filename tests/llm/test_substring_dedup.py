@@ -42,7 +42,8 @@ def test_a_passage_of_one_window_is_found_at_every_pair_of_offsets(spark):
         for lead in divmod(pair, PERIOD):
             rows.append((len(rows), " ".join([*(f"{len(rows)}.{at}" for at in range(lead)), *prose(pair, 50)])))
     removed = bag(remove_repeated_passages(documents(spark, rows)), "doc_id", "removed")
-    assert removed == Counter((i, ((i // 2 % PERIOD, i // 2 % PERIOD + 50),) if i % 2 else ()) for i in range(len(rows)))
+    leads = [i // 2 % PERIOD for i in range(len(rows))]
+    assert removed == Counter((i, ((lead, lead + 50),) if i % 2 else ()) for i, lead in enumerate(leads))
 
 
 def test_odd_rows_copies_and_very_long_texts(spark, many_tasks):

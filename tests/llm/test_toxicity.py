@@ -35,7 +35,8 @@ def model(spark):
 
 
 def scores(spark, model, texts):
-    return [row.score for row in score_toxicity(documents(spark, list(enumerate(texts))), model).sort("doc_id").collect()]
+    scored = score_toxicity(documents(spark, list(enumerate(texts))), model)
+    return [score for _, score in sorted(scored.collect())]
 
 
 def test_the_kernel_equals_a_sum_over_all_subsequences():
@@ -45,8 +46,11 @@ def test_the_kernel_equals_a_sum_over_all_subsequences():
             weights[marked[i] + marked[j] + marked[k]] += GAP_DECAY ** (k - i - 2) * (k - i - 2 <= MOST_SKIPPED)
         return Counter({key: weight / np.linalg.norm(list(weights.values())) for key, weight in weights.items()})
 
+    def kernel(one, other):
+        return sum(weight * other[key] for key, weight in one.items()) ** DEGREE
+
     landmarks, words = ["stupid", "banana", "é"], ["stxupid", "nanana", "é", "", "zzz", "stupid" * 9]
-    expected = [[sum(x * features(b)[key] for key, x in features(a).items()) ** DEGREE for b in landmarks] for a in words]
+    expected = [[kernel(features(word), features(landmark)) for landmark in landmarks] for word in words]
     assert Landmarks(pa.array(landmarks)).kernel(pa.array(words)) == pytest.approx(np.array(expected), abs=1e-5)
 
 
@@ -59,7 +63,7 @@ def test_nystroem_features_reproduce_the_kernel_on_the_landmarks():
 
 def test_sentences_end_at_marks_lines_and_texts():
     split = Sentences.of(pa.array(['One, one TWO!" b a d x.y\nend a', "", "b c"]))
-    sets = [set(words) for words in split.words._replace(values=split.vocabulary.take(split.words.values)).to_lists().to_pylist()]
+    sets = [set(split.vocabulary.take(indices).to_pylist()) for indices in split.words.to_lists().to_pylist()]
     assert list(zip(split.text, sets)) == [(0, {"one", "two"}), (0, {"bad", "xy"}), (0, {"end", "a"}), (2, {"b", "c"})]
 
 
@@ -71,7 +75,7 @@ def test_unseen_sentences_and_disguised_insults(spark, model):
 
 
 def test_the_end_of_a_very_long_text_counts(spark, model):
-    clean = " ".join(prose(1, 100_000))
+    clean = " ".join(prose(1, 100_000)) + "".join(prose(2, 5_000))
     harmless, harmful = scores(spark, model, [clean, clean + "\nyou are stupid and worthless." * 1_000])
     assert harmless < THRESHOLD <= harmful
 

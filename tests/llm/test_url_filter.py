@@ -60,7 +60,7 @@ def test_the_bloom_filter_misses_nothing_and_passes_little_else(spark):
 
 @pytest.mark.parametrize("bits_per_url", [16, 0.01])
 def test_the_exact_join_removes_false_positives_even_of_a_full_filter(spark, bits_per_url):
-    pages = spark.range(6_000).select(F.col("id").alias("page_id"), F.format_string("http://site.test/%d", "id").alias("url"))
+    pages = spark.range(6_000).selectExpr("id AS page_id", "concat('http://site.test/', id) AS url")
     judged = filter_urls(pages, pages.where("page_id % 3 = 0"), bits_per_url=bits_per_url)
     assert bag(judged, "page_id", "verdict") == Counter((i, "allow" if i % 3 else "block") for i in range(6_000))
 
