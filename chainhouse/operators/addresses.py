@@ -3,7 +3,7 @@
 `tx_count` counts ledger entries, so a self-transfer counts twice.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainhouse.functions.amounts import fee_wei, high_limb, join_limbs, low_limb, moved_wei
@@ -13,7 +13,10 @@ from chainhouse.operators.ordering import running_sums, top_per_group
 from chainhouse.operators.serving import both_sides
 from chainhouse.schemas import CHAIN_ORDER, RECEIVED, SENT
 from chainhouse.sources.chain import Chain, Keys
-from chainhouse.sources.scratch import materialize
+from chainhouse.sources.scratch import materialize, materialize_measured
+
+# The most entries of one address that a single task sorts.
+WINDOWED_ENTRIES = 1_000_000
 
 
 def summarize_entries(ledger: DataFrame) -> DataFrame:
@@ -108,8 +111,11 @@ def address_net_flows(chain: Chain) -> DataFrame:
     return _rank_by_net(materialize(totals))
 
 
-def address_statements(chain: Chain) -> DataFrame:
-    """Every address's numbered history, with what each entry changed and the exact total so far."""
+def address_statements(chain: Chain, windowed_entries: int = WINDOWED_ENTRIES) -> DataFrame:
+    """Every address's numbered history, with what each entry changed and the exact total so far.
+
+    An ordinary address is summed in one window. Only those with more than `windowed_entries` are cut into slices.
+    """
     delta = F.when(F.col("direction") == SENT, 0 - F.col("moved") - F.col("fee")).otherwise(F.col("moved"))
     order = [*CHAIN_ORDER, "direction"]
     entries = _priced_entries(chain, *CHAIN_ORDER).select("address", *order, delta.alias("delta_wei"))
@@ -118,7 +124,15 @@ def address_statements(chain: Chain) -> DataFrame:
         "high": high_limb(F.col("delta_wei")),
         "low": low_limb(F.col("delta_wei")),
     }
-    return running_sums(entries, ["address"], order, running).select(
+    counts = chain.with_strays().ledger("address").groupBy("address").count()
+    busy, busy_count = materialize_measured(counts.where(F.col("count") > windowed_entries))
+    ordinary = skew_join(entries, busy, "address", "left_anti") if busy_count else entries
+    so_far = Window.partitionBy("address").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = ordinary.withColumns({name: F.sum(value).over(so_far) for name, value in running.items()})
+    if busy_count:
+        sliced = running_sums(skew_join(entries, busy, "address", "left_semi"), ["address"], order, running)
+        summed = summed.unionByName(sliced)
+    return summed.select(
         "address",
         "entry_number",
         "block_number",

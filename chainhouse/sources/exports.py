@@ -8,7 +8,7 @@ import re
 import sys
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from functools import partial, reduce
+from functools import reduce
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -18,7 +18,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import MapType, StringType, StructField, StructType
 
 from chainhouse import schemas
 from chainhouse.sources.spans import EVERYTHING, Span, in_spans, meets_spans
@@ -43,9 +43,9 @@ TABLES = {
 
 PARQUET_FILES = "*.parquet"
 
-_FOOTER = StructType(
-    [*(StructField(name, StringType()) for name in ("path", "missing", "read_as")), *schemas.longs("lowest", "highest")]
-)
+_TYPES = StructField("types", MapType(StringType(), StringType()))
+_FOOTER = StructType([StructField("path", StringType()), _TYPES, *schemas.longs("lowest", "highest")])
+_GLOB_SIGN = re.compile(r"[][{}*?\\]")
 _LONG_RANGE = (-(2**63), 2**63 - 1)
 
 
@@ -82,13 +82,20 @@ def read_files(
     each group of files that is typed alike gets its own scan. The footers also rule out the files that have no
     block in the spans. Raises `ValueError` if any file lacks a column.
     """
-    footers = files.select("path").mapInArrow(partial(_read_footers, wanted=schema), _FOOTER)
+    footers = files.select("path").mapInArrow(_read_footers, _FOOTER)
+    is_complete = F.size(F.array_except(F.lit(schema.names), F.map_keys("types"))).eqNullSafe(0)
     groups = defaultdict(list)
-    for file in footers.where((F.col("missing") != "") | meets_spans(F.col("lowest"), F.col("highest"), spans)).collect():
-        if file.missing:
-            raise ValueError(f"The rows of {file.path} lack the columns {file.missing}")
-        groups[file.read_as].append(re.sub(r"[][{}*?\\]", r"\\\g<0>", file.path))
-    scans = (spark.read.schema(read_as).parquet(*paths) for read_as, paths in groups.items())
+    wanted = footers.where(~is_complete | meets_spans(F.col("lowest"), F.col("highest"), spans))
+    for file in wanted.select("path", "types").collect():
+        path = _GLOB_SIGN.sub(r"\\\g<0>", file.path)
+        types = file.types or dict(spark.read.parquet(path).dtypes)
+        missing = [name for name in schema.names if name not in types]
+        if missing:
+            raise ValueError(f"The rows of {file.path} lack the columns {', '.join(missing)}")
+        decimals = {name: kind for name, kind in types.items() if kind.startswith("decimal")}
+        columns = (f"`{field.name}` {decimals.get(field.name, field.dataType.simpleString())}" for field in schema)
+        groups[", ".join(columns)].append(path)
+    scans = (spark.read.schema(columns).parquet(*paths) for columns, paths in groups.items())
     # The filter comes before the cast, which would keep it from reaching the scan.
     parts = [conform(scan.where(in_spans(F.col("block_number"), spans)), schema) for scan in scans]
     return reduce(lambda rows, more: rows.union(more), parts) if parts else no_rows(spark, schema)
@@ -109,23 +116,26 @@ def _landed_files(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.format("binaryFile").load(folder, pathGlobFilter=PARQUET_FILES)
 
 
-def _read_footers(batches: Iterator[pa.RecordBatch], wanted: StructType) -> Iterator[pa.RecordBatch]:
+def _read_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        footers = [_read_footer(path, wanted) for path in batch["path"].to_pylist()]
-        yield pa.RecordBatch.from_pylist(footers, to_arrow_schema(_FOOTER))
+        yield pa.RecordBatch.from_pylist(list(map(_read_footer, batch["path"].to_pylist())), to_arrow_schema(_FOOTER))
 
 
-def _read_footer(path: str, wanted: StructType) -> dict[str, str | int]:
-    """Which wanted columns a file lacks, the schema to read it with, and its lowest and highest block."""
-    file_system, location = FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", path), safe="/:@"))
-    metadata = pq.read_metadata(location, filesystem=file_system)
-    found = {field.name: field.type for field in metadata.schema.to_arrow_schema()}
+def _read_footer(path: str) -> dict[str, object]:
+    """The types of a file's columns and its lowest and highest block.
 
-    def read_as(field: StructField) -> str:
-        stored = found.get(field.name, pa.null())
-        if pa.types.is_decimal(stored):
-            return f"decimal({stored.precision}, {stored.scale})"
-        return "decimal(20, 0)" if stored == pa.uint64() else field.dataType.simpleString()
+    They stay unknown in a store that Arrow cannot open. Spark is then asked for the types, one file at a time.
+    """
+    try:
+        file_system, location = FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", path), safe="/:@"))
+        metadata = pq.read_metadata(location, filesystem=file_system)
+    except (OSError, pa.ArrowException):
+        return {"path": path}
+
+    def spelled(kind: pa.DataType) -> str:
+        if pa.types.is_decimal(kind):
+            return f"decimal({kind.precision},{kind.scale})"
+        return "decimal(20,0)" if kind == pa.uint64() else str(kind)
 
     groups = map(metadata.row_group, range(metadata.num_row_groups))
     chunks = (group.column(index) for group in groups for index in range(group.num_columns))
@@ -134,10 +144,5 @@ def _read_footer(path: str, wanted: StructType) -> dict[str, str | int]:
     if ranges and all(known and known.has_min_max for known in ranges):
         lowest = min(highest, *(int(known.min) for known in ranges))
         highest = min(highest, max(int(known.max) for known in ranges))
-    return {
-        "path": path,
-        "missing": ", ".join(name for name in wanted.names if name not in found),
-        "read_as": ", ".join(f"`{field.name}` {read_as(field)}" for field in wanted),
-        "lowest": lowest,
-        "highest": highest,
-    }
+    types = {field.name: spelled(field.type) for field in metadata.schema.to_arrow_schema()}
+    return {"path": path, "types": types, "lowest": lowest, "highest": highest}

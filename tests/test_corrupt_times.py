@@ -38,7 +38,8 @@ def test_it_counts_under_the_null_date(chain, job, columns, expected):
 
 def test_it_counts_in_the_daily_sketches(spark, chain, tmp_path):
     estimates.write_daily_sketches(chain, str(tmp_path / "days"))
-    assert values(estimates.active_addresses(spark, str(tmp_path / "days"))) == [(MONDAY, 1, 2, 2, 2), (None, 2, 3, 3, 3)]
+    active = estimates.active_addresses(spark, str(tmp_path / "days"))
+    assert values(active) == [(MONDAY, 1, 2, 2, 2), (None, 2, 3, 3, 3)]
 
 
 def test_the_gap_that_it_opens_in_the_hourly_index_is_filled_by_many_tasks(chain):

@@ -2,10 +2,13 @@
 
 import pytest
 
+from chainhouse.operators.addresses import address_statements
+from chainhouse.operators.display import encode_identifiers
 from chainhouse.plans.load import load_delivery
 from chainhouse.reports import pages
 from chainhouse.reports.catalog import REPORTS
 from chainhouse.reports.definitions import defined_reports, definition
+from chainhouse.sources.chain import open_chain
 from chainhouse.sources.exports import read_delivery
 from chainhouse.sources.warehouse import Warehouse
 from tests.comparison import assert_matches_sql
@@ -33,3 +36,9 @@ def awkward_warehouse(spark, awkward_dir, tmp_path_factory):
 def test_page_is_the_same_from_a_warehouse(spark, awkward_dir, awkward_warehouse, name):
     folders = [awkward_warehouse] if name.startswith("recent_") else [awkward_dir, awkward_warehouse]
     assert_matches_sql(REPORTS[name](spark, *folders), definition(name), awkward_dir)
+
+
+@pytest.mark.usefixtures("many_tasks")
+def test_statements_are_the_same_when_the_busy_addresses_are_sliced(spark, sample_dir):
+    statements = address_statements(open_chain(spark, sample_dir), windowed_entries=50)
+    assert_matches_sql(encode_identifiers(statements), definition("address_statements"), sample_dir)

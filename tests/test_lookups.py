@@ -148,7 +148,8 @@ def test_a_small_table_of_keys_is_matched_before_copies_are_shuffled(spark, expo
 def test_a_stored_block_is_read_from_one_partition_without_a_shuffle(stored, capsys):
     found = blocks.block_detail(stored, 3)
     found.explain("formatted")
-    assert len({file.rpartition("/")[0] for file in found.inputFiles()}) == 1 < len(stored.warehouse.blocks.partitions())
+    opened = {file.rpartition("/")[0] for file in found.inputFiles()}
+    assert len(opened) == 1 < len(stored.warehouse.blocks.partitions())
     assert "Exchange" not in capsys.readouterr().out
 
 

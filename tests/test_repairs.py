@@ -5,7 +5,22 @@ import pytest
 from chainhouse import schemas
 from chainhouse.plans import quarantine, repairs, summaries
 from chainhouse.sources.warehouse import Warehouse
-from tests.rows import A, B, C, Stopped, address, block, block_hash, chain_of, delivery, frame, stop_after, tx, tx_hash, values
+from tests.rows import (
+    A,
+    B,
+    C,
+    Stopped,
+    address,
+    block,
+    block_hash,
+    chain_of,
+    delivery,
+    frame,
+    stop_after,
+    tx,
+    tx_hash,
+    values,
+)
 
 BLOCKS = [block(1), block(2), block(11), block(21, timestamp=None)]
 TRANSACTIONS = [tx(1, 1, 0), tx(2, 2, 0), tx(3, 2, 1, A, None), tx(4, 11, 0), tx(5, 21, 0, C, A)]

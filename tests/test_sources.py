@@ -55,6 +55,14 @@ def test_files_without_statistics_or_with_odd_names_are_read(spark, tmp_path):
     assert values(exports.scan_blocks(spark, str(tmp_path), [(2, 2)]), "block_number") == [(2,)]
 
 
+def test_mixed_files_are_read_from_a_store_that_only_spark_can_open(spark, tmp_path, configure):
+    for number, integer_type in enumerate(INTEGER_TYPES, start=1):
+        write_blocks(tmp_path, number, integer_type)
+    configure("fs.viewfs.mounttable.exports.link./landing", tmp_path.as_uri())
+    scanned = exports.scan_blocks(spark, "viewfs://exports/landing", [(2, None)])
+    assert values(scanned, "block_number") == [(2,), (3,), (4,)]
+
+
 @pytest.fixture
 def table(spark, tmp_path):
     """The numbers 0 to 29 in three partitions."""

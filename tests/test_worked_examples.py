@@ -11,6 +11,8 @@ from tests.rows import GWEI, A, B, C, block, in_order, tx, tx_hash, values, writ
 NOON, MIDNIGHT = 1_696_154_400, 1_696_197_600
 SUNDAY, MONDAY, WEEK_BEFORE = date(2023, 10, 1), date(2023, 10, 2), date(2023, 9, 25)
 CALL = b"\x01\x02\x03\x04"
+MISCOUNTED = {"input": b"\0", "n_input_bytes": 7}
+CHECKPOINT = {"pipeline_name": "serving_tables_v1", "last_ingested_block": 2, "updated_at": datetime(2023, 10, 1)}
 
 BLOCKS = [
     block(0, timestamp=0),
@@ -23,7 +25,7 @@ TRANSACTIONS = [
     tx(0, 0, 0),
     tx(1, 1, 0, A, B, nonce=0, gas_used=100, gas_limit=200, gas_price=3 * GWEI, value_string="9", input=CALL),
     tx(2, 1, 1, A, B, nonce=3, gas_used=200, gas_limit=100, gas_price=6 * GWEI, input=CALL + b"\0", success=False),
-    tx(3, 2, 2, B, A, gas_used=100, gas_price=12 * GWEI, value_string=" 10 ", transaction_type=2, input=b"\0", n_input_bytes=7),
+    tx(3, 2, 2, B, A, gas_used=100, gas_price=12 * GWEI, value_string=" 10 ", transaction_type=2, **MISCOUNTED),
     tx(4, 3, 0, value_string="1e3"),
     tx(5, 5, 0, A, C, nonce=3, gas_used=100, gas_price=8 * GWEI, max_fee_per_gas=GWEI),
     tx(6, 5, 1, C, b"", gas_used=None, gas_price=None, value_string="9" * 38),
@@ -36,7 +38,7 @@ TABLES = {
     "late_transactions": [TRANSACTIONS[1], tx(8, 2, 0), tx(1, 5, 2), tx(9, 40, 0)],
     "fork_blocks": [block(1), block(1, gas_used=1), block(2, block_hash=None)],
     "fork_transactions": [tx(1, 1, 0), tx(2, 1, 0), tx(3, None, 0), tx(3, None, 0)],
-    "ingestion_meta": [{"pipeline_name": "serving_tables_v1", "last_ingested_block": 2, "updated_at": datetime(2023, 10, 1)}],
+    "ingestion_meta": [CHECKPOINT],
 }
 HEX_A, HEX_B, HEX_C = A.hex(), B.hex(), C.hex()
 
