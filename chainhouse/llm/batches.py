@@ -1,9 +1,9 @@
 """NumPy and Arrow helpers for the operators that work on batches of texts inside Spark tasks."""
 
 import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +19,8 @@ ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 ARROW_BATCH_BYTES = 4 * 2**20
 CACHE_BYTES = 32 * 2**20
 
+Batch = TypeVar("Batch")
+
 # The operators' code travels with their tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__package__])
 
@@ -29,6 +31,13 @@ def limit_arrow_batches(spark: SparkSession) -> None:
         spark.conf.set(ARROW_BATCH_SETTING, str(ARROW_BATCH_BYTES))
 
 
+def releasing_memory(batches: Iterable[Batch]) -> Iterator[Batch]:
+    """Pass a task's batches on, then return its freed memory to the system, as its worker lives on for others."""
+    yield from batches
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def decodable_text() -> Column:
     """The whole `text`, with any bytes that are not UTF-8 replaced, as Python could not decode them."""
     return F.make_valid_utf8(whole_text())
@@ -150,19 +159,18 @@ def window_hashes(values: np.ndarray, width: int, seed: int = 0) -> np.ndarray:
 class WordCache:
     """Applies a costly function of words once per word, for as long as the results fit in `CACHE_BYTES`."""
 
-    def __init__(self, function: Callable[[pa.Array], pa.Array], result_type: pa.DataType, slice_bytes: int):
-        self._function = function
+    def __init__(self, result_type: pa.DataType, slice_bytes: int):
         self._slice_bytes = slice_bytes
         self._words = pa.array([], pa.string())
         self._results = pa.array([], result_type)
 
-    def __call__(self, words: pa.Array) -> pa.Array:
-        """The result for each of these distinct words."""
+    def apply(self, function: Callable[[pa.Array], pa.Array], words: pa.Array) -> pa.Array:
+        """The result for each of these distinct words. The function must be the same in every call."""
         if self._words.nbytes + self._results.nbytes > CACHE_BYTES:
             self._words, self._results = self._words[:0], self._results[:0]
         places = pc.index_in(words, self._words).fill_null(-1).to_numpy(zero_copy_only=False, writable=True)
         unseen = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(unseen))
         self._words = pa.concat_arrays([self._words, unseen])
-        self._results = pa.concat_arrays([self._results, *map(self._function, slices(unseen, self._slice_bytes))])
+        self._results = pa.concat_arrays([self._results, *map(function, slices(unseen, self._slice_bytes))])
         return self._results.take(places)

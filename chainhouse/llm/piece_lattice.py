@@ -66,7 +66,7 @@ class Vocabulary:
         self._trie_pieces = np.array([self._ids.get(prefix, -1) for prefix in prefixes], np.int32)
 
         self._pair_weights: dict[int, float] = {}
-        self._word_ids = WordCache(self._best_paths, pa.list_(pa.int32()), SLICE_BYTES)
+        self._word_ids = WordCache(pa.list_(pa.int32()), SLICE_BYTES)
 
     def normalize(self, texts: pa.Array) -> pa.Array:
         """The texts as the model sees them, but with plain spaces for its space marks."""
@@ -79,7 +79,7 @@ class Vocabulary:
         starts[data.offsets] = True
         starts = np.flatnonzero(starts)
         words = Ragged(data.values, np.diff(starts)).to_blobs().view(pa.string()).dictionary_encode()
-        ids = self._word_ids(words.dictionary).take(words.indices)
+        ids = self._word_ids.apply(self._best_paths, words.dictionary).take(words.indices)
         return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(starts, data.offsets)), ids.values)
 
     def decode(self, ids: pa.Array) -> pa.Array:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainhouse.llm.archive import Archive
-from chainhouse.llm.columns import digest, total
+from chainhouse.llm.columns import total
 from chainhouse.llm.decontamination import find_contamination
 from chainhouse.llm.jaccard_join import near_duplicate_groups
 from chainhouse.llm.language_id import identify_languages, learn_languages
@@ -15,7 +15,7 @@ from chainhouse.llm.secret_scan import PATTERN_KINDS, scan_secrets
 from chainhouse.llm.sentence_svm import ToxicityModel
 from chainhouse.llm.substring_dedup import remove_repeated_passages
 from chainhouse.llm.tables import read_table
-from chainhouse.llm.tokenization import decode_documents, encode_documents, load_vocabulary
+from chainhouse.llm.tokenization import encode_documents, load_vocabulary
 from chainhouse.llm.toxicity import THRESHOLD, learn_toxicity, score_toxicity
 from chainhouse.llm.warc import page_records, read_warc_files, warc_field, write_warc_files
 from chainhouse.sources.scratch import scratch_folder
@@ -73,13 +73,8 @@ def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encoded_and_checked(documents: DataFrame) -> DataFrame:
     """`doc_id`, `n_tokens`, `token_ids` under the default model, and the outcome `round_trip` of decoding them."""
-    vocabulary = load_vocabulary()
-    return decode_documents(encode_documents(documents, vocabulary), vocabulary).select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        "token_ids",
-        (digest(F.col("text")) == F.col("text_digest")).alias("round_trip"),
-    )
+    encoded = encode_documents(documents, load_vocabulary())
+    return encoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids", "round_trip")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,10 +11,11 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainhouse.llm.batches import decodable_text, limit_arrow_batches
+from chainhouse.llm.batches import decodable_text, limit_arrow_batches, releasing_memory
 from chainhouse.llm.columns import digest, document_id, row_key
 from chainhouse.llm.piece_lattice import Vocabulary, best_boundary_states
 
@@ -32,25 +33,28 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
 def encode_documents(
     documents: DataFrame, vocabulary: Vocabulary, chunk_characters: int = CHUNK_CHARACTERS
 ) -> DataFrame:
-    """Return `doc_id`, `text_digest` and `token_ids` for every row, repeated or without id.
+    """Return `doc_id`, `token_ids` and `round_trip`, whether they decode to the text, for every row.
 
-    Null and empty texts have no ids. A character that the model lacks is spelled in byte pieces, or becomes one
-    unknown id if there are none. Of paths that tie under a unigram model, any may be taken. Other columns are ignored.
+    Repeated rows and those without id are encoded too, and null and empty texts have no ids. A character that the
+    model lacks is spelled in byte pieces, or becomes one unknown id if there are none. Of paths that tie under a
+    unigram model, any may be taken. Other columns are ignored.
     """
     if chunk_characters < 2 * vocabulary.longest:
         raise ValueError(f"A chunk must hold two of the longest pieces, {2 * vocabulary.longest} characters")
     limit_arrow_batches(documents.sparkSession)
-    text = decodable_text()
-    rows = documents.select(document_id(), digest(text).alias("text_digest"), text.alias("text"))
+    rows = documents.select(document_id(), decodable_text().alias("text"))
 
     def trace_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in releasing_memory(batches):
             token_ids = vocabulary.encode(vocabulary.normalize(batch["text"]))
-            yield batch.select(_DOCUMENT).append_column("token_ids", token_ids)
+            round_trip = pc.equal(vocabulary.decode(token_ids), batch["text"])
+            yield pa.record_batch({"doc_id": batch["doc_id"], "token_ids": token_ids, "round_trip": round_trip})
 
     is_long = F.length("text") > chunk_characters
-    whole = rows.where(~is_long).mapInArrow(trace_whole, "doc_id long, text_digest binary, token_ids array<int>")
-    return whole.unionByName(_encode_in_chunks(rows.where(is_long), vocabulary, chunk_characters))
+    whole = rows.where(~is_long).mapInArrow(trace_whole, "doc_id long, token_ids array<int>, round_trip boolean")
+    long = rows.where(is_long).withColumn("text_digest", digest(F.col("text")))
+    joined = decode_documents(_encode_in_chunks(long, vocabulary, chunk_characters), vocabulary)
+    return whole.union(joined.select("doc_id", "token_ids", digest(F.col("text")) == F.col("text_digest")))
 
 
 def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -59,16 +63,16 @@ def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     This gives back the encoded text as the model normalizes it; every model reads the sign U+2581 as a space.
     """
 
-    def decode(ids: pa.Array) -> pa.Array:
-        return vocabulary.decode(ids)
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from map(vocabulary.decode, releasing_memory(batches))
 
     limit_arrow_batches(encoded.sparkSession)
     return encoded.withColumn("text", F.arrow_udf(decode, "string")("token_ids"))
 
 
 def _encode_in_chunks(rows: DataFrame, vocabulary: Vocabulary, chunk_characters: int) -> DataFrame:
-    def trace(texts: pa.Array) -> pa.Array:
-        return vocabulary.encode(texts)
+    def trace(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from map(vocabulary.encode, releasing_memory(batches))
 
     chunks = _chunks(rows, vocabulary, chunk_characters)
     cuts = _settled_cuts(chunks, vocabulary)

@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chainhouse.llm.batches import WordCache, decodable_text, limit_arrow_batches
+from chainhouse.llm.batches import WordCache, decodable_text, limit_arrow_batches, releasing_memory
 from chainhouse.llm.columns import document_id, row_key
 from chainhouse.llm.sentence_svm import ToxicityModel, fit_model
 from chainhouse.llm.string_kernel import Sentences
@@ -60,7 +60,8 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = _Scorer(model)
-        return (pa.record_batch({"doc_id": batch["doc_id"], "score": scorer(batch["text"])}) for batch in batches)
+        for batch in releasing_memory(batches):
+            yield pa.record_batch({"doc_id": batch["doc_id"], "score": scorer(batch["text"])})
 
     return texts.mapInArrow(score, "doc_id long, score double")
 
@@ -69,7 +70,7 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = TH
     """Keep the rows, with all their columns, whose score is under the threshold."""
 
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from map(_Scorer(model), batches)
+        yield from map(_Scorer(model), releasing_memory(batches))
 
     limit_arrow_batches(documents.sparkSession)
     return documents.where(F.arrow_udf(score, "double")(decodable_text()) < threshold)
@@ -80,9 +81,9 @@ class _Scorer:
 
     def __init__(self, model: ToxicityModel):
         self._model = model
-        self._weights = WordCache(lambda words: pa.array(model.machine.word_weights(words)), pa.float64(), 2**20)
+        self._weights = WordCache(pa.float64(), slice_bytes=2**20)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         sentences = Sentences.of(texts)
-        weights = self._weights(sentences.vocabulary).to_numpy()
-        return pa.array(self._model.probabilities(sentences, weights, len(texts)))
+        weights = self._weights.apply(lambda new: pa.array(self._model.machine.word_weights(new)), sentences.vocabulary)
+        return pa.array(self._model.probabilities(sentences, weights.to_numpy(), len(texts)))

@@ -40,8 +40,8 @@ def awkward_rows():
 def test_ids_equal_the_librarys_and_decode_to_the_text(spark, model, vocabulary, chunk):
     rows, library = awkward_rows(), SentencePieceProcessor(model_proto=model)
     decoded = decode_documents(encode_documents(documents(spark, rows), vocabulary, chunk), vocabulary)
-    expected = Counter((doc_id, tuple(library.encode(text or "")), text or "") for doc_id, text in rows)
-    assert bag(decoded, "doc_id", "token_ids", "text") == expected
+    expected = Counter((doc_id, tuple(library.encode(text or "")), text or "", True) for doc_id, text in rows)
+    assert bag(decoded, "doc_id", "token_ids", "text", "round_trip") == expected
 
 
 def test_giant_documents_with_and_without_spaces(spark, many_tasks, model, vocabulary):
@@ -68,6 +68,11 @@ def test_the_scan_finds_the_best_sequence_of_states():
     assert best_boundary_states(matrices) == list(best[1:-1])
 
 
+def test_a_text_with_the_models_own_space_mark_is_reported_as_changed(spark, vocabulary):
+    encoded = encode_documents(documents(spark, [(1, "a▁b"), (2, "a▁b " * 20)]), vocabulary, 32)
+    assert bag(encoded, "round_trip") == {(False,): 2}
+
+
 def test_decoding_odd_ids(spark, model, vocabulary):
     library = SentencePieceProcessor(model_proto=model)
     lists = [None, [], [1, *library.encode("a▁b"), 2], [library.piece_to_id("<0xFF>")], [300, None]]
