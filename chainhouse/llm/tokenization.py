@@ -79,7 +79,7 @@ def _encode_in_chunks(rows: DataFrame, vocabulary: Vocabulary, chunk_characters:
     own_text = F.substring("text", F.col("start") - F.col("offset") + 1, F.col("end") - F.col("start"))
     in_order = F.sort_array(F.collect_list(F.struct("offset", "token_ids")))
     return (
-        chunks.join(cuts, ["document", "offset"])
+        chunks.join(cuts, ["document", "offset"], "left")
         .select(*_DOCUMENT, "copies", "offset", F.arrow_udf(trace, "array<int>")(own_text).alias("token_ids"))
         .groupBy(*_DOCUMENT, "copies")
         .agg(F.flatten(in_order["token_ids"]).alias("token_ids"))
@@ -109,9 +109,10 @@ def _chunks(rows: DataFrame, vocabulary: Vocabulary, size: int) -> DataFrame:
             yield pa.record_batch([*columns, pa.array(texts)], [*_DOCUMENT, "offset", "entry", "exit", "text"])
 
     chunks = rows.mapInArrow(split, "doc_id long, text_digest binary, offset int, entry int, exit int, text string")
-    shared = (F.any_value(name).alias(name) for name in chunks.columns if name != "offset")
+    # In a struct the columns cannot be pruned differently for each reader, so both read the same shuffle.
+    merged = F.count("*").alias("copies"), F.any_value(F.struct(*chunks.drop("offset").columns)).alias("chunk")
     document = row_key(F.col("text_digest")).alias("document")
-    return chunks.groupBy(document, "offset").agg(F.count("*").alias("copies"), *shared)
+    return chunks.groupBy(document, "offset").agg(*merged).select("document", "offset", "copies", "chunk.*")
 
 
 def _settled_cuts(chunks: DataFrame, vocabulary: Vocabulary) -> DataFrame:
