@@ -9,6 +9,7 @@ any other. Either way, all that one side of a cut needs to know about the other
 
 import re
 from collections.abc import Sequence
+from functools import cached_property
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -17,7 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
-from chainhouse.llm.batches import Ragged, WordCache, code_points, find_sorted, ranges, run_starts
+from chainhouse.llm.batches import Ragged, WordCache, code_points, ranges, run_starts, scramble
 
 SPACE_MARK = "▁"
 WORD_START = re.compile("(?<=[^ ]) ")
@@ -26,7 +27,7 @@ STOP = 2**21 - 1
 # Appended to a serialized model, this clears add_dummy_prefix and remove_extra_whitespaces in its normalizer_spec.
 KEEP_SPACES_AS_THEY_ARE = b"\x1a\x04\x18\x00\x20\x00"
 SLICE_BYTES = 2**18
-MOST_CACHED_PAIRS = 500_000
+PAIR_CACHE_BITS = 21
 
 
 class Lattice(NamedTuple):
@@ -60,12 +61,14 @@ class Vocabulary:
         self._byte_ids = np.array([i for i in ids if self._model.is_byte(i)], np.int32)
         self._surfaces = pa.array(map(self._surface, ids), pa.binary())
 
-        prefixes = sorted({piece[:end] for piece in self._ids for end in range(1, len(piece) + 1)}, key=_trie_order)
+        prefixes = sorted({piece[:end] for piece in self._ids for end in range(1, len(piece) + 1)}, key=len)
         nodes = {prefix: node for node, prefix in enumerate(["", *prefixes])}
-        self._trie = np.array([nodes[prefix[:-1]] * (STOP + 1) + ord(prefix[-1]) for prefix in prefixes])
+        self._trie = pa.array([nodes[prefix[:-1]] * (STOP + 1) + ord(prefix[-1]) for prefix in prefixes])
+        self._levels = np.cumsum(np.bincount(list(map(len, prefixes))))
         self._trie_pieces = np.array([self._ids.get(prefix, -1) for prefix in prefixes], np.int32)
 
-        self._pair_weights: dict[int, float] = {}
+        neighbours = {ord(left) * STOP + ord(right) for piece in self._ids for left, right in pairwise(piece)}
+        self._neighbours = pa.array(sorted(neighbours), pa.int64())
         self._word_ids = WordCache(pa.list_(pa.int32()), SLICE_BYTES)
 
     def normalize(self, texts: pa.Array) -> pa.Array:
@@ -93,8 +96,8 @@ class Vocabulary:
     def transfer(self, text: str, entry: int | None, exit: int | None) -> tuple[np.ndarray, list[int]]:
         """The best score from each piece that covers the cut `entry` to each that covers `exit`, and their starts.
 
-        None stands for the start or the end of the document. Whole words between the cuts add the same to every
-        score, so they are left out.
+        None stands for the start or the end of the document. All paths agree between the first and the last break, so
+        one unknown character stands in for that stretch.
         """
         entries = [(0, self.unknown)]
         if entry is not None:
@@ -102,12 +105,13 @@ class Vocabulary:
         exits = [(len(text), self.unknown)] if exit is None else self._covering(text, exit)
         (entry_ends, entry_pieces), (exit_starts, exit_pieces) = np.array(entries).T, np.array(exits).T
 
-        first_word = WORD_START.search(text, entry_ends.max(), exit_starts.min())
-        skipped = 0
-        if first_word:
-            last_word = len(text[: text.rindex(" ", 0, exit_starts.min())].rstrip(" "))
-            text, skipped = text[: first_word.start()] + text[last_word:], last_word - first_word.start()
-        lattice = self._forward(pa.array([text[end:] for end in entry_ends]), entry_pieces)
+        points, skipped = code_points(pa.array([text])).values, 0
+        breaks = entry_ends.max() + self._breaks(points[entry_ends.max() : exit_starts.min()])
+        if len(breaks):
+            points = np.concatenate([points[: breaks[0]], [STOP - 1], points[breaks[-1] :]])
+            skipped = breaks[-1] - breaks[0] - 1
+        rests = Ragged(np.concatenate([points[end:] for end in entry_ends]), len(points) - entry_ends)
+        lattice = self._forward(rests, entry_pieces)
         nodes = (lattice.characters.offsets[:-1] - entry_ends)[:, None] + exit_starts - skipped
         steps = self._weights(lattice.last[nodes].ravel(), np.tile(exit_pieces, len(entries)))
         return lattice.scores[nodes] + steps.reshape(nodes.shape), exit_starts.tolist()
@@ -122,8 +126,16 @@ class Vocabulary:
         known = [(start, self._ids[piece]) for start, piece in spans if piece in self._ids]
         return known if text[cut] in self._ids else [*known, (cut, self.unknown)]
 
-    def _best_paths(self, texts: pa.Array) -> pa.Array:
-        lattice = self._forward(texts, self.unknown)
+    def _breaks(self, points: np.ndarray) -> np.ndarray:
+        """The places between two characters that no piece has side by side. Every path goes through them."""
+        joined = pc.is_in(points[:-1].astype(np.int64) * STOP + points[1:], self._neighbours)
+        return 1 + np.flatnonzero(~joined.to_numpy(zero_copy_only=False))
+
+    def _best_paths(self, words: pa.Array) -> pa.Array:
+        points = code_points(words)
+        bounds = np.sort(np.concatenate([points.offsets, self._breaks(points.values)]))
+        bounds = bounds[run_starts(bounds)]
+        lattice = self._forward(Ragged(points.values, np.diff(bounds)), self.unknown)
         offsets = lattice.characters.offsets
         on_path = np.zeros(len(lattice.last), bool)
         first, node = offsets[:-1], offsets[1:] - 1
@@ -138,11 +150,11 @@ class Vocabulary:
         repeats[spelled] = 1 + np.searchsorted([0x80, 0x800, 0x10000], characters, side="right")
         ids = np.repeat(lattice.last, repeats)
         ids[np.repeat(spelled, repeats)] = self._byte_ids[list("".join(map(chr, characters.tolist())).encode())]
-        return Ragged(ids, np.add.reduceat(repeats, offsets[:-1])).to_lists()
+        word_starts = offsets[np.searchsorted(bounds, points.offsets[:-1])]
+        return Ragged(ids, np.add.reduceat(repeats, word_starts)).to_lists()
 
-    def _forward(self, texts: pa.Array, previous: np.ndarray | int) -> Lattice:
+    def _forward(self, points: Ragged, previous: np.ndarray | int) -> Lattice:
         """Relax the edges of all texts together, one character position at a time."""
-        points = code_points(texts)
         characters = Ragged(np.insert(points.values, points.offsets[1:], STOP), points.lengths + 1)
         scores = np.full(len(characters.values), -np.inf)
         last = np.full(len(characters.values), self.unknown, np.int32)
@@ -166,7 +178,9 @@ class Vocabulary:
         alive = np.flatnonzero(characters != STOP)
         nodes = np.zeros(len(alive), np.int64)
         for depth in range(self.longest):
-            steps = find_sorted(self._trie, nodes * (STOP + 1) + characters[alive + depth])
+            level = self._trie[self._levels[depth] : self._levels[depth + 1]]
+            steps = pc.index_in(nodes * (STOP + 1) + characters[alive + depth], level)
+            steps = pc.add(steps, self._levels[depth]).fill_null(-1).to_numpy()
             found = np.where(steps >= 0, self._trie_pieces[steps], -1)
             if depth == 0:
                 found[found < 0] = self.unknown
@@ -178,19 +192,25 @@ class Vocabulary:
     def _weights(self, previous: np.ndarray, pieces: np.ndarray) -> np.ndarray:
         if self._is_unigram:
             return self._scores[pieces]
-        known = self._pair_weights
-        if len(known) > MOST_CACHED_PAIRS:
-            known.clear()
-        pairs = pa.array(previous.astype(np.int64) * len(self._pieces) + pieces).dictionary_encode()
-        distinct = pairs.dictionary.to_numpy().tolist()
-        known.update({pair: self._pair_weight(pair) for pair in distinct if pair not in known})
-        return np.fromiter(map(known.get, distinct), float, len(distinct))[pairs.indices.to_numpy()]
-
-    def _pair_weight(self, pair: int) -> float:
-        left, right = divmod(pair, len(self._pieces))
-        if self.unknown in (left, right):
-            return 0.0
-        return 0.0 if self._model.encode(self._pieces[left] + self._pieces[right]) == [left, right] else -np.inf
+        pairs = previous.astype(np.uint64) * len(self._pieces) + pieces.astype(np.uint64)
+        slots = (scramble(pairs) >> (64 - PAIR_CACHE_BITS)).view(np.int64)
+        entries = self._pair_cache[slots]
+        missed = entries >> 1 != pairs
+        if missed.any():
+            new, places = np.unique(pairs[missed], return_inverse=True)
+            entries[missed] = self._pair_cache[slots[missed]] = (new << 1 | self._stay_apart(new))[places]
+        return np.where(entries & 1, 0.0, -np.inf)
+
+    @cached_property
+    def _pair_cache(self) -> np.ndarray:
+        """Each slot has the last pair of pieces that fell into it, and in its lowest bit whether they stay apart."""
+        return np.full(2**PAIR_CACHE_BITS, np.iinfo(np.uint64).max)
+
+    def _stay_apart(self, pairs: np.ndarray) -> np.ndarray:
+        listed = np.column_stack(np.divmod(pairs, len(self._pieces))).tolist()
+        texts = [self._pieces[left] + self._pieces[right] for left, right in listed]
+        encoded = self._model.encode(texts, num_threads=1)
+        return np.array([ids == pair or self.unknown in pair for ids, pair in zip(encoded, listed)])
 
     def _is_usable(self, piece: int) -> bool:
         model = self._model
@@ -233,11 +253,6 @@ def best_boundary_states(matrices: Sequence[np.ndarray]) -> list[int]:
     return descend(multiply(matrices), 0, 0)
 
 
-def _trie_order(prefix: str) -> tuple[int, str]:
-    """Breadth first, in which order the keys of the trie's edges ascend."""
-    return len(prefix), prefix
-
-
 def _ranks_alternatives(model: SentencePieceProcessor) -> bool:
     """Only unigram models can list a text's best encodings."""
     try:
