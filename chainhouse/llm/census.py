@@ -5,8 +5,11 @@ megabytes. Each block counts its own keys and sends them, packed at four bytes e
 A bucket answers only for the few keys that occur twice or more. However hot a key or a text is, it sends one entry
 per block or per task.
 
-Keys are told apart by their bucket and 32 more bits, and the buckets grow in number with the corpus. So about one
-count in several thousand is too high, at any size, and none is ever too low.
+There are as many buckets as blocks, so in a very large corpus a block has next to nothing for each. It then sends
+through relays, which merge the counts of many blocks for a range of buckets. The counts are the same either way.
+
+Keys are told apart by their slot, which is their bucket and 32 more bits. So about one count in several thousand is
+too high, at any size, and none is ever too low.
 """
 
 import math
@@ -22,7 +25,10 @@ from chainhouse.llm.columns import digest, document_id, whole_text
 from chainhouse.llm.tables import stored
 
 BLOCK_BYTES = 4 * 2**20
-MESSAGE = "block long, bucket long, keys binary, counts binary"
+MOST_BLOCKS_WITHOUT_RELAYS = 2**16
+
+# An answer keeps the sender and the receiver of its question. Buckets get the low half of a slot, relays all of it.
+MESSAGE = "sender long, receiver long, keys binary, counts binary"
 
 # Gives the corpus-wide count of each of the 64-bit keys that it is asked for.
 CountOf = Callable[[np.ndarray], np.ndarray]
@@ -43,28 +49,22 @@ def describe_distinct_texts(
     limit_arrow_batches(spark)
     n_bytes = documents.agg(F.sum(F.octet_length(whole_text()))).first()[0] or 0
     n_blocks = max(math.ceil(n_bytes / BLOCK_BYTES), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    is_relayed, fan_out = n_blocks > MOST_BLOCKS_WITHOUT_RELAYS, math.isqrt(n_blocks) + 1
 
-    def slots(keys: np.ndarray) -> np.ndarray:
+    def slots_of(keys: np.ndarray) -> np.ndarray:
         buckets = ((keys >> 32) * n_blocks) >> 32
         return buckets << 32 | keys & 0xFFFFFFFF
 
-    def send_counts(block: pa.Table) -> pa.Table:
-        distinct, counts = np.unique(slots(keys_of(block["text"].combine_chunks())), return_counts=True)
-        buckets, lengths = np.unique(distinct >> 32, return_counts=True)
-        senders = np.full(len(buckets), block["block"][0].as_py())
-        return _messages(senders, buckets, Ragged(distinct.astype(np.uint32), lengths), counts)
+    def ask(block: pa.Table) -> pa.Table:
+        sender = block["block"][0].as_py()
+        slots, counts = np.unique(slots_of(keys_of(block["text"].combine_chunks())), return_counts=True)
+        if is_relayed:
+            return _questions(sender, sender - sender % fan_out + (slots >> 32) // fan_out, slots, counts)
+        return _questions(sender, slots >> 32, slots.astype(np.uint32), counts)
 
     def finish(block: pa.Table, answers: pa.Table) -> pa.Table:
-        keys = Ragged.from_blobs(answers["keys"], np.uint32)
-        repeated = np.repeat(answers["bucket"].to_numpy().astype(np.uint64), keys.lengths) << 32 | keys.values
-        order = np.argsort(repeated)
-        # A key without an answer is found at -1, where the count is 1.
-        counts = np.append(Ragged.from_blobs(answers["counts"], np.float32).values[order], np.float32(1))
-
-        def count_of(own_keys: np.ndarray) -> np.ndarray:
-            return counts[find_sorted(repeated[order], slots(own_keys))]
-
-        described = describe(block["text"].combine_chunks(), count_of)
+        count_of = _counts_in(answers, from_relays=is_relayed)
+        described = describe(block["text"].combine_chunks(), lambda keys: count_of(slots_of(keys)))
         return pa.table({"digest": block["digest"], "first_id": block["first_id"], **described})
 
     rows = documents.select(digest(whole_text()).alias("digest"), document_id(), whole_text().alias("text"))
@@ -76,9 +76,10 @@ def describe_distinct_texts(
         .agg(F.min("doc_id").alias("first_id"), F.any_value("text").alias("text"))
         .groupBy("block")
     )
-    answers = blocks.applyInArrow(send_counts, MESSAGE).groupBy("bucket").applyInArrow(_add_up, MESSAGE)
+    questions = blocks.applyInArrow(ask, MESSAGE)
+    answers = _answers_of_relays(questions) if is_relayed else _answers_of_buckets(questions)
     # Both uses of the blocks read the same shuffle, so the texts move only once.
-    answered = blocks.cogroup(answers.groupBy("block"))
+    answered = blocks.cogroup(answers.groupBy("sender"))
     described = answered.applyInArrow(finish, f"digest binary, first_id long, {columns}")
     return stored(described.withColumn("node", F.monotonically_increasing_id()))
 
@@ -95,23 +96,64 @@ def _without_later_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
         yield batch.take(pa.array(list(chosen.values()), pa.int64()))
 
 
-def _add_up(bucket: pa.Table) -> pa.Table:
-    keys = Ragged.from_blobs(bucket["keys"], np.uint32)
-    # Sorting the keys with their places packed behind them is several times faster than an argsort.
-    packed = np.sort(keys.values.astype(np.uint64) << 32 | np.arange(len(keys.values), dtype=np.uint64))
-    groups = np.empty(len(packed), np.int64)
-    groups[packed.astype(np.uint32)] = np.cumsum(run_starts(packed >> 32))
-    totals = np.bincount(groups, Ragged.from_blobs(bucket["counts"], np.float32).values)[groups]
+def _answers_of_buckets(questions: DataFrame) -> DataFrame:
+    def add_up(inbox: pa.Table) -> pa.Table:
+        keys = Ragged.from_blobs(inbox["keys"], np.uint32)
+        # Sorting the keys with their places packed behind them is several times faster than an argsort.
+        packed = np.sort(keys.values.astype(np.uint64) << 32 | np.arange(len(keys.values), dtype=np.uint64))
+        groups = np.empty(len(packed), np.int64)
+        groups[packed.astype(np.uint32)] = np.cumsum(run_starts(packed >> 32))
+        return _answers(inbox, keys, np.bincount(groups, _counts(inbox))[groups])
+
+    return questions.groupBy("receiver").applyInArrow(add_up, MESSAGE)
+
+
+def _answers_of_relays(questions: DataFrame) -> DataFrame:
+    def pass_on(inbox: pa.Table) -> pa.Table:
+        slots, groups = np.unique(Ragged.from_blobs(inbox["keys"], np.uint64).values, return_inverse=True)
+        counts = np.bincount(groups, _counts(inbox))
+        return _questions(inbox["receiver"][0].as_py(), slots >> 32, slots.astype(np.uint32), counts)
+
+    def pass_back(inbox: pa.Table, answers: pa.Table) -> pa.Table:
+        slots = Ragged.from_blobs(inbox["keys"], np.uint64)
+        return _answers(inbox, slots, _counts_in(answers, from_relays=False)(slots.values))
+
+    relays = questions.groupBy("receiver")
+    answers = _answers_of_buckets(relays.applyInArrow(pass_on, MESSAGE))
+    return relays.cogroup(answers.groupBy("sender")).applyInArrow(pass_back, MESSAGE)
+
+
+def _questions(sender: int, receivers: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
+    """One message for each of the keys' receivers, which must ascend."""
+    receivers, lengths = np.unique(receivers, return_counts=True)
+    return _messages(np.full(len(receivers), sender), receivers, Ragged(keys, lengths), counts)
+
+
+def _answers(inbox: pa.Table, keys: Ragged, totals: np.ndarray) -> pa.Table:
     repeated = keys.where(totals > 1)
-    answers = _messages(bucket["block"].to_numpy(), bucket["bucket"].to_numpy(), repeated, totals[totals > 1])
+    answers = _messages(inbox["sender"].to_numpy(), inbox["receiver"].to_numpy(), repeated, totals[totals > 1])
     return answers.filter(repeated.lengths > 0)
 
 
-def _messages(blocks: np.ndarray, buckets: np.ndarray, keys: Ragged, counts: np.ndarray) -> pa.Table:
+def _counts_in(answers: pa.Table, from_relays: bool) -> CountOf:
+    """Look slots up in the answers. One that has none occurs once."""
+    keys = Ragged.from_blobs(answers["keys"], np.uint64 if from_relays else np.uint32)
+    buckets = np.repeat(answers["receiver"].to_numpy().astype(np.uint64), keys.lengths)
+    slots = keys.values if from_relays else buckets << 32 | keys.values
+    order = np.argsort(slots)
+    counts_then_one = np.append(_counts(answers)[order], np.float32(1))
+    return lambda wanted: counts_then_one[find_sorted(slots[order], wanted)]
+
+
+def _counts(messages: pa.Table) -> np.ndarray:
+    return Ragged.from_blobs(messages["counts"], np.float32).values
+
+
+def _messages(senders: np.ndarray, receivers: np.ndarray, keys: Ragged, counts: np.ndarray) -> pa.Table:
     return pa.table(
         {
-            "block": pa.array(blocks, pa.int64()),
-            "bucket": pa.array(buckets, pa.int64()),
+            "sender": pa.array(senders, pa.int64()),
+            "receiver": pa.array(receivers, pa.int64()),
             "keys": keys.to_blobs(),
             "counts": Ragged(counts.astype(np.float32), keys.lengths).to_blobs(),
         }
