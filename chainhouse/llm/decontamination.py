@@ -29,7 +29,8 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window_words:
     (as sorted strings), once per input row, repeated or without id.
 
     Null and empty texts, on either side, have no words and match nothing. An item without `item_id` marks words but
-    is not listed, and repeated items count once. Other columns are ignored.
+    is not listed, and repeated items count once. Long texts are searched to their end. An empty corpus gives no rows
+    and an empty benchmark no hits. Other columns are ignored.
     """
     windows = stored(_item_windows(benchmark, window_words))
     found = stored(_occurrences(documents, windows, window_words))

@@ -93,8 +93,8 @@ def learn_languages(documents: DataFrame) -> LanguageFilters:
 def identify_languages(documents: DataFrame, filters: LanguageFilters) -> DataFrame:
     """Return `doc_id`, `lang_pred` and a `score` from 0 to 1 for every row, repeated or without id.
 
-    Only the text is read. It is "und", with score 0, if it is null or has no letter, or if no language was learned.
-    A tie goes to the language with the most training text.
+    Only the text is read, to its end. It is "und", with score 0, if it is null or has no letter, or if no language
+    was learned. A tie goes to the language with the most training text. An empty table gives no rows.
     """
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

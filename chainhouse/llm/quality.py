@@ -48,7 +48,8 @@ def judge_quality(
 
     Returns `doc_id`, the counts of `quality_signals`, `base_failed`, `kept` and the calibrated `failed_rules`, once
     per input row, repeated or without id. Null and empty texts fail the base rules. A null stratum is a stratum like
-    any other. Where a stratum has too few labels for a guarantee, only the base rules apply. Other columns are ignored.
+    any other. Where a stratum has too few labels for a guarantee, only the base rules apply. Long texts are counted
+    whole, and an empty table gives no rows. Other columns are ignored.
     """
     signals = stored(quality_signals(documents, stratum))
     cutoffs = stored(calibrate_cutoffs(signals, labels, max_false_rejection, confidence))

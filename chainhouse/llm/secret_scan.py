@@ -26,7 +26,8 @@ FALSE_DISCOVERY_RATE = 0.05
 def scan_secrets(documents: DataFrame, false_discovery_rate: float = FALSE_DISCOVERY_RATE) -> DataFrame:
     """Return `doc_id` and the `spans` of `secret_spans` for every row, repeated ones and those without id included.
 
-    Null and empty texts have no spans. Other columns are ignored.
+    Null and empty texts have no spans, and long ones are scanned to their end. An empty table gives no rows. Other
+    columns are ignored.
     """
     return documents.select(document_id(), secret_spans(whole_text(), false_discovery_rate).alias("spans"))
 

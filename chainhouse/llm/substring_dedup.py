@@ -32,7 +32,8 @@ def remove_repeated_passages(documents: DataFrame, window_words: int = WINDOW_WO
     (`start` and exclusive `end`, in words) and the `text` of the other words joined by spaces, once per input row.
 
     Null and empty texts have no words. Rows that share an id, repeated ones too, remove nothing from each other,
-    and a null id counts as the largest. Other columns are ignored.
+    and a null id counts as the largest. Long texts are searched to their end, and an empty table gives no rows.
+    Other columns are ignored.
     """
     if window_words < 1:
         raise ValueError("A window needs at least one word")

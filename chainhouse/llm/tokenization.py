@@ -37,7 +37,7 @@ def encode_documents(
 
     Repeated rows and those without id are encoded too, and null and empty texts have no ids. A character that the
     model lacks is spelled in byte pieces, or becomes one unknown id if there are none. Of paths that tie under a
-    unigram model, any may be taken. Other columns are ignored.
+    unigram model, any may be taken. An empty table gives no rows. Other columns are ignored.
     """
     if chunk_characters < 2 * vocabulary.longest:
         raise ValueError(f"A chunk must hold two of the longest pieces, {2 * vocabulary.longest} characters")

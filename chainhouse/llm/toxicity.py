@@ -53,7 +53,8 @@ def learn_toxicity(
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Return `doc_id` and a `score` from 0 to 1 for every row, repeated or without id.
 
-    Only the text is read, sentence by sentence to its end. One that is null or has no words scores 0.
+    Only the text is read, sentence by sentence to its end. One that is null or has no words scores 0. An empty table
+    gives no rows.
     """
     limit_arrow_batches(documents.sparkSession)
     texts = documents.select(document_id(), decodable_text().alias("text"))

@@ -43,7 +43,8 @@ def filter_urls(
     none fits, `rule` is null and the page is blocked if the column `url` of `blocklist` has its canonical form.
 
     Every input row gives one row, repeated or without id. A URL that is null or lacks "://" has an empty host and
-    path and is allowed; in the list it is ignored, as are repeated entries. Other columns are ignored.
+    path and is allowed; in the list it is ignored, as are repeated entries. Long URLs are compared whole. No pages
+    give no rows, and an empty list blocks nothing. Other columns are ignored.
     """
     entries = blocklist.select(canonical_url(whole_text("url")).alias("canonical")).dropna().distinct()
     entries, n_entries = materialize_measured(entries)

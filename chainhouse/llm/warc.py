@@ -23,7 +23,7 @@ from chainhouse.sources.folders import Folder
 RECORD_END = b"\r\n\r\n"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 SMALLEST_REVISITED_BYTES = 100
-RECORDS_PER_FILE = 2_000
+RECORDS_PER_FILE = 50_000
 
 _CONTENT_LENGTH = re.compile(rb"(?im)^content-length:[ \t]*(\d+)")
 _HOLDS_HTTP = re.compile(rb"(?im)^content-type:[ \t]*application/http")
@@ -36,7 +36,7 @@ def page_records(pages: DataFrame, captured_at: datetime) -> DataFrame:
     Of the pages with one payload of 100 bytes or more, the smallest id is a response and the others revisit it.
     Rows that tie for that id, repeated ones too, are all responses, and a null id counts as the largest. The ids
     are kept in the fields Page-ID and Refers-To-Page-ID. A null url becomes "about:blank", and line ends and spaces
-    in one are percent-encoded. Other columns are ignored.
+    in one are percent-encoded. No payload is truncated, and an empty table gives no records. Other columns are ignored.
     """
     uri = F.coalesce("url", F.lit("about:blank"))
     for sign in "\r\n ":
@@ -55,7 +55,7 @@ def page_records(pages: DataFrame, captured_at: datetime) -> DataFrame:
     body = F.when(revisits, F.lit(b"")).otherwise(F.col("payload"))
     entity = {"Content-Type": "text/html; charset=utf-8", "Content-Length": F.length("payload")}
     http = _header("HTTP/1.1 200 OK", entity)
-    reference = {
+    pointer = {
         "WARC-Profile": REVISIT_PROFILE,
         "WARC-Refers-To": _record_id("first_id", "first_uri", date),
         "WARC-Refers-To-Target-URI": F.col("first_uri"),
@@ -69,7 +69,7 @@ def page_records(pages: DataFrame, captured_at: datetime) -> DataFrame:
         "WARC-Target-URI": F.col("uri"),
         "WARC-Payload-Digest": F.concat(F.lit("sha256:"), "digest"),
         "Page-ID": F.col("page_id"),
-        **{name: F.when(revisits, value) for name, value in reference.items()},
+        **{name: F.when(revisits, value) for name, value in pointer.items()},
         "Content-Type": "application/http; msgtype=response",
         "Content-Length": F.octet_length(http) + F.length(body),
     }
