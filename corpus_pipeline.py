@@ -2,9 +2,14 @@
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the data folder with `documents`, `labels` and
 `benchmark`. All stages but the last return the columns that they were given, extra ones included. Rows whose text
-is null or empty pass every filter and end with no tokens; of repeated rows with words, one stays.
+is null or empty pass every filter and end with no tokens; of repeated rows with words, one stays. Long texts are
+processed whole, and an empty table stays empty.
+
+Run it as `python corpus_pipeline.py <data folder> <output folder>`, or with spark-submit.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +19,7 @@ from chainhouse.llm.queries import encoded_and_checked, toxicity_model
 from chainhouse.llm.secret_scan import redact_secrets
 from chainhouse.llm.tables import read_table, stored
 from chainhouse.llm.toxicity import drop_toxic
+from chainhouse.session import build_session
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,3 +63,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Clean a corpus and write its token ids as Parquet.")
+    parser.add_argument("data_dir", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output_dir", help="a folder that does not exist yet")
+    options = parser.parse_args()
+    run(build_session(), options.data_dir).write.parquet(options.output_dir)
