@@ -18,9 +18,9 @@ def block_violations(blocks: DataFrame) -> DataFrame:
 def transaction_violations(transactions: DataFrame) -> DataFrame:
     """Count, per `rule`, the `violations` among delivered transactions."""
     required = schemas.required_columns(schemas.TRANSACTIONS)
-    holders = _versions(transactions.select(*schemas.CHAIN_ORDER).dropna(), schemas.POSITION)
+    placed = transactions.select(*schemas.CHAIN_ORDER).dropna().distinct()
     return _key_violations(transactions, "transaction_hash", required).unionByName(
-        tally(holders, {"shared_position": F.count_if("differ")})
+        tally(shared_positions(placed), {"shared_position": F.count("*")})
     )
 
 
@@ -47,30 +47,33 @@ def tally(rows: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
 
 
 def _key_violations(rows: DataFrame, key: str, required: Sequence[str]) -> DataFrame:
+    nulls = {f"{name}_null": F.isnull(name) for name in required}
+    keys = _with_digest(rows).groupBy(key).agg(
+        F.count("*").alias("rows"),
+        F.expr("min(_high) != max(_high) OR min(_low) != max(_low)").alias("differ"),
+        *(F.count_if(is_null).alias(rule) for rule, is_null in nulls.items()),
+    )
     keyed = F.col(key).isNotNull()
     return tally(
-        _versions(rows, [key], *(F.count_if(F.isnull(name)).alias(f"{name}_null") for name in required)),
+        keys,
         {
             "repeated_key": F.count_if(keyed & (F.col("rows") > 1)),
             "conflicting_key": F.count_if(keyed & F.col("differ")),
-            **{f"{name}_null": F.sum(f"{name}_null") for name in required},
+            **{rule: F.sum(rule) for rule in nulls},
         },
     )
 
 
-def _versions(rows: DataFrame, key: Sequence[str], *counts: Column) -> DataFrame:
-    """Per key, its number of `rows`, whether any of them `differ`, and the given counts.
-
-    Rows are compared by 120 bits of their SHA-256, taken at the scan, so no payload is shuffled.
-    """
+def _with_digest(rows: DataFrame) -> DataFrame:
+    """Add `_high` and `_low`, 120 bits of each row's SHA-256, so that rows are compared without being shuffled."""
 
-    def spelled(name: str, kind: str) -> Column:
+    def spelled(name: str, kind: str) -> str:
+        if kind in ("string", "binary"):
+            return f"coalesce(concat(octet_length(`{name}`), ':', string(`{name}`)), '')"
         # Adding zero turns -0.0 into 0.0, which it equals.
-        value = (F.col(name) + 0.0 if kind == "double" else F.col(name)).cast("string")
-        return F.coalesce(F.concat(F.octet_length(value), F.lit(":"), value), F.lit("null"))
-
-    digest = F.sha2(F.concat(*(spelled(*column) for column in rows.dtypes if column[0] not in key)), 256)
-    halves = [F.conv(F.substring("_digest", start, 15), 16, 10).cast("long") for start in (1, 16)]
-    differ = reduce(or_, (F.min(half) != F.max(half) for half in halves))
-    digested = rows.withColumn("_digest", digest)
-    return digested.groupBy(*key).agg(F.count("*").alias("rows"), differ.alias("differ"), *counts)
+        return f"coalesce(string(`{name}`{' + 0' if kind == 'double' else ''}), '')"
+
+    digest = F.expr(f"sha2(concat_ws(',', {', '.join(spelled(*column) for column in rows.dtypes)}), 256)")
+    halves = {"_high": "left(_digest, 15)", "_low": "right(_digest, 15)"}
+    numbers = (f"bigint(conv({digits}, 16, 10)) AS {name}" for name, digits in halves.items())
+    return rows.withColumn("_digest", digest).selectExpr("*", *numbers)

@@ -18,7 +18,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import MapType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
 from chainhouse import schemas
 from chainhouse.sources.spans import EVERYTHING, Span, in_spans, meets_spans
@@ -43,8 +43,14 @@ TABLES = {
 
 PARQUET_FILES = "*.parquet"
 
-_TYPES = StructField("types", MapType(StringType(), StringType()))
-_FOOTER = StructType([StructField("path", StringType()), _TYPES, *schemas.longs("lowest", "highest")])
+_FOOTER = StructType(
+    [
+        StructField("path", StringType()),
+        StructField("names", ArrayType(StringType())),
+        StructField("decimals", MapType(StringType(), StringType())),
+        *schemas.longs("lowest", "highest"),
+    ]
+)
 _GLOB_SIGN = re.compile(r"[][{}*?\\]")
 _LONG_RANGE = (-(2**63), 2**63 - 1)
 
@@ -83,16 +89,17 @@ def read_files(
     block in the spans. Raises `ValueError` if any file lacks a column.
     """
     footers = files.select("path").mapInArrow(_read_footers, _FOOTER)
-    is_complete = F.size(F.array_except(F.lit(schema.names), F.map_keys("types"))).eqNullSafe(0)
+    footers = footers.withColumn("missing", F.array_except(F.lit(schema.names), "names"))
+    may_be_wanted = meets_spans(F.col("lowest"), F.col("highest"), spans) | ~F.size("missing").eqNullSafe(0)
     groups = defaultdict(list)
-    wanted = footers.where(~is_complete | meets_spans(F.col("lowest"), F.col("highest"), spans))
-    for file in wanted.select("path", "types").collect():
-        path = _GLOB_SIGN.sub(r"\\\g<0>", file.path)
-        types = file.types or dict(spark.read.parquet(path).dtypes)
-        missing = [name for name in schema.names if name not in types]
+    for name, missing, decimals in footers.where(may_be_wanted).select("path", "missing", "decimals").collect():
+        path = _GLOB_SIGN.sub(r"\\\g<0>", name)
+        if missing is None:
+            types = dict(spark.read.parquet(path).dtypes)
+            missing = [column for column in schema.names if column not in types]
+            decimals = {column: kind for column, kind in types.items() if kind.startswith("decimal")}
         if missing:
-            raise ValueError(f"The rows of {file.path} lack the columns {', '.join(missing)}")
-        decimals = {name: kind for name, kind in types.items() if kind.startswith("decimal")}
+            raise ValueError(f"The rows of {name} lack the columns {', '.join(missing)}")
         columns = (f"`{field.name}` {decimals.get(field.name, field.dataType.simpleString())}" for field in schema)
         groups[", ".join(columns)].append(path)
     scans = (spark.read.schema(columns).parquet(*paths) for columns, paths in groups.items())
@@ -122,7 +129,7 @@ def _read_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _read_footer(path: str) -> dict[str, object]:
-    """The types of a file's columns and its lowest and highest block.
+    """A file's column names, the types of those that Spark reads as decimals, and its lowest and highest block.
 
     They stay unknown in a store that Arrow cannot open. Spark is then asked for the types, one file at a time.
     """
@@ -132,11 +139,11 @@ def _read_footer(path: str) -> dict[str, object]:
     except (OSError, pa.ArrowException):
         return {"path": path}
 
-    def spelled(kind: pa.DataType) -> str:
-        if pa.types.is_decimal(kind):
-            return f"decimal({kind.precision},{kind.scale})"
-        return "decimal(20,0)" if kind == pa.uint64() else str(kind)
-
+    fields = metadata.schema.to_arrow_schema()
+    types = {field.name: pa.decimal128(20) if field.type == pa.uint64() else field.type for field in fields}
+    decimals = {
+        name: f"decimal({kind.precision},{kind.scale})" for name, kind in types.items() if pa.types.is_decimal(kind)
+    }
     groups = map(metadata.row_group, range(metadata.num_row_groups))
     chunks = (group.column(index) for group in groups for index in range(group.num_columns))
     ranges = [chunk.statistics for chunk in chunks if chunk.path_in_schema == "block_number"]
@@ -144,5 +151,4 @@ def _read_footer(path: str) -> dict[str, object]:
     if ranges and all(known and known.has_min_max for known in ranges):
         lowest = min(highest, *(int(known.min) for known in ranges))
         highest = min(highest, max(int(known.max) for known in ranges))
-    types = {field.name: spelled(field.type) for field in metadata.schema.to_arrow_schema()}
-    return {"path": path, "types": types, "lowest": lowest, "highest": highest}
+    return {"path": path, "names": fields.names, "decimals": decimals, "lowest": lowest, "highest": highest}
