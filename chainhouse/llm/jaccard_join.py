@@ -5,9 +5,9 @@ whole sequence as one shingle. Two documents link if they share at least `percen
 A null text, or one without words, has an empty set and links with nothing, not even its copies.
 
 Copies are merged first. Shingles are ordered from the rarest in the corpus to the most frequent, and texts are
-joined only on the prefix of that order in which a link must have its first shared shingle. Length and positional
-filters prune the join, a suffix filter prunes the pairs, and each pair that is left is verified once. Shingles are
-compared by 56-bit hashes.
+joined only on the prefix of that order in which a link must have its first shared shingle. Length, positional and
+bitmap filters prune the join, a suffix filter prunes the pairs, and each pair that is left is verified once. Shingles
+are compared by 56-bit hashes.
 """
 
 from collections.abc import Iterator
@@ -33,6 +33,7 @@ PERCENT = 75
 HASH_BITS = 56
 CLASSES_PER_DOUBLING = 3
 SUFFIX_PARTS = 64
+PARITY_WORDS = 2
 
 
 def near_duplicate_groups(
@@ -41,8 +42,8 @@ def near_duplicate_groups(
     """Return `doc_id`, `n_shingles`, `component_id` and `representative_id` for every input row, repeated or not.
 
     `component_id` is the smallest id that links lead to, and `representative_id` the smallest with the very same
-    text. Both are the document's own id if it has no words, and null only if no such document has an id. Other
-    columns are ignored.
+    text. Both are the document's own id if it has no words, and null only if no such document has an id. Long
+    texts are compared whole, and an empty table gives no rows. Other columns are ignored.
     """
     members = _members(documents, shingle_words, percent)
 
@@ -172,24 +173,39 @@ def _shingle_sets(documents: DataFrame, shingle_words: int, percent: int) -> Dat
         tokens = (classes << HASH_BITS | shared.values >> (64 - HASH_BITS)).astype(np.int64)
         tokens = Ragged(tokens, shared.lengths).sorted_sets()
         prefix_lengths = tokens.lengths - fewest_shared + 1
-        prefix = tokens.where(ranges(0, tokens.lengths) < np.repeat(prefix_lengths, tokens.lengths)).to_lists()
-        return {"size": sets.lengths, "n_tokens": tokens.lengths, "prefix": prefix, "tokens": tokens.to_blobs()}
-
-    columns = "size long, n_tokens long, prefix array<long>, tokens binary"
+        prefix = tokens.where(ranges(0, tokens.lengths) < np.repeat(prefix_lengths, tokens.lengths))
+        return {
+            "size": sets.lengths,
+            "n_tokens": tokens.lengths,
+            "prefix": prefix.to_lists(),
+            "parity": _parity(tokens).to_lists(),
+            "tokens": tokens.to_blobs(),
+        }
+
+    columns = "size long, n_tokens long, prefix array<long>, parity array<long>, tokens binary"
     return describe_distinct_texts(documents, lambda texts: _shingles(texts, shingle_words).values, describe, columns)
 
 
+def _parity(tokens: Ragged) -> Ragged:
+    """A bitmap per set in which each token flips one bit."""
+    words = np.zeros(len(tokens.lengths) * PARITY_WORDS, np.int64)
+    places = tokens.rows * PARITY_WORDS + (tokens.values >> 6) % PARITY_WORDS
+    np.bitwise_xor.at(words, places, 1 << (tokens.values & 63))
+    return Ragged(words, np.full(len(tokens.lengths), PARITY_WORDS))
+
+
 def _postings(texts: DataFrame, percent: int, *carried: str) -> DataFrame:
     """One row per prefix token. Its `reach` is the largest set with which a link can start at this token."""
     postings = texts.select("node", "size", "n_tokens", *carried, F.posexplode("prefix").alias("position", "token"))
     remaining = F.col("n_tokens") - F.col("position")
     reach = F.floor(remaining * (100 + percent) / percent) - F.col("size")
-    return postings.select("token", "node", "size", reach.alias("reach"), *carried)
+    return postings.withColumn("reach", reach)
 
 
-def _indexed(postings: DataFrame) -> DataFrame:
+def _indexed(postings: DataFrame, *carried: str) -> DataFrame:
     """The shorter prefix that suffices for the smaller set of a pair, with each posting as a struct `other`."""
-    return postings.where(F.col("reach") >= F.col("size")).withColumn("other", F.struct("size", "node", "reach"))
+    other = F.struct("size", "node", "reach", *carried)
+    return postings.where(F.col("reach") >= F.col("size")).withColumn("other", other)
 
 
 def _passes_filters(percent: int) -> Column:
@@ -199,6 +215,16 @@ def _passes_filters(percent: int) -> Column:
     return length_filter & positional_filter
 
 
+def _passes_bitmap_filter(percent: int) -> Column:
+    """Each bit in which two bitmaps differ takes a token that only one of the sets has (Sandes et al., 2020).
+
+    This rules out most near misses within a group of near copies, whose prefixes look alike, before they are shuffled.
+    """
+    words = (F.col("parity")[word].bitwiseXOR(F.col("other.parity")[word]) for word in range(PARITY_WORDS))
+    most_shared_twice = F.col("n_tokens") + F.col("other.n_tokens") - sum(map(F.bit_count, words))
+    return most_shared_twice * (100 + percent) >= 2 * percent * (F.col("size") + F.col("other.size"))
+
+
 def _distinct_pairs(rows: DataFrame, partner: str) -> DataFrame:
     return rows.select(F.least("node", partner).alias("src"), F.greatest("node", partner).alias("dst")).distinct()
 
@@ -230,18 +256,23 @@ def _likely_pairs(texts: DataFrame, percent: int) -> DataFrame:
 def _pairs_across_groups(texts: DataFrame, percent: int) -> DataFrame:
     """All candidate pairs whose texts differ in `group`.
 
-    A posting first meets one summary per group that has its token, so pairs within a group are never formed.
+    A posting first meets one summary per group that has its token, so pairs within a group are never formed. Where
+    a single text stands behind a summary, all filters apply there already.
     """
-    postings = _postings(texts, percent, "group")
-    index = _indexed(postings).select("token", F.col("group").alias("other_group"), "other")
+    postings = _postings(texts, percent, "group", "parity")
+    index = _indexed(postings, "n_tokens", "parity").select("token", F.col("group").alias("other_group"), "other")
     summaries = index.groupBy("token", "other_group").agg(
-        F.min("other.size").alias("smallest"), F.max("other.reach").alias("farthest")
+        F.min("other.size").alias("smallest"),
+        F.max("other.reach").alias("farthest"),
+        F.when(F.count("*") == 1, F.any_value("other")).alias("other"),
     )
-    worthwhile = (F.col("smallest") <= F.least("size", "reach")) & (F.col("farthest") >= F.col("size"))
+    is_smaller = F.expr("other.size < size OR other.size = size AND other.node < node")
+    is_candidate = is_smaller & _passes_filters(percent) & _passes_bitmap_filter(percent)
+    may_have_one = (F.col("smallest") <= F.least("size", "reach")) & (F.col("farthest") >= F.col("size"))
+    worthwhile = F.when(F.isnull("other"), may_have_one).otherwise(is_candidate)
     probes = skew_join(postings, summaries, "token").where((F.col("group") != F.col("other_group")) & worthwhile)
-    is_smaller = F.struct("other.size", "other.node") < F.struct("size", "node")
-    met = skew_join(probes, index, ["token", "other_group"]).where(is_smaller & _passes_filters(percent))
-    return _distinct_pairs(met, "other.node")
+    met = skew_join(probes.drop("other"), index, ["token", "other_group"])
+    return _distinct_pairs(met.where(is_candidate), "other.node")
 
 
 def _verify(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
