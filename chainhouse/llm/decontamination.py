@@ -4,12 +4,13 @@ Each item is cut into windows, and each window is a set of word shingles. A text
 all of them, so the necessary prefix of that set is its one rarest shingle, by counts over the whole corpus. Only
 that shingle is joined. Its offset fixes where the window would lie, and the words there are then compared exactly.
 
-The corpus is not shuffled as long as the benchmark's index is small enough to broadcast.
+No text is shuffled. If the benchmark is too large to broadcast, only the few words around each likely match are.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chainhouse.llm.bloom import BloomFilter
 from chainhouse.llm.columns import document_id, lower_ascii, matches, row_key, whole_text
 from chainhouse.llm.tables import keyed_rows, lookup, stored
 from chainhouse.operators.joins import skew_join
@@ -116,8 +117,8 @@ def _prefixes(corpus: DataFrame, windows: DataFrame) -> DataFrame:
         .withColumn("offset", offsets)
         .select("window", "length", "offset", _shingle(F.col("offset")).alias("shingle"))
     )
-    sightings = lookup(corpus.select("shingle"), shingles.select("shingle").distinct(), "shingle")
-    counts = sightings.groupBy("shingle").count()
+    of_benchmark = BloomFilter.of(stored(shingles.select("shingle").distinct()), "shingle")
+    counts = of_benchmark.possible_members(corpus.select("shingle")).groupBy("shingle").count()
     rarest = F.min(F.struct(F.coalesce("count", F.lit(0)).alias("count"), "shingle", "offset"))
     return (
         skew_join(shingles, counts, "shingle", "left")

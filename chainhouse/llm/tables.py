@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainhouse.functions.numbers import or_zero
+from chainhouse.llm.bloom import BloomFilter
 from chainhouse.llm.columns import row_key
 from chainhouse.operators.joins import skew_join
 from chainhouse.sources.scratch import materialize, materialize_measured
@@ -43,13 +44,15 @@ def lookup(rows: DataFrame, table: DataFrame, on: str, how: str = "inner") -> Da
     """Join wide or numerous rows to a table of flat columns, which is stored and measured first.
 
     A table of up to `BROADCAST_BYTES` is broadcast, so the rows stay where they are. With a larger one both sides
-    are shuffled, and hot keys are split.
+    are shuffled and hot keys are split. An inner join then shuffles only the rows that pass a Bloom filter.
     """
     lengths = [or_zero(F.octet_length(name)) for name, kind in table.dtypes if kind in ("string", "binary")]
     row_bytes = sum(lengths, F.lit(BYTES_PER_FIELD * len(table.columns)).cast("long"))
     with releasing_shuffles(table.sparkSession):
         table, size = materialize_measured(table, F.sum(row_bytes))
-    return rows.join(F.broadcast(table), on, how) if size <= BROADCAST_BYTES else skew_join(rows, table, on, how)
+    if size <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(table), on, how)
+    return skew_join(BloomFilter.of(table, on).possible_members(rows) if how == "inner" else rows, table, on, how)
 
 
 def keyed_rows(documents: DataFrame) -> DataFrame:

@@ -4,24 +4,16 @@ The list is summarized in a blocked Bloom filter, which is broadcast. Pages that
 are never shuffled. Only its possible hits go into an exact hash join with the list.
 """
 
-import math
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chainhouse.llm.bloom import BITS_PER_KEY, BloomFilter
 from chainhouse.llm.columns import lower_ascii, whole_text
 from chainhouse.operators.joins import skew_join
-from chainhouse.sources.scratch import materialize, materialize_measured
-
-# A block is one cache line of eight 64-bit lanes, and a URL sets one bit in each lane of its block.
-LANES = 8
-BLOCK_BITS = 64 * LANES
-# The filter never passes 32 MiB. A list too long for that sends more false positives to the exact join.
-MOST_BLOCKS = 2**19
+from chainhouse.sources.scratch import materialize
 
 TRACKING_PARAMETER = r"(?i)^(utm_[a-z]+|fbclid|gclid|msclkid)(=|$)"
 
@@ -35,7 +27,7 @@ class Rule(NamedTuple):
 
 
 def filter_urls(
-    pages: DataFrame, blocklist: DataFrame, rules: Sequence[Rule] = (), bits_per_url: float = 16
+    pages: DataFrame, blocklist: DataFrame, rules: Sequence[Rule] = (), bits_per_url: float = BITS_PER_KEY
 ) -> DataFrame:
     """Return `page_id`, `host`, `path`, the deciding `rule`, the `verdict` and whether the URL is `listed`.
 
@@ -46,15 +38,12 @@ def filter_urls(
     path and is allowed; in the list it is ignored, as are repeated entries. Long URLs are compared whole. No pages
     give no rows, and an empty list blocks nothing. Other columns are ignored.
     """
-    entries = blocklist.select(canonical_url(whole_text("url")).alias("canonical")).dropna().distinct()
-    entries, n_entries = materialize_measured(entries)
-    n_blocks = min(MOST_BLOCKS, max(1, math.ceil(n_entries * bits_per_url / BLOCK_BITS)))
-
     url = whole_text("url")
+    entries = materialize(blocklist.select(canonical_url(url).alias("canonical")).dropna().distinct())
     parsed = pages.select(
         "page_id", url_host(url).alias("host"), url_path(url).alias("path"), canonical_url(url).alias("canonical")
     )
-    probed = probe_bloom_filter(parsed, materialize(build_bloom_filter(entries, n_blocks)), n_blocks)
+    probed = BloomFilter.of(entries, "canonical", bits_per_url).probe(parsed)
     exact = entries.withColumn("listed", F.lit(True)).hint("shuffle_hash")
     checked = skew_join(probed.where("possible"), exact, "canonical", "left")
     judged = checked.unionByName(probed.where("not possible"), allowMissingColumns=True).fillna({"listed": False})
@@ -88,29 +77,6 @@ def canonical_url(url: Column) -> Column:
     return F.when(host != "", F.concat_ws("?", F.concat(host, path), query))
 
 
-def build_bloom_filter(entries: DataFrame, n_blocks: int) -> DataFrame:
-    """One row of `lanes` for each `block` into which a `canonical` URL falls."""
-    lanes = F.array(*(F.bit_or(_lane_bit(lane)) for lane in range(LANES)))
-    return entries.groupBy(_block(n_blocks).alias("block")).agg(lanes.alias("lanes"))
-
-
-def probe_bloom_filter(rows: DataFrame, bloom_filter: DataFrame, n_blocks: int) -> DataFrame:
-    """Add `possible`, which is false only if the row's `canonical` URL is not in the filter."""
-    all_set = reduce(and_, (F.col("lanes")[lane].bitwiseAND(_lane_bit(lane)) != 0 for lane in range(LANES)))
-    joined = rows.withColumn("block", _block(n_blocks)).join(F.broadcast(bloom_filter), "block", "left")
-    possible = F.isnotnull("canonical") & F.coalesce(all_set, F.lit(False))
-    return joined.select(*rows.columns, possible.alias("possible"))
-
-
-def _block(n_blocks: int) -> Column:
-    return F.pmod(F.hash("canonical"), F.lit(n_blocks))
-
-
-def _lane_bit(lane: int) -> Column:
-    place = F.shiftrightunsigned(F.xxhash64("canonical"), 6 * lane).bitwiseAND(63).cast("int")
-    return F.call_function("shiftleft", F.lit(1).cast("long"), place)
-
-
 def _deciding_rule(rules: Sequence[Rule]) -> Column:
     def if_fitting(rule: Rule) -> Column:
         if rule.verdict not in ("allow", "block"):

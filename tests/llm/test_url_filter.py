@@ -5,7 +5,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from chainhouse.llm.url_filter import Rule, build_bloom_filter, canonical_url, filter_urls, probe_bloom_filter
+from chainhouse.llm.bloom import BloomFilter
+from chainhouse.llm.url_filter import Rule, canonical_url, filter_urls
 from tests.llm.corpus import bag, documents
 
 PAGES = "page_id long, url string"
@@ -53,7 +54,7 @@ def test_canonical_forms(spark, url, expected):
 
 def test_the_bloom_filter_misses_nothing_and_passes_little_else(spark):
     urls = spark.range(55_000).select("id", F.format_string("site.test/%d", "id").alias("canonical"))
-    possible = probe_bloom_filter(urls, build_bloom_filter(urls.where("id < 5000"), 160), 160).where("possible")
+    possible = BloomFilter.of(urls.where("id < 5000"), "canonical").possible_members(urls)
     assert possible.where("id < 5000").count() == 5_000
     assert 0 < possible.where("id >= 5000").count() < 150
 
