@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chainhouse import schemas
-from chainhouse.functions.numbers import floor_to
 from chainhouse.functions.times import DAY
 from chainhouse.sources.folders import Folder
 from chainhouse.sources.tables import DELTA_ENCODING, RangedTable, Table
@@ -49,7 +48,7 @@ class TimedTable(RangedTable):
         found = set()
         for name in (self.folder / _DAYS).names():
             partition, first_day, last_day = map(int, name.split("_"))
-            if (start_ts is None or start_ts < last_day + DAY) and (end_ts is None or first_day <= end_ts):
+            if (start_ts is None or start_ts // DAY <= last_day) and (end_ts is None or first_day <= end_ts // DAY):
                 found.add(partition)
         return sorted(found)
 
@@ -61,10 +60,10 @@ class TimedTable(RangedTable):
         return rewritten
 
     def _index(self, rows: DataFrame) -> None:
-        day = floor_to(F.col("timestamp" if "timestamp" in self.schema.names else "block_timestamp"), DAY)
-        for bounds in rows.groupBy(self._partition_value.alias("partition")).agg(F.min(day), F.max(day)).collect():
-            if None not in bounds:
-                (self.folder / _DAYS).mark("_".join(map(str, bounds)))
+        time = "timestamp" if "timestamp" in self.schema.names else "block_timestamp"
+        bounds = rows.dropna(subset=time).groupBy(self._partition_value).agg(F.min(time), F.max(time))
+        for partition, earliest, latest in bounds.collect():
+            (self.folder / _DAYS).mark(f"{partition}_{earliest // DAY}_{latest // DAY}")
 
 
 class TransactionTable(TimedTable):

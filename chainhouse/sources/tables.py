@@ -12,7 +12,7 @@ from chainhouse import schemas
 from chainhouse.functions.numbers import floor_to
 from chainhouse.sources.exports import conform, no_rows
 from chainhouse.sources.folders import Folder, TemporaryFolder
-from chainhouse.sources.spans import Span, in_spans, meets_spans
+from chainhouse.sources.spans import Span, in_spans
 
 # Write options that store sorted integers as their differences.
 DELTA_ENCODING = {"parquet.writer.version": "v2", "parquet.enable.dictionary": "false"}
@@ -173,10 +173,8 @@ class RangedTable(Table):
 
     def within(self, spans: Sequence[Span], among: Iterable[int] | None = None) -> DataFrame:
         """Read the rows in some spans from only the partitions that meet them, optionally among the given ones."""
-        start = F.col(self._partition_column)
         rows = self._scan(self.folder, self.partitions_within(spans, among))
-        wanted = in_spans(self._number, spans) & meets_spans(start, start + (self._width - 1), spans)
-        return rows.where(wanted).drop(self._partition_column)
+        return rows.where(in_spans(self._number, spans)).drop(self._partition_column)
 
     def partitions_within(self, spans: Sequence[Span], among: Iterable[int] | None = None) -> list[int]:
         """List those of the given partitions, by default of the stored ones, that meet one of the spans."""

@@ -30,7 +30,7 @@ class Totals:
         self._key = key.name
         self._totals = totals
         schema = StructType([key, *schemas.longs(*totals, "version", "layer")])
-        self._layers = Table(folder, schema, "layer", F.col("layer"), [key.name])
+        self._layers = Table(folder / "layers", schema, "layer", F.col("layer"), [key.name])
 
     def prepare(self) -> Self:
         """Create the table if it is absent and finish an interrupted addition."""

@@ -114,7 +114,7 @@ def test_small_merges_leave_the_stored_summary_alone_and_keep_few_layers(spark,
     base = set(tmp_path.rglob("*.parquet"))
     for head in range(2, 8):
         summaries.merge_address_summaries(summary, chain.between(last=head))
-    assert base < set(tmp_path.rglob("*.parquet")) and len(list(tmp_path.glob("layer=*"))) == 2
+    assert base < set(tmp_path.rglob("*.parquet")) and len(list(tmp_path.glob("layers/layer=*"))) == 2
     assert values(summary.read())[:2] == [(A, 7, 1, 7), (B, 1, 1, 1)]
 
 
@@ -124,5 +124,5 @@ def test_a_large_merge_folds_all_layers_into_one(spark, tmp_path):
         batch = spark.range(size).selectExpr("binary(string(id)) AS address", "1 AS tx_count")
         for _ in range(2):
             summary.add(batch.selectExpr("*", f"{version} AS first_block", f"{version} AS latest_block"), version)
-    assert values(spark.read.parquet(str(tmp_path)).groupBy("layer").count()) == [(0, 100)]
+    assert values(spark.read.parquet(str(tmp_path / "layers")).groupBy("layer").count()) == [(0, 100)]
     assert (summary.version(), sum(count for (count,) in values(summary.read(), "tx_count"))) == (3, 213)
