@@ -114,6 +114,12 @@ def find_sorted(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return np.where(keys[places] == wanted, places, -1)
 
 
+def find_recurring(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The same as `find_sorted`, but faster where the wanted values are few and recur often."""
+    distinct = pa.array(wanted).dictionary_encode()
+    return find_sorted(keys, distinct.dictionary.to_numpy())[distinct.indices.to_numpy()]
+
+
 def slices(texts: pa.Array, n_bytes: int) -> Iterator[pa.Array]:
     """Consecutive parts of an array, each with about `n_bytes` of text or with one longer text."""
     sizes = pc.binary_length(texts).to_numpy() + 1

@@ -18,7 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
-from chainhouse.llm.batches import Ragged, WordCache, code_points, ranges, run_starts, scramble
+from chainhouse.llm.batches import Ragged, WordCache, code_points, find_recurring, ranges, run_starts, scramble
 
 SPACE_MARK = "▁"
 WORD_START = re.compile("(?<=[^ ]) ")
@@ -61,14 +61,15 @@ class Vocabulary:
         self._byte_ids = np.array([i for i in ids if self._model.is_byte(i)], np.int32)
         self._surfaces = pa.array(map(self._surface, ids), pa.binary())
 
-        prefixes = sorted({piece[:end] for piece in self._ids for end in range(1, len(piece) + 1)}, key=len)
+        prefixes = {piece[:end] for piece in self._ids for end in range(1, len(piece) + 1)}
+        # Numbered breadth first, the nodes give the trie's edges ascending keys.
+        prefixes = sorted(prefixes, key=lambda prefix: (len(prefix), prefix))
         nodes = {prefix: node for node, prefix in enumerate(["", *prefixes])}
-        self._trie = pa.array([nodes[prefix[:-1]] * (STOP + 1) + ord(prefix[-1]) for prefix in prefixes])
-        self._levels = np.cumsum(np.bincount(list(map(len, prefixes))))
+        self._trie = np.array([nodes[prefix[:-1]] * (STOP + 1) + ord(prefix[-1]) for prefix in prefixes])
         self._trie_pieces = np.array([self._ids.get(prefix, -1) for prefix in prefixes], np.int32)
 
         neighbours = {ord(left) * STOP + ord(right) for piece in self._ids for left, right in pairwise(piece)}
-        self._neighbours = pa.array(sorted(neighbours), pa.int64())
+        self._neighbours = np.array(sorted(neighbours))
         self._word_ids = WordCache(pa.list_(pa.int32()), SLICE_BYTES)
 
     def normalize(self, texts: pa.Array) -> pa.Array:
@@ -128,8 +129,8 @@ class Vocabulary:
 
     def _breaks(self, points: np.ndarray) -> np.ndarray:
         """The places between two characters that no piece has side by side. Every path goes through them."""
-        joined = pc.is_in(points[:-1].astype(np.int64) * STOP + points[1:], self._neighbours)
-        return 1 + np.flatnonzero(~joined.to_numpy(zero_copy_only=False))
+        neighbours = points[:-1].astype(np.int64) * STOP + points[1:]
+        return 1 + np.flatnonzero(find_recurring(self._neighbours, neighbours) < 0)
 
     def _best_paths(self, words: pa.Array) -> pa.Array:
         points = code_points(words)
@@ -178,15 +179,15 @@ class Vocabulary:
         alive = np.flatnonzero(characters != STOP)
         nodes = np.zeros(len(alive), np.int64)
         for depth in range(self.longest):
-            level = self._trie[self._levels[depth] : self._levels[depth + 1]]
-            steps = pc.index_in(nodes * (STOP + 1) + characters[alive + depth], level)
-            steps = pc.add(steps, self._levels[depth]).fill_null(-1).to_numpy()
+            steps = find_recurring(self._trie, nodes * (STOP + 1) + characters[alive + depth])
             found = np.where(steps >= 0, self._trie_pieces[steps], -1)
             if depth == 0:
                 found[found < 0] = self.unknown
             starts.append(alive[found >= 0])
             pieces.append(found[found >= 0])
             alive, nodes = alive[steps >= 0], steps[steps >= 0] + 1
+            if not len(alive):
+                break
         return np.concatenate(starts), np.concatenate(pieces)
 
     def _weights(self, previous: np.ndarray, pieces: np.ndarray) -> np.ndarray:

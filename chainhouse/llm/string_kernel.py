@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from chainhouse.llm.batches import Ragged, code_points, find_sorted, ranges, run_starts, scramble, slices
+from chainhouse.llm.batches import Ragged, code_points, find_recurring, ranges, run_starts, scramble, slices
 
 # Each skipped character multiplies a subsequence's weight by the decay; more than the most are not allowed.
 GAP_DECAY = 0.5
@@ -75,8 +75,7 @@ class Landmarks:
     def kernel(self, words: pa.Array) -> np.ndarray:
         """One row per word and one column per landmark."""
         keys, weights = _subsequences(words)
-        distinct = pa.array(keys.values).dictionary_encode()
-        rows = find_sorted(self._keys, distinct.dictionary.to_numpy())[distinct.indices.to_numpy()]
+        rows = find_recurring(self._keys, keys.values)
         shared, weights = Ragged(rows, keys.lengths).where(rows >= 0), weights[rows >= 0]
 
         products, offsets = np.zeros((len(words), len(self.words)), np.float32), shared.offsets
