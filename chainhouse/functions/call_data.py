@@ -15,8 +15,8 @@ _RLP_STRING, _RLP_LIST = 0x80, 0xC0
 
 # Nearly all words have at most this many significant bytes, and so fit a decimal.
 _DECIMAL_BYTES = 15
-# The others are converted from eight 32-bit parts to ten groups of eight decimal digits.
-_PARTS, _GROUPS, _GROUP_DIGITS = 8, 10, 8
+# The others are converted from 32-bit parts to groups of eight decimal digits.
+PART_BYTES, _GROUP_DIGITS = 4, 8
 
 
 def is_call() -> Column:
@@ -44,16 +44,16 @@ def as_address(value: Column) -> Column:
     return F.substring(value, -ADDRESS_BYTES, ADDRESS_BYTES)
 
 
-def as_decimal_text(value: Column) -> Column:
-    """An unsigned 256-bit word in up to 78 decimal digits, twice what Spark's decimals hold.
+def as_decimal_text(value: Column, n_bytes: int = WORD_BYTES) -> Column:
+    """An unsigned word, or a number of up to ten 32-bit parts, in decimal digits, far more than Spark's decimals hold.
 
     This is long multiplication. Each 32-bit part is multiplied by the digit groups of its place value, the
     products are added per group, and the carries run from the lowest group to the highest.
     """
     base = 10**_GROUP_DIGITS
-    place_groups = [
-        [2 ** (32 * part) // base**group % base for part in reversed(range(_PARTS))] for group in range(_GROUPS)
-    ]
+    place_values = [256**place for place in reversed(range(0, n_bytes, PART_BYTES))]
+    n_groups = len(str(256**n_bytes)) // _GROUP_DIGITS + 1
+    place_groups = [[place // base**group % base for place in place_values] for group in range(n_groups)]
     parts = F.transform(
         F.regexp_extract_all(F.hex(value), F.lit(".{8}"), 0), lambda part: F.conv(part, 16, 10).cast("long")
     )
@@ -66,7 +66,7 @@ def as_decimal_text(value: Column) -> Column:
 
     start = F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("carry"))
     padded = F.aggregate(F.lit(place_groups), start, add_group)["text"]
-    fits_a_decimal = F.substring(value, 1, WORD_BYTES - _DECIMAL_BYTES) == F.lit(bytes(WORD_BYTES - _DECIMAL_BYTES))
+    fits_a_decimal = F.substring(value, 1, n_bytes - _DECIMAL_BYTES) == F.lit(bytes(n_bytes - _DECIMAL_BYTES))
     as_decimal = hex_amount(F.hex(F.substring(value, -_DECIMAL_BYTES, _DECIMAL_BYTES)))
     return F.when(fits_a_decimal, as_decimal.cast("string")).otherwise(F.ltrim(padded, F.lit("0")))
 

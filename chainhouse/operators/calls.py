@@ -3,9 +3,10 @@
 Call data can be 128 kB, so each job has the chain reduce it to the few bytes that matter before any shuffle.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chainhouse import schemas
 from chainhouse.functions.amounts import WEI
 from chainhouse.functions.call_data import (
     as_address,
@@ -19,9 +20,9 @@ from chainhouse.functions.call_data import (
 from chainhouse.sources.chain import Chain
 from chainhouse.sources.scratch import materialize
 
-# The selectors of the token standard's transfer(payee, amount) and transferFrom(payer, payee, amount).
-TRANSFER = bytes.fromhex("a9059cbb")
-TRANSFER_FROM = bytes.fromhex("23b872dd")
+# The selector and number of words of the token standard's transfer(payee, amount), approve(spender, amount) and
+# transferFrom(payer, payee, amount).
+TOKEN_METHODS = {"transfer": ("a9059cbb", 2), "approve": ("095ea7b3", 2), "transfer_from": ("23b872dd", 3)}
 
 
 def contract_deployments(chain: Chain) -> DataFrame:
@@ -59,33 +60,34 @@ def method_usage(chain: Chain) -> DataFrame:
     )
 
 
-def token_transfer_calls(chain: Chain) -> DataFrame:
-    """Successful standard token transfers, with payer, payee and the full 256-bit amount as text."""
-    direct = (selector() == F.lit(TRANSFER)) & has_words(2)
-    delegated = (selector() == F.lit(TRANSFER_FROM)) & has_words(3)
-    payee_word = F.when(direct, 0).when(delegated, 1)
+def token_calls(chain: Chain, *methods: str) -> DataFrame:
+    """Successful calls of some `TOKEN_METHODS`: their place, sender, `token`, `method`, `payer`, `payee` and `amount`.
+
+    The amount is a 32-byte word. In an approval, the payer is the owner and the payee is the spender.
+    """
+
+    def if_called(method: str) -> Column:
+        digits, n_words = TOKEN_METHODS[method]
+        return F.when((selector() == F.lit(bytes.fromhex(digits))) & has_words(n_words), method)
+
+    method, delegated = F.coalesce(*map(if_called, methods)), if_called("transfer_from").isNotNull()
+    payee_word = F.when(method.isNotNull(), delegated.cast("int"))
     decoded = {
-        "method": F.when(direct, "transfer").when(delegated, "transfer_from"),
-        "payer": F.when(direct, F.col("from_address")).otherwise(as_address(word(0))),
+        "method": method,
+        "payer": F.when(delegated, as_address(word(0))).when(method.isNotNull(), F.col("from_address")),
         "payee": as_address(word(payee_word)),
         "amount": word(payee_word + 1),
     }
-    calls = chain.deriving(**decoded).transactions(
-        "transaction_hash", "block_number", "to_address", "success", *decoded
-    )
-    return (
-        calls.where("success")
-        .dropna(subset=["to_address", "method"])
-        .select(
-            "transaction_hash",
-            "block_number",
-            F.col("to_address").alias("token"),
-            "method",
-            "payer",
-            "payee",
-            as_decimal_text(F.col("amount")).alias("token_amount"),
-        )
-    )
+    columns = [*schemas.CHAIN_ORDER, "from_address", "to_address", "success", *decoded]
+    calls = chain.deriving(**decoded).transactions(*columns).where("success").dropna(subset=["to_address", "method"])
+    return calls.drop("success").withColumnRenamed("to_address", "token")
+
+
+def token_transfer_calls(chain: Chain) -> DataFrame:
+    """Successful standard token transfers, with payer, payee and the full 256-bit amount as text."""
+    amount = as_decimal_text(F.col("amount")).alias("token_amount")
+    transfers = token_calls(chain, "transfer", "transfer_from")
+    return transfers.select("transaction_hash", "block_number", "token", "method", "payer", "payee", amount)
 
 
 def sandwich_candidates(chain: Chain) -> DataFrame:

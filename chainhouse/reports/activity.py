@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chainhouse.operators import addresses, blocks, calls, daily
+from chainhouse.operators import addresses, blocks, calls, daily, tokens
 from chainhouse.operators.display import encode_identifiers
 from chainhouse.sources.chain import open_chain
 
@@ -42,6 +42,16 @@ def token_transfer_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     return encode_identifiers(calls.token_transfer_calls(open_chain(spark, data_dir)))
 
 
+def token_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every token's holders, ranked by the exact net amount that transfer calls moved to them."""
+    return encode_identifiers(tokens.token_holdings(open_chain(spark, data_dir)))
+
+
+def token_allowances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who may still spend whose tokens, and how many of them."""
+    return encode_identifiers(tokens.token_allowances(open_chain(spark, data_dir)))
+
+
 def sandwich_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calls that another sender brackets on the same contract."""
     return encode_identifiers(calls.sandwich_candidates(open_chain(spark, data_dir)))
