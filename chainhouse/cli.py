@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from chainhouse.operators import addresses, audits, blocks, gas, requests, search
 from chainhouse.operators.display import for_reading
-from chainhouse.plans import load, publish, quarantine, repairs, summaries
+from chainhouse.plans import compaction, load, publish, quarantine, repairs, summaries
 from chainhouse.plans.merges import LoadRefused
 from chainhouse.reports.catalog import REPORTS
 from chainhouse.session import build_session
@@ -99,9 +99,7 @@ def _verify(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
     """Merge the small files that frequent loads leave behind."""
-    warehouse = _existing(spark, options)
-    for table in (warehouse.blocks, warehouse.tx, warehouse.address_tx):
-        log.info("Compacted the partitions %s of %s", table.compact(), table.folder.path)
+    compaction.compact_warehouse(_existing(spark, options))
 
 
 def _summarize(spark: SparkSession, options: argparse.Namespace) -> None:

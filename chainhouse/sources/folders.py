@@ -34,6 +34,12 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
+    def data_file_sizes(self) -> list[int]:
+        """The bytes of each file in the folder, which must exist, but for those that Spark's readers skip."""
+        file_system, path = self._resolved
+        listed = file_system.listStatus(path)
+        return [status.getLen() for status in listed if not status.getPath().getName().startswith(("_", "."))]
+
     def is_empty(self) -> bool:
         """Whether the folder, which must exist, holds nothing."""
         file_system, path = self._resolved

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from chainhouse import schemas
 from chainhouse.functions.times import DAY
 from chainhouse.sources.folders import Folder
-from chainhouse.sources.tables import DELTA_ENCODING, RangedTable, Table
+from chainhouse.sources.tables import DELTA_ENCODING, FILE_BYTES, RangedTable, Table
 
 _INDEXED = "_INDEXED"
 # Empty files named "<partition>_<first day>_<last day>". Most writes repeat a name that is already there.
@@ -84,9 +84,9 @@ class TransactionTable(TimedTable):
         self.fingerprints.prepare()
         return super().prepare()
 
-    def compact(self, most_writes: int = 8) -> list[int]:
-        self.fingerprints.compact(most_writes)
-        return super().compact(most_writes)
+    def compact(self, file_bytes: int = FILE_BYTES) -> list[int]:
+        self.fingerprints.compact(file_bytes)
+        return super().compact(file_bytes)
 
     def _unindexed(self, rewritten: DataFrame) -> DataFrame:
         """The rows, with null for each hash that is indexed already."""

@@ -1,6 +1,6 @@
 """Partitioned Parquet tables that jobs append to and merge into. Each table has one writer at a time."""
 
-import re
+import math
 from collections.abc import Iterable, Mapping, Sequence
 from typing import Self
 
@@ -22,8 +22,9 @@ _STAGING = "_staging"
 _STAGED = "_STAGED"
 _APPLIED = "_APPLIED"
 
-# Spark names a file after its task and a UUID that all files of one write share.
-_DATA_FILE = re.compile(r"part-\d+-([0-9a-f-]{36})")
+# Compaction writes files of up to this size, where the stored ones are on average this many times smaller.
+FILE_BYTES = 128 * 2**20
+_TOLERATED_SHORTFALL = 4
 
 
 class Table:
@@ -82,15 +83,16 @@ class Table:
         else:
             self.replace(stored.join(rows, list(key), "left_anti").unionByName(rows))
 
-    def replace(self, rows: DataFrame, partitions: Iterable[int] = ()) -> None:
+    def replace(self, rows: DataFrame, partitions: Iterable[int] = (), rebalance: bool = True) -> None:
         """Make the rows the whole content of their partitions, and empty any other of `partitions`.
 
         Spark's overwrite drops a partition before it moves the new files in, so a crash in between would lose rows.
-        They are therefore staged first, and `prepare` repeats the overwrite from that copy.
+        They are therefore staged first, and `prepare` repeats the overwrite from that copy. Without `rebalance`, the
+        rows are written by the tasks in which the caller has arranged them.
         """
         staged = TemporaryFolder(self.folder / _STAGING)
         try:
-            self._write(rows, staged)
+            self._write(rows, staged, rebalance)
         except Exception:
             staged.remove()
             raise
@@ -101,19 +103,31 @@ class Table:
         self._apply(staged)
         staged.remove()
 
-    def compact(self, most_writes: int = 8) -> list[int]:
-        """Rewrite the numbered partitions that more than `most_writes` writes have added to, and list them.
+    def compact(self, file_bytes: int = FILE_BYTES) -> list[int]:
+        """Rewrite the numbered partitions that have too many files for their size, and list them.
 
-        Every append leaves files of its own, which are small and sorted only within themselves.
+        Every append leaves files of its own, which are small and sorted only within themselves. The partitions that
+        fit in one file are rewritten together. Each larger one is sorted by itself, over one task per new file.
         """
+        rewritten = self._merge_files(self.prepare().partitions(), file_bytes)
+        # Tiny files are mostly footers, so only the merged ones show how few are needed.
+        self._merge_files(rewritten, file_bytes)
+        return rewritten
 
-        def writes(partition: int) -> set[str]:
-            return {file[1] for file in map(_DATA_FILE.match, self._partition(self.folder, partition).names()) if file}
-
-        scattered = [partition for partition in self.prepare().partitions() if len(writes(partition)) > most_writes]
-        if scattered:
-            self.replace(self.read(scattered))
-        return scattered
+    def _merge_files(self, partitions: Iterable[int], file_bytes: int) -> list[int]:
+        wanted_files = {}
+        for partition in partitions:
+            sizes = self._partition(self.folder, partition).data_file_sizes()
+            if len(sizes) > 1 + _TOLERATED_SHORTFALL * sum(sizes) // file_bytes:
+                wanted_files[partition] = math.ceil(sum(sizes) / file_bytes)
+
+        if small := [partition for partition, n_files in wanted_files.items() if n_files == 1]:
+            self.replace(self.read(small).repartition(self._partition_value), rebalance=False)
+        for partition, n_files in wanted_files.items():
+            if n_files > 1:
+                arranged = self.read([partition]).repartitionByRange(n_files, *(self._order or self.schema.names))
+                self.replace(arranged, rebalance=False)
+        return list(wanted_files)
 
     def _apply(self, staged: Folder) -> None:
         rows = self._scan(staged)
@@ -138,10 +152,12 @@ class Table:
     def _partition(self, folder: Folder, partition: int) -> Folder:
         return folder / f"{self._partition_column}={partition}"
 
-    def _write(self, rows: DataFrame, folder: Folder) -> None:
+    def _write(self, rows: DataFrame, folder: Folder, rebalance: bool = True) -> None:
         placed = conform(rows, self.schema).withColumn(self._partition_column, self._partition_value)
-        # Rebalancing gives a large partition many tasks and files of even size.
-        self._writer(placed.hint("rebalance", self._partition_column)).mode("append").parquet(folder.path)
+        if rebalance:
+            # This gives a large partition many tasks and files of even size.
+            placed = placed.hint("rebalance", self._partition_column)
+        self._writer(placed).mode("append").parquet(folder.path)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         ordered = rows.sortWithinPartitions(self._partition_column, *self._order)

@@ -40,9 +40,10 @@ class Warehouse:
         recorded = (folder / _LAYOUT).names()
         self.range_blocks = int(recorded[0]) if recorded else range_blocks
 
-        self.blocks = TimedTable(folder / "blocks", schemas.BLOCKS, width=self.range_blocks)
+        width = self.range_blocks
+        self.blocks = TimedTable(folder / "blocks", schemas.BLOCKS, width=width)
         self.tx = TransactionTable(
-            folder / "tx", schemas.TX, width=self.range_blocks, order=schemas.POSITION, write_options=_HASH_BLOOM_FILTER
+            folder / "tx", schemas.TX, width=width, order=schemas.CHAIN_ORDER, write_options=_HASH_BLOOM_FILTER
         )
         self.address_tx = self.ranged_table("address_tx", schemas.ADDRESS_TX, schemas.LEDGER_KEY)
         self.ingestion_meta = Table(

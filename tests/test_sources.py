@@ -84,7 +84,7 @@ def test_compaction_rewrites_only_scattered_partitions(spark, table):
     for number in (0, 1):
         table.append(spark.range(number, number + 1))
     before = values(table.read())
-    assert table.compact(most_writes=2) == [0]
+    assert table.compact() == [0]
     assert (values(table.read()), len(table.read().inputFiles())) == (before, 3)
 
 
