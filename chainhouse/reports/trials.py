@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from chainhouse.operators import audits, serving
 from chainhouse.operators.display import encode_identifiers
 from chainhouse.plans import load, merges, publish, quarantine, repairs, sizing, summaries
-from chainhouse.sources.chain import StoredChain, open_chain
+from chainhouse.sources.chain import Chain, StoredChain, open_chain
 from chainhouse.sources.database import Database
 from chainhouse.sources.exports import read_delivery, read_table
-from chainhouse.sources.scratch import scratch_folder
+from chainhouse.sources.scratch import materialize, materialized, scratch_folder
 from chainhouse.sources.warehouse import Warehouse, checkpoint_in
 
 log = logging.getLogger(__name__)
@@ -128,6 +128,28 @@ def published_transactions(spark: SparkSession, data_dir: str, url: str | None =
     return encode_identifiers(database.read(publish.TX.name, publish.TX.schema))
 
 
+def sync_serving_database(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
+    """Keep one database equal to a changing warehouse, and list the blocks that it holds after each `run`.
+
+    The warehouse has the history up to the checkpoint in run 1 and all of it in run 2. Before run 3, the fork
+    delivery reorganises it. A refused run leaves the database as it was.
+    """
+    chain, warehouse, database = open_chain(spark, data_dir), _empty_warehouse(spark), _database(spark, url)
+    checkpoint = checkpoint_in(read_table(spark, data_dir, "ingestion_meta"))
+
+    def synchronized(run: int) -> DataFrame:
+        with _noting_refusal():
+            log.info("Published %s", publish.publish_warehouse(warehouse, database))
+        return materialize(publish.published_blocks(database).select(F.lit(run).alias("run"), "*"))
+
+    _store_unchecked(warehouse, chain.between(last=checkpoint))
+    begun = synchronized(1)
+    _store_unchecked(warehouse, chain.between(first=checkpoint + 1))
+    resumed = synchronized(2)
+    repairs.repair_reorganised_blocks(warehouse, *read_delivery(spark, data_dir, "fork"))
+    return encode_identifiers(begun.union(resumed).union(synchronized(3)))
+
+
 def _database(spark: SparkSession, url: str | None) -> Database:
     return Database(spark, url) if url else Database.embedded(spark, scratch_folder(spark).path)
 
@@ -160,6 +182,14 @@ def _with_ledger(spark: SparkSession, data_dir: str) -> Warehouse:
     return warehouse
 
 
+def _store_unchecked(warehouse: Warehouse, chain: Chain) -> None:
+    warehouse.blocks.append(chain.blocks())
+    with materialized(chain.transactions()) as transactions:
+        warehouse.tx.append(transactions)
+        warehouse.address_tx.append(serving.address_ledger(transactions))
+    warehouse.set_checkpoint(warehouse.blocks.read().agg(F.max("block_number")).first()[0] or 0)
+
+
 def _late_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.filter_block_range(read_table(spark, data_dir, "late_blocks"), first=1)
 
