@@ -9,6 +9,8 @@ import io
 import re
 from collections.abc import Iterator
 from datetime import UTC, datetime
+from itertools import groupby
+from operator import itemgetter
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -20,6 +22,7 @@ from chainhouse.llm.columns import whole_text
 from chainhouse.llm.tables import lookup
 from chainhouse.sources.folders import Folder
 
+RECORD_START = b"WARC/"
 RECORD_END = b"\r\n\r\n"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 SMALLEST_REVISITED_BYTES = 100
@@ -27,7 +30,6 @@ RECORDS_PER_FILE = 50_000
 
 _CONTENT_LENGTH = re.compile(rb"(?im)^content-length:[ \t]*(\d+)")
 _HOLDS_HTTP = re.compile(rb"(?im)^content-type:[ \t]*application/http")
-_GZIP_MAGIC = b"\x1f\x8b"
 
 
 def page_records(pages: DataFrame, captured_at: datetime) -> DataFrame:
@@ -106,20 +108,47 @@ def write_warc_files(records: DataFrame, path: str, records_per_file: int = RECO
 
 
 def read_warc_files(spark: SparkSession, path: str) -> DataFrame:
-    """The records of a folder's .warc and .warc.gz files. A task holds one file at a time, as it is stored.
+    """The records of a folder's .warc and .warc.gz files, which are streamed and so can have any size.
 
-    A file that is cut short or is no WARC fails the read.
+    Spark's text reader unpacks each file and cuts it wherever a record might start. A payload can look like such a
+    start, so the pieces are parsed in order, by the lengths that the records declare. A file that is cut short or is
+    no WARC fails the read.
     """
 
+    def pieces_of(pattern: str) -> DataFrame:
+        return spark.read.text(path, lineSep=RECORD_START.decode(), pathGlobFilter=pattern).select(
+            F.xxhash64("_metadata.file_path").alias("file"),
+            F.col("value").cast("binary").alias("piece"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("number"),
+        )
+
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for content in batch["content"].to_pylist():
-                stream = io.BytesIO(content)
-                yield from _record_batches(gzip.GzipFile(fileobj=stream) if content.startswith(_GZIP_MAGIC) else stream)
+        rows = (row for batch in batches for row in zip(batch["file"].to_pylist(), batch["piece"].to_pylist()))
+        for _, own in groupby(rows, key=itemgetter(0)):
+            yield from _record_batches(_Rejoined(map(itemgetter(1), own)))
 
     limit_arrow_batches(spark)
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(path)
-    return files.select("content").mapInArrow(parse, "head binary, body binary")
+    # One task reads a compressed file from start to end, but the splits of a plain one must be put back in order.
+    plain = pieces_of("*.warc").repartition("file").sortWithinPartitions("file", "split", "number")
+    sources = (pieces.select("file", "piece") for pieces in (pieces_of("*.warc.gz"), plain))
+    return DataFrame.union(*(pieces.mapInArrow(parse, "head binary, body binary") for pieces in sources))
+
+
+class _Rejoined(io.RawIOBase):
+    """A file's bytes, from the pieces between its occurrences of `RECORD_START`."""
+
+    def __init__(self, pieces: Iterator[bytes]):
+        self._pieces = pieces
+        self._current = io.BytesIO(next(pieces))
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        while not (n_bytes := self._current.readinto(buffer)) and (piece := next(self._pieces, None)) is not None:
+            self._current = io.BytesIO(RECORD_START + piece)
+        return n_bytes
 
 
 def _header(first_line: str, fields: dict[str, Column | str]) -> Column:
@@ -140,7 +169,7 @@ def _gzip_member(head: bytes, body: bytes) -> bytes:
     return member if member[-1] == 0 else member + gzip.compress(b"", mtime=0)
 
 
-def _record_batches(stream: BinaryIO) -> Iterator[pa.RecordBatch]:
+def _record_batches(stream: io.RawIOBase) -> Iterator[pa.RecordBatch]:
     heads, bodies, size = [], [], 0
     for head, body in _records(io.BufferedReader(stream)):
         heads.append(head)
@@ -155,7 +184,7 @@ def _record_batches(stream: BinaryIO) -> Iterator[pa.RecordBatch]:
 
 def _records(stream: BinaryIO) -> Iterator[tuple[bytes, bytes]]:
     while header := stream.readline():
-        if not header.startswith(b"WARC/"):
+        if not header.startswith(RECORD_START):
             raise ValueError(f"Expected a WARC record, found {header[:40]!r}")
         for line in stream:
             header += line

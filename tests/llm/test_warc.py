@@ -1,6 +1,7 @@
 """WARC records, their files and the content-addressed archive. The pages and the damage are made up for the test."""
 
 import gzip
+import random
 import zlib
 from collections import Counter
 from datetime import UTC, datetime
@@ -79,6 +80,30 @@ def test_a_page_of_over_16_megabytes(spark, tmp_path):
     assert bag(read_warc_files(spark, str(tmp_path / "crawl")), F.length("body")) == {(17_000_000,): 2}
 
 
+def resource(body):
+    return b"WARC/1.1\r\nWARC-Type: resource\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n" % (len(body), body)
+
+
+def test_payloads_that_look_like_records_survive_split_and_compressed_files(spark, tmp_path, configure):
+    generator = random.Random(0)
+    parts = [b"WARC/", b"WARC", b"WWARC/WARC/", b"\r\n\r\n", resource(b"nested"), bytes(range(256))]
+    bodies = [b"".join(generator.choices(parts, k=generator.randrange(12))) for _ in range(500)]
+    (tmp_path / "plain.warc").write_bytes(b"".join(map(resource, bodies)))
+    (tmp_path / "other.warc").write_bytes(b"".join(map(resource, reversed(bodies))))
+    (tmp_path / "members.warc.gz").write_bytes(b"".join(gzip.compress(resource(body)) for body in bodies))
+    (tmp_path / "whole.warc.gz").write_bytes(gzip.compress(b"".join(map(resource, bodies))))
+    configure("spark.sql.files.maxPartitionBytes", "9973")
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    assert bag(read_warc_files(spark, str(tmp_path)), "body") == Counter((body,) for body in bodies * 4)
+
+
+def test_a_compressed_file_that_is_cut_short_is_refused(spark, tmp_path):
+    member = gzip.compress(resource(random.Random(0).randbytes(1_000)))
+    (tmp_path / "cut.warc.gz").write_bytes(member + member[:500])
+    with pytest.raises(Exception, match="cut.warc.gz"):
+        read_warc_files(spark, str(tmp_path)).collect()
+
+
 def test_foreign_records_are_kept_byte_for_byte_and_payloads_stored_once(spark, tmp_path):
     foreign = [
         b"WARC/1.0\r\nwarc-type:warcinfo\r\nX-Odd:  \xff\r\ncontent-length:  6\r\n\r\na\r\n\r\nb\r\n\r\n",
