@@ -48,7 +48,7 @@ def tally(rows: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
 
 def _key_violations(rows: DataFrame, key: str, required: Sequence[str]) -> DataFrame:
     nulls = {f"{name}_null": F.isnull(name) for name in required}
-    keys = _with_digest(rows).groupBy(key).agg(
+    keys = with_digest(rows).groupBy(key).agg(
         F.count("*").alias("rows"),
         F.expr("min(_high) != max(_high) OR min(_low) != max(_low)").alias("differ"),
         *(F.count_if(is_null).alias(rule) for rule, is_null in nulls.items()),
@@ -64,7 +64,7 @@ def _key_violations(rows: DataFrame, key: str, required: Sequence[str]) -> DataF
     )
 
 
-def _with_digest(rows: DataFrame) -> DataFrame:
+def with_digest(rows: DataFrame) -> DataFrame:
     """Add `_high` and `_low`, 120 bits of each row's SHA-256, so that rows are compared without being shuffled."""
 
     def spelled(name: str, kind: str) -> str:

@@ -9,6 +9,12 @@ from chainhouse.operators.joins import skew_join
 from chainhouse.operators.ordering import least_per_key
 from chainhouse.sources.exports import conform
 
+# The most bytes of packed block times that are sent to every executor: about six million consecutive blocks.
+BROADCAST_TIME_BYTES = 64 * 2**20
+_PACK_BITS = 6
+_BYTES_PER_PACK = 100
+_BYTES_PER_TIME = 9
+
 
 def filter_block_range(rows: DataFrame, first: int | None = None, last: int | None = None) -> DataFrame:
     """Keep an inclusive range of block numbers. A bound of None is open."""
@@ -42,6 +48,22 @@ def enrich_transactions(transactions: DataFrame, blocks: DataFrame) -> DataFrame
     return skew_join(transactions, times, "block_number").select(*transactions.columns, "block_timestamp")
 
 
+def enrich_in_bulk(transactions: DataFrame, blocks: DataFrame) -> DataFrame:
+    """`enrich_transactions` for whole rows, which are costly to shuffle. The blocks are counted at once.
+
+    Packed with their neighbours, the times of millions of blocks are small enough to be broadcast.
+    """
+    number = F.col("block_number")
+    pack, offset = F.shiftright(number, _PACK_BITS), number.bitwiseAND(2**_PACK_BITS - 1).cast("byte")
+    times, numbers, packs = blocks.agg(F.count(number), F.count_distinct(number), F.count_distinct(pack)).first()
+    if times > numbers or times * _BYTES_PER_TIME + packs * _BYTES_PER_PACK > BROADCAST_TIME_BYTES:
+        return enrich_transactions(transactions, blocks)
+    by_offset = F.map_from_entries(F.collect_list(F.struct(offset, "timestamp")))
+    packed = blocks.where(number.isNotNull()).groupBy(pack.alias("_pack")).agg(by_offset.alias("_times"))
+    joined = transactions.join(F.broadcast(packed), pack == F.col("_pack")).where(F.map_contains_key("_times", offset))
+    return joined.select(*transactions.columns, F.col("_times")[offset].alias("block_timestamp"))
+
+
 def both_sides(transactions: DataFrame) -> DataFrame:
     """Repeat each conformed transaction for its sender and, if it has one, for its recipient.
 

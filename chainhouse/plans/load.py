@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from chainhouse import schemas
 from chainhouse.functions.identifiers import recipient
 from chainhouse.operators.constraints import null_violations
-from chainhouse.operators.serving import enrich_transactions, filter_block_range, settle_blocks
+from chainhouse.operators.serving import enrich_in_bulk, filter_block_range, settle_blocks
+from chainhouse.operators.shortlists import repeated_hashes
 from chainhouse.plans import merges
 from chainhouse.plans.sizing import pending_counts
 from chainhouse.sources.exports import conform, scan_blocks, scan_transactions
@@ -107,24 +108,27 @@ def store_batch(
     """Check some blocks and their transactions as a whole, then write the three tables.
 
     The transactions are read and timed once. Of the warehouse, only the partitions of these blocks are opened, and
-    those that hold one of the hashes.
+    those that hold one of the hashes. The rows of a block that a table already holds in full are not shuffled again.
     """
     with ExitStack() as scope:
         headers = scope.enter_context(materialized(settle_blocks(blocks)))
         spans = warehouse.spans_of(headers)
         in_reach = conform(transactions.where(in_spans(F.col("block_number"), spans)), schemas.TRANSACTIONS)
-        delivered = scope.enter_context(materialized(enrich_transactions(in_reach, headers)))
+        delivered = scope.enter_context(materialized(enrich_in_bulk(in_reach, headers)))
         offered = delivered.withColumn("to_address", recipient())
-        known = scope.enter_context(merges.known_hashes(warehouse.tx, offered))
+        repeated = scope.enter_context(repeated_hashes(offered))
+        keys = offered.select("block_number", "transaction_hash")
+        pending = scope.enter_context(merges.unfinished_blocks(warehouse.tx, keys, spans, repeated)).narrow(offered)
+        known = scope.enter_context(merges.known_hashes(warehouse.tx, pending))
         neighbours = warehouse.tx.within(EVERYTHING if audit_stored else spans)
         merges.enforce(
             null_violations(blocks, _REQUIRED_OF_BLOCKS)
             .union(null_violations(delivered, _REQUIRED_OF_TRANSACTIONS))
-            .union(merges.position_violations(neighbours, merges.new_positions(offered, known)))
+            .union(merges.position_violations(neighbours, merges.new_positions(pending, known, repeated)))
         )
         warehouse.blocks.upsert(headers, ["block_number"])
         progress("blocks")
-        merges.store_transactions(warehouse, offered, known)
+        merges.store_transactions(warehouse, pending, known, repeated)
         progress("tx")
-        merges.store_entries(warehouse, offered, spans)
+        merges.store_entries(warehouse, offered, spans, repeated)
         progress("address_tx")

@@ -3,11 +3,12 @@
 A block overwrites the stored one of its number. A transaction or ledger entry is added only if its key is
 unseen, so a stored one always wins. Offering the same rows twice therefore changes nothing.
 
-`offered` transactions are conformed and have their `block_timestamp`.
+`offered` transactions are conformed and have their `block_timestamp`. `repeated` shortlists those of them that may
+share a hash, and only these are shuffled whole to be compared.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager, nullcontext
+from contextlib import AbstractContextManager, ExitStack, contextmanager, nullcontext
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,9 +17,11 @@ from chainhouse import schemas
 from chainhouse.operators.constraints import null_violations, shared_positions, tally
 from chainhouse.operators.ordering import least_per_key
 from chainhouse.operators.serving import address_ledger, settle_blocks
+from chainhouse.operators.shortlists import Shortlist, differing_blocks, repeated_hashes, shortlist
 from chainhouse.sources.indexed import TransactionTable, fingerprint
 from chainhouse.sources.scratch import materialized
 from chainhouse.sources.spans import Span
+from chainhouse.sources.tables import RangedTable
 from chainhouse.sources.warehouse import Warehouse
 
 # The most hashes that are sent to every executor: about 32 MB of keys.
@@ -49,18 +52,29 @@ def upsert_blocks(warehouse: Warehouse, blocks: DataFrame) -> None:
 
 def append_transactions(warehouse: Warehouse, offered: DataFrame) -> None:
     """Add the transactions with unseen hashes, or none at all if one of them would share its position."""
-    with known_hashes(warehouse.prepare().tx, offered) as known:
-        placed = new_positions(offered, known)
+    with known_hashes(warehouse.prepare().tx, offered) as known, repeated_hashes(offered) as repeated:
+        placed = new_positions(offered, known, repeated)
         occupants = warehouse.tx.within(warehouse.spans_of(offered)).join(placed, schemas.POSITION, "left_semi")
         required = schemas.required_columns(schemas.TX)
         enforce(null_violations(offered, required).union(position_violations(occupants, placed)))
-        store_transactions(warehouse, offered, known)
+        store_transactions(warehouse, offered, known, repeated)
 
 
 def append_address_ledger(warehouse: Warehouse, offered: DataFrame) -> None:
     """Add the unseen ledger entries of the transactions, also of a known hash at a new position."""
     enforce(null_violations(offered, schemas.required_columns(schemas.TX)))
-    store_entries(warehouse.prepare(), offered, warehouse.spans_of(offered))
+    with repeated_hashes(offered) as repeated:
+        store_entries(warehouse.prepare(), offered, warehouse.spans_of(offered), repeated)
+
+
+def unfinished_blocks(
+    table: RangedTable, keys: DataFrame, spans: Sequence[Span], repeated: Shortlist
+) -> AbstractContextManager[Shortlist]:
+    """Shortlist the offered blocks, but for those whose `keys`, hash included, are exactly the stored ones."""
+    if not table.partitions_within(spans):
+        return nullcontext(Shortlist())
+    differing = differing_blocks(repeated.apply(keys, lambda rows: rows.distinct()), table.within(spans))
+    return shortlist(F.col("block_number"), differing.where("in_left").select("block_number"))
 
 
 @contextmanager
@@ -83,9 +97,9 @@ def known_hashes(stored: TransactionTable, offered: DataFrame) -> Iterator[DataF
         yield fixed
 
 
-def new_positions(offered: DataFrame, known: DataFrame) -> DataFrame:
+def new_positions(offered: DataFrame, known: DataFrame, repeated: Shortlist) -> DataFrame:
     """Where each unseen hash would be stored: at the lowest position at which it is offered."""
-    return unseen_transactions(offered.select(*schemas.CHAIN_ORDER).dropna(), known)
+    return unseen_transactions(offered.select(*schemas.CHAIN_ORDER).dropna(), known, repeated)
 
 
 def position_violations(stored: DataFrame, placed: DataFrame) -> DataFrame:
@@ -94,18 +108,28 @@ def position_violations(stored: DataFrame, placed: DataFrame) -> DataFrame:
     return tally(shared_positions(together), {"position_taken": F.count("*")})
 
 
-def unseen_transactions(offered: DataFrame, known: DataFrame) -> DataFrame:
+def unseen_transactions(offered: DataFrame, known: DataFrame, repeated: Shortlist) -> DataFrame:
     """One row for each offered hash that is not known."""
-    return least_per_key(offered, ["transaction_hash"]).join(known, "transaction_hash", "left_anti")
+    settled = repeated.apply(offered, lambda rows: least_per_key(rows, ["transaction_hash"]))
+    return settled.join(known, "transaction_hash", "left_anti")
 
 
-def store_transactions(warehouse: Warehouse, offered: DataFrame, known: DataFrame) -> None:
+def store_transactions(warehouse: Warehouse, offered: DataFrame, known: DataFrame, repeated: Shortlist) -> None:
     """Add one row for each offered hash that is not known."""
-    warehouse.tx.append(unseen_transactions(offered, known), offered.join(known, "transaction_hash", "left_anti"))
+    outline = offered.join(known, "transaction_hash", "left_anti")
+    warehouse.tx.append(unseen_transactions(offered, known, repeated), outline)
 
 
-def store_entries(warehouse: Warehouse, offered: DataFrame, spans: Sequence[Span]) -> None:
+def store_entries(warehouse: Warehouse, offered: DataFrame, spans: Sequence[Span], repeated: Shortlist) -> None:
     """Add one row for each unstored ledger key of transactions that lie in the spans."""
     # Sorting is fastest when the first key is the one that differs most.
     key = ["transaction_hash", *(name for name in schemas.LEDGER_KEY if name != "transaction_hash")]
-    warehouse.address_tx.append_unseen(least_per_key(address_ledger(offered), key), key, spans)
+    ledger, entries = warehouse.address_tx, address_ledger(offered)
+    with ExitStack() as scope:
+        unfinished = scope.enter_context(unfinished_blocks(ledger, entries.select(*key), spans, repeated))
+        unseen = repeated.apply(unfinished.narrow(entries), lambda rows: least_per_key(rows, key))
+        stored = ledger.within(spans).select(*key)
+        if unfinished.listed is not None:
+            # Once the planner knows how few these are, it does not shuffle the new entries to meet them.
+            stored = scope.enter_context(materialized(unfinished.narrow(stored)))
+        ledger.append(unseen.join(stored, key, "left_anti"))

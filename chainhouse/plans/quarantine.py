@@ -8,6 +8,7 @@ from chainhouse import schemas
 from chainhouse.functions.identifiers import has_bad_length, recipient
 from chainhouse.operators.constraints import lacks_any
 from chainhouse.operators.joins import skew_join
+from chainhouse.operators.shortlists import repeated_hashes
 from chainhouse.plans.merges import known_hashes, store_entries
 from chainhouse.sources.exports import conform
 from chainhouse.sources.scratch import materialize
@@ -41,7 +42,8 @@ def quarantine_transactions(warehouse: Warehouse, transactions: DataFrame) -> Da
 
     # `tx` comes last: once a row is in it, a second run takes that row for done.
     accepted = decided.where(F.col("verdict") == "accepted").withColumn("to_address", recipient())
-    store_entries(warehouse, accepted, spans)
+    with repeated_hashes(accepted) as repeated:
+        store_entries(warehouse, accepted, spans, repeated)
     warehouse.tx.append(accepted)
     return decided.select("transaction_hash", *schemas.POSITION, "verdict", "copies")
 

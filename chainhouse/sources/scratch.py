@@ -16,6 +16,9 @@ log = logging.getLogger(__name__)
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The codec of stored tables and of the batches bound for them. It packs call data more tightly than Snappy does.
+COMPRESSION = "zstd"
+
 # A stored table and one aggregate of its rows, which is 0 if there are none.
 Measured = tuple[DataFrame, int | float]
 
@@ -91,7 +94,7 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """Materialize rows for the length of a `with` block only, as suits jobs that repeat without end."""
     folder = TemporaryFolder(shared_folder(rows.sparkSession))
     try:
-        yield _store(rows, folder)
+        yield _store(rows, folder, COMPRESSION)
     finally:
         folder.remove()
 
@@ -106,8 +109,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def _store(rows: DataFrame, folder: Folder) -> DataFrame:
-    rows.write.mode("append").parquet(folder.path)
+def _store(rows: DataFrame, folder: Folder, compression: str | None = None) -> DataFrame:
+    rows.write.mode("append").parquet(folder.path, compression=compression)
     return folder.spark.read.schema(rows.schema).parquet(folder.path)
 
 

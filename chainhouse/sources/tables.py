@@ -12,6 +12,7 @@ from chainhouse import schemas
 from chainhouse.functions.numbers import floor_to
 from chainhouse.sources.exports import conform, no_rows
 from chainhouse.sources.folders import Folder, TemporaryFolder
+from chainhouse.sources.scratch import COMPRESSION
 from chainhouse.sources.spans import Span, in_spans
 
 # Write options that store sorted integers as their differences.
@@ -47,7 +48,7 @@ class Table:
         self._partition_column = partition_column
         self._partition_value = partition_value
         self._order = order
-        self._write_options = write_options or {}
+        self._write_options = {"compression": COMPRESSION, **(write_options or {})}
 
     def prepare(self) -> Self:
         """Create the table if it is absent and finish any replacement that an earlier run left half done."""
