@@ -7,6 +7,7 @@ import pytest
 from chainhouse import schemas
 from chainhouse.operators import serving, shortlists
 from chainhouse.plans import load
+from chainhouse.plans.repairs import correct_blocks, refresh_stale_timestamps, repair_reorganised_blocks
 from chainhouse.sources.warehouse import Warehouse
 from tests import rows
 from tests.heavy_chain import BLOCKS, PAYLOAD_BYTES, TRANSACTIONS, shuffled_bytes
@@ -60,3 +61,9 @@ def test_packed_times_equal_joined_ones(spark, monkeypatch, most_bytes, rivals):
     headers = [block(-1), block(0), block(63, timestamp=None), block(64), block(1, block_number=None), *rivals]
     blocks, delivered = rows.delivery(spark, headers, [tx(1, number, 0) for number in (-1, 0, 1, 63, 64, 128, None)])
     assert values(serving.enrich_in_bulk(delivered, blocks)) == values(serving.enrich_transactions(delivered, blocks))
+
+
+def test_a_reorganisation_leaves_the_kept_rows_arranged(spark, warehouse):
+    fetched = rows.delivery(spark, [block(7, block_hash=rows.block_hash(107))], [tx(1, 7, 0)])
+    assert shuffled_bytes(spark, lambda: repair_reorganised_blocks(warehouse, *fetched)) < 150 * COUNT
+    assert row_counts(warehouse) == (COUNT - 19, 2 * (COUNT - 19))
