@@ -67,3 +67,10 @@ def test_a_reorganisation_leaves_the_kept_rows_arranged(spark, warehouse):
     fetched = rows.delivery(spark, [block(7, block_hash=rows.block_hash(107))], [tx(1, 7, 0)])
     assert shuffled_bytes(spark, lambda: repair_reorganised_blocks(warehouse, *fetched)) < 150 * COUNT
     assert row_counts(warehouse) == (COUNT - 19, 2 * (COUNT - 19))
+
+
+def test_times_are_refreshed_where_the_rows_lie(spark, warehouse):
+    correct_blocks(warehouse, rows.frame(spark, [block(7, timestamp=1)], schemas.BLOCKS))
+    assert shuffled_bytes(spark, lambda: refresh_stale_timestamps(warehouse)) < 150 * COUNT
+    refreshed = [table.read().where("block_timestamp = 1").count() for table in (warehouse.tx, warehouse.address_tx)]
+    assert (refreshed, row_counts(warehouse)) == ([20, 40], (COUNT, 2 * COUNT))
