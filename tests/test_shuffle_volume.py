@@ -74,3 +74,9 @@ def test_times_are_refreshed_where_the_rows_lie(spark, warehouse):
     assert shuffled_bytes(spark, lambda: refresh_stale_timestamps(warehouse)) < 150 * COUNT
     refreshed = [table.read().where("block_timestamp = 1").count() for table in (warehouse.tx, warehouse.address_tx)]
     assert (refreshed, row_counts(warehouse)) == ([20, 40], (COUNT, 2 * COUNT))
+
+
+def test_a_replay_shuffles_only_the_blocks_with_late_rows(spark, landing, warehouse):
+    rows.land(landing, [], [tx(1, 7, 20), TRANSACTIONS[0] | {"block_number": 8, "transaction_index": 20}])
+    assert shuffled_bytes(spark, lambda: load.replay_from_block(spark, landing, warehouse.folder.path, 0)) < 150 * COUNT
+    assert row_counts(warehouse) == (COUNT + 1, 2 * COUNT + 4)
