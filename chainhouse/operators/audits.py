@@ -1,5 +1,7 @@
 """Find what an export lacks, what a load would miss and which rows contradict themselves."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,9 +10,11 @@ from chainhouse.functions.amounts import MAX_AMOUNT_DIGITS
 from chainhouse.functions.identifiers import WHITE_SPACE, has_bad_length
 from chainhouse.functions.numbers import or_zero
 from chainhouse.operators.blocks import highest_block
+from chainhouse.operators.constraints import lacks_any, shared_positions
 from chainhouse.operators.joins import skew_join
 from chainhouse.operators.ordering import running_sums, with_previous
 from chainhouse.operators.serving import address_ledger, filter_block_range
+from chainhouse.operators.shortlists import differing_blocks, lasting_shortlist
 from chainhouse.operators.transactions import without_copies
 from chainhouse.sources.chain import Chain
 from chainhouse.sources.scratch import materialize_measured
@@ -96,12 +100,19 @@ def ledger_discrepancies(chain: Chain) -> DataFrame:
 
     An entry is `orphaned` if no transaction gives it, as happens when a known hash is delivered again at a new
     position; `missing` if one should have given it, as after a stopped load; or `different` in its values.
+    Entries are matched one by one only in the blocks whose totals differ or whose keys are null or repeated.
     """
 
     def keyed(entries: DataFrame, name: str) -> DataFrame:
         return entries.select(*schemas.LEDGER_KEY, F.struct(*entries.drop(*schemas.LEDGER_KEY).columns).alias(name))
 
-    expected, stored = keyed(address_ledger(chain.transactions()), "expected"), keyed(chain.ledger(), "stored")
+    given, kept = address_ledger(chain.transactions()), chain.ledger()
+    places = chain.transactions(*schemas.CHAIN_ORDER, "from_address")
+    doubts = (differing_blocks(given, kept), shared_positions(places), places.where(lacks_any(places.columns)))
+    doubtful = lasting_shortlist(
+        F.col("block_number"), reduce(DataFrame.union, (rows.select("block_number") for rows in doubts)).distinct()
+    )
+    expected, stored = keyed(doubtful.narrow(given), "expected"), keyed(doubtful.narrow(kept), "stored")
     issue = (
         F.when(F.isnull("expected"), "orphaned")
         .when(F.isnull("stored"), "missing")

@@ -72,7 +72,7 @@ def append_address_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ledger_discrepancies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the late transactions to `tx` and to the ledger, and list where the two then disagree."""
-    warehouse, late = _with_ledger(spark, data_dir), _late_transactions(spark, data_dir)
+    warehouse, late = _with_ledger(spark, data_dir), materialize(_late_transactions(spark, data_dir))
     with _noting_refusal():
         merges.append_transactions(warehouse, late)
         merges.append_address_ledger(warehouse, late)

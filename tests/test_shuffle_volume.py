@@ -6,8 +6,10 @@ import pytest
 
 from chainhouse import schemas
 from chainhouse.operators import serving, shortlists
+from chainhouse.operators.audits import ledger_discrepancies
 from chainhouse.plans import load
 from chainhouse.plans.repairs import correct_blocks, refresh_stale_timestamps, repair_reorganised_blocks
+from chainhouse.sources.chain import StoredChain
 from chainhouse.sources.warehouse import Warehouse
 from tests import rows
 from tests.heavy_chain import BLOCKS, PAYLOAD_BYTES, TRANSACTIONS, shuffled_bytes
@@ -80,3 +82,18 @@ def test_a_replay_shuffles_only_the_blocks_with_late_rows(spark, landing, wareho
     rows.land(landing, [], [tx(1, 7, 20), TRANSACTIONS[0] | {"block_number": 8, "transaction_index": 20}])
     assert shuffled_bytes(spark, lambda: load.replay_from_block(spark, landing, warehouse.folder.path, 0)) < 150 * COUNT
     assert row_counts(warehouse) == (COUNT + 1, 2 * COUNT + 4)
+
+
+def test_the_ledger_audit_matches_entries_only_in_doubtful_blocks(spark, warehouse):
+    agreed = [tx(1, 1, 20, sender=None, recipient=None), *(tx(2, 2, 20, recipient=None, chain_id=n) for n in (1, 2))]
+    stored, entered = (rows.frame(spark, [*agreed, tx(3, 3, 20, value_string=value)], schemas.TX) for value in "12")
+    warehouse.tx.append(stored)
+    warehouse.address_tx.append(serving.address_ledger(entered))
+    found = []
+
+    def audit():
+        found.extend(values(ledger_discrepancies(StoredChain(warehouse)), "block_number", "issue"))
+
+    shuffled = shuffled_bytes(spark, audit)
+    assert found == [(1, "missing"), (1, "orphaned"), *[(2, "different")] * 2, *[(3, "different")] * 2]
+    assert shuffled < schemas.HASH_BYTES * COUNT
