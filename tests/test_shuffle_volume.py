@@ -2,6 +2,7 @@
 
 import shutil
 
+import pyarrow.parquet as pq
 import pytest
 
 from chainhouse import schemas
@@ -97,3 +98,10 @@ def test_the_ledger_audit_matches_entries_only_in_doubtful_blocks(spark, warehou
     shuffled = shuffled_bytes(spark, audit)
     assert found == [(1, "missing"), (1, "orphaned"), *[(2, "different")] * 2, *[(3, "different")] * 2]
     assert shuffled < schemas.HASH_BYTES * COUNT
+
+
+def test_a_backfill_shuffles_call_data_once_and_packs_it_tightly(spark, landing, tmp_path):
+    assert shuffled_bytes(spark, lambda: load.incremental_load(spark, landing, tmp_path / "new")) < 1.5 * PAYLOAD_BYTES
+    assert row_counts(Warehouse(spark, tmp_path / "new")) == (COUNT, 2 * COUNT)
+    files = (tmp_path / "new" / "tx").rglob("*.parquet")
+    assert {pq.read_metadata(file).row_group(0).column(0).compression for file in files} == {"ZSTD"}
