@@ -12,6 +12,8 @@ from chainhouse.plans import load
 from chainhouse.plans.repairs import correct_blocks, refresh_stale_timestamps, repair_reorganised_blocks
 from chainhouse.sources.chain import StoredChain
 from chainhouse.sources.warehouse import Warehouse
+from chainhouse.streaming.feed import Feed
+from chainhouse.streaming.load import follow_blocks
 from tests import rows
 from tests.heavy_chain import BLOCKS, PAYLOAD_BYTES, TRANSACTIONS, shuffled_bytes
 from tests.rows import block, tx, values
@@ -105,3 +107,10 @@ def test_a_backfill_shuffles_call_data_once_and_packs_it_tightly(spark, landing,
     assert row_counts(Warehouse(spark, tmp_path / "new")) == (COUNT, 2 * COUNT)
     files = (tmp_path / "new" / "tx").rglob("*.parquet")
     assert {pq.read_metadata(file).row_group(0).column(0).compression for file in files} == {"ZSTD"}
+
+
+def test_a_stream_shuffles_call_data_once(spark, tmp_path):
+    landing, warehouse = rows.land(tmp_path / "landing", BLOCKS[::2], TRANSACTIONS), Warehouse(spark, tmp_path / "new")
+    feed = Feed(spark, rows.land(landing, BLOCKS[1::2]), str(tmp_path / "job"), files_per_batch=1)
+    assert shuffled_bytes(spark, lambda: follow_blocks(feed, warehouse)) < 1.5 * PAYLOAD_BYTES
+    assert row_counts(warehouse) == (COUNT, 2 * COUNT)
