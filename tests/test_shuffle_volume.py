@@ -114,3 +114,14 @@ def test_a_stream_shuffles_call_data_once(spark, tmp_path):
     feed = Feed(spark, rows.land(landing, BLOCKS[1::2]), str(tmp_path / "job"), files_per_batch=1)
     assert shuffled_bytes(spark, lambda: follow_blocks(feed, warehouse)) < 1.5 * PAYLOAD_BYTES
     assert row_counts(warehouse) == (COUNT, 2 * COUNT)
+
+
+def test_a_further_load_shuffles_new_call_data_once(spark, landing, warehouse):
+    later = [
+        row | {"block_number": row["block_number"] + 100, "transaction_hash": row["transaction_hash"][::-1]}
+        for row in TRANSACTIONS
+    ]
+    rows.land(landing, [block(number) for number in range(101, 201)], [*later, later[0] | {"transaction_index": 20}])
+    path = warehouse.folder.path
+    assert shuffled_bytes(spark, lambda: load.incremental_load(spark, landing, path)) < 1.5 * PAYLOAD_BYTES
+    assert row_counts(warehouse) == (2 * COUNT, 4 * COUNT + 2)
