@@ -10,6 +10,7 @@ from chainhouse.operators import serving, shortlists
 from chainhouse.operators.audits import ledger_discrepancies
 from chainhouse.plans import load
 from chainhouse.plans.repairs import correct_blocks, refresh_stale_timestamps, repair_reorganised_blocks
+from chainhouse.reports import trials
 from chainhouse.sources.chain import StoredChain
 from chainhouse.sources.warehouse import Warehouse
 from chainhouse.streaming.feed import Feed
@@ -125,3 +126,12 @@ def test_a_further_load_shuffles_new_call_data_once(spark, landing, warehouse):
     path = warehouse.folder.path
     assert shuffled_bytes(spark, lambda: load.incremental_load(spark, landing, path)) < 1.5 * PAYLOAD_BYTES
     assert row_counts(warehouse) == (2 * COUNT, 4 * COUNT + 2)
+
+
+def test_a_dry_run_shuffles_call_data_once(spark, tmp_path):
+    tables = {"source_blocks": BLOCKS, "source_transactions": TRANSACTIONS + TRANSACTIONS[:5]}
+    folder = rows.write_data_folder(tmp_path, **tables, fork_transactions=[tx(1, 7, 20), TRANSACTIONS[0]])
+    found = []
+    shuffled = shuffled_bytes(spark, lambda: found.extend(trials.quarantine_transactions(spark, folder).collect()))
+    assert sorted(row.verdict for row in found) == ["accepted", "already_stored"]
+    assert shuffled < 1.5 * PAYLOAD_BYTES
