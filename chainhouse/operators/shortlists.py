@@ -28,6 +28,10 @@ class Shortlist:
         """Keep the rows that are on the list."""
         return rows if self.listed is None else self._join(rows, "left_semi")
 
+    def exclude(self, rows: DataFrame) -> DataFrame:
+        """Keep the rows that are not on the list."""
+        return rows.limit(0) if self.listed is None else self._join(rows, "left_anti")
+
     def apply(self, rows: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Put the rows on the list through a step that would leave all others as they are, and pass those on."""
         changed = step(self.narrow(rows))

@@ -109,6 +109,7 @@ def store_batch(
 
     The transactions are read and timed once. Of the warehouse, only the partitions of these blocks are opened, and
     those that hold one of the hashes. The rows of a block that a table already holds in full are not shuffled again.
+    New blocks get their ledger entries from `tx`, where their rows already lie by partition and without copies.
     """
     with ExitStack() as scope:
         headers = scope.enter_context(materialized(settle_blocks(blocks)))
@@ -118,7 +119,8 @@ def store_batch(
         offered = delivered.withColumn("to_address", recipient())
         repeated = scope.enter_context(repeated_hashes(offered))
         keys = offered.select("block_number", "transaction_hash")
-        pending = scope.enter_context(merges.unfinished_blocks(warehouse.tx, keys, spans, repeated)).narrow(offered)
+        unfinished = scope.enter_context(merges.unfinished_blocks(warehouse.tx, keys, spans, repeated))
+        pending = unfinished.narrow(offered)
         known = scope.enter_context(merges.known_hashes(warehouse.tx, pending))
         neighbours = warehouse.tx.within(EVERYTHING if audit_stored else spans)
         merges.enforce(
@@ -126,9 +128,13 @@ def store_batch(
             .union(null_violations(delivered, _REQUIRED_OF_TRANSACTIONS))
             .union(merges.position_violations(neighbours, merges.new_positions(pending, known, repeated)))
         )
+        occupied = neighbours.select("block_number").union(warehouse.address_tx.within(spans).select("block_number"))
+        contested = scope.enter_context(merges.contested_blocks(pending, unfinished.narrow(occupied), known, repeated))
         warehouse.blocks.upsert(headers, ["block_number"])
         progress("blocks")
         merges.store_transactions(warehouse, pending, known, repeated)
         progress("tx")
-        merges.store_entries(warehouse, offered, spans, repeated)
+        uncontested = contested.exclude(unfinished.narrow(warehouse.tx.within(spans)))
+        others = unfinished.exclude(offered).unionByName(contested.narrow(pending))
+        merges.store_entries(warehouse, others, warehouse.spans_of(others), repeated, uncontested)
         progress("address_tx")

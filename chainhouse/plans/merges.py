@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from chainhouse import schemas
 from chainhouse.operators.constraints import null_violations, shared_positions, tally
+from chainhouse.operators.joins import skew_join
 from chainhouse.operators.ordering import least_per_key
 from chainhouse.operators.serving import address_ledger, settle_blocks
 from chainhouse.operators.shortlists import Shortlist, differing_blocks, repeated_hashes, shortlist
@@ -27,6 +28,9 @@ from chainhouse.sources.warehouse import Warehouse
 # The most hashes that are sent to every executor: about 32 MB of keys.
 BROADCAST_HASHES = 1_000_000
 
+# The columns of a transaction that its ledger entries are made of.
+_ENTERED = ["from_address", "to_address", *(name for name in schemas.ADDRESS_TX.names if name in schemas.TX.names)]
+
 
 class LoadRefused(Exception):
     """Rows break a constraint of the serving tables, and none were written."""
@@ -120,8 +124,31 @@ def store_transactions(warehouse: Warehouse, offered: DataFrame, known: DataFram
     warehouse.tx.append(unseen_transactions(offered, known, repeated), outline)
 
 
-def store_entries(warehouse: Warehouse, offered: DataFrame, spans: Sequence[Span], repeated: Shortlist) -> None:
-    """Add one row for each unstored ledger key of transactions that lie in the spans."""
+def contested_blocks(
+    offered: DataFrame, occupied: DataFrame, known: DataFrame, repeated: Shortlist
+) -> AbstractContextManager[Shortlist]:
+    """Shortlist the `occupied` block numbers, and those with a hash that is known or offered with differing entries.
+
+    For any other offered block, the rows that `tx` takes give exactly the entries that the ledger lacks.
+    """
+    versions = repeated.narrow(offered).select(*_ENTERED).distinct()
+    disputed = versions.groupBy("transaction_hash").count().where(F.col("count") > 1)
+    with_disputed = skew_join(versions, disputed, "transaction_hash", "left_semi").select("block_number")
+    with_known = offered.join(known, "transaction_hash", "left_semi").select("block_number")
+    return shortlist(F.col("block_number"), occupied.union(with_disputed).union(with_known).distinct())
+
+
+def store_entries(
+    warehouse: Warehouse,
+    offered: DataFrame,
+    spans: Sequence[Span],
+    repeated: Shortlist,
+    uncontested: DataFrame | None = None,
+) -> None:
+    """Add one row for each unstored ledger key of transactions that lie in the spans.
+
+    `uncontested` are further transactions, read from `tx`, all of whose entries are new. They are not shuffled.
+    """
     # Sorting is fastest when the first key is the one that differs most.
     key = ["transaction_hash", *(name for name in schemas.LEDGER_KEY if name != "transaction_hash")]
     ledger, entries = warehouse.address_tx, address_ledger(offered)
@@ -132,4 +159,7 @@ def store_entries(warehouse: Warehouse, offered: DataFrame, spans: Sequence[Span
         if unfinished.listed is not None:
             # Once the planner knows how few these are, it does not shuffle the new entries to meet them.
             stored = scope.enter_context(materialized(unfinished.narrow(stored)))
-        ledger.append(unseen.join(stored, key, "left_anti"))
+        arranged = ledger.arrange(unseen.join(stored, key, "left_anti"))
+        if uncontested is not None:
+            arranged = arranged.unionByName(address_ledger(uncontested))
+        ledger.append(arranged, rebalance=False)

@@ -4,11 +4,12 @@ import shutil
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from chainhouse import schemas
 from chainhouse.operators import serving, shortlists
 from chainhouse.operators.audits import ledger_discrepancies
-from chainhouse.plans import load
+from chainhouse.plans import load, merges
 from chainhouse.plans.repairs import correct_blocks, refresh_stale_timestamps, repair_reorganised_blocks
 from chainhouse.reports import trials
 from chainhouse.sources.chain import StoredChain
@@ -135,3 +136,34 @@ def test_a_dry_run_shuffles_call_data_once(spark, tmp_path):
     shuffled = shuffled_bytes(spark, lambda: found.extend(trials.quarantine_transactions(spark, folder).collect()))
     assert sorted(row.verdict for row in found) == ["accepted", "already_stored"]
     assert shuffled < 1.5 * PAYLOAD_BYTES
+
+
+def light(transactions):
+    """The transactions without call data, so that their hashes are most of their weight."""
+    return [row | {"input": b""} for row in transactions]
+
+
+def test_the_ledger_entries_of_new_blocks_are_not_shuffled(spark, tmp_path, monkeypatch):
+    store, shuffled = merges.store_entries, []
+    monkeypatch.setattr(merges, "store_entries", lambda *a: shuffled.append(shuffled_bytes(spark, lambda: store(*a))))
+    landing = rows.land(tmp_path / "landing", BLOCKS, light(TRANSACTIONS + TRANSACTIONS[:5]))
+    load.replay_from_block(spark, landing, tmp_path / "new", 0)
+    assert row_counts(Warehouse(spark, tmp_path / "new")) == (COUNT, 2 * COUNT)
+    assert shuffled == [0]
+
+
+@pytest.mark.parametrize("most_keys", [0, 6, shortlists.BROADCAST_KEYS])
+def test_contested_blocks_get_the_entries_that_were_offered(spark, tmp_path, monkeypatch, most_keys):
+    def entries(transactions):
+        return serving.address_ledger(rows.frame(spark, transactions, schemas.TX))
+
+    monkeypatch.setattr(shortlists, "BROADCAST_KEYS", most_keys)
+    warehouse, entered = Warehouse(spark, tmp_path).prepare(), tx(3, 3, 0, value_string="stored")
+    warehouse.tx.append(rows.frame(spark, [tx(1, 1, 0, value_string="stored"), tx(2, 2, 0)], schemas.TX))
+    warehouse.address_tx.append(entries([entered]))
+    known, moved = [tx(1, 1, 0), tx(2, 4, 0)], [tx(5, 5, 0), tx(5, 5, 1)]
+    unseen = [*known, *moved, tx(6, 6, 0), tx(7, 7, 0), tx(8, 8, 0), tx(9, 9, 0)]
+    rivals = [tx(3, 3, 0), tx(6, 6, 0, nonce=-1, value_string=None), tx(7, 7, 0)]
+    load.store_batch(warehouse, *rows.delivery(spark, [block(n, timestamp=None) for n in range(10)], unseen + rivals))
+    expected = entries([entered, *unseen]).withColumn("block_timestamp", F.lit(None))
+    assert values(warehouse.address_tx.read()) == values(expected)
