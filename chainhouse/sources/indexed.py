@@ -52,12 +52,8 @@ class TimedTable(RangedTable):
                 found.add(partition)
         return sorted(found)
 
-    def _apply(self, staged: Folder) -> None:
-        self._reindex(self._scan(staged))
-        super()._apply(staged)
-
-    def _reindex(self, rewritten: DataFrame) -> None:
-        self._index(rewritten)
+    def _reindex(self, staged: Folder) -> None:
+        self._index(self._scan(staged))
 
     def _index(self, rows: DataFrame) -> None:
         time = "timestamp" if "timestamp" in self.schema.names else "block_timestamp"
@@ -88,8 +84,9 @@ class TransactionTable(TimedTable):
         self.fingerprints.compact(file_bytes)
         return super().compact(file_bytes)
 
-    def _reindex(self, rewritten: DataFrame) -> None:
+    def _reindex(self, staged: Folder) -> None:
         """Index the days of all rows, and those of their hashes that are not indexed already."""
+        rewritten = self._scan(staged)
         super()._index(rewritten)
         known = self.fingerprints.read(self.partitions_of(rewritten))
         self.fingerprints.append(self._fingerprints_of(rewritten).join(known, known.columns, "left_anti"))

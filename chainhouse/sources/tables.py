@@ -1,7 +1,8 @@
 """Partitioned Parquet tables that jobs append to and merge into. Each table has one writer at a time."""
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import reduce
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter
@@ -26,6 +27,10 @@ _APPLIED = "_APPLIED"
 # Compaction writes files of up to this size, where the stored ones are on average this many times smaller.
 FILE_BYTES = 128 * 2**20
 _TOLERATED_SHORTFALL = 4
+# A partition of up to this size is cheaper to shuffle than to plan a scan for.
+_TINY_BYTES = 256 * 2**10
+# A job merges this many partitions, or one per core if that is more.
+_SCANS_PER_JOB = 36
 
 
 class Table:
@@ -56,6 +61,7 @@ class Table:
         for name in (self.folder / _STAGING).names():
             staged = self.folder / _STAGING / name
             if (staged / _STAGED).exists() and not (staged / _APPLIED).exists():
+                self._reindex(staged)
                 self._apply(staged)
         return self
 
@@ -95,24 +101,16 @@ class Table:
         They are therefore staged first, and `prepare` repeats the overwrite from that copy. Without `rebalance`, the
         rows are written by the tasks in which the caller has arranged them.
         """
-        staged = TemporaryFolder(self.folder / _STAGING)
-        try:
-            self._write(rows, staged, rebalance)
-        except Exception:
-            staged.remove()
-            raise
-        for partition in partitions:
-            if self._partition(self.folder, partition).exists():
-                self._partition(staged, partition).create()
-        staged.mark(_STAGED)
+        staged = self._stage([rows], partitions, rebalance)
+        self._reindex(staged)
         self._apply(staged)
         staged.remove()
 
     def compact(self, file_bytes: int = FILE_BYTES) -> list[int]:
         """Rewrite the numbered partitions that have too many files for their size, and list them.
 
-        Every append leaves files of its own, which are small and sorted only within themselves. The partitions that
-        fit in one file are rewritten together. Each larger one is sorted by itself, over one task per new file.
+        Every append leaves files of its own, which are small and sorted only within themselves. A partition that
+        fits in one file is read and sorted by one task. Each larger one is sorted over one task per new file.
         """
         rewritten = self._merge_files(self.prepare().partitions(), file_bytes)
         # Tiny files are mostly footers, so only the merged ones show how few are needed.
@@ -120,19 +118,53 @@ class Table:
         return rewritten
 
     def _merge_files(self, partitions: Iterable[int], file_bytes: int) -> list[int]:
-        wanted_files = {}
+        scattered = {}
         for partition in partitions:
             sizes = self._partition(self.folder, partition).data_file_sizes()
             if len(sizes) > 1 + _TOLERATED_SHORTFALL * sum(sizes) // file_bytes:
-                wanted_files[partition] = math.ceil(sum(sizes) / file_bytes)
-
-        if small := [partition for partition, n_files in wanted_files.items() if n_files == 1]:
-            self.replace(self.read(small).repartition(self._partition_value), rebalance=False)
-        for partition, n_files in wanted_files.items():
-            if n_files > 1:
-                arranged = self.read([partition]).repartitionByRange(n_files, *(self._order or self.schema.names))
-                self.replace(arranged, rebalance=False)
-        return list(wanted_files)
+                scattered[partition] = sum(sizes)
+
+        if small := {partition: size for partition, size in scattered.items() if size <= file_bytes}:
+            self._rewrite(self._gathered(small))
+        for partition, size in scattered.items():
+            if (n_files := math.ceil(size / file_bytes)) > 1:
+                self._rewrite([self.read([partition]).repartitionByRange(n_files, *(self._order or self.schema.names))])
+        return list(scattered)
+
+    def _gathered(self, sizes: Mapping[int, int]) -> Iterator[DataFrame]:
+        """Read partitions of known sizes in batches, each partition whole in one task. Only tiny ones are shuffled."""
+        if tiny := [partition for partition, size in sizes.items() if size <= _TINY_BYTES]:
+            yield self.read(tiny).repartition(self._partition_value)
+        others = [partition for partition, size in sizes.items() if size > _TINY_BYTES]
+        per_job = max(_SCANS_PER_JOB, self.folder.spark.sparkContext.defaultParallelism)
+        # Spark runs a union of nothing but single-task inputs as one task. An input without tasks keeps them apart.
+        spacer = self.folder.spark.range(0).select(*(F.lit(None).alias(name) for name in self.schema.names))
+        for start in range(0, len(others), per_job):
+            scans = (self.read([partition]).coalesce(1) for partition in others[start : start + per_job])
+            yield reduce(DataFrame.union, scans, conform(spacer, self.schema))
+
+    def _rewrite(self, batches: Iterable[DataFrame]) -> None:
+        """Replace partitions by their own rows, newly arranged, for which any index still holds."""
+        staged = self._stage(batches, (), rebalance=False)
+        self._apply(staged)
+        staged.remove()
+
+    def _stage(self, batches: Iterable[DataFrame], partitions: Iterable[int], rebalance: bool) -> TemporaryFolder:
+        staged = TemporaryFolder(self.folder / _STAGING)
+        try:
+            for rows in batches:
+                self._write(rows, staged, rebalance)
+        except Exception:
+            staged.remove()
+            raise
+        for partition in partitions:
+            if self._partition(self.folder, partition).exists():
+                self._partition(staged, partition).create()
+        staged.mark(_STAGED)
+        return staged
+
+    def _reindex(self, staged: Folder) -> None:
+        """Let a table that has an index add the staged rows to it, before they are applied."""
 
     def _apply(self, staged: Folder) -> None:
         rows = self._scan(staged)

@@ -13,6 +13,7 @@ from chainhouse.plans.compaction import compact_and_compare, compact_warehouse
 from chainhouse.sources.folders import Folder
 from chainhouse.sources.tables import RangedTable, Table
 from chainhouse.sources.warehouse import Warehouse
+from tests.heavy_chain import shuffled_bytes
 from tests.rows import A, B, Stopped, block, chain_of, tx, values
 
 ORDERS = {"blocks": ["block_number"], "tx": schemas.CHAIN_ORDER, "address_tx": ["address", *schemas.CHAIN_ORDER]}
@@ -70,3 +71,16 @@ def test_a_large_partition_becomes_several_full_files(spark, tmp_path):
 
 def test_an_empty_warehouse_has_nothing_to_compact(spark, tmp_path):
     assert compact_and_compare(Warehouse(spark, str(tmp_path))).isEmpty()
+
+
+def test_partitions_that_fit_in_a_file_are_merged_side_by_side_without_a_shuffle(spark, tmp_path):
+    table = RangedTable(Folder(spark, str(tmp_path)), StructType(schemas.longs("block_number", "noise")))
+    rows = spark.range(150_000).select(F.col("id").alias("block_number"), F.xxhash64("id").alias("noise"))
+    table.append(rows.repartition(3), rebalance=False)
+
+    assert shuffled_bytes(spark, table.compact) == 0
+    files = list(tmp_path.glob("range_start=*/*.parquet"))
+    assert [is_sorted(file, ["block_number"]) for file in files] == [True] * 3
+    writing_tasks = {file.name.split("-")[1] for file in files}
+    assert len(writing_tasks) == 3
+    assert table.read().toArrow().sort_by("block_number").to_pydict() == rows.toArrow().to_pydict()
