@@ -23,6 +23,8 @@ _LAYOUT = "_range_blocks"
 _HASH_BLOOM_FILTER = {
     "parquet.bloom.filter.enabled#transaction_hash": "true",
     "parquet.bloom.filter.adaptive.enabled": "true",
+    # Each candidate has half the size of the one before. With Parquet's five, no filter is smaller than 64 kB.
+    "parquet.bloom.filter.candidates.number#transaction_hash": "10",
 }
 
 

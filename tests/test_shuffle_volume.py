@@ -167,3 +167,11 @@ def test_contested_blocks_get_the_entries_that_were_offered(spark, tmp_path, mon
     load.store_batch(warehouse, *rows.delivery(spark, [block(n, timestamp=None) for n in range(10)], unseen + rivals))
     expected = entries([entered, *unseen]).withColumn("block_timestamp", F.lit(None))
     assert values(warehouse.address_tx.read()) == values(expected)
+
+
+def test_a_small_file_gets_a_small_bloom_filter(spark, tmp_path):
+    Warehouse(spark, tmp_path).prepare().tx.append(rows.frame(spark, light(TRANSACTIONS), schemas.TX))
+    (file,) = (tmp_path / "tx").rglob("*.parquet")
+    footer = pq.read_metadata(file)
+    pages = sum(footer.row_group(0).column(index).total_compressed_size for index in range(footer.num_columns))
+    assert COUNT < file.stat().st_size - pages - footer.serialized_size < 6 * COUNT
