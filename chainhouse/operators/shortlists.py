@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chainhouse.functions.numbers import or_zero
 from chainhouse.operators.constraints import with_digest
 from chainhouse.sources.scratch import materialize, materialized
 
@@ -64,6 +65,17 @@ def repeated_hashes(transactions: DataFrame) -> AbstractContextManager[Shortlist
     return shortlist(fingerprint, transactions.groupBy(fingerprint).count().where(F.col("count") > 1).drop("count"))
 
 
+def crowded_blocks(positions: DataFrame) -> AbstractContextManager[Shortlist]:
+    """Shortlist the blocks in which rows may share a `transaction_index`. In all others, none do.
+
+    Each row sets its bit in a mask of 64 neighbouring positions, and only the masks and their row counts are shuffled.
+    """
+    mask = F.bit_or(F.expr("shiftleft(1L, int(transaction_index & 63))"))
+    masks = positions.groupBy("block_number", F.shiftright("transaction_index", 6))
+    crowded = masks.agg((F.count("*") > or_zero(F.bit_count(mask))).alias("is_crowded")).where("is_crowded")
+    return shortlist(F.col("block_number"), crowded.select("block_number"))
+
+
 def differing_blocks(left: DataFrame, right: DataFrame) -> DataFrame:
     """Each `block_number` at which two tables of the same columns hold different rows, and whether it is `in_left`.
 

@@ -17,7 +17,7 @@ from chainhouse import schemas
 from chainhouse.functions.identifiers import recipient
 from chainhouse.operators.constraints import null_violations
 from chainhouse.operators.serving import enrich_in_bulk, filter_block_range, settle_blocks
-from chainhouse.operators.shortlists import repeated_hashes
+from chainhouse.operators.shortlists import crowded_blocks, repeated_hashes
 from chainhouse.plans import merges
 from chainhouse.plans.sizing import pending_counts
 from chainhouse.sources.exports import conform, scan_blocks, scan_transactions
@@ -123,10 +123,12 @@ def store_batch(
         pending = unfinished.narrow(offered)
         known = scope.enter_context(merges.known_hashes(warehouse.tx, pending))
         neighbours = warehouse.tx.within(EVERYTHING if audit_stored else spans)
+        placed = merges.new_positions(pending, known, repeated).select(*schemas.POSITION)
+        crowded = scope.enter_context(crowded_blocks(neighbours.select(*schemas.POSITION).union(placed)))
         merges.enforce(
             null_violations(blocks, _REQUIRED_OF_BLOCKS)
             .union(null_violations(delivered, _REQUIRED_OF_TRANSACTIONS))
-            .union(merges.position_violations(neighbours, merges.new_positions(pending, known, repeated)))
+            .union(merges.position_violations(crowded.narrow(neighbours), crowded.narrow(placed)))
         )
         occupied = neighbours.select("block_number").union(warehouse.address_tx.within(spans).select("block_number"))
         contested = scope.enter_context(merges.contested_blocks(pending, unfinished.narrow(occupied), known, repeated))

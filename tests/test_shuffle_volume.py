@@ -175,3 +175,21 @@ def test_a_small_file_gets_a_small_bloom_filter(spark, tmp_path):
     footer = pq.read_metadata(file)
     pages = sum(footer.row_group(0).column(index).total_compressed_size for index in range(footer.num_columns))
     assert COUNT < file.stat().st_size - pages - footer.serialized_size < 6 * COUNT
+
+
+def test_a_batch_does_not_shuffle_the_stored_positions_between_its_blocks(spark, tmp_path):
+    warehouse, count = Warehouse(spark, tmp_path).prepare(), 40_000
+    varied = {"transaction_hash": "unhex(sha2(string(id), 256))", "block_number": "2L", "transaction_index": "id"}
+    stored = spark.range(count).crossJoin(rows.frame(spark, [tx(0, 2, 0)], schemas.TX))
+    warehouse.tx.append(stored.withColumns({name: F.expr(value) for name, value in varied.items()}))
+    batch = rows.delivery(spark, [block(1), block(3)], [tx(1, 1, 0), tx(3, 3, 0)])
+    assert shuffled_bytes(spark, lambda: load.store_batch(warehouse, *batch)) < count
+    assert row_counts(warehouse) == (count + 2, 4)
+
+
+def test_blocks_are_crowded_where_an_index_repeats(spark):
+    indexes = {1: [-64, -1, 0, 31, 32, 63, 64, 2**40], 2: [0, 63, 63], 3: [-1, -1], 4: [None, None], 5: [2**40] * 3}
+    placed = [(number, index) for number, listed in indexes.items() for index in listed]
+    positions = spark.createDataFrame(placed, "block_number long, transaction_index long")
+    with shortlists.crowded_blocks(positions) as crowded:
+        assert values(crowded.narrow(positions).select("block_number").distinct()) == [(2,), (3,), (4,), (5,)]
