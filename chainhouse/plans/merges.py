@@ -86,19 +86,26 @@ def known_hashes(stored: TransactionTable, offered: DataFrame) -> Iterator[DataF
     """The offered hashes that are stored now, with their `block_number`, for the length of a `with` block.
 
     A hash says nothing about its block, so the table's fingerprints are asked first, and only the partitions that
-    they point at are read. A batch that is small enough is broadcast, which spares both a shuffle.
+    they point at are read. A batch that is small enough is broadcast, which spares both a shuffle. For a larger
+    one, only the hashes whose fingerprints matched are shuffled.
     """
     hashes = offered.select("transaction_hash")
-    is_small = bool(stored.partitions()) and hashes.count() <= BROADCAST_HASHES
+    is_filled = bool(stored.partitions())
+    is_small = is_filled and hashes.count() <= BROADCAST_HASHES
 
     def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
         return rows.join(F.broadcast(keys) if is_small else keys.distinct(), keys.columns, "left_semi")
 
     index = stored.fingerprints
-    candidates = index.partitions_of(matching(index.read(index.partitions()), hashes.select(fingerprint())))
-    known = matching(stored.read(candidates).select("transaction_hash", "block_number"), hashes)
-    with materialized(known) if candidates else nullcontext(known) as fixed:
-        yield fixed
+    hits, suspects = matching(index.read(index.partitions()), hashes.select(fingerprint())), Shortlist()
+    with ExitStack() as scope:
+        if is_filled and not is_small:
+            hits = scope.enter_context(materialized(hits))
+            suspects = scope.enter_context(shortlist(fingerprint(), hits.select("fingerprint")))
+        candidates = index.partitions_of(hits)
+        rows = stored.read(candidates).select("transaction_hash", "block_number")
+        known = matching(suspects.narrow(rows), suspects.narrow(hashes))
+        yield scope.enter_context(materialized(known)) if candidates else known
 
 
 def new_positions(offered: DataFrame, known: DataFrame, repeated: Shortlist) -> DataFrame:

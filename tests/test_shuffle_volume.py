@@ -193,3 +193,18 @@ def test_blocks_are_crowded_where_an_index_repeats(spark):
     positions = spark.createDataFrame(placed, "block_number long, transaction_index long")
     with shortlists.crowded_blocks(positions) as crowded:
         assert values(crowded.narrow(positions).select("block_number").distinct()) == [(2,), (3,), (4,), (5,)]
+
+
+def test_a_large_batch_shuffles_only_the_hashes_whose_fingerprints_match(spark, warehouse, monkeypatch, configure):
+    monkeypatch.setattr(merges, "BROADCAST_HASHES", 0)
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    unseen = [row | {"transaction_hash": row["transaction_hash"][::-1]} for row in TRANSACTIONS]
+    offered, found = rows.frame(spark, light([*unseen, *TRANSACTIONS[:1] * 2]), schemas.TX), []
+
+    def look_up():
+        with merges.known_hashes(warehouse.tx, offered) as known:
+            found.extend(values(known))
+
+    shuffled = shuffled_bytes(spark, look_up)
+    assert found == [(TRANSACTIONS[0]["transaction_hash"], 1)]
+    assert shuffled < 1.5 * schemas.HASH_BYTES * COUNT
