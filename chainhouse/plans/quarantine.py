@@ -1,5 +1,7 @@
 """Admit the sound transactions of an unchecked delivery and set the rest aside, where a load would refuse all."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -8,10 +10,11 @@ from chainhouse import schemas
 from chainhouse.functions.identifiers import has_bad_length, recipient
 from chainhouse.operators.constraints import lacks_any
 from chainhouse.operators.joins import skew_join
-from chainhouse.operators.shortlists import repeated_hashes
+from chainhouse.operators.shortlists import repeated_hashes, shortlist
 from chainhouse.plans.merges import known_hashes, store_entries
 from chainhouse.sources.exports import conform
-from chainhouse.sources.scratch import materialize
+from chainhouse.sources.scratch import materialize, materialized
+from chainhouse.sources.spans import Span
 from chainhouse.sources.tables import Table
 from chainhouse.sources.warehouse import Warehouse
 
@@ -28,51 +31,55 @@ def quarantine_transactions(warehouse: Warehouse, transactions: DataFrame) -> Da
 
     The first verdict that applies is given: `missing_required`, `bad_length`, `unknown_block`,
     `already_stored`, `position_taken`, `batch_conflict` with another row that got that far, or `accepted`.
+    Verdicts are reached on the keys alone. Whole rows are shuffled only to be counted and to meet their verdict.
     """
     warehouse.prepare()
     delivered = conform(transactions, schemas.TRANSACTIONS)
     spans = warehouse.spans_of(delivered)
-    with known_hashes(warehouse.tx, delivered) as known:
-        screened = materialize(_screen(delivered, warehouse.blocks.within(spans), warehouse.tx.within(spans), known))
-    decided = materialize(_settle_conflicts(screened))
-
+    counted = delivered.groupBy(*delivered.columns).agg(F.count("*").alias("copies"))
+    with (
+        materialized(counted.withColumn("row_id", F.monotonically_increasing_id())) as distinct,
+        known_hashes(warehouse.tx, distinct) as known,
+        materialized(_screen(distinct, warehouse.blocks.within(spans), warehouse.tx.within(spans), known)) as screened,
+    ):
+        verdicts = materialize(_settle_conflicts(screened))
+        with materialized(distinct.join(verdicts.select("row_id", "block_timestamp", "verdict"), "row_id")) as decided:
+            _store(warehouse, decided, spans)
+    return verdicts.select("transaction_hash", *schemas.POSITION, "verdict", "copies")
+
+
+def _store(warehouse: Warehouse, decided: DataFrame, spans: Sequence[Span]) -> None:
     quarantine = quarantine_table(warehouse).prepare()
     faulty = decided.where(~F.col("verdict").isin("accepted", "already_stored")).select(*QUARANTINE.names)
-    quarantine.append(faulty.subtract(quarantine.read()))
+    set_aside, key = quarantine.read(), F.xxhash64(*schemas.CHAIN_ORDER)
+    with shortlist(key, set_aside.select(key).distinct()) as seen_before:
+        quarantine.append(seen_before.apply(faulty, lambda rows: rows.subtract(set_aside)))
 
     # `tx` comes last: once a row is in it, a second run takes that row for done.
     accepted = decided.where(F.col("verdict") == "accepted").withColumn("to_address", recipient())
     with repeated_hashes(accepted) as repeated:
         store_entries(warehouse, accepted, spans, repeated)
     warehouse.tx.append(accepted)
-    return decided.select("transaction_hash", *schemas.POSITION, "verdict", "copies")
 
 
-def _screen(delivered: DataFrame, blocks: DataFrame, stored: DataFrame, known: DataFrame) -> DataFrame:
+def _screen(distinct: DataFrame, blocks: DataFrame, stored: DataFrame, known: DataFrame) -> DataFrame:
     """Test each distinct row by itself and against the warehouse. Rows that pass have no verdict yet."""
     present = F.lit(True)
     times = blocks.select("block_number", F.col("timestamp").alias("block_timestamp"), present.alias("has_block"))
-    occupied = skew_join(stored, delivered, schemas.POSITION, "left_semi").select(*schemas.POSITION).distinct()
-    verdict = (
-        F.when(lacks_any(schemas.required_columns(schemas.TRANSACTIONS)), "missing_required")
-        .when(has_bad_length(), "bad_length")
-        .when(F.isnull("has_block"), "unknown_block")
+    occupied = skew_join(stored, distinct, schemas.POSITION, "left_semi").select(*schemas.POSITION).distinct()
+    is_incomplete = lacks_any(schemas.required_columns(schemas.TRANSACTIONS))
+    flaw = F.when(is_incomplete, "missing_required").when(has_bad_length(), "bad_length")
+    clash = (
+        F.when(F.isnull("has_block"), "unknown_block")
         .when(F.col("is_known"), "already_stored")
         .when(F.col("is_occupied"), "position_taken")
     )
     return (
-        delivered.groupBy(*delivered.columns)
-        .agg(F.count("*").alias("copies"))
+        distinct.select("row_id", *schemas.CHAIN_ORDER, "copies", flaw.alias("flaw"))
         .transform(skew_join, times, "block_number", "left")
         .transform(skew_join, known.select("transaction_hash", present.alias("is_known")), "transaction_hash", "left")
         .transform(skew_join, occupied.withColumn("is_occupied", present), schemas.POSITION, "left")
-        .select(
-            *delivered.columns,
-            "block_timestamp",
-            "copies",
-            verdict.alias("verdict"),
-            F.monotonically_increasing_id().alias("row_id"),
-        )
+        .select("row_id", *schemas.CHAIN_ORDER, "block_timestamp", "copies", F.coalesce("flaw", clash).alias("verdict"))
     )
 
 

@@ -10,6 +10,7 @@ from chainhouse import schemas
 from chainhouse.operators import serving, shortlists
 from chainhouse.operators.audits import ledger_discrepancies
 from chainhouse.plans import load, merges
+from chainhouse.plans.quarantine import quarantine_table, quarantine_transactions
 from chainhouse.plans.repairs import correct_blocks, refresh_stale_timestamps, repair_reorganised_blocks
 from chainhouse.reports import trials
 from chainhouse.sources.chain import StoredChain
@@ -208,3 +209,14 @@ def test_a_large_batch_shuffles_only_the_hashes_whose_fingerprints_match(spark,
     shuffled = shuffled_bytes(spark, look_up)
     assert found == [(TRANSACTIONS[0]["transaction_hash"], 1)]
     assert shuffled < 1.5 * schemas.HASH_BYTES * COUNT
+
+
+def test_verdicts_are_reached_without_shuffling_call_data(spark, warehouse, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rivals = [row | {"transaction_hash": row["transaction_hash"][::-1]} for row in TRANSACTIONS]
+    delivered = rows.frame(spark, [*rivals, TRANSACTIONS[0], tx(1, 7, 20)], schemas.TRANSACTIONS)
+    shuffled = shuffled_bytes(spark, lambda: quarantine_transactions(warehouse, delivered))
+    set_aside = values(quarantine_table(warehouse).read(), "transaction_hash", "input", "verdict")
+    assert sorted(set_aside) == sorted((row["transaction_hash"], row["input"], "position_taken") for row in rivals)
+    assert row_counts(warehouse) == (COUNT + 1, 2 * COUNT + 2)
+    assert shuffled < 3.5 * PAYLOAD_BYTES
